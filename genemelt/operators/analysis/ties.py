@@ -1,0 +1,16 @@
+"""Rank-based values within each sample."""
+
+import numpy as np
+
+
+def by_rank(levels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Give each row's k-th smallest level ``values[k]``; tied levels share the mean of theirs."""
+    order = np.argsort(levels, axis=1)
+    ascending = np.take_along_axis(levels, order, axis=1)
+    starts_run = np.ones(levels.shape, dtype=bool)
+    starts_run[:, 1:] = ascending[:, 1:] != ascending[:, :-1]
+    run = np.cumsum(starts_run) - 1
+    run_means = np.bincount(run, np.tile(values, len(levels))) / np.bincount(run)
+    result = np.empty(levels.shape)
+    np.put_along_axis(result, order, run_means[run].reshape(levels.shape), axis=1)
+    return result
