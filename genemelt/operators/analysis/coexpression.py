@@ -1,20 +1,25 @@
 """The network of genes that rise and fall together across samples.
 
-Correlations come from matrix products over blocks of samples; pairs of cells are never formed.
+Correlations come from matrix products over blocks of samples and are summed as one vector per gene;
+only those that reach the threshold become rows.
 The links stay in Spark, and graph algorithms bring only one number per gene to the client.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import double_array, string_array
-from genemelt.operators.blocks import Block, as_arrow, fold_blocks
+from genemelt.operators.blocks import Block, fold_blocks
+from genemelt.operators.partitioning import parallelism
 from genemelt.operators.profiles import build_profiles
 from genemelt.sources.scratch import checkpoint
 
@@ -40,23 +45,27 @@ def build_network(rows: DataFrame, threshold: float, products_per_task: int = 16
 
     A correlation matrix of more than ``products_per_task`` entries is computed in stripes.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
     profiles = build_profiles(rows).stored()
-    genes = len(profiles.genes)
+    genes = max(len(profiles.genes), 1)
     means, deviations = profiles.means_and_deviations()
     lengths = deviations * np.sqrt(max(profiles.samples - 1, 1))
-    scales = np.divide(1, lengths, out=np.full(genes, np.nan), where=lengths > 0)
-
-    # A task emits a whole stripe however few samples it had, so it gets many more than genes.
-    tasks = max(64, profiles.samples // (16 * max(genes, 1)))
-    shards = profiles.frame.coalesce(tasks)
-    height = max(1, products_per_task // max(genes, 1))
-    stripes = [
-        _stripe_products(shards, first, height, means, scales)
-        for first in range(0, max(genes, 1), height)
-    ]
-    by_pair = reduce(DataFrame.union, stripes).groupBy("a", "b")
-    pairs = by_pair.agg(F.sum("product").alias("correlation"))
-    return Network(pairs.where(F.abs("correlation") >= threshold), profiles.genes)
+    scales = np.divide(1, lengths, out=np.zeros(len(lengths)), where=lengths > 0)
+
+    height = max(1, products_per_task // genes)
+    firsts = range(0, genes, height)
+    # A task emits a whole stripe however few samples it had, so it gets many more than genes,
+    # unless that would leave cores idle.
+    for_all_cores = math.ceil(2 * parallelism(rows.sparkSession) / len(firsts))
+    shards = profiles.frame.coalesce(max(for_all_cores, profiles.samples // (16 * genes)))
+    stripes = [_stripe_products(shards, first, height, means, scales) for first in firsts]
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("products"))))
+    correlations = reduce(DataFrame.union, stripes).groupBy("a").agg(total.alias("correlations"))
+    later = correlations.select("a", F.posexplode("correlations").alias("distance", "correlation"))
+    links = later.where((F.col("distance") > 0) & (F.abs("correlation") >= threshold))
+    b = (F.col("a") + F.col("distance")).alias("b")
+    return Network(links.select("a", b, "correlation"), profiles.genes)
 
 
 def modules(network: Network) -> DataFrame:
@@ -118,7 +127,7 @@ def centrality(network: Network, damping: float = 0.85, tolerance: float = 1e-11
 def _stripe_products(
     profiles: DataFrame, first: int, height: int, means: np.ndarray, scales: np.ndarray
 ) -> DataFrame:
-    """Each task's share of the correlations between ``height`` genes and all later ones."""
+    """Each task's share of the correlations of ``height`` genes with themselves and later ones."""
     means, scales = means[first:], scales[first:]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,19 +136,17 @@ def _stripe_products(
             scaled = (Block(batch).levels - means) * scales
             products += scaled[:, :height].T @ scaled
         a = first + np.arange(len(products), dtype=np.int32)
-        yield pa.record_batch({"a": a, "products": as_arrow(products)})
+        rows = pa.array([row[no:] for no, row in enumerate(products)], pa.list_(pa.float64()))
+        yield pa.record_batch({"a": a, "products": rows})
 
     later_levels = profiles.select(F.slice("levels", first + 1, len(means)).alias("levels"))
-    partials = later_levels.mapInArrow(multiply, "a int, products array<double>")
-    unpacked = partials.select("a", F.posexplode_outer("products").alias("offset", "product"))
-    pairs = unpacked.select("a", (first + F.col("offset")).alias("b"), "product")
-    return pairs.where((pairs.a < pairs.b) & ~F.isnan("product"))
+    return later_levels.mapInArrow(multiply, "a int, products array<double>")
 
 
 def _in_full_tasks(links: DataFrame) -> tuple[DataFrame, int]:
     """Store the links for repeated passes, in no more tasks than their number warrants."""
     stored = checkpoint(links.select("a", "b"))
-    tasks = -(-stored.count() // _LINKS_PER_TASK)
+    tasks = math.ceil(stored.count() / _LINKS_PER_TASK)
     return stored.coalesce(max(tasks, 1)), tasks
 
 

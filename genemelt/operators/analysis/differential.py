@@ -4,13 +4,17 @@ Windows here run over per-gene aggregates or over one narrow range of a gene's l
 all samples of a cancer or a gene.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genemelt.functions.cells import is_tumor
 from genemelt.functions.distributions import hypergeometric_upper_tail, student_t_two_sided
+from genemelt.operators.analysis.ties import by_rank
+from genemelt.operators.blocks import Block
 from genemelt.operators.medians import value_bucket
-from genemelt.operators.profiles import build_profiles, cancer_profiles
+from genemelt.operators.order_statistics import can_gather, map_gene_columns
+from genemelt.operators.profiles import Profiles, build_profiles, cancer_profiles
 
 
 def tumor_vs_normal(rows: DataFrame) -> DataFrame:
@@ -61,15 +65,11 @@ def marker_genes(rows: DataFrame, count: int) -> DataFrame:
     """Per cancer, the ``count`` genes whose high level best separates it from all others, by AUC.
 
     No pairs of samples are formed. A sample's *lead* is the number of samples below its level less
-    the number above it: its lead within a narrow bucket of the gene's levels plus that of the
-    bucket. Leads within a cancer cancel, and being whole numbers they keep equal AUCs equal.
+    the number above it. Leads within a cancer cancel, so their sum is the pairs that it wins less
+    those it loses, and being whole numbers they keep equal AUCs equal.
     """
-    profiles = cancer_profiles(rows)
-    ties = profiles.cells().groupBy("position", "level", "cancer").agg(F.count("*").alias("n"))
-    bucketed = ties.withColumns({"bucket": value_bucket(F.col("level")), "lead": F.lit(0)})
-    buckets = _add_leads(bucketed, ["position", "bucket"], "level")
-    genes = _add_leads(buckets, ["position"], "bucket")
-
+    profiles = cancer_profiles(rows).stored().select("cancer")
+    genes = _ranked_leads(profiles) if can_gather(profiles) else _counted_leads(profiles)
     pairs = F.col("n") * (F.sum("n").over(Window.partitionBy("position")) - F.col("n"))
     scored = genes.withColumn("auc", F.try_divide(pairs + F.col("lead"), 2 * pairs))
     rank = F.row_number().over(Window.partitionBy("cancer").orderBy(F.desc("auc"), "position"))
@@ -108,6 +108,30 @@ def _benjamini_hochberg(family: str) -> Column:
     return F.min(scaled).over(tests.orderBy(F.desc("p_value")))
 
 
+def _ranked_leads(profiles: Profiles) -> DataFrame:
+    """Each cancer's ``n`` samples and summed ``lead`` per gene, by ranking the gathered levels."""
+
+    def sum_leads(block: Block) -> dict[str, np.ndarray]:
+        leads = by_rank(block.levels.T, np.arange(1 - len(block), len(block), 2))
+        cancers, cancer_no = block.categories("cancer")
+        return {
+            "position": np.repeat(np.arange(len(leads)), len(cancers)),
+            "cancer": np.tile(cancers, len(leads)),
+            "n": np.tile(np.bincount(cancer_no), len(leads)),
+            "lead": np.ravel([np.bincount(cancer_no, gene) for gene in leads]).astype(np.int64),
+        }
+
+    return map_gene_columns(profiles, [], sum_leads, "cancer string, n bigint, lead bigint")
+
+
+def _counted_leads(profiles: Profiles) -> DataFrame:
+    """The same for any number of samples: the lead within a narrow bucket plus the bucket's."""
+    ties = profiles.cells().groupBy("position", "level", "cancer").agg(F.count("*").alias("n"))
+    bucketed = ties.withColumns({"bucket": value_bucket(F.col("level")), "lead": F.lit(0)})
+    buckets = _add_leads(bucketed, ["position", "bucket"], "level")
+    return _add_leads(buckets, ["position"], "bucket")
+
+
 def _add_leads(counts: DataFrame, within: list[str], order: str) -> DataFrame:
     """Add the lead by ``order`` of each row's ``n`` samples, and sum the rows up per cancer."""
     group = Window.partitionBy(*within)

@@ -4,14 +4,16 @@ Statistics over samples are one number per gene. They come back as array constan
 them to every level needs neither a join nor another shuffle.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genemelt.functions.arrays import double_array, sorted_median
+from genemelt.functions.arrays import double_array
 from genemelt.operators.analysis.ties import by_rank
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.medians import medians
+from genemelt.operators.order_statistics import gene_medians, nan_medians
 from genemelt.operators.profiles import Profiles, build_profiles
 
 
@@ -81,22 +83,29 @@ def median_polish(rows: DataFrame, sweeps: int = 3) -> DataFrame:
     the gene effects are carried along, and no table of residuals is ever written.
     """
     profiles = build_profiles(rows, absent=None).stored()
-    gene_effects = np.zeros(len(profiles.genes))
-    samples = profiles.with_column("effect", F.lit(0.0))
+    gene_effects, residuals = np.zeros(len(profiles.genes)), profiles
     for _ in range(sweeps):
-        by_gene = medians(samples.cells(), ["position"], F.col("level") - F.col("effect"))
-        gene_effects = by_gene.toArrow().sort_by("position")["median"].to_numpy()
-        residuals = F.zip_with("levels", double_array(gene_effects), lambda x, effect: x - effect)
-        effect = sorted_median(F.sort_array(F.array_compact(residuals)))
-        samples = profiles.with_column("effect", effect)
+        gene_effects = gene_medians(residuals).toArrow().sort_by("position")["median"].to_numpy()
+        residuals = profiles.map_levels(partial(_less_sample_effects, gene_effects=gene_effects))
+    samples = profiles.map(
+        lambda block: [_sample_effects(block.levels, gene_effects)], "effect double"
+    )
 
     genes = profiles.gene_order().withColumn("effect", double_array(gene_effects)[F.col("position")])
     effect = (F.round("effect", 10) + 0.0).alias("effect")
     return genes.select(F.lit("gene").alias("kind"), F.col("gene").alias("name"), effect).union(
-        samples.frame.select(F.lit("sample"), "sample_id", effect)
+        samples.select(F.lit("sample"), "sample_id", effect)
     )
 
 
+def _sample_effects(levels: np.ndarray, gene_effects: np.ndarray) -> np.ndarray:
+    return nan_medians((levels - gene_effects).T)
+
+
+def _less_sample_effects(levels: np.ndarray, gene_effects: np.ndarray) -> np.ndarray:
+    return levels - _sample_effects(levels, gene_effects)[:, None]
+
+
 def _standardized(profiles: Profiles) -> DataFrame:
     mean, deviation = (double_array(v)[F.col("position")] for v in profiles.means_and_deviations())
     return profiles.cells().withColumn("zscore", F.try_divide(F.col("level") - mean, deviation))

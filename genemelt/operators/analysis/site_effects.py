@@ -6,7 +6,6 @@ applied in one more pass. Samples whose site is not known form one group, with a
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +70,7 @@ def _fit_gene(table: pa.Table) -> pa.Table:
     """
     moments = Block(table)
     samples, mean = moments["samples"], moments["mean"]
-    site, cancer = _codes(table["site"]), _codes(table["cancer"])
+    (_, site), (_, cancer) = moments.categories("site"), moments.categories("cancer")
     sites = site.max() + 1
     design = np.hstack([np.eye(sites)[site], np.eye(cancer.max() + 1)[cancer]])
     normal = design.T @ (design * samples[:, None])
@@ -125,7 +124,3 @@ def _posterior(
             around_shrunk = squares + samples * (shifts - shrunk) ** 2
             variances = (strength * observed.mean() + around_shrunk / 2) / (strength + samples / 2)
     return shrunk, variances
-
-
-def _codes(labels: pa.ChunkedArray) -> np.ndarray:
-    return pc.dictionary_encode(labels.combine_chunks(), null_encoding="encode").indices.to_numpy()

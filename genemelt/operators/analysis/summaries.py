@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from genemelt.functions.arrays import double_array, sorted_median
 from genemelt.functions.cells import is_finite
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.medians import medians
+from genemelt.operators.order_statistics import gene_medians
 from genemelt.operators.profiles import build_profiles, cancer_profiles, measurements
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -18,15 +18,15 @@ BOX_PLOT_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95":
 def gene_stats_by_cancer(rows: DataFrame) -> DataFrame:
     """Every gene's levels summarised within every cancer, counting the zeros that are not stored."""
     profiles = cancer_profiles(rows).stored()
-    cells, group = profiles.cells(), ["cancer", "position"]
-    stats = cells.groupBy(*group).agg(
+    group = ["cancer", "position"]
+    stats = profiles.cells().groupBy(*group).agg(
         F.count("*").alias("samples"),
         F.count_if(F.col("level") != 0).alias("detected"),
         F.avg("level").alias("mean_level"),
         F.stddev_samp("level").alias("sd_level"),
         F.max("level").alias("max_level"),
     )
-    return stats.join(medians(cells, group, F.col("level")), group).select(
+    return stats.join(gene_medians(profiles, "cancer"), group).select(
         "cancer",
         profiles.gene_at().alias("gene"),
         "samples",
@@ -92,13 +92,11 @@ def histogram(rows: DataFrame, lowest_bin: int = -1, highest_bin: int = 20) -> D
 
 def outliers(rows: DataFrame, threshold: float = 3.5, min_levels: int = 5) -> DataFrame:
     """Levels more than ``threshold`` robust deviations from their gene's median in their cancer."""
-    cells, group = cancer_profiles(rows, absent=None).stored().cells(), ["cancer", "position"]
-    centres = medians(cells, group, F.col("level")).where(F.col("total") >= min_levels)
-    centred = join_lookup(cells, centres.select(*group, F.col("median").alias("centre")), group)
-    deviation = F.col("level") - F.col("centre")
-    spreads = medians(centred, group, F.abs(deviation)).where(F.col("median") > 0)
-    scaled = join_lookup(centred, spreads.select(*group, F.col("median").alias("spread")), group)
-    robust_z = deviation / (MAD_TO_SD * F.col("spread"))
+    profiles = cancer_profiles(rows, absent=None).stored()
+    groups = gene_medians(profiles, "cancer", spread=True)
+    usable = groups.where((F.col("total") >= min_levels) & (F.col("spread") > 0)).drop("total")
+    scaled = join_lookup(profiles.cells(), usable, ["cancer", "position"])
+    robust_z = (F.col("level") - F.col("median")) / (MAD_TO_SD * F.col("spread"))
     return scaled.where(F.abs(robust_z) > threshold).select(
         "cancer", "sample_id", "gene", F.col("level").alias("expression"), robust_z.alias("robust_z")
     )

@@ -27,6 +27,12 @@ class Block:
     def __getitem__(self, column: str) -> np.ndarray:
         return self._batch[column].to_numpy(zero_copy_only=False)
 
+    def categories(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """A column's distinct values, null among them, and each row's index into those."""
+        values = pa.chunked_array(self._batch[column]).combine_chunks()
+        encoded = values.dictionary_encode(null_encoding="encode")
+        return encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
+
     @cached_property
     def levels(self) -> np.ndarray:
         """The ``levels`` arrays as a read-only matrix, with NaN for null."""
@@ -42,11 +48,12 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def as_arrow(values: np.ndarray) -> pa.Array:
-    """A vector as an Arrow column, or a matrix as a column of lists."""
+    """A vector as an Arrow column, or a matrix as a column of lists. NaN becomes null."""
+    flat = pa.array(values.ravel(), from_pandas=True)
     if values.ndim == 1:
-        return pa.array(values)
+        return flat
     rows, width = values.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.ravel())
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, flat)
 
 
 def map_blocks(

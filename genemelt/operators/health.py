@@ -9,6 +9,7 @@ from genemelt.operators.ingest.melt import pack
 from genemelt.operators.joins import as_lookup, join_null_safe
 from genemelt.operators.medians import medians
 from genemelt.operators.profiles import measurements
+from genemelt.operators.repeats import rows_and_genes, split_by_repeats
 from genemelt.sources.scratch import checkpoint
 
 
@@ -17,20 +18,21 @@ def load_health(rows: DataFrame) -> DataFrame:
 
     A sample is ``incomplete`` if it has under nine tenths of the median sample's genes.
     """
-    cells = rows.groupBy(*CELL_KEY).agg(
+    counts = checkpoint(rows_and_genes(rows))
+    repeating, _ = split_by_repeats(rows, counts)
+    cells = repeating.groupBy(*CELL_KEY).agg(
         F.count("*").alias("copies"), (F.min("expression") != F.max("expression")).alias("conflict")
     )
-    counts = cells.groupBy("sample_id").agg(
-        F.sum("copies").alias("stored_rows"),
-        F.count("*").alias("genes"),
+    repeats = cells.groupBy("sample_id").agg(
         F.count_if(F.col("copies") > 1).alias("repeated_genes"),
         F.count_if("conflict").alias("conflicting_genes"),
     )
     labels = rows.select(*LONG_LABELS).distinct().groupBy("sample_id")
     label_pairs = labels.agg(F.count("*").alias("label_pairs"))
-    samples = checkpoint(join_null_safe(counts, label_pairs, ["sample_id"]))
-    usual_genes = medians(samples, [], F.col("genes")).first().median or 0
-    return samples.withColumn("incomplete", 10 * F.col("genes") < 9 * usual_genes)
+    samples = join_null_safe(counts, repeats, ["sample_id"], "left").fillna(0)
+    usual_genes = medians(counts, [], F.col("genes")).first().median or 0
+    incomplete = 10 * F.col("genes") < 9 * usual_genes
+    return join_null_safe(samples, label_pairs, ["sample_id"]).withColumn("incomplete", incomplete)
 
 
 def reconcile(matrix: DataFrame, rows: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ def reconcile(matrix: DataFrame, rows: DataFrame) -> DataFrame:
 
 def repeatability(rows: DataFrame) -> DataFrame:
     """Each gene's technical noise, pooled over samples with several distinct measurements of it."""
-    values = measurements(rows).select(*CELL_KEY, "expression").distinct()
+    repeating, _ = split_by_repeats(measurements(rows))
+    values = repeating.select(*CELL_KEY, "expression").distinct()
     cells = values.groupBy(*CELL_KEY).agg(
         F.count("*").alias("values"), F.var_pop("expression").alias("variance")
     )

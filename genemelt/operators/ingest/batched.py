@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genemelt.model import long_schema
-from genemelt.operators.ingest.delivery import Delivery, PartLog, in_full_files
-from genemelt.operators.ingest.melt import melt
+from genemelt.operators.ingest.delivery import Delivery, PartLog
+from genemelt.operators.ingest.melt import melt, strip_sized_splits
 from genemelt.sources.tables import Table, open_table
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def append_batches(
         rows = melt(delivery.matrix, columns)
         if store_batch_no:
             rows = rows.withColumn("batch_no", F.lit(batch_no))
-        table.append(in_full_files(rows, delivery.rows * len(columns)), parts.token(batch_no))
+        table.append(rows, parts.token(batch_no))
         log.info("finished batch %d of %d (%d genes)", batch_no, len(batches), len(columns))
 
     def append_unless_failed(batch_no: int) -> None:
@@ -83,6 +83,7 @@ def append_batches(
             failed.set()
             raise
 
-    with ThreadPoolExecutor(concurrent_batches) as pool:
+    splits = strip_sized_splits(delivery.matrix, batch_size)
+    with splits, ThreadPoolExecutor(concurrent_batches) as pool:
         list(pool.map(append_unless_failed, pending))
     return BatchReport(len(delivery.columns), len(batches), pending)

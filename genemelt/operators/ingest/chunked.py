@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genemelt.model import long_schema
-from genemelt.operators.ingest.delivery import Delivery, PartLog, in_full_files
-from genemelt.operators.ingest.melt import MeltRule, melt
+from genemelt.operators.ingest.delivery import Delivery, PartLog
+from genemelt.operators.ingest.melt import MeltRule, melt, strip_sized_splits
 from genemelt.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def append_chunks(
         start, stop = (first - 1) * chunk_rows, min(last * chunk_rows, delivery.rows)
         if not parts.was_finished(first):
             rows = melt(delivery.row_range(start, stop), delivery.columns, CLIENT_RULE)
-            cells = (stop - start) * len(delivery.columns)
-            table.append(in_full_files(rows, cells), parts.token(first))
+            with strip_sized_splits(delivery.matrix):
+                table.append(rows, parts.token(first))
         finished = _progress_rows(table.spark, first, last, chunk_rows, delivery.rows)
         progress.append(finished, parts.token(first))
         log.info("chunks %d to %d of %d: %.2f%%", first, last, chunks, 100 * stop / delivery.rows)

@@ -1,7 +1,6 @@
 """A matrix in storage, and the record of which parts of it a table already holds."""
 
 import hashlib
-import math
 from bisect import bisect_right
 from dataclasses import dataclass
 from itertools import accumulate
@@ -9,14 +8,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genemelt.operators.ingest.melt import GeneColumn, gene_columns
-from genemelt.operators.partitioning import parallelism
+from genemelt.operators.ingest.melt import GeneColumn, gene_columns, strip_sized_splits
 from genemelt.sources.files import read_matrix
 from genemelt.sources.tables import Table
 
-# Makes long table files of 100 to 300 MB.
-_CELLS_PER_FILE = 32_000_000
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -40,7 +35,8 @@ class Delivery:
             F.col("_metadata.file_size").alias("size"),
             F.unix_micros("_metadata.file_modification_time").alias("changed_at"),
         )
-        files = sorted(versions.groupBy(versions.columns).count().collect())
+        with strip_sized_splits(matrix, columns_at_a_time=1):
+            files = sorted(versions.groupBy(versions.columns).count().collect())
         *first_rows, rows = accumulate((file["count"] for file in files), initial=0)
         fingerprint = hashlib.sha256(repr(list(map(tuple, files))).encode()).hexdigest()[:16]
         return cls(path, matrix, columns, [f.path for f in files], first_rows, rows, fingerprint)
@@ -86,9 +82,3 @@ class PartLog:
     def was_finished(self, part_no: int) -> bool:
         """Whether an earlier run finished the part."""
         return self.token(part_no) in self._finished
-
-
-def in_full_files(long_rows: DataFrame, cells: int) -> DataFrame:
-    """Let a task take several input splits if a few columns of one would make a tiny file."""
-    files = max(parallelism(long_rows.sparkSession), math.ceil(cells / _CELLS_PER_FILE))
-    return long_rows.coalesce(files)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from genemelt.operators.ingest.melt import MeltRule, pack
+from genemelt.operators.ingest.melt import MeltRule, pack, strip_sized_splits
 from genemelt.sources.files import write_folder
 
 DEFAULT_FILES = 12
@@ -15,4 +15,5 @@ def export_long(matrix: DataFrame, path: str, files: int = DEFAULT_FILES) -> Dat
     whatever the samples are, and shuffles a tenth of the bytes that long rows would take.
     """
     strips = pack(matrix).transform(lambda frame: frame.repartition(files))
-    return write_folder(strips.long_rows(MeltRule(expression_type="float")), path)
+    with strip_sized_splits(matrix):
+        return write_folder(strips.long_rows(MeltRule(expression_type="float")), path)

@@ -15,9 +15,10 @@ from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import READABLE_TEXT, is_blank, is_finite, is_usable
 from genemelt.operators.ingest.batched import DEFAULT_BATCH_SIZE
 from genemelt.operators.ingest.chunked import DEFAULT_CHUNK_ROWS
-from genemelt.operators.ingest.melt import GeneColumn, gene_columns, pack
+from genemelt.operators.ingest.melt import GeneColumn, gene_columns, pack, strip_sized_splits
 from genemelt.operators.joins import join_lookup
 from genemelt.sources.files import Triage
+from genemelt.sources.scratch import checkpoint
 
 
 def gene_dimension(matrix: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -39,16 +40,16 @@ def matrix_shape(
 ) -> DataFrame:
     """One row that sizes an ingest: the shape, batches and chunks, and the long rows to expect."""
     columns = gene_columns(matrix.schema)
-    rows = matrix.count()
-    kept = pack(matrix, columns).cells().agg(F.count_if(F.col("cell") != 0).alias("long_rows"))
-    return kept.select(
-        F.lit(rows).cast("bigint").alias("matrix_rows"),
-        F.lit(len(matrix.columns)).alias("matrix_columns"),
+    with strip_sized_splits(matrix):
+        long_rows = pack(matrix, columns).cells().where(F.col("cell") != 0).count()
+    return matrix.agg(F.count("*").alias("matrix_rows")).select(
+        "matrix_rows",
+        F.lit(len(matrix.schema)).alias("matrix_columns"),
         F.lit(len(columns)).alias("gene_columns"),
         F.lit(math.ceil(len(columns) / batch_size)).alias("batches"),
-        F.lit(math.ceil(rows / chunk_rows)).cast("bigint").alias("chunks"),
-        "long_rows",
-        F.try_divide("long_rows", F.lit(rows * len(columns))).alias("density"),
+        F.ceil(F.col("matrix_rows") / chunk_rows).alias("chunks"),
+        F.lit(long_rows).cast("bigint").alias("long_rows"),
+        F.try_divide(F.lit(long_rows), F.col("matrix_rows") * len(columns)).alias("density"),
     )
 
 
@@ -147,6 +148,7 @@ def _per_gene(
     """The gene dimension with counts of cells that meet a condition, and other aggregates."""
     aggregates = {name: F.count_if(condition) for name, condition in counts.items()} | figures
     by_gene = pack(matrix).cells().groupBy((F.col("position") + 1).alias("ordinal"))
-    measured = by_gene.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    with strip_sized_splits(matrix):
+        measured = checkpoint(by_gene.agg(*(agg.alias(name) for name, agg in aggregates.items())))
     genes = gene_dimension(matrix, batch_size)
     return genes.join(measured, "ordinal", "left").fillna(0, list(counts))

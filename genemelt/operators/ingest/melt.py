@@ -9,6 +9,7 @@ position. Joins and shuffles belong between the two steps, where a cell takes ei
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -20,6 +21,8 @@ from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import read_number_sql
 from genemelt.functions.names import clean_name, numbered_names, quoted
 from genemelt.model import CANCER_CODE_COLUMNS, LONG_LABELS, MATRIX_LABELS
+from genemelt.operators.partitioning import parallelism
+from genemelt.session import temporary_settings
 
 # A matrix often comes as one row group, which only its columns can split among tasks. Narrower
 # strips cost more planning than they gain; wider ones need over 32 MB of read buffers per task.
@@ -27,6 +30,8 @@ _STRIPS_WANTED = 8
 _MIN_STRIP_WIDTH = 100
 _MAX_STRIP_WIDTH = 1000
 
+_BYTES_PER_TASK = 128 << 20
+
 
 @dataclass(frozen=True)
 class GeneColumn:
@@ -152,6 +157,24 @@ def melt_panel(matrix: DataFrame, gene_sets: DataFrame, set_name: str) -> DataFr
     return melt(matrix, [column for column in columns if column.gene in panel], rule)
 
 
+def strip_sized_splits(
+    matrix: DataFrame, columns_at_a_time: int | None = None
+) -> AbstractContextManager[None]:
+    """Within this block, cut the matrix's files so that one strip of a split fills a task.
+
+    Spark sizes splits by whole rows. A strip reads a small share of those bytes, yet each task
+    parses the footer for all columns; at 20,000 genes that takes longer than the melt itself.
+    """
+    spark, width = matrix.sparkSession, len(matrix.schema)
+    strips = math.ceil(width / _strip_width(width, columns_at_a_time or width))
+    tasks_per_strip = math.ceil(parallelism(spark) / min(strips, _STRIPS_WANTED))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(strips * _BYTES_PER_TASK),
+        "spark.sql.files.minPartitionNum": str(tasks_per_strip),
+    }
+    return temporary_settings(spark, settings)
+
+
 def _strip_width(matrix_width: int, packed_width: int) -> int:
     widest = min(max(math.ceil(matrix_width / _STRIPS_WANTED), _MIN_STRIP_WIDTH), _MAX_STRIP_WIDTH)
     return math.ceil(packed_width / math.ceil(packed_width / widest))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from genemelt.model import LONG_COLUMNS
 from genemelt.operators.partitioning import clustered
+from genemelt.operators.repeats import split_by_repeats
 from genemelt.sources.files import write_folder
 from genemelt.sources.scratch import checkpoint
 from genemelt.sources.tables import Table
@@ -20,9 +21,11 @@ def compact(rows: DataFrame, table: Table) -> tuple[DataFrame, int]:
     ``rows`` may be that table's own. Returns the distinct rows with their number of ``copies``,
     and how many rows were removed.
     """
-    distinct = checkpoint(rows.groupBy(*LONG_COLUMNS).agg(F.count("*").alias("copies")))
-    table.overwrite(clustered(distinct.drop("copies"), "sample_id", "gene"))
-    removed = distinct.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    repeating, clean = split_by_repeats(rows.select(*LONG_COLUMNS))
+    merged = checkpoint(repeating.groupBy(*LONG_COLUMNS).agg(F.count("*").alias("copies")))
+    distinct = merged.unionByName(clean.withColumn("copies", F.lit(1)))
+    table.overwrite(clustered(distinct.drop("copies"), "sample_id"))
+    removed = merged.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     log.info("removed %d repeated rows; the rest are in %s", removed, table.path)
     return distinct, removed
 

@@ -33,7 +33,7 @@ def impute(rows: DataFrame, max_factors: int = 32) -> DataFrame:
         inferred = np.linalg.solve(precisions, evidence[:, :, None])[:, :, 0]
         return np.where(missing, axes.origin + inferred @ loadings.T, np.nan)
 
-    cells = profiles.map_levels(predict_missing).cells().where(~F.isnan("level"))
+    cells = profiles.map_levels(predict_missing).cells()
     return cells.select(*CELL_KEY, F.col("level").alias("predicted"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import string_array
@@ -41,6 +41,10 @@ class Profiles:
         """Add or replace a column."""
         return replace(self, frame=self.frame.withColumn(name, column))
 
+    def select(self, *columns: str) -> "Profiles":
+        """The levels with only the given other columns."""
+        return replace(self, frame=self.frame.select(*columns, "levels"))
+
     def where(self, condition: Column) -> "Profiles":
         """The samples that meet a condition."""
         return Profiles(self.frame.where(condition), self.genes)
@@ -65,7 +69,7 @@ class Profiles:
 
     def gene_order(self) -> DataFrame:
         """``position, gene`` for every gene."""
-        return _gene_order(self.frame, self.genes)
+        return gene_order(self.frame.sparkSession, self.genes)
 
     def cells(self) -> DataFrame:
         """The sample's columns, ``position``, ``level`` and ``gene`` for each non-null level."""
@@ -110,6 +114,18 @@ def measurements(rows: DataFrame, by: Sequence[str] = ("sample_id",)) -> DataFra
     return rows.where(is_finite(F.col("expression"))).dropna(subset=list(by))
 
 
+def distinct_genes(rows: DataFrame) -> list[str]:
+    """The genes of some long rows in code point order; an error if there are over ``MAX_GENES``."""
+    distinct = collect_bounded(rows.select("gene").distinct(), MAX_GENES, "distinct genes")
+    return sorted(distinct["gene"].drop_null().to_pylist())
+
+
+def gene_order(spark: SparkSession, genes: Sequence[str]) -> DataFrame:
+    """``position, gene`` for each of the given genes."""
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.posexplode(string_array(genes)).alias("position", "gene"))
+
+
 def build_profiles(
     rows: DataFrame, by: Sequence[str] = ("sample_id",), absent: float | None = 0.0
 ) -> Profiles:
@@ -121,9 +137,8 @@ def build_profiles(
     of a hot sample to one profile per task, and the shuffle moves one row per run, not per cell.
     """
     used = measurements(rows, by)
-    distinct = collect_bounded(used.select("gene").distinct(), MAX_GENES, "distinct genes")
-    genes = sorted(distinct["gene"].drop_null().to_pylist())
-    places = _gene_order(rows, genes).selectExpr(
+    genes = distinct_genes(used)
+    places = gene_order(rows.sparkSession, genes).selectExpr(
         "gene", f"INT(position DIV {_RUN_WIDTH}) AS run", f"position % {_RUN_WIDTH} AS slot"
     )
 
@@ -162,8 +177,3 @@ def level_of(gene: str) -> Column:
     expression = F.col("expression")
     wanted = (F.col("gene") == gene) & is_finite(expression)
     return F.coalesce(F.max(F.when(wanted, expression)), F.lit(0.0))
-
-
-def _gene_order(any_frame: DataFrame, genes: Sequence[str]) -> DataFrame:
-    one_row = any_frame.sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.posexplode(string_array(genes)).alias("position", "gene"))

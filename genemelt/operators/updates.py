@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.cells import has_value
 from genemelt.model import CELL_KEY, LONG_COLUMNS, LONG_LABELS
-from genemelt.operators.ingest.melt import melt, pack
-from genemelt.operators.joins import join_lookup
+from genemelt.operators.ingest.melt import melt, pack, strip_sized_splits
+from genemelt.operators.joins import join_lookup, measured
 from genemelt.operators.revisions import current_records, latest_cells
 from genemelt.sources.scratch import checkpoint
 from genemelt.sources.tables import Table
@@ -32,7 +32,8 @@ def append_new_samples(table: Table, matrix: DataFrame) -> None:
         table.read().select("sample_id").distinct(), "sample_id", "anti"
     )
     strips = pack(matrix).transform(lambda frame: join_lookup(frame, new, "sample_id", "semi"))
-    table.append(strips.long_rows())
+    with strip_sized_splits(matrix):
+        table.append(strips.long_rows())
 
 
 def replace_samples(table: Table, matrix: DataFrame) -> None:
@@ -45,11 +46,12 @@ def merge_corrections(table: Table, feed: DataFrame) -> MergeReport:
     winners = checkpoint(latest_cells(feed).select(*LONG_COLUMNS))
     kept = has_value(F.col("expression"))
     sent = winners.select(*CELL_KEY, kept.alias("kept"))
-    stored = join_lookup(table.read().select(*CELL_KEY), sent, CELL_KEY).distinct()
-    updated, deleted = stored.agg(F.count_if("kept"), F.count_if(~F.col("kept"))).first()
+    stored = table.read().select(*CELL_KEY)
+    matched = checkpoint(stored.join(measured(sent), list(CELL_KEY)).distinct())
+    updated, deleted = matched.agg(F.count_if("kept"), F.count_if(~F.col("kept"))).first()
     report = MergeReport(winners.where(kept).count() - updated, updated, deleted)
 
-    table.replace(winners.select(*CELL_KEY), winners.where(kept))
+    table.replace(matched.select(*CELL_KEY), winners.where(kept))
     log.info("merged into %s: %s", table.path, report)
     return report
 

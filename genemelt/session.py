@@ -1,6 +1,7 @@
 """Spark sessions for the command line. Library functions work on any session they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A long row takes two or three bytes on disk, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # What Delta Lake asks of a session; its jars must be on the cluster already.
@@ -82,3 +85,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings)).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session ``settings`` for the length of a block, and its own back afterwards."""
+    own = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in own.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

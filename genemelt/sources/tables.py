@@ -67,6 +67,7 @@ class ParquetTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._own_files: set[str] = set()
+        self._known_records: dict[str, dict] = {}
 
     def exists(self) -> bool:
         """Whether the folder holds a table."""
@@ -135,17 +136,25 @@ class ParquetTable(Table):
             "removed": sorted(removed),
             "token": token,
         }
+        name = uuid.uuid4().hex
         line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(record)).alias("value"))
-        line.write.text(f"{self.path}/commits/{uuid.uuid4().hex}")
+        line.write.text(f"{self.path}/commits/{name}")
+        self._known_records[name] = record
 
     def _records(self) -> list[dict]:
+        """All records. One never changes, so only those that are new to this object are read."""
         try:
-            lines = self.spark.read.text(f"{self.path}/commits", recursiveFileLookup=True).collect()
+            lines = self.spark.read.text(f"{self.path}/commits", recursiveFileLookup=True)
+            names = {posixpath.basename(posixpath.dirname(file)) for file in lines.inputFiles()}
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
-        return [json.loads(line.value) for line in lines]
+        if unread := [f"{self.path}/commits/{name}" for name in names - set(self._known_records)]:
+            folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+            records = self.spark.read.text(unread).select(folder, "value")
+            self._known_records |= {name: json.loads(text) for name, text in records.collect()}
+        return [self._known_records[name] for name in sorted(names)]
 
     def _schema(self, records: list[dict]) -> StructType:
         if not records:

@@ -1,8 +1,7 @@
 """Tables kept up to date from the stream of cells that remote clients send.
 
 Results do not depend on how the stream is split or ordered, and no row is dropped for being late.
-Spark combines rows before it shuffles them to their state, and no state is keyed by a sample or a
-chunk alone, so neither can overload a task.
+No state is keyed by a sample or a chunk alone, so however large one is, it is spread over all tasks.
 """
 
 from pyspark.sql import DataFrame

@@ -1,7 +1,6 @@
 """Starting streams that write to tables exactly once, across stops and restarts."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from genemelt.session import temporary_settings
 from genemelt.sources.scratch import checkpoint
 from genemelt.sources.tables import Table, open_table
 
@@ -87,7 +87,10 @@ class Output:
         """Start a stream, or take it up where it stopped, handing each batch to ``write``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-        with _unless_set(rows.sparkSession, _STATE_SETTINGS):
+        spark = rows.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        # A stream copies the session's settings when it starts.
+        with temporary_settings(spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
 
@@ -99,16 +102,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings it lacks; a stream copies them when it starts."""
-    lent = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
