@@ -1,8 +1,8 @@
 """The network of genes that rise and fall together across samples.
 
-Correlations come from matrix products over blocks of samples and are summed as one vector per gene;
-only those that reach the threshold become rows.
-The links stay in Spark, and graph algorithms bring only one number per gene to the client.
+Correlations come from matrix products over blocks of samples and are summed as one vector per
+gene; only those that reach the threshold become rows. The links stay in Spark, and graph
+algorithms bring only one number per gene to the client.
 """
 
 import math
@@ -21,7 +21,7 @@ from genemelt.functions.arrays import double_array, string_array
 from genemelt.operators.blocks import Block, fold_blocks
 from genemelt.operators.partitioning import parallelism
 from genemelt.operators.profiles import build_profiles
-from genemelt.sources.scratch import checkpoint
+from genemelt.sources.scratch import checkpoint_with_totals
 
 _LINKS_PER_TASK = 2_000_000
 
@@ -40,7 +40,9 @@ class Network:
         return self.links.select(*ends, "correlation")
 
 
-def build_network(rows: DataFrame, threshold: float, products_per_task: int = 16_000_000) -> Network:
+def build_network(
+    rows: DataFrame, threshold: float, products_per_task: int = 16_000_000
+) -> Network:
     """Link all genes whose Pearson correlation reaches ``threshold`` in absolute value.
 
     A correlation matrix of more than ``products_per_task`` entries is computed in stripes.
@@ -85,7 +87,8 @@ def modules(network: Network) -> DataFrame:
             lambda some, others: _unite(some, genes, others),
         )
     names = pa.array(network.genes, pa.string())
-    members = links.sparkSession.createDataFrame(pa.table({"gene": names, "module_id": names.take(roots)}))
+    rooted = pa.table({"gene": names, "module_id": names.take(roots)})
+    members = links.sparkSession.createDataFrame(rooted)
     size = F.count("*").over(Window.partitionBy("module_id"))
     return members.withColumn("module_size", size.cast("int"))
 
@@ -145,13 +148,13 @@ def _stripe_products(
 
 def _in_full_tasks(links: DataFrame) -> tuple[DataFrame, int]:
     """Store the links for repeated passes, in no more tasks than their number warrants."""
-    stored = checkpoint(links.select("a", "b"))
-    tasks = math.ceil(stored.count() / _LINKS_PER_TASK)
+    stored, totals = checkpoint_with_totals(links.select("a", "b"), links=F.count("*"))
+    tasks = math.ceil(totals["links"] / _LINKS_PER_TASK)
     return stored.coalesce(max(tasks, 1)), tasks
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Each gene's lowest connected gene, given such ``roots`` and more links from ``a`` to ``b``."""
+    """Each gene's lowest connected gene, given such ``roots`` and more links ``a`` to ``b``."""
     roots = roots.copy()
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))

@@ -23,7 +23,8 @@ def tumor_vs_normal(rows: DataFrame) -> DataFrame:
     ``q_value`` is the Benjamini-Hochberg adjusted p-value within the cancer.
     """
     sided = rows.withColumn("is_tumor", is_tumor(F.col("tumor")))
-    moments = build_profiles(sided, ("sample_id", "cancer", "is_tumor")).moments("cancer", "is_tumor")
+    side = ("cancer", "is_tumor")
+    moments = build_profiles(sided, ("sample_id", *side)).moments(*side)
     samples, diseased = F.col("samples"), F.col("is_tumor")
     error = F.col("squares") / (samples - 1) / samples
     by_gene = moments.where(samples > 1).groupBy("cancer", "gene")
@@ -61,6 +62,23 @@ def anova(rows: DataFrame) -> DataFrame:
     )
 
 
+def specificity(rows: DataFrame, min_samples: int = 5) -> DataFrame:
+    """Each gene's ``tau``: 0 if all cancers express it alike, 1 if only its ``top_cancer`` does.
+
+    The index of Yanai et al. (Bioinformatics, 2005), over the mean levels of the cancers that
+    have at least ``min_samples`` samples. Genes that none of them expresses are left out.
+    """
+    means = cancer_profiles(rows).moments("cancer").where(F.col("samples") >= min_samples)
+    level, cancers = F.greatest("mean", F.lit(0.0)), F.count("*")
+    shortfall = cancers - F.try_divide(F.sum(level), F.max(level))
+    genes = means.groupBy("gene").agg(
+        F.min_by("cancer", F.struct(-level, "cancer")).alias("top_cancer"),
+        F.max(level).alias("top_level"),
+        F.try_divide(shortfall, cancers - 1).alias("tau"),
+    )
+    return genes.where(F.col("tau").isNotNull())
+
+
 def marker_genes(rows: DataFrame, count: int) -> DataFrame:
     """Per cancer, the ``count`` genes whose high level best separates it from all others, by AUC.
 
@@ -80,7 +98,7 @@ def marker_genes(rows: DataFrame, count: int) -> DataFrame:
 
 
 def set_enrichment(rows: DataFrame, gene_sets: DataFrame, margin: float = 1.0) -> DataFrame:
-    """Hypergeometric test of each gene set among the genes raised by over ``margin`` in a cancer."""
+    """Hypergeometric test of each gene set among a cancer's genes raised by over ``margin``."""
     profiles = cancer_profiles(rows)
     samples, total = F.col("samples"), F.col("samples") * F.col("mean")
     gene = Window.partitionBy("gene")
@@ -139,5 +157,6 @@ def _add_leads(counts: DataFrame, within: list[str], order: str) -> DataFrame:
     peers = rising.rangeBetween(Window.currentRow, Window.currentRow)
     up_to, tied, everyone = (F.sum("n").over(frame) for frame in (rising, peers, group))
     lead = (up_to - tied) - (everyone - up_to)
-    by_cancer = counts.withColumn("lead", F.col("lead") + F.col("n") * lead).groupBy(*within, "cancer")
+    led = counts.withColumn("lead", F.col("lead") + F.col("n") * lead)
+    by_cancer = led.groupBy(*within, "cancer")
     return by_cancer.agg(F.sum("n").alias("n"), F.sum("lead").alias("lead"))

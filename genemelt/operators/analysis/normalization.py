@@ -24,7 +24,7 @@ def zscores(rows: DataFrame) -> DataFrame:
 
 
 def gene_set_scores(rows: DataFrame, gene_sets: DataFrame) -> DataFrame:
-    """Per sample and set, the summed z-scores of its varying genes over the root of their number."""
+    """Per sample and set, its varying genes' summed z-scores over the root of their number."""
     profiles = build_profiles(rows).stored()
     members = gene_sets.select("set_name", "gene").distinct().join(profiles.gene_order(), "gene")
     scored = _standardized(profiles).where(F.col("zscore").isNotNull())
@@ -63,7 +63,7 @@ def smooth_along_chromosomes(rows: DataFrame, catalog: DataFrame, reach: int = 5
     profiles = build_profiles(rows, absent=None).stored()
     means, _ = profiles.means_and_deviations()
     loci = catalog.select("gene", "chromosome", "start_pos").dropna()
-    cells = join_lookup(profiles.cells(), loci, "gene")
+    cells = join_lookup(profiles.by_sample().cells(), loci, "gene")
     along = Window.partitionBy("sample_id", "chromosome").orderBy("start_pos", "position")
     nearby = along.rowsBetween(-reach, reach)
     deviation = F.col("level") - double_array(means)[F.col("position")]
@@ -91,7 +91,8 @@ def median_polish(rows: DataFrame, sweeps: int = 3) -> DataFrame:
         lambda block: [_sample_effects(block.levels, gene_effects)], "effect double"
     )
 
-    genes = profiles.gene_order().withColumn("effect", double_array(gene_effects)[F.col("position")])
+    gene_effect = double_array(gene_effects)[F.col("position")]
+    genes = profiles.gene_order().withColumn("effect", gene_effect)
     effect = (F.round("effect", 10) + 0.0).alias("effect")
     return genes.select(F.lit("gene").alias("kind"), F.col("gene").alias("name"), effect).union(
         samples.select(F.lit("sample"), "sample_id", effect)

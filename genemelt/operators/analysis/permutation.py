@@ -35,9 +35,7 @@ def permutation_test(rows: DataFrame, cancer: str, picks: int = 1000, seed: int
     if not (inside and outside):
         return spark.createDataFrame([], schema)
 
-    inside_sums, all_sums, magnitudes = profiles.fold(
-        lambda block: (block["inside"] @ block.levels, block.levels.sum(0), abs(block.levels).sum(0))
-    )
+    inside_sums, all_sums, magnitudes = profiles.fold(_observed_sums)
 
     def difference(sums: np.ndarray) -> np.ndarray:
         return sums / inside - (all_sums - sums) / outside
@@ -77,6 +75,12 @@ def ticket_limits(profiles: Profiles, picks: np.ndarray, size: int) -> np.ndarra
     return limits
 
 
+def _observed_sums(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return block["inside"] @ block.levels, block.levels.sum(axis=0), abs(block.levels).sum(axis=0)
+
+
 def _sums_of_picks(profiles: Profiles, picks: np.ndarray, size: int) -> np.ndarray:
     limits = ticket_limits(profiles, picks, size)
-    return profiles.fold(lambda block: (tickets(block["identity"], picks) < limits).T @ block.levels)
+    return profiles.fold(
+        lambda block: (tickets(block["identity"], picks) < limits).T @ block.levels
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genemelt.operators.blocks import Block
-from genemelt.operators.joins import as_lookup, join_null_safe
+from genemelt.operators.joins import Lookup, join_null_safe
 from genemelt.operators.profiles import Profiles, build_profiles, sole_labels
 from genemelt.operators.revisions import current_records
 
@@ -26,8 +26,9 @@ def centre_sites(rows: DataFrame, sheet: DataFrame) -> DataFrame:
     overall = F.sum(F.col("samples") * F.col("mean")).over(gene) / F.sum("samples").over(gene)
     group = ["site", "position"]
     shifts = profiles.moments("site").select(*group, (overall - F.col("mean")).alias("shift"))
-    cells = join_null_safe(profiles.cells(), as_lookup(shifts), group)
-    return cells.select("sample_id", "gene", "site", (cells.level + cells["shift"]).alias("adjusted"))
+    cells = join_null_safe(profiles.cells(), Lookup.of(shifts).side, group)
+    adjusted = (F.col("level") + F.col("shift")).alias("adjusted")
+    return cells.select("sample_id", "gene", "site", adjusted)
 
 
 def empirical_bayes(rows: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -42,10 +43,11 @@ def empirical_bayes(rows: DataFrame, sheet: DataFrame) -> DataFrame:
     group = ["site", "cancer", "position"]
     keys = "site string, cancer string, position int, expected double, noise double"
     estimates = f"{keys}, site_samples double, shift double, squares double"
-    fitted = profiles.moments("site", "cancer").groupBy("position").applyInArrow(_fit_gene, estimates)
-    effects = fitted.groupBy("site").applyInArrow(_shrink_site, f"{keys}, shift double, scale double")
+    by_gene = profiles.moments("site", "cancer").groupBy("position")
+    by_site = by_gene.applyInArrow(_fit_gene, estimates).groupBy("site")
+    effects = by_site.applyInArrow(_shrink_site, f"{keys}, shift double, scale double")
 
-    cells = join_null_safe(profiles.cells(), as_lookup(effects), group)
+    cells = join_null_safe(profiles.cells(), Lookup.of(effects).side, group)
     residual = F.col("level") - F.col("expected") - F.col("shift") * F.col("noise")
     adjusted = F.col("expected") + residual / F.col("scale")
     return cells.select(
@@ -101,7 +103,8 @@ def _shrink_site(table: pa.Table) -> pa.Table:
     shift, scale = np.zeros(len(estimates)), np.ones(len(estimates))
     (rows,) = np.nonzero(estimates["noise"])
     if len(rows):
-        _, first, gene = np.unique(estimates["position"][rows], return_index=True, return_inverse=True)
+        positions = estimates["position"][rows]
+        _, first, gene = np.unique(positions, return_index=True, return_inverse=True)
         per_gene = (estimates[name][rows[first]] for name in ("site_samples", "shift", "squares"))
         shifts, variances = _posterior(*per_gene)
         shift[rows], scale[rows] = shifts[gene], np.sqrt(variances[gene])

@@ -16,7 +16,7 @@ BOX_PLOT_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95":
 
 
 def gene_stats_by_cancer(rows: DataFrame) -> DataFrame:
-    """Every gene's levels summarised within every cancer, counting the zeros that are not stored."""
+    """Every gene's levels summarised within every cancer, counting zeros that are not stored."""
     profiles = cancer_profiles(rows).stored()
     group = ["cancer", "position"]
     stats = profiles.cells().groupBy(*group).agg(
@@ -96,9 +96,10 @@ def outliers(rows: DataFrame, threshold: float = 3.5, min_levels: int = 5) -> Da
     groups = gene_medians(profiles, "cancer", spread=True)
     usable = groups.where((F.col("total") >= min_levels) & (F.col("spread") > 0)).drop("total")
     scaled = join_lookup(profiles.cells(), usable, ["cancer", "position"])
-    robust_z = (F.col("level") - F.col("median")) / (MAD_TO_SD * F.col("spread"))
+    level = F.col("level")
+    robust_z = (level - F.col("median")) / (MAD_TO_SD * F.col("spread"))
     return scaled.where(F.abs(robust_z) > threshold).select(
-        "cancer", "sample_id", "gene", F.col("level").alias("expression"), robust_z.alias("robust_z")
+        "cancer", "sample_id", "gene", level.alias("expression"), robust_z.alias("robust_z")
     )
 
 

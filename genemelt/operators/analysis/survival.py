@@ -40,11 +40,12 @@ def logrank_screen(rows: DataFrame, sheet: DataFrame) -> DataFrame:
         F.sum("high_leaving").over(from_then_on).alias("high_at_risk"),
     )
     at_risk, deaths, share = risks.at_risk, risks.deaths, risks.high_at_risk / risks.at_risk
+    variance = deaths * share * (1 - share) * F.try_divide(at_risk - deaths, at_risk - 1)
     genes = risks.groupBy("position").agg(
         F.sum("high_leaving").alias("high_samples"),
         F.sum("high_deaths").alias("observed"),
         F.sum(deaths * share).alias("expected"),
-        F.sum(deaths * share * (1 - share) * F.try_divide(at_risk - deaths, at_risk - 1)).alias("v"),
+        F.sum(variance).alias("v"),
     )
     chi_square = ((genes.observed - genes.expected) ** 2 / genes.v).alias("chi_square")
     return genes.where(genes.v > 0).select(
@@ -53,7 +54,7 @@ def logrank_screen(rows: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 def kaplan_meier(rows: DataFrame, sheet: DataFrame, gene: str) -> DataFrame:
-    """Survival curves of the ``high`` arm, above the gene's median level, and of the ``low`` arm."""
+    """Survival curves of the ``high`` arm, above the gene's median level, and the ``low`` arm."""
     levels = measurements(rows).groupBy("sample_id").agg(level_of(gene).alias("level"))
     patients = checkpoint(levels.join(outcomes(sheet), "sample_id"))
     median = medians(patients, [], F.col("level")).first().median

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.names import quoted
 from genemelt.model import LONG_COLUMNS, LONG_LABELS
-from genemelt.operators.joins import join_lookup, measured
+from genemelt.operators.joins import Lookup, join_lookup
 from genemelt.operators.profiles import build_profiles, level_of, measurements
 from genemelt.operators.revisions import current_records
 from genemelt.sources.files import write_folder
@@ -113,5 +113,5 @@ def draw_samples(rows: DataFrame, one_in: int, seed: int) -> tuple[DataFrame, Da
     in_reach = samples.join(ranges.where(F.col("room") > 0), ["cancer", "range"])
     winners = in_reach.withColumn("place", place).where(F.col("place") <= F.col("room"))
 
-    drawn = checkpoint(winners.select(*pair, "stored_rows"))
-    return drawn, rows.join(measured(drawn), pair, "semi").select(*LONG_COLUMNS)
+    drawn = Lookup.of(winners.select(*pair, "stored_rows"))
+    return drawn.stored, rows.join(drawn.side, pair, "semi").select(*LONG_COLUMNS)

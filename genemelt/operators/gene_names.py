@@ -25,9 +25,9 @@ def resolve_names(spellings: DataFrame, catalog: DataFrame) -> DataFrame:
     Approved names go before aliases. A spelling that fits no gene is ``unknown``, one that fits
     several is ``ambiguous``, and both stay as they are.
     """
-    approved = catalog.select("gene", F.col("gene").alias("name"), F.lit(False).alias("is_alias"))
-    former = catalog.select("gene", F.explode("aliases").alias("name"), F.lit(True).alias("is_alias"))
-    by_kind = approved.unionByName(former).groupBy(match_key(F.col("name")).alias("key"), "is_alias")
+    approved = catalog.selectExpr("gene", "gene AS name", "FALSE AS is_alias")
+    former = catalog.selectExpr("gene", "EXPLODE(aliases) AS name", "TRUE AS is_alias")
+    by_kind = approved.union(former).groupBy(match_key(F.col("name")).alias("key"), "is_alias")
     sole_gene = F.when(F.min("gene") == F.max("gene"), F.min("gene")).alias("sole_gene")
     best = by_kind.agg(sole_gene).groupBy("key").agg(
         F.min("is_alias").alias("is_alias"), F.min_by("sole_gene", "is_alias").alias("sole_gene")

@@ -1,17 +1,23 @@
 """Checks of what loads have left in the long table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genemelt.functions.cells import is_usable
-from genemelt.model import CELL_KEY, LONG_LABELS
+from genemelt.model import CELL_KEY, LONG_COLUMNS, LONG_LABELS
 from genemelt.operators.ingest.melt import pack
-from genemelt.operators.joins import as_lookup, join_null_safe
+from genemelt.operators.joins import Lookup, join_null_safe
 from genemelt.operators.medians import medians
 from genemelt.operators.profiles import measurements
 from genemelt.operators.repeats import rows_and_genes, split_by_repeats
+from genemelt.operators.revisions import current_records
 from genemelt.sources.scratch import checkpoint
 
+# Row hashes this short add up without overflow, even over a trillion rows of one gene.
+_CHECKSUM_BITS = 24
+
 
 def load_health(rows: DataFrame) -> DataFrame:
     """Per sample, the genes that were stored twice or contradicted, and its number of labels.
@@ -40,11 +46,12 @@ def reconcile(matrix: DataFrame, rows: DataFrame) -> DataFrame:
 
     On either side a gene's value is its largest finite, non-zero one.
     """
-    submitted = matrix.select(F.col("submitter_id").alias("sample_id")).distinct()
-    shared = as_lookup(submitted.join(rows.select("sample_id").distinct(), "sample_id", "semi"))
+    submitted = matrix.select(F.col("submitter_id").alias("sample_id")).dropna().distinct()
+    shared = Lookup.of(submitted.join(rows.select("sample_id").distinct(), "sample_id", "semi"))
 
     def only_shared(frame: DataFrame) -> DataFrame:
-        return frame.join(shared, "sample_id", "semi")
+        # After a plain join, Spark would also group by sample alone, and not split a hot one.
+        return join_null_safe(frame, shared.side, ["sample_id"], "semi")
 
     value = F.when(is_usable(F.col("expression")), F.col("expression"))
     new = pack(matrix).transform(only_shared).long_rows().select(*CELL_KEY, value.alias("new"))
@@ -73,3 +80,40 @@ def repeatability(rows: DataFrame) -> DataFrame:
         F.sum("values").alias("measurements"),
         F.sqrt(squares / freedom).alias("pooled_sd"),
     )
+
+
+def compare_by_gene(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per gene, the ``expected_rows`` and ``stored_rows``, and whether they are the ``same``.
+
+    Rows are compared by the sum of their hashes, which no order changes. Neither side is sorted
+    or joined, and the shuffle moves one row per gene and task.
+    """
+    row_hash = F.shiftright(F.xxhash64(*LONG_COLUMNS), 64 - _CHECKSUM_BITS).alias("hash")
+    plus = expected.select("gene", row_hash, F.lit(1).alias("sign"))
+    minus = stored.select("gene", row_hash, F.lit(-1).alias("sign"))
+    sign = F.col("sign")
+    return plus.union(minus).groupBy("gene").agg(
+        F.count_if(sign > 0).alias("expected_rows"),
+        F.count_if(sign < 0).alias("stored_rows"),
+        ((F.sum(sign) == 0) & (F.sum(sign * F.col("hash")) == 0)).alias("same"),
+    )
+
+
+def audit_consent(sheet: DataFrame, holdings: Mapping[str, DataFrame]) -> DataFrame:
+    """Per sample, its number of rows in each of the named ``holdings``, and its ``status``.
+
+    That is ``no_record`` if the sheet does not know it, ``no_data`` if only the sheet does,
+    ``withdrawn`` if rows are held against its current record, and otherwise ``ok``.
+    """
+    facts = current_records(sheet, "withdrawn").withColumn("source", F.lit(None).cast("string"))
+    for name, rows in holdings.items():
+        held = rows.select("sample_id", F.lit(name).alias("source")).dropna()
+        facts = facts.unionByName(held, allowMissingColumns=True)
+    status = (
+        F.when(F.count("source") == F.count("*"), "no_record")
+        .when(F.count("source") == 0, "no_data")
+        .when(F.bool_or("withdrawn"), "withdrawn")
+        .otherwise("ok")
+    )
+    counts = [F.count_if(F.col("source") == name).alias(name) for name in holdings]
+    return facts.groupBy("sample_id").agg(*counts, status.alias("status"))

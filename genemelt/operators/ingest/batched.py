@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from itertools import batched
 from threading import Event
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -85,5 +86,11 @@ def append_batches(
 
     splits = strip_sized_splits(delivery.matrix, batch_size)
     with splits, ThreadPoolExecutor(concurrent_batches) as pool:
-        list(pool.map(append_unless_failed, pending))
+        # Each batch gets its own copy of the caller's job group and tags, which can cancel it.
+        appends = [
+            pool.submit(inheritable_thread_target(table.spark)(append_unless_failed), batch_no)
+            for batch_no in pending
+        ]
+    for outcome in appends:
+        outcome.result()
     return BatchReport(len(delivery.columns), len(batches), pending)

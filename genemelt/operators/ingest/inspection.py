@@ -130,8 +130,9 @@ def validate_rows(matrix: DataFrame, path: str) -> Triage:
         .when(F.col("usable_cells") == 0, "no_values")
         .otherwise("ok")
     )
-    rows = checked.select("*", usable_cells.alias("usable_cells")).select("*", status.alias("status"))
-    return Triage.write(rows.drop("_repeated"), F.col("status") == "ok", path)
+    counted = checked.select("*", usable_cells.alias("usable_cells"))
+    rows = counted.select("*", status.alias("status")).drop("_repeated")
+    return Triage.write(rows, F.col("status") == "ok", path)
 
 
 def _count_usable(columns: Sequence[GeneColumn]) -> Column:

@@ -144,7 +144,8 @@ def _gene_names(headers: DataFrame) -> DataFrame:
     """Per file, the ``names`` that ``functions.names.numbered_names`` gives its genes."""
     genes = headers.select("file_name", F.posexplode("genes").alias("index", "raw"))
     name = cleaned(F.col("raw"))
-    occurrence = F.row_number().over(Window.partitionBy("file_name", F.lower(name)).orderBy("index"))
+    namesakes = Window.partitionBy("file_name", F.lower(name)).orderBy("index")
+    occurrence = F.row_number().over(namesakes)
     numbered = F.when(occurrence == 1, name).otherwise(F.concat_ws("_", name, occurrence))
     by_file = genes.withColumn("name", numbered).groupBy("file_name")
     in_order = F.sort_array(F.collect_list(F.struct("index", "name")))

@@ -2,41 +2,50 @@
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from genemelt.sources.scratch import checkpoint
+from genemelt.sources.scratch import checkpoint_with_totals
 
 BROADCAST_BYTES_SETTING = "spark.genemelt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
-def measured(stored: DataFrame) -> DataFrame:
-    """Measure a frame that is cheap to read again and mark it for the join that suits its size.
+@dataclass(frozen=True)
+class Lookup:
+    """A frame that was computed once, and whether it measured small enough to broadcast."""
 
-    A small side is broadcast, which spares the large side its shuffle; adaptive execution would
-    only notice after that shuffle was written. A large one is joined by sort and merge, where
-    adaptive execution splits the partitions of a hot key, such as the control sample.
-    """
-    row_bytes = reduce(operator.add, map(_value_bytes, stored.schema))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    stored: DataFrame
+    is_small: bool
 
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Lookup":
+        """Store ``frame`` and measure it on the way."""
+        row_bytes = reduce(operator.add, map(_value_bytes, frame.schema))
+        stored, totals = checkpoint_with_totals(frame, size=F.sum(row_bytes))
+        limit = frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return cls(stored, (totals["size"] or 0) <= int(limit))
 
-def as_lookup(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and make it a ``measured`` join side."""
-    return measured(checkpoint(frame))
+    @property
+    def side(self) -> DataFrame:
+        """The frame, marked for the join that suits its size.
+
+        A small side is broadcast, which spares the large side its shuffle; adaptive execution
+        would only notice after that shuffle was written. A large one is joined by sort and merge,
+        where adaptive execution splits the partitions of a hot key, such as the control sample.
+        """
+        return F.broadcast(self.stored) if self.is_small else self.stored.hint("merge")
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` with a lookup, which is broadcast only if it measures small."""
-    return rows.join(as_lookup(lookup), on if isinstance(on, str) else list(on), how)
+    return rows.join(Lookup.of(lookup).side, on if isinstance(on, str) else list(on), how)
 
 
 def join_null_safe(

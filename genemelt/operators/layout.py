@@ -9,7 +9,7 @@ from genemelt.model import LONG_COLUMNS
 from genemelt.operators.partitioning import clustered
 from genemelt.operators.repeats import split_by_repeats
 from genemelt.sources.files import write_folder
-from genemelt.sources.scratch import checkpoint
+from genemelt.sources.scratch import checkpoint_with_totals
 from genemelt.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -22,10 +22,11 @@ def compact(rows: DataFrame, table: Table) -> tuple[DataFrame, int]:
     and how many rows were removed.
     """
     repeating, clean = split_by_repeats(rows.select(*LONG_COLUMNS))
-    merged = checkpoint(repeating.groupBy(*LONG_COLUMNS).agg(F.count("*").alias("copies")))
+    counted = repeating.groupBy(*LONG_COLUMNS).agg(F.count("*").alias("copies"))
+    merged, totals = checkpoint_with_totals(counted, removed=F.sum(F.col("copies") - 1))
     distinct = merged.unionByName(clean.withColumn("copies", F.lit(1)))
     table.overwrite(clustered(distinct.drop("copies"), "sample_id"))
-    removed = merged.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    removed = totals["removed"] or 0
     log.info("removed %d repeated rows; the rest are in %s", removed, table.path)
     return distinct, removed
 
@@ -50,4 +51,5 @@ def _cancer_key(cancer: Column) -> Column:
     As folder names, labels would lose the difference between null and empty, between upper and
     lower case on some file systems, and could be too long.
     """
-    return F.when(cancer.isNull(), "none").otherwise(F.concat(F.lit("h"), F.hex(F.xxhash64(cancer))))
+    hashed = F.concat(F.lit("h"), F.hex(F.xxhash64(cancer)))
+    return F.when(cancer.isNull(), "none").otherwise(hashed)

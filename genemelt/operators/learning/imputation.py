@@ -39,7 +39,7 @@ def impute(rows: DataFrame, max_factors: int = 32) -> DataFrame:
 
 def impute_hidden(rows: DataFrame, hidden: Column) -> DataFrame:
     """``impute`` without the rows that meet ``hidden``, whose levels come back as ``actual``."""
-    actual = measurements(rows).where(hidden).groupBy(*CELL_KEY)
-    predictions = impute(rows.where(~hidden))
-    compared = predictions.join(actual.agg(F.max("expression").alias("actual")), [*CELL_KEY], "left")
+    by_cell = measurements(rows).where(hidden).groupBy(*CELL_KEY)
+    actual = by_cell.agg(F.max("expression").alias("actual"))
+    compared = impute(rows.where(~hidden)).join(actual, list(CELL_KEY), "left")
     return compared.select(*CELL_KEY, "actual", "predicted")

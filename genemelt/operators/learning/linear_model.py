@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import string_array
 from genemelt.operators.blocks import as_arrow, as_matrix
@@ -40,7 +41,7 @@ class LinearModel:
         """Read what ``save`` wrote."""
         model = collect_bounded(spark.read.parquet(path), MAX_OUTCOMES, "outcomes")
         return cls(
-            model["genes"][0].as_py(),
+            model["genes"][0].as_py() if model.num_rows else [],
             model["outcome"].to_pylist(),
             as_matrix(model["weights"]),
             model["intercept"].to_numpy(),
@@ -55,3 +56,8 @@ class LinearModel:
         return profiles.map(
             lambda block: [block.levels @ weights.T + intercepts], "scores array<double>"
         )
+
+    def best_outcome(self) -> Column:
+        """Over scored samples: the outcome with the highest score."""
+        best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
+        return F.get(string_array(self.outcomes), best)

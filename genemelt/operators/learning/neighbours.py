@@ -86,7 +86,7 @@ def nearest_neighbours(
     numbered = copies.select("copy", F.col("sample_id").alias("last_id"), copy_no.alias("copy_no"))
     marked = join_lookup(copies, numbered.where(F.col("copy_no") == count + 1), "copy", "left")
     findable = F.col("last_id").isNull() | (F.col("sample_id") <= F.col("last_id"))
-    searched = replace(units, frame=marked.select("sample_id", "levels", findable.alias("findable")))
+    searched = marked.select("sample_id", "levels", findable.alias("findable"))
 
     def best(correlations: np.ndarray) -> tuple[np.ndarray, ...]:
         last = min(count, correlations.shape[1])
@@ -94,9 +94,9 @@ def nearest_neighbours(
         return np.nonzero((correlations >= lowest) & np.isfinite(correlations))
 
     order = Window.partitionBy("sample_id").orderBy(F.desc("correlation"), "neighbour_id")
-    ranked = _search(searched, best, count, recall, seed).select(
-        "sample_id", F.row_number().over(order).alias("neighbour_rank"), "neighbour_id", "correlation"
-    )
+    rank = F.row_number().over(order).alias("neighbour_rank")
+    found = _search(replace(units, frame=searched), best, count, recall, seed)
+    ranked = found.select("sample_id", rank, "neighbour_id", "correlation")
     return ranked.where(F.col("neighbour_rank") <= count)
 
 
@@ -106,8 +106,12 @@ def twins(rows: DataFrame, threshold: float, recall: float = 0.99, seed: int = 0
     The search finds ``recall`` of the nearest neighbours of ordinary samples. Twins are closer
     than those, and either of the two can find the other.
     """
+
+    def close_enough(correlations: np.ndarray) -> tuple[np.ndarray, ...]:
+        return np.nonzero(correlations >= threshold)
+
     units = _unit_profiles(rows).with_column("findable", F.lit(True))
-    found = _search(units, lambda correlations: np.nonzero(correlations >= threshold), 1, recall, seed)
+    found = _search(units, close_enough, 1, recall, seed)
     ids = ["sample_id", "neighbour_id"]
     by_pair = found.groupBy(F.least(*ids).alias("sample_a"), F.greatest(*ids).alias("sample_b"))
     return by_pair.agg(F.max("correlation").alias("correlation"))

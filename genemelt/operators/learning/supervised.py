@@ -1,6 +1,6 @@
 """Predicting a sample's cancer, its tissue and its patient's risk from its levels, with MLlib.
 
-Every job takes a condition on ``sample_id`` that says which samples are held out. Nothing about
+Every fit takes a condition on ``sample_id`` that says which samples are held out. Nothing about
 those is seen in training, and all samples are scored.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import is_tumor, tissue_name
 from genemelt.operators.analysis.survival import outcomes
+from genemelt.operators.ingest.melt import gene_columns, melt
 from genemelt.operators.learning.linear_model import MAX_OUTCOMES, LinearModel
 from genemelt.operators.learning.pca import principal_axes
 from genemelt.operators.profiles import Profiles, build_profiles, sole_labels
@@ -44,8 +45,7 @@ def classify_cancer(rows: DataFrame, held_out: Column, model_path: str) -> DataF
     model = _fit_logistic(training, F.col("cancer"), sorted(labels["cancer"].to_pylist()))
     model.save(rows.sparkSession, model_path)
 
-    best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
-    predicted = F.get(string_array(model.outcomes), best).alias("predicted_cancer")
+    predicted = model.best_outcome().alias("predicted_cancer")
     result = checkpoint(model.score(profiles).select("sample_id", "cancer", "held_out", predicted))
     log.info("held-out accuracy: %s", held_out_accuracy(result))
     return result
@@ -57,6 +57,28 @@ def held_out_accuracy(predictions: DataFrame) -> float | None:
     return predictions.where("held_out").agg(F.avg(right)).first()[0]
 
 
+def screen_labels(matrix: DataFrame, model: LinearModel, confidence: float = 0.5) -> DataFrame:
+    """Hold each delivered sample's ``cancer`` against what a ``classify_cancer`` model predicts.
+
+    A label is ``suspect`` if another cancer has a ``probability`` of at least ``confidence``.
+    Only the model's genes are read, and a sample that has none of them is left out.
+    """
+    known = set(model.genes)
+    columns = [column for column in gene_columns(matrix.schema) if column.gene in known]
+    scored = model.score(build_profiles(melt(matrix, columns)))
+    labels = matrix.select(F.col("submitter_id").alias("sample_id"), "cancer").distinct()
+    top = F.array_max("scores")
+    probability = 1 / F.aggregate("scores", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - top))
+    disagrees = (model.best_outcome() != F.col("cancer")).eqNullSafe(True)
+    return scored.join(labels, "sample_id").select(
+        "sample_id",
+        "cancer",
+        model.best_outcome().alias("predicted_cancer"),
+        probability.alias("probability"),
+        (disagrees & (probability >= confidence)).alias("suspect"),
+    )
+
+
 def detect_tumor(rows: DataFrame, held_out: Column, model_path: str) -> DataFrame:
     """The ``tumor_probability`` of each sample with one tumor label, by logistic regression."""
     tissues = sole_labels(rows, tissue_name(F.col("tumor")), "tissue").dropna()
@@ -78,7 +100,7 @@ def score_survival_risk(
     the training samples and stored as one weight per gene.
     """
     profiles = build_profiles(rows).join(outcomes(sheet)).with_column("held_out", held_out).stored()
-    model = _fit_weibull(profiles.where(~F.col("held_out")).counted(), max_axes)
+    model = _fit_weibull(profiles.where(~F.col("held_out")).stored(), max_axes)
     model.save(rows.sparkSession, model_path)
     return model.score(profiles).withColumn("risk_score", F.col("scores")[0]).drop("scores")
 
@@ -106,7 +128,8 @@ def _fit_weibull(training: Profiles, max_axes: int) -> LinearModel:
     count = min(max(deaths // _DEATHS_PER_AXIS, 1), max_axes)
     axes = principal_axes(training, count, tolerance=1e-4)
     if not (deaths and len(axes.squares)):
-        return LinearModel(training.genes, ["risk"], np.zeros((1, len(training.genes))), np.zeros(1))
+        no_weights = np.zeros((1, len(training.genes)))
+        return LinearModel(training.genes, ["risk"], no_weights, np.zeros(1))
     examples = axes.project(training).stored().frame.select(
         array_to_vector(F.col("levels")).alias("features"),
         # Days are counted down to whole ones, and the model needs times above zero.

@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genemelt.operators.joins import measured
-from genemelt.sources.scratch import checkpoint
+from genemelt.operators.joins import Lookup
 
 # Buckets per factor of e in each pass; the last leaves some 400,000 distinct doubles in a bucket.
 _RESOLUTIONS = (2**4, 2**14, 2**24, 2**34)
@@ -35,10 +34,10 @@ def medians(
     )
     for resolution in _RESOLUTIONS:
         bucketed = candidates.withColumn("bucket", value_bucket(F.col("value"), resolution))
-        middle = checkpoint(_middle_buckets(bucketed, keys))
-        places = measured(middle.select(*keys, "bucket", "below", "total"))
+        middle = Lookup.of(_middle_buckets(bucketed, keys))
+        places = middle.side.select(*keys, "bucket", "below", "total")
         candidates = bucketed.drop("below", "total").join(places, [*keys, "bucket"])
-        if middle.where((F.col("size") > max_sorted) & F.col("varies")).isEmpty():
+        if middle.stored.where((F.col("size") > max_sorted) & F.col("varies")).isEmpty():
             break
 
     middle_values = _middle_buckets(candidates.withColumn("bucket", F.col("value")), keys)

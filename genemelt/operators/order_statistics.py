@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genemelt.operators.blocks import Block
-from genemelt.operators.joins import measured
+from genemelt.operators.joins import Lookup
 from genemelt.operators.medians import medians
 from genemelt.operators.partitioning import parallelism
 from genemelt.operators.profiles import Profiles
-from genemelt.sources.scratch import checkpoint
 
 # The most levels that one task may gather; the default takes 64 MB.
 GATHERED_LEVELS_SETTING = "spark.genemelt.gatheredLevels"
@@ -98,9 +97,9 @@ def _genes_per_task(profiles: Profiles) -> int:
 
 
 def _counted_medians(cells: DataFrame, keys: list[str], spread: bool) -> DataFrame:
-    centres = checkpoint(medians(cells, keys, F.col("level")))
+    centres = Lookup.of(medians(cells, keys, F.col("level")))
     if not spread:
-        return centres
-    centred = cells.join(measured(centres.drop("total")), keys)
+        return centres.stored
+    centred = cells.join(centres.side.drop("total"), keys)
     spreads = medians(centred, keys, F.abs(F.col("level") - F.col("median")))
-    return centres.join(spreads.select(*keys, F.col("median").alias("spread")), keys)
+    return centres.stored.join(spreads.select(*keys, F.col("median").alias("spread")), keys)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import is_finite
 from genemelt.operators.blocks import Block, add_up, fold_blocks, map_blocks
+from genemelt.operators.partitioning import parallelism
 from genemelt.sources.client import collect_bounded
-from genemelt.sources.scratch import checkpoint
+from genemelt.sources.scratch import checkpoint_with_totals
 
 # Several times the genes of any genome. The cap bounds every per-gene vector and broadcast.
 MAX_GENES = 250_000
@@ -53,15 +54,17 @@ class Profiles:
         """Add the columns of a table that has one row per ``sample_id``."""
         return Profiles(self.frame.join(facts, "sample_id", how), self.genes)
 
+    def by_sample(self) -> "Profiles":
+        """Partition by sample while levels are packed, so that its cells need no shuffle later."""
+        tasks = max(self.partitions or 1, parallelism(self.frame.sparkSession))
+        return replace(self, frame=self.frame.repartition(tasks, "sample_id"), partitions=tasks)
+
     def stored(self) -> "Profiles":
         """Compute the profiles once, for a job that passes over them several times."""
-        return Profiles(checkpoint(self.frame), self.genes).counted()
-
-    def counted(self) -> "Profiles":
-        """The same profiles, with their numbers of samples and partitions filled in."""
-        placed = self.frame.select(F.spark_partition_id().alias("partition"))
-        samples, last_partition = placed.agg(F.count("*"), F.max("partition")).first()
-        return replace(self, samples=samples, partitions=(last_partition or 0) + 1)
+        frame, totals = checkpoint_with_totals(
+            self.frame, samples=F.count("*"), last_partition=F.max(F.spark_partition_id())
+        )
+        return Profiles(frame, self.genes, totals["samples"], (totals["last_partition"] or 0) + 1)
 
     def gene_at(self, position: str = "position") -> Column:
         """The name of the gene at a position."""

@@ -8,13 +8,21 @@ comparison of cells is then left to the samples that have more rows than bits.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genemelt.operators.joins import as_lookup, join_null_safe
+from genemelt.operators.joins import Lookup, join_null_safe
 from genemelt.operators.profiles import distinct_genes, gene_order
+from genemelt.sources.client import TooManyRows
 
 
 def rows_and_genes(rows: DataFrame) -> DataFrame:
-    """Each sample's number of ``stored_rows`` and of distinct ``genes``; null ids are one sample."""
-    bits = gene_order(rows.sparkSession, distinct_genes(rows)).selectExpr(
+    """Each sample's number of ``stored_rows`` and distinct ``genes``; null ids are one sample."""
+    try:
+        genes = distinct_genes(rows)
+    except TooManyRows:
+        # A broken load can fill the gene column with anything, and that table needs repair most.
+        return rows.groupBy("sample_id").agg(
+            F.count("*").alias("stored_rows"), F.count_distinct("gene").alias("genes")
+        )
+    bits = gene_order(rows.sparkSession, genes).selectExpr(
         "gene", "position DIV 64 AS word", "SHIFTLEFT(1L, position % 64) AS bit"
     )
     by_word = rows.join(F.broadcast(bits), "gene", "left").groupBy("sample_id", "word")
@@ -32,8 +40,8 @@ def split_by_repeats(
     ``counts`` is ``rows_and_genes(rows)``, if the caller has it already.
     """
     counts = rows_and_genes(rows) if counts is None else counts
-    repeating = as_lookup(counts.where(F.col("stored_rows") > F.col("genes")).select("sample_id"))
+    repeating = Lookup.of(counts.where(F.col("stored_rows") > F.col("genes")).select("sample_id"))
     return (
-        join_null_safe(rows, repeating, ["sample_id"], "semi"),
-        join_null_safe(rows, repeating, ["sample_id"], "anti"),
+        join_null_safe(rows, repeating.side, ["sample_id"], "semi"),
+        join_null_safe(rows, repeating.side, ["sample_id"], "anti"),
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from genemelt.functions.cells import has_value
 from genemelt.model import CELL_KEY, LONG_COLUMNS, LONG_LABELS
 from genemelt.operators.ingest.melt import melt, pack, strip_sized_splits
-from genemelt.operators.joins import join_lookup, measured
+from genemelt.operators.joins import join_lookup
 from genemelt.operators.revisions import current_records, latest_cells
-from genemelt.sources.scratch import checkpoint
+from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
 from genemelt.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -43,15 +43,18 @@ def replace_samples(table: Table, matrix: DataFrame) -> None:
 
 def merge_corrections(table: Table, feed: DataFrame) -> MergeReport:
     """Let each cell's latest feed row replace its stored rows; an empty value deletes them."""
-    winners = checkpoint(latest_cells(feed).select(*LONG_COLUMNS))
-    kept = has_value(F.col("expression"))
-    sent = winners.select(*CELL_KEY, kept.alias("kept"))
+    kept = F.col("kept")
+    latest = latest_cells(feed).select(*LONG_COLUMNS, has_value(F.col("expression")).alias("kept"))
+    winners, sent = checkpoint_with_totals(latest, kept=F.count_if(kept))
     stored = table.read().select(*CELL_KEY)
-    matched = checkpoint(stored.join(measured(sent), list(CELL_KEY)).distinct())
-    updated, deleted = matched.agg(F.count_if("kept"), F.count_if(~F.col("kept"))).first()
-    report = MergeReport(winners.where(kept).count() - updated, updated, deleted)
+    matched, met = checkpoint_with_totals(
+        join_lookup(stored, winners.select(*CELL_KEY, kept), CELL_KEY).distinct(),
+        updated=F.count_if(kept),
+        deleted=F.count_if(~kept),
+    )
+    report = MergeReport(inserted=sent["kept"] - met["updated"], **met)
 
-    table.replace(matched.select(*CELL_KEY), winners.where(kept))
+    table.replace(matched.select(*CELL_KEY), winners.where(kept).select(*LONG_COLUMNS))
     log.info("merged into %s: %s", table.path, report)
     return report
 
@@ -64,8 +67,9 @@ def relabel_samples(table: Table, sheet: DataFrame) -> int:
 
     rows = table.read()
     stale = rows.groupBy(*LONG_LABELS).count().join(current, "sample_id").where(~up_to_date)
-    samples = checkpoint(stale.groupBy(*current.columns).agg(F.sum("count").alias("stale_rows")))
-    changed_rows = samples.agg(F.sum("stale_rows")).first()[0] or 0
+    by_sample = stale.groupBy(*current.columns).agg(F.sum("count").alias("stale_rows"))
+    samples, totals = checkpoint_with_totals(by_sample, stale_rows=F.sum("stale_rows"))
+    changed_rows = totals["stale_rows"] or 0
     if changed_rows:
         relabelled = join_lookup(rows, samples, "sample_id").withColumns(labels)
         table.replace(samples.select("sample_id"), relabelled.select(*rows.columns))

@@ -55,6 +55,22 @@ SELECT gene, (b / (k - 1)) / (w / (n - k)) AS f_statistic, b / (b + w) AS explai
 FROM sums"""
 
 
+def gene_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell genes that all cancers express alike, fit as references, from one cancer's own."""
+    return differential.specificity(Dataset(spark, data_dir).long_rows)
+
+
+SPECIFICITY_SQL = f"""
+WITH {CANCER_LEVELS},
+means AS (
+    SELECT cancer, gene, greatest(avg(level), 0) AS mean,
+           max(greatest(avg(level), 0)) OVER (PARTITION BY gene) AS top_level
+    FROM dense GROUP BY cancer, gene HAVING count(*) >= 5)
+SELECT gene, min(cancer) FILTER (mean = top_level) AS top_cancer, top_level,
+       sum(1 - mean / top_level) / (count(*) - 1) AS tau
+FROM means WHERE top_level > 0 GROUP BY gene, top_level HAVING count(*) > 1"""
+
+
 def gene_set_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test which gene sets are over-represented among the genes raised in each cancer."""
     data = Dataset(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from genemelt.sources.files import read_matrix
+from genemelt.sources.tables import read_table
 from genemelt.streaming.runner import read_arrivals
 
 # What the jobs look at unless they are told otherwise.
@@ -25,8 +26,8 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """A table's rows."""
-        return self.spark.read.parquet(self.path(table))
+        """A table's rows, from plain Parquet or from a table that an ingest has filled."""
+        return read_table(self.spark, self.path(table))
 
     def stream(self, table: str, schema: StructType | str) -> DataFrame:
         """A table's files as a stream. Spark streams a lone file only if a pattern names it."""

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from genemelt.model import FEED_SCHEMA
+from genemelt.operators.analysis.drift import control_chart
 from genemelt.operators.revisions import changes_since
-from genemelt.plans.dataset import Dataset
+from genemelt.plans.dataset import CONTROL_SAMPLE, Dataset
 from genemelt.plans.shared_sql import HAS_VALUE, IS_LATEST, LEVELS, WINNERS
 from genemelt.sources.scratch import scratch_folder
 from genemelt.streaming import feed
@@ -17,18 +18,20 @@ from genemelt.streaming.matrix import ingest_arrivals
 from genemelt.streaming.runner import Output, wait_for
 
 
-def stream_ingest_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Ingest wide matrix files as they land in a folder."""
     data, tables = Dataset(spark, data_dir), _output(spark, output)
     wait_for(ingest_arrivals(data.stream("expression_matrix", data.matrix.schema), tables))
-    return tables.read(spark, "long")
+    return tables.table("long").read()
 
 
 def stream_append_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append cells from remote clients as they arrive, storing a resent cell only once."""
     tables = _output(spark, output)
     wait_for(*feed.append_cells(_feed(spark, data_dir), tables))
-    return tables.read(spark, "cells")
+    return tables.table("cells").read()
 
 
 ACCEPTED_CELLS_SQL = f"""
@@ -40,7 +43,7 @@ def stream_latest_cells(spark: SparkSession, data_dir: str, output: str | None =
     """Keep each sample's current value per gene, from late and repeated corrections."""
     tables = _output(spark, output)
     wait_for(feed.track_latest_cells(_feed(spark, data_dir), tables))
-    return tables.read(spark, "latest")
+    return tables.table("latest").read()
 
 
 LATEST_CELLS_SQL = f"""
@@ -55,7 +58,7 @@ def stream_hourly_progress(
     """Track ingest volume and lateness per hour of measurement."""
     tables = _output(spark, output)
     wait_for(feed.track_hourly_progress(_feed(spark, data_dir), tables))
-    return tables.read(spark, "progress")
+    return tables.table("progress").read()
 
 
 HOURLY_PROGRESS_SQL = f"""
@@ -72,7 +75,7 @@ def stream_chunk_completeness(
     """Tell which sent chunks arrived whole, since when, and which need resending."""
     tables = _output(spark, output)
     wait_for(feed.track_chunks(_feed(spark, data_dir), tables))
-    return tables.read(spark, "chunks")
+    return tables.table("chunks").read()
 
 
 CHUNK_STATUS_SQL = """
@@ -88,7 +91,7 @@ def stream_gene_stats(spark: SparkSession, data_dir: str, output: str | None = N
     """Maintain running expression statistics per cancer and gene."""
     tables = _output(spark, output)
     wait_for(feed.track_gene_stats(_feed(spark, data_dir), tables))
-    return tables.read(spark, "stats")
+    return tables.table("stats").read()
 
 
 FEED_GENE_STATS_SQL = """
@@ -104,7 +107,7 @@ def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None =
     """Raise an alert when a value arrives far outside what the long table holds for its gene."""
     stored, tables = Dataset(spark, data_dir).long_rows, _output(spark, output)
     wait_for(feed.raise_range_alerts(_feed(spark, data_dir), stored, tables))
-    return tables.read(spark, "alerts")
+    return tables.table("alerts").read()
 
 
 RANGE_ALERTS_SQL = f"""
@@ -138,9 +141,33 @@ FROM old_values FULL JOIN new_values USING (sample_id, gene)
 WHERE old_expression IS DISTINCT FROM new_expression"""
 
 
+def control_drift_by_day(
+    spark: SparkSession, data_dir: str, control_id: str = CONTROL_SAMPLE
+) -> DataFrame:
+    """Chart each day's runs of the control sample against its stored runs, to spot bad days."""
+    data = Dataset(spark, data_dir)
+    return control_chart(data.read("expression_feed"), data.long_rows, control_id)
+
+
+CONTROL_CHART_SQL = f"""
+WITH baselines AS (
+    SELECT gene, avg(expression) AS mean, stddev_samp(expression) AS deviation
+    FROM gene_expression
+    WHERE sample_id = '{CONTROL_SAMPLE}' AND isfinite(expression) AND expression <> 0
+    GROUP BY gene HAVING min(expression) < max(expression)),
+sent AS (
+    SELECT DISTINCT chunk_id, cell_no, gene, measured_at::DATE AS day,
+           (expression::DOUBLE - mean) / deviation AS z
+    FROM expression_feed JOIN baselines USING (gene)
+    WHERE sample_id = '{CONTROL_SAMPLE}' AND isfinite(expression) AND expression <> 0)
+SELECT day, count(*) AS cells, avg(z) AS mean_zscore, sqrt(avg(z * z)) AS spread,
+       count(*) FILTER (abs(z) > 3) AS outlying_cells
+FROM sent WHERE day IS NOT NULL GROUP BY day"""
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).stream("expression_feed", FEED_SCHEMA)
 
 
 def _output(spark: SparkSession, folder: str | None) -> Output:
-    return Output(folder or scratch_folder(spark, "stream"))
+    return Output(spark, folder or scratch_folder(spark, "stream"))

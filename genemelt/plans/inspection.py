@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genemelt.model import MATRIX_LABELS
+from genemelt.operators.analysis.drift import distribution_shift
 from genemelt.operators.ingest import inspection
 from genemelt.operators.ingest.landing import check_headers
+from genemelt.operators.ingest.melt import melt
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CSV_FIELDS, MATRIX_CELLS, NARROWED
 from genemelt.sources.files import write_folder
@@ -57,8 +59,10 @@ SELECT gene_columns.batch_no, count(DISTINCT ordinal)::INT AS gene_columns, coun
 FROM gene_columns LEFT JOIN cells USING (ordinal) GROUP BY gene_columns.batch_no"""
 
 
-def validate_matrix_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the matrix rows that are one identified, labelled, measured sample; set others aside."""
+def validate_matrix_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store matrix rows that are one identified, labelled, measured sample; set others aside."""
     output = output or scratch_folder(spark, "validated-matrix")
     checked = inspection.validate_rows(Dataset(spark, data_dir).matrix, output)
     return checked.stored.select(*MATRIX_LABELS, "usable_cells", "status")
@@ -126,6 +130,29 @@ SELECT source_name, count(row_no) - count(expression) AS null_cells,
 FROM gene_columns LEFT JOIN marked USING (source_name) GROUP BY source_name"""
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find genes whose values in the matrix are spread unlike those that the long table holds."""
+    data = Dataset(spark, data_dir)
+    return distribution_shift(melt(data.matrix), data.long_rows)
+
+
+DELIVERY_DRIFT_SQL = f"""
+WITH {MATRIX_CELLS},
+binned AS (
+    SELECT gene, is_new, floor(least(greatest(expression, -8), 32) * 8) / 8 AS level
+    FROM (SELECT *, true AS is_new FROM melted UNION ALL SELECT *, false FROM gene_expression)
+    WHERE isfinite(expression) AND expression <> 0),
+gaps AS (
+    SELECT *, count(*) FILTER (is_new) OVER up_to / count(*) FILTER (is_new) OVER everyone
+              - count(*) FILTER (NOT is_new) OVER up_to / count(*) FILTER (NOT is_new) OVER everyone
+              AS gap
+    FROM binned WINDOW everyone AS (PARTITION BY gene), up_to AS (PARTITION BY gene ORDER BY level))
+SELECT gene, count(*) FILTER (is_new) AS new_cells, count(*) FILTER (NOT is_new) AS old_cells,
+       avg(level) FILTER (is_new) - avg(level) FILTER (NOT is_new) AS mean_shift,
+       max(abs(gap)) AS distance
+FROM gaps GROUP BY gene HAVING new_cells > 0 AND old_cells > 0"""
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report schema drift in delivered files: missing labels, colliding and unknown gene names."""
     data = Dataset(spark, data_dir)

@@ -96,6 +96,31 @@ SELECT * FROM gene_expression
 ANTI JOIN (SELECT sample_id FROM current_records WHERE withdrawn) USING (sample_id)"""
 
 
+def sample_consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each sample's data is held, and whether the sample sheet allows that."""
+    data = Dataset(spark, data_dir)
+    holdings = {
+        "table_rows": data.long_rows,
+        "matrix_rows": data.matrix.selectExpr("submitter_id AS sample_id"),
+        "feed_rows": data.read("expression_feed"),
+    }
+    return health.audit_consent(data.sheet, holdings)
+
+
+CONSENT_AUDIT_SQL = f"""
+WITH {CURRENT_RECORDS}
+SELECT sample_id, coalesce(t, 0) AS table_rows, coalesce(m, 0) AS matrix_rows,
+       coalesce(f, 0) AS feed_rows,
+       CASE WHEN record_id IS NULL THEN 'no_record' WHEN coalesce(t, m, f) IS NULL THEN 'no_data'
+            WHEN withdrawn THEN 'withdrawn' ELSE 'ok' END AS status
+FROM current_records
+FULL JOIN (SELECT sample_id, count(*) AS t FROM gene_expression GROUP BY ALL) USING (sample_id)
+FULL JOIN (SELECT submitter_id AS sample_id, count(*) AS m FROM expression_matrix GROUP BY ALL)
+    USING (sample_id)
+FULL JOIN (SELECT sample_id, count(*) AS f FROM expression_feed GROUP BY ALL) USING (sample_id)
+WHERE sample_id IS NOT NULL"""
+
+
 def compact_rerun_duplicates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -120,7 +145,9 @@ SELECT cancer, count(*) AS stored_rows, count(DISTINCT sample_id) AS samples,
 FROM gene_expression GROUP BY cancer"""
 
 
-def harmonize_gene_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def harmonize_gene_names(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the long table with raw, cleaned and former gene names brought to approved ones."""
     data = Dataset(spark, data_dir)
     rows = harmonize(data.long_rows, data.read("gene_catalog"))

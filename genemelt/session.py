@@ -11,12 +11,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A long row takes two or three bytes on disk, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python line behind every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has its application to itself; a class loader per session only slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # What Delta Lake asks of a session; its jars must be on the cluster already.

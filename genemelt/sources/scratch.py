@@ -2,21 +2,22 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder. Only a session on a single machine may do without the setting."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    context = getattr(spark, "sparkContext", None)
-    if context and not context.getCheckpointDir() and context.master.split("[")[0] == "local":
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="genemelt-"))
-    if not (context and context.getCheckpointDir()):
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    # A remote session has no context of its own; its server has read the setting already.
+    if context := getattr(spark, "sparkContext", None):
+        if not context.getCheckpointDir() and (folder or context.master.split("[")[0] == "local"):
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="genemelt-"))
+        folder = folder or context.getCheckpointDir()
+    if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return context.getCheckpointDir()
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,3 +29,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in shared storage, where it outlives any executor."""
     scratch_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and the named aggregates over all rows, taken while those are written."""
+    observation, named = Observation(), [total.alias(name) for name, total in totals.items()]
+    stored = checkpoint(frame.observe(observation, *named))
+    # A remote session observes nothing during a checkpoint and needs a pass of its own.
+    return stored, observation.get or stored.agg(*named).first().asDict()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genemelt.functions.names import quoted
-from genemelt.operators.joins import as_lookup, join_null_safe
+from genemelt.operators.joins import Lookup, join_null_safe
 
 
 class Table(ABC):
@@ -100,9 +100,10 @@ class ParquetTable(Table):
         schema, live = self._schema(records), _live_files(records)
         touched, kept = [], self._read_files(schema, [])
         if live:
-            keys = as_lookup(keys)
-            touched = _files_holding(self._read_files(schema, live), keys)
-            kept = join_null_safe(self._read_files(schema, touched), keys, keys.columns, "anti")
+            deleted = Lookup.of(keys)
+            touched = _files_holding(self._read_files(schema, live), deleted)
+            rewritten = self._read_files(schema, touched)
+            kept = join_null_safe(rewritten, deleted.side, keys.columns, "anti")
         if touched or rows is not None:
             written = kept if rows is None else kept.unionByName(rows)
             self.commit(schema, self._write_files(written, records), touched)
@@ -236,10 +237,14 @@ def open_table(spark: SparkSession, path: str, table_format: str = "parquet") ->
 
 def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """The rows at ``path``, be it a table or just a Parquet file or folder."""
-    try:
-        return open_table(spark, path, table_format).read()
-    except FileNotFoundError:
-        return spark.read.parquet(path)
+    if table_format == "parquet":
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as error:
+            # A table's folder has no Parquet files at its top.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    return open_table(spark, path, table_format).read()
 
 
 def _live_files(records: list[dict]) -> set[str]:
@@ -247,8 +252,15 @@ def _live_files(records: list[dict]) -> set[str]:
     return added - {name for record in records for name in record["removed"]}
 
 
-def _files_holding(rows: DataFrame, keys: DataFrame) -> list[str]:
-    """At most one name per data file, which is what Spark's own file listing holds anyway."""
-    name = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-    matches = join_null_safe(rows.select(*keys.columns, name), keys, keys.columns, "semi")
-    return [row["_file"] for row in matches.select("_file").distinct().collect()]
+def _files_holding(rows: DataFrame, keys: Lookup) -> list[str]:
+    """At most one name per data file, which is what Spark's own file listing holds anyway.
+
+    Keys too many to broadcast are matched on their first column alone, once per value and file.
+    That may name a file too many, but spares a shuffle of the whole table.
+    """
+    on = keys.stored.columns if keys.is_small else keys.stored.columns[:1]
+    held, wanted = rows.select(*on, F.col("_metadata.file_path").alias("_file")), keys.side
+    if not keys.is_small:
+        held, wanted = held.distinct(), keys.stored.select(*on).distinct()
+    files = join_null_safe(held, wanted, on, "semi").select("_file").distinct()
+    return [name for (name,) in files.select(F.substring_index("_file", "/", -2)).collect()]

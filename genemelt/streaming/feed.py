@@ -1,7 +1,7 @@
 """Tables kept up to date from the stream of cells that remote clients send.
 
 Results do not depend on how the stream is split or ordered, and no row is dropped for being late.
-No state is keyed by a sample or a chunk alone, so however large one is, it is spread over all tasks.
+No state is keyed by a sample or a chunk alone, so even a huge one is spread over all tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -61,16 +61,15 @@ def track_chunks(feed: DataFrame, output: Output) -> StreamingQuery:
         F.count("*").alias("sent"),
         F.min("received_at").alias("arrived_at"),
     )
-    output.table(feed.sparkSession, "arrivals").create(arrivals.schema)
-    output.table(feed.sparkSession, "chunks").create(_chunk_status(arrivals).schema)
+    cells = output.table("arrivals").create(arrivals.schema)
+    chunks = output.table("chunks").create(_chunk_status(arrivals).schema)
 
     def write(batch: DataFrame, _batch_no: int) -> None:
         updates = checkpoint(batch)
-        stored = output.table(batch.sparkSession, "arrivals")
-        stored.replace(updates.select(*PLACE_IN_FEED), updates)
+        cells.replace(updates.select(*PLACE_IN_FEED), updates)
         touched = updates.select("chunk_id").distinct()
-        status = _chunk_status(join_lookup(stored.read(), touched, "chunk_id", "semi"))
-        output.table(batch.sparkSession, "chunks").replace(touched, status)
+        status = _chunk_status(join_lookup(cells.read(), touched, "chunk_id", "semi"))
+        chunks.replace(touched, status)
 
     return output.start(arrivals, "arrivals", "update", write)
 

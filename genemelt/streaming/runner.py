@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,6 +11,8 @@ from genemelt.session import temporary_settings
 from genemelt.sources.scratch import checkpoint
 from genemelt.sources.tables import Table, open_table
 
+DEFAULT_BATCH_BYTES = 16 << 30
+
 # A cell may be sent again days later and must still be recognised, so no watermark can expire
 # state. RocksDB keeps it on disk instead of on the heap, and checkpoints only what changed.
 _STATE_SETTINGS = {
@@ -23,11 +24,13 @@ _STATE_SETTINGS = {
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that land under ``path``, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(path, "parquet", schema, **options)
+    """The Parquet files that land under ``path``, as a stream.
+
+    A backlog is worked off in batches of about ``batch_bytes``, so a stop loses little work.
+    """
+    return spark.readStream.load(path, "parquet", schema, maxBytesPerTrigger=batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -37,25 +40,23 @@ class Output:
     Without an ``interval`` such as ``"1 minute"``, streams take what has arrived and then stop.
     """
 
+    spark: SparkSession
     folder: str
     table_format: str = "parquet"
     interval: str | None = None
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The current rows of one of the job's tables."""
-        return self.table(spark, name).read()
-
-    def table(self, spark: SparkSession, name: str) -> Table:
+    def table(self, name: str) -> Table:
         """One of the job's tables."""
-        return open_table(spark, f"{self.folder}/{name}", self.table_format)
+        return open_table(self.spark, f"{self.folder}/{name}", self.table_format)
 
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append each batch to a table, under a token that keeps a replayed batch out."""
-        self.table(rows.sparkSession, name).create(rows.schema)
+        table = self.table(name).create(rows.schema)
+        finished_before = table.tokens()
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            table, token = self.table(batch.sparkSession, name), f"stream batch {batch_no}"
-            if token in table.tokens():
+            token = f"stream batch {batch_no}"
+            if token in finished_before:
                 # The rows are stored, but the stream's state only advances by computing them.
                 batch.write.save(format="noop", mode="append")
             else:
@@ -70,16 +71,13 @@ class Output:
 
         An updated row that fails ``keep`` only deletes.
         """
-        self.table(rows.sparkSession, name).create(rows.schema)
-        columns = rows.columns
+        table = self.table(name).create(rows.schema)
 
         def write(batch: DataFrame, _batch_no: int) -> None:
             updates = checkpoint(batch)
-            kept = updates.where("_keep").select(*columns)
-            self.table(batch.sparkSession, name).replace(updates.select(*key), kept)
+            table.replace(updates.select(*key), updates if keep is None else updates.where(keep))
 
-        flagged = rows.withColumn("_keep", F.lit(True) if keep is None else keep)
-        return self.start(flagged, name, "update", write)
+        return self.start(rows, name, "update", write)
 
     def start(
         self, rows: DataFrame, name: str, mode: str, write: Callable[[DataFrame, int], None]
@@ -87,10 +85,9 @@ class Output:
         """Start a stream, or take it up where it stopped, handing each batch to ``write``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-        spark = rows.sparkSession
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         # A stream copies the session's settings when it starts.
-        with temporary_settings(spark, settings):
+        with temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
 

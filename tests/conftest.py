@@ -5,18 +5,32 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from genemelt.session import build_session, session_settings
+from genemelt.operators.joins import BROADCAST_BYTES_SETTING
+from genemelt.operators.order_statistics import GATHERED_LEVELS_SETTING
+from genemelt.plans.dataset import Dataset
+from genemelt.session import build_session, session_settings, temporary_settings
+from tests.study import Study, write_study
 
 # Several partitions, so that results which depend on how rows are split show up, but few tasks.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.default.parallelism": "4",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Nothing counts as small enough to broadcast or to gather in one task.
+LARGE_DATA_SETTINGS = {
+    BROADCAST_BYTES_SETTING: "-1",
+    GATHERED_LEVELS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -26,6 +40,24 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Send small data down the paths that are meant for large data."""
+    with temporary_settings(spark, LARGE_DATA_SETTINGS):
+        yield
+
+
+@pytest.fixture(scope="session")
+def study(tmp_path_factory: pytest.TempPathFactory) -> Study:
+    return write_study(tmp_path_factory.mktemp("study"))
+
+
+@pytest.fixture(scope="session")
+def long_rows(spark: SparkSession, study: Study) -> DataFrame:
+    """The study's long table."""
+    return Dataset(spark, study.folder).long_rows
+
+
 @pytest.fixture(scope="session")
 def datasets() -> Path:
     """The folder that holds the example datasets at several scales."""
