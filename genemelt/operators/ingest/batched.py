@@ -40,8 +40,8 @@ def ingest_matrix(
 ) -> BatchReport:
     """Append the matrix at ``matrix_path`` to the long table at ``table_path``, exactly once.
 
-    Running again finishes a stopped ingest and does nothing after a complete one. A delivery is
-    known by its path unless it is given a name, as it must be when a path is used again.
+    Running again finishes a stopped ingest and does nothing after a complete one. New files at a
+    path that was ingested before are only taken under a new ``delivery_name``.
     """
     delivery, table = Delivery.read(spark, matrix_path), open_table(spark, table_path, table_format)
     return append_batches(delivery, table, batch_size, delivery_name=delivery_name)

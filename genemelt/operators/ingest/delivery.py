@@ -1,6 +1,7 @@
 """A matrix in storage, and the record of which parts of it a table already holds."""
 
 import hashlib
+import re
 from bisect import bisect_right
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,6 +13,8 @@ from genemelt.operators.ingest.melt import GeneColumn, gene_columns, strip_sized
 from genemelt.sources.files import read_matrix
 from genemelt.sources.tables import Table
 
+_TOKEN = re.compile(r"(?P<name>.*) \| (?P<fingerprint>\w+) \| (?P<cut>.*) \| (?P<part_no>\d+)")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -38,7 +41,7 @@ class Delivery:
         with strip_sized_splits(matrix, columns_at_a_time=1):
             files = sorted(versions.groupBy(versions.columns).count().collect())
         *first_rows, rows = accumulate((file["count"] for file in files), initial=0)
-        fingerprint = hashlib.sha256(repr(list(map(tuple, files))).encode()).hexdigest()[:16]
+        fingerprint = hashlib.sha256(repr(files or path).encode()).hexdigest()[:16]
         return cls(path, matrix, columns, [f.path for f in files], first_rows, rows, fingerprint)
 
     def row_range(self, start: int, stop: int) -> DataFrame:
@@ -62,18 +65,27 @@ class PartLog:
     """The numbered parts of one delivery that have reached a table.
 
     A part's token is recorded by the very step that publishes its rows. After a stop, a part is
-    therefore either finished and skipped, or invisible and written again.
+    therefore either finished and skipped, or invisible and written again. A delivery is recognised
+    by its files, however their path is spelled, and its name may not be used for other files.
     """
 
     def __init__(self, table: Table, delivery: Delivery, cut: str, name: str | None = None):
-        subject = f"{name or delivery.path.rstrip('/')} | "
-        self._prefix = f"{subject}{delivery.fingerprint}, {cut} | "
-        self._finished = {token for token in table.tokens() if token.startswith(subject)}
-        if not all(token.startswith(self._prefix) for token in self._finished):
-            raise ValueError(
-                f"{table.path} holds parts of {name or delivery.path} that came from other files "
-                "or were cut differently; restart with the same settings, or name a new delivery"
-            )
+        name = name or delivery.path.rstrip("/")
+        self._prefix = f"{name} | {delivery.fingerprint} | {cut} | "
+        self._finished = set()
+        for earlier in filter(None, map(_TOKEN.fullmatch, table.tokens())):
+            same_files = earlier["fingerprint"] == delivery.fingerprint
+            if same_files and earlier["cut"] == cut:
+                self._finished.add(int(earlier["part_no"]))
+            elif same_files:
+                raise ValueError(
+                    f"{table.path} holds parts of {name} that were cut differently; "
+                    f"restart with {earlier['cut']}"
+                )
+            elif earlier["name"] == name:
+                raise ValueError(
+                    f"{table.path} holds other files as {name}; give this delivery a new name"
+                )
 
     def token(self, part_no: int) -> str:
         """What to append the part under."""
@@ -81,4 +93,4 @@ class PartLog:
 
     def was_finished(self, part_no: int) -> bool:
         """Whether an earlier run finished the part."""
-        return self.token(part_no) in self._finished
+        return part_no in self._finished

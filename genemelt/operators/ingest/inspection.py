@@ -16,7 +16,7 @@ from genemelt.functions.cells import READABLE_TEXT, is_blank, is_finite, is_usab
 from genemelt.operators.ingest.batched import DEFAULT_BATCH_SIZE
 from genemelt.operators.ingest.chunked import DEFAULT_CHUNK_ROWS
 from genemelt.operators.ingest.melt import GeneColumn, gene_columns, pack, strip_sized_splits
-from genemelt.operators.joins import join_lookup
+from genemelt.operators.joins import Lookup, join_null_safe
 from genemelt.sources.files import Triage
 from genemelt.sources.scratch import checkpoint
 
@@ -122,7 +122,8 @@ def validate_rows(matrix: DataFrame, path: str) -> Triage:
     """
     usable_cells = _count_usable(gene_columns(matrix.schema))
     ids = matrix.groupBy("submitter_id").agg((F.count("*") > 1).alias("_repeated"))
-    checked = join_lookup(matrix, ids.where("_repeated"), "submitter_id", "left")
+    repeated = Lookup.of(ids.where("_repeated"))
+    checked = join_null_safe(matrix, repeated.side, ["submitter_id"], "left")
     status = (
         F.when(is_blank(F.col("submitter_id")), "missing_id")
         .when(F.col("_repeated"), "repeated_id")

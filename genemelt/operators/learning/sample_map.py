@@ -21,6 +21,7 @@ _SAMPLE_NEIGHBOURS = 3
 
 # Steps of gradient descent, and how much attraction is exaggerated during them.
 _LAYOUT_PHASES = ((80, 4.0), (220, 1.0))
+_START_SPREAD = 0.01
 _MOMENTUM = 0.8
 _PLACEMENT_STEPS = 10
 
@@ -50,7 +51,11 @@ def map_samples(rows: DataFrame, max_landmarks: int = 400, seed: int = 0) -> Dat
 
 
 def _affinities(distances: np.ndarray, neighbours: float) -> np.ndarray:
-    """Gaussian weights that sum to 1 per row, as sharp as it takes to favour ``neighbours``."""
+    """Gaussian weights that sum to 1 per row, as sharp as it takes to favour ``neighbours``.
+
+    Of only a few landmarks a third are favoured: drawn to all alike, points would fall together.
+    """
+    neighbours = min(neighbours, distances.shape[1] / 3)
     excess = distances - distances.min(axis=1, keepdims=True)
     log_sharpness = np.zeros((len(distances), 1))
     for step in 16 / 2 ** np.arange(12):
@@ -71,8 +76,9 @@ def _lay_out(landmarks: np.ndarray) -> np.ndarray:
     affinities = _affinities(distances, _LANDMARK_NEIGHBOURS)
     wanted = (affinities + affinities.T) / (2 * len(landmarks))
 
-    places, velocity = 0.01 * places / places[:, 0].std(), 0
+    places, velocity = _START_SPREAD * (places - places.mean(axis=0)) / places.std(), 0
     for steps, exaggeration in _LAYOUT_PHASES:
+        places = places * max(1, _START_SPREAD / places.std())
         for _ in range(steps):
             closeness = 1 / (1 + squared_distances(places, places))
             np.fill_diagonal(closeness, 0)

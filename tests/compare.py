@@ -1,11 +1,20 @@
-"""Comparing Spark results with what DuckDB computes from the same files."""
+"""Comparing Spark results with expected rows, such as DuckDB computes from the same files."""
 
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """Rows without their order but with their repeats; NaN equals NaN, and -0.0 is not 0.0."""
+    listed = rows.collect() if isinstance(rows, DataFrame) else rows
+    return Counter(repr(tuple(row)) for row in listed)
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:

@@ -1,7 +1,9 @@
 """One Spark session for all tests, and the folders they read and write."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from genemelt.operators.joins import BROADCAST_BYTES_SETTING
 from genemelt.operators.order_statistics import GATHERED_LEVELS_SETTING
 from genemelt.plans.dataset import Dataset
 from genemelt.session import build_session, session_settings, temporary_settings
+from genemelt.sources.tables import ParquetTable
 from tests.study import Study, write_study
 
 # Several partitions, so that results which depend on how rows are split show up, but few tasks.
@@ -47,21 +50,51 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def crash_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """A block whose job dies once it has written files for a table, before it records them.
+
+    The table's first ``after`` changes in the block still go through.
+    """
+
+    @contextmanager
+    def crashing(table_path: str, after: int = 0) -> Iterator[None]:
+        commit, changes = ParquetTable.commit, count()
+
+        def commit_or_die(table, schema, added=(), removed=(), token=None):
+            if table.path == table_path and added and next(changes) >= after:
+                raise OSError("simulated crash")
+            commit(table, schema, added, removed, token)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(ParquetTable, "commit", commit_or_die)
+            yield
+
+    return crashing
+
+
 @pytest.fixture(scope="session")
 def study(tmp_path_factory: pytest.TempPathFactory) -> Study:
     return write_study(tmp_path_factory.mktemp("study"))
 
 
 @pytest.fixture(scope="session")
-def long_rows(spark: SparkSession, study: Study) -> DataFrame:
-    """The study's long table."""
-    return Dataset(spark, study.folder).long_rows
+def dataset(spark: SparkSession, study: Study) -> Dataset:
+    """The study's tables."""
+    return Dataset(spark, study.folder)
 
 
 @pytest.fixture(scope="session")
-def datasets() -> Path:
-    """The folder that holds the example datasets at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def long_rows(dataset: Dataset) -> DataFrame:
+    return dataset.long_rows
+
+
+@pytest.fixture(params=["study", pytest.param("sf0.01", marks=pytest.mark.example_data)])
+def data_dir(request: pytest.FixtureRequest, study: Study) -> str:
+    """The study's folder, and then that of an example dataset."""
+    if request.param == "study":
+        return study.folder
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture

@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from genemelt.model import FEED_SCHEMA, long_schema
 from genemelt.plans.cohorts import PANEL_GENES
 from genemelt.plans.dataset import CONTROL_SAMPLE, EXAMPLE_SAMPLE
 
@@ -33,8 +34,8 @@ _TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
-    "timestamp": pa.timestamp("us"),
-    "strings": pa.list_(pa.string()),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
 }
 _START = datetime(2025, 3, 3)
 
@@ -46,9 +47,6 @@ class Study:
     folder: str
     truth: pd.DataFrame
 
-    def read(self, table: str) -> pd.DataFrame:
-        return pd.read_parquet(f"{self.folder}/{table}.parquet")
-
 
 def write_study(folder: Path) -> Study:
     """Write every table as three files, so that a sample's rows meet only through a shuffle."""
@@ -150,7 +148,7 @@ def _long_table(random: np.random.Generator, truth: pd.DataFrame, levels: np.nda
     rows += [("ALL-ZERO-2", "JUXA", "juxaoma", "silent", zero) for zero in (0.0, -0.0)]
     rows += [("ONLY-NAN-3", "ZATH", None, "never_finite", nan)]
     rows += [(*labels[17], gene, 3.0) for gene in ("ZOVAK1", "old-g3", "shared", "two.ways")]
-    return _table("sample_id string, cancer string, tumor string, gene string, expression double", rows)
+    return _table(long_schema(), rows)
 
 
 def _matrix(truth: pd.DataFrame, levels: np.ndarray) -> pa.Table:
@@ -199,19 +197,15 @@ def _feed(random: np.random.Generator, truth: pd.DataFrame, levels: np.ndarray)
         received = measured + timedelta(minutes=int(random.choice([-5, 1, 60, 61, 5000])))
         for cell_no in range(1, 4 if chunk % 11 == 0 else 9):
             gene = int(random.integers(12))
-            odd_values = [None, 0.0, -0.0, nan, inf, 35.0]
-            value = (odd_values + [levels[no, gene] + random.normal(0, 0.2)] * 24)[random.integers(30)]
+            value = levels[no, gene] + random.normal(0, 0.2)
+            if random.random() < 0.2:
+                value = random.choice([None, 0.0, -0.0, nan, inf, 35.0])
             cell = [*sample, GENES[gene], value, measured]
             if random.random() < 0.15:
                 cell[random.choice([0, 1, 3, 5])] = None
             sent.append((chunk, 8, cell_no, *cell, received))
     resent = [(*row[:-1], row[-1] + timedelta(days=3)) for row in sent if row[0] % 7 == 0]
-    columns = (
-        "feed_id bigint, chunk_id bigint, chunk_cells int, cell_no int, sample_id string, "
-        "cancer string, tumor string, gene string, expression float, "
-        "measured_at timestamp, received_at timestamp"
-    )
-    return _table(columns, [(feed_id, *row) for feed_id, row in enumerate(sent + resent)])
+    return _table(FEED_SCHEMA, [(feed_id, *row) for feed_id, row in enumerate(sent + resent)])
 
 
 def _sheet(truth: pd.DataFrame) -> pa.Table:
@@ -232,7 +226,7 @@ def _sheet(truth: pd.DataFrame) -> pa.Table:
     records += [(CONTROL_SAMPLE, "VORN", "pool", "K7", None, False, False, _START)] * 200
     columns = (
         "record_id bigint, sample_id string, cancer string, tumor string, site string, "
-        "follow_up_days int, deceased boolean, withdrawn boolean, updated_at timestamp"
+        "follow_up_days int, deceased boolean, withdrawn boolean, updated_at timestamp_ntz"
     )
     return _table(columns, [(record_id, *record) for record_id, record in enumerate(records)])
 
@@ -274,7 +268,7 @@ def _catalog() -> pa.Table:
         (gene, aliases.get(gene), f"chr{no % 3}" if no % 17 else None, no // 6 if no % 13 else None)
         for no, gene in enumerate([*GENES[:-3], "two_ways", "TWO_WAYS", "unmeasured"])
     ]
-    return _table("gene string, aliases strings, chromosome string, start_pos bigint", genes)
+    return _table("gene string, aliases array<string>, chromosome string, start_pos bigint", genes)
 
 
 def _gene_sets(random: np.random.Generator) -> pa.Table:
