@@ -15,10 +15,10 @@ from genemelt.operators.ingest.export import DEFAULT_FILES, export_long
 from genemelt.operators.ingest.landing import ingest_lines
 from genemelt.sources.client import DEFAULT_ROW_LIMIT
 from genemelt.sources.csv_files import read_csv_lines
-from genemelt.sources.files import read_matrix
+from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import open_table, read_table
 from genemelt.streaming.matrix import ingest_arrivals
-from genemelt.streaming.runner import Output, read_arrivals, wait_for
+from genemelt.streaming.runner import Output, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -71,13 +71,13 @@ def watch(
     The files that are there already give the schema. With an interval such as "1 minute" this
     goes on for good; without one it takes what is new and ends.
     """
-    arrivals = read_arrivals(spark, folder, read_matrix(spark, folder).schema)
-    wait_for(ingest_arrivals(arrivals, Output(spark, output, table_format, interval)))
+    schema = Matrix.read(spark, folder).schema
+    wait_for(ingest_arrivals(folder, schema, Output(spark, output, table_format, interval)))
 
 
 def export(spark: SparkSession, matrix: str, folder: str, files: int = DEFAULT_FILES) -> None:
     """Replace a folder with a matrix's long rows, as plain single-precision Parquet files."""
-    export_long(read_matrix(spark, matrix), folder, files)
+    export_long(Matrix.read(spark, matrix), folder, files)
 
 
 def compact(spark: SparkSession, table: str, table_format: str = "parquet") -> None:

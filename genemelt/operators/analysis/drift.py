@@ -4,27 +4,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genemelt.functions.cells import is_usable
+from genemelt.operators.ingest.melt import computed_from, melt
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.lookup import sample_rows
+from genemelt.sources.matrices import Matrix
 
 # Log2 levels are compared in steps of an eighth; the outer bins take all beyond them.
 _BINS_PER_LEVEL = 8
 _LOWEST_LEVEL, _HIGHEST_LEVEL = -8, 32
 
 
-def distribution_shift(new_rows: DataFrame, old_rows: DataFrame) -> DataFrame:
-    """Per gene with finite, non-zero values on both sides, how far the new ones have moved.
+def distribution_shift(matrix: Matrix, rows: DataFrame) -> DataFrame:
+    """Per gene with finite, non-zero values on both sides, how far the matrix's have moved.
 
     ``distance`` is the Kolmogorov-Smirnov statistic: 0 for equal distributions and 1 for those
     that do not overlap. Both sides are read once into histograms, and no value is ever sorted.
     """
-    new = new_rows.select("gene", "expression", F.lit(True).alias("is_new"))
-    old = old_rows.select("gene", "expression", F.lit(False).alias("is_new"))
-    level = F.least(F.greatest("expression", F.lit(_LOWEST_LEVEL)), F.lit(_HIGHEST_LEVEL))
-    usable = new.union(old).where(is_usable(F.col("expression")))
-    bins = usable.groupBy("gene", F.floor(level * _BINS_PER_LEVEL).alias("bin")).agg(
-        F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old")
-    )
+    new = computed_from(matrix, _histograms(melt(matrix), "new"))
+    bins = new.join(_histograms(rows, "old"), ["gene", "bin"], "full").fillna(0)
     gene = Window.partitionBy("gene")
 
     def share_so_far(side: str) -> Column:
@@ -68,3 +65,10 @@ def control_chart(
         F.sqrt(F.avg(zscore * zscore)).alias("spread"),
         F.count_if(F.abs(zscore) > limit).alias("outlying_cells"),
     )
+
+
+def _histograms(rows: DataFrame, count_name: str) -> DataFrame:
+    level = F.least(F.greatest("expression", F.lit(_LOWEST_LEVEL)), F.lit(_HIGHEST_LEVEL))
+    usable = rows.where(is_usable(F.col("expression")))
+    by_bin = usable.groupBy("gene", F.floor(level * _BINS_PER_LEVEL).alias("bin"))
+    return by_bin.agg(F.count("*").alias(count_name))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.cells import is_usable
 from genemelt.model import CELL_KEY, LONG_COLUMNS, LONG_LABELS
-from genemelt.operators.ingest.melt import pack
+from genemelt.operators.ingest.melt import computed_from, melt, pack
 from genemelt.operators.joins import Lookup, join_null_safe
 from genemelt.operators.medians import medians
 from genemelt.operators.profiles import measurements
 from genemelt.operators.repeats import rows_and_genes, split_by_repeats
 from genemelt.operators.revisions import current_records
+from genemelt.sources.matrices import Matrix
 from genemelt.sources.scratch import checkpoint
 
 # Row hashes this short add up without overflow, even over a trillion rows of one gene.
@@ -41,12 +42,12 @@ def load_health(rows: DataFrame) -> DataFrame:
     return join_null_safe(samples, label_pairs, ["sample_id"]).withColumn("incomplete", incomplete)
 
 
-def reconcile(matrix: DataFrame, rows: DataFrame) -> DataFrame:
+def reconcile(matrix: Matrix, rows: DataFrame) -> DataFrame:
     """Per sample that is both in the matrix and in the table, how its genes compare.
 
     On either side a gene's value is its largest finite, non-zero one.
     """
-    submitted = matrix.select(F.col("submitter_id").alias("sample_id")).dropna().distinct()
+    submitted = matrix.samples().select("sample_id").dropna().distinct()
     shared = Lookup.of(submitted.join(rows.select("sample_id").distinct(), "sample_id", "semi"))
 
     def only_shared(frame: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def reconcile(matrix: DataFrame, rows: DataFrame) -> DataFrame:
         return join_null_safe(frame, shared.side, ["sample_id"], "semi")
 
     value = F.when(is_usable(F.col("expression")), F.col("expression"))
-    new = pack(matrix).transform(only_shared).long_rows().select(*CELL_KEY, value.alias("new"))
+    strips = pack(matrix).transform(lambda frame: computed_from(matrix, only_shared(frame)))
+    new = strips.long_rows().select(*CELL_KEY, value.alias("new"))
     old = only_shared(rows).select(*CELL_KEY, value.alias("old"))
     by_cell = new.unionByName(old, allowMissingColumns=True).groupBy(*CELL_KEY)
     cells = by_cell.agg(F.max("new").alias("new"), F.max("old").alias("old"))
@@ -82,21 +84,23 @@ def repeatability(rows: DataFrame) -> DataFrame:
     )
 
 
-def compare_by_gene(expected: DataFrame, stored: DataFrame) -> DataFrame:
+def verify_ingest(matrix: Matrix, rows: DataFrame) -> DataFrame:
     """Per gene, the ``expected_rows`` and ``stored_rows``, and whether they are the ``same``.
 
-    Rows are compared by the sum of their hashes, which no order changes. Neither side is sorted
-    or joined, and the shuffle moves one row per gene and task.
+    Rows are compared by the sum of their hashes, which no order changes. Neither side is sorted,
+    and the shuffle moves one row per gene and task.
     """
-    row_hash = F.shiftright(F.xxhash64(*LONG_COLUMNS), 64 - _CHECKSUM_BITS).alias("hash")
-    plus = expected.select("gene", row_hash, F.lit(1).alias("sign"))
-    minus = stored.select("gene", row_hash, F.lit(-1).alias("sign"))
-    sign = F.col("sign")
-    return plus.union(minus).groupBy("gene").agg(
-        F.count_if(sign > 0).alias("expected_rows"),
-        F.count_if(sign < 0).alias("stored_rows"),
-        ((F.sum(sign) == 0) & (F.sum(sign * F.col("hash")) == 0)).alias("same"),
-    )
+    row_hash = F.shiftright(F.xxhash64(*LONG_COLUMNS), 64 - _CHECKSUM_BITS)
+
+    def checksums(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("gene").agg(
+            F.count("*").alias(f"{name}_rows"), F.sum(row_hash).alias(f"{name}_sum")
+        )
+
+    expected = computed_from(matrix, checksums(melt(matrix), "expected"))
+    genes = expected.join(checksums(rows, "stored"), "gene", "full").fillna(0)
+    same = (genes.expected_rows == genes.stored_rows) & (genes.expected_sum == genes.stored_sum)
+    return genes.select("gene", "expected_rows", "stored_rows", same.alias("same"))
 
 
 def audit_consent(sheet: DataFrame, holdings: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,11 +6,11 @@ from bisect import bisect_right
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from genemelt.operators.ingest.melt import GeneColumn, gene_columns, strip_sized_splits
-from genemelt.sources.files import read_matrix
+from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import Table
 
 _TOKEN = re.compile(r"(?P<name>.*) \| (?P<fingerprint>\w+) \| (?P<cut>.*) \| (?P<part_no>\d+)")
@@ -21,7 +21,7 @@ class Delivery:
     """A stored matrix. Its rows are numbered from 0, through its files in order of their paths."""
 
     path: str
-    matrix: DataFrame
+    matrix: Matrix
     columns: list[GeneColumn]
     files: list[str]
     first_rows: list[int]
@@ -31,9 +31,9 @@ class Delivery:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Delivery":
         """Size the matrix up from its Parquet footers, without reading a cell."""
-        matrix = read_matrix(spark, path)
-        columns = gene_columns(matrix.schema)
-        versions = matrix.select(
+        matrix = Matrix.read(spark, path)
+        columns = gene_columns(matrix)
+        versions = matrix.labels_and().select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_size").alias("size"),
             F.unix_micros("_metadata.file_modification_time").alias("changed_at"),
@@ -44,7 +44,7 @@ class Delivery:
         fingerprint = hashlib.sha256(repr(files or path).encode()).hexdigest()[:16]
         return cls(path, matrix, columns, [f.path for f in files], first_rows, rows, fingerprint)
 
-    def row_range(self, start: int, stop: int) -> DataFrame:
+    def row_range(self, start: int, stop: int) -> Matrix:
         """Rows ``start`` up to ``stop``. Only the files that hold them are opened."""
         if (start, stop) == (0, self.rows):
             return self.matrix

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from genemelt.operators.ingest.melt import MeltRule, pack, strip_sized_splits
 from genemelt.sources.files import write_folder
+from genemelt.sources.matrices import Matrix
 
 DEFAULT_FILES = 12
 
 
-def export_long(matrix: DataFrame, path: str, files: int = DEFAULT_FILES) -> DataFrame:
+def export_long(matrix: Matrix, path: str, files: int = DEFAULT_FILES) -> DataFrame:
     """Replace the folder at ``path`` with the matrix's long rows in single precision.
 
     Strips are dealt out to the files in turn before they are unpacked. That evens the files out

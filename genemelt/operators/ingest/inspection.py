@@ -15,15 +15,22 @@ from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import READABLE_TEXT, is_blank, is_finite, is_usable
 from genemelt.operators.ingest.batched import DEFAULT_BATCH_SIZE
 from genemelt.operators.ingest.chunked import DEFAULT_CHUNK_ROWS
-from genemelt.operators.ingest.melt import GeneColumn, gene_columns, pack, strip_sized_splits
+from genemelt.operators.ingest.melt import (
+    GeneColumn,
+    computed_from,
+    gene_columns,
+    pack,
+    strip_sized_splits,
+)
 from genemelt.operators.joins import Lookup, join_null_safe
+from genemelt.session import temporary_settings
 from genemelt.sources.files import Triage
-from genemelt.sources.scratch import checkpoint
+from genemelt.sources.matrices import Matrix
 
 
-def gene_dimension(matrix: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def gene_dimension(matrix: Matrix, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Each gene column's place, raw and clean name, whether that name collides, and its batch."""
-    columns = gene_columns(matrix.schema)
+    columns = gene_columns(matrix)
     mapping = {
         "ordinal": [column.ordinal for column in columns],
         "source_name": [column.source_name for column in columns],
@@ -32,17 +39,17 @@ def gene_dimension(matrix: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> D
         "batch_no": [math.ceil(column.ordinal / batch_size) for column in columns],
     }
     schema = "ordinal int, source_name string, gene string, collides boolean, batch_no int"
-    return matrix.sparkSession.createDataFrame(pa.table(mapping), schema)
+    return matrix.spark.createDataFrame(pa.table(mapping), schema)
 
 
 def matrix_shape(
-    matrix: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    matrix: Matrix, batch_size: int = DEFAULT_BATCH_SIZE, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> DataFrame:
     """One row that sizes an ingest: the shape, batches and chunks, and the long rows to expect."""
-    columns = gene_columns(matrix.schema)
+    columns = gene_columns(matrix)
     with strip_sized_splits(matrix):
         long_rows = pack(matrix, columns).cells().where(F.col("cell") != 0).count()
-    return matrix.agg(F.count("*").alias("matrix_rows")).select(
+    return matrix.samples().agg(F.count("*").alias("matrix_rows")).select(
         "matrix_rows",
         F.lit(len(matrix.schema)).alias("matrix_columns"),
         F.lit(len(columns)).alias("gene_columns"),
@@ -53,7 +60,7 @@ def matrix_shape(
     )
 
 
-def gene_profile(matrix: DataFrame) -> DataFrame:
+def gene_profile(matrix: Matrix) -> DataFrame:
     """Per gene column, how many cells are null, non-finite or zero, and the range of the rest."""
     cell = F.col("cell")
     usable = F.when(is_usable(cell), cell)
@@ -70,7 +77,7 @@ def gene_profile(matrix: DataFrame) -> DataFrame:
     return _per_gene(matrix, counts, figures).select("source_name", *counts, *figures)
 
 
-def narrowing_loss(matrix: DataFrame) -> DataFrame:
+def narrowing_loss(matrix: Matrix) -> DataFrame:
     """Per gene column, what storing its finite non-zero cells as floats would change."""
     cell = F.when(is_usable(F.col("cell")), F.col("cell"))
     narrowed = cell.cast("float").cast("double")
@@ -85,9 +92,9 @@ def narrowing_loss(matrix: DataFrame) -> DataFrame:
     return _per_gene(matrix, counts, figures).select("source_name", *counts, *figures)
 
 
-def unreadable_cells(matrix: DataFrame) -> DataFrame:
+def unreadable_cells(matrix: Matrix) -> DataFrame:
     """The text cells that an ingest would drop as not a number. Reads the text columns only."""
-    columns = [column for column in gene_columns(matrix.schema) if column.is_text]
+    columns = [column for column in gene_columns(matrix) if column.is_text]
     names = string_array(column.source_name for column in columns)
     cells = pack(matrix, columns, GeneColumn.raw_sql).cells()
     return cells.select(
@@ -97,7 +104,7 @@ def unreadable_cells(matrix: DataFrame) -> DataFrame:
     ).where(~F.col("raw_text").rlike(READABLE_TEXT))
 
 
-def batch_audit(matrix: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def batch_audit(matrix: Matrix, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Per ingest batch, how many of its cells are null, unreadable, zero and kept."""
     cell = F.col("cell")
     counts = {"empty": cell.isNull(), "zero": cell == 0, "kept": cell != 0}
@@ -111,19 +118,19 @@ def batch_audit(matrix: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> Data
         F.sum(unreadable).alias("unreadable_cells"),
         F.sum("zero").alias("zero_cells"),
         F.sum("kept").alias("kept_cells"),
-        (100.0 * F.max("ordinal") / len(gene_columns(matrix.schema))).alias("percent_done"),
+        (100.0 * F.max("ordinal") / len(gene_columns(matrix))).alias("percent_done"),
     )
 
 
-def validate_rows(matrix: DataFrame, path: str) -> Triage:
+def validate_rows(matrix: Matrix, path: str) -> Triage:
     """Store the matrix under ``path``, with unidentified, unlabelled and empty rows set aside.
 
     Every row keeps all its columns and gains ``usable_cells`` and ``status``.
     """
-    usable_cells = _count_usable(gene_columns(matrix.schema))
-    ids = matrix.groupBy("submitter_id").agg((F.count("*") > 1).alias("_repeated"))
+    usable_cells = _count_usable(gene_columns(matrix))
+    ids = matrix.labels_and().groupBy("submitter_id").agg((F.count("*") > 1).alias("_repeated"))
     repeated = Lookup.of(ids.where("_repeated"))
-    checked = join_null_safe(matrix, repeated.side, ["submitter_id"], "left")
+    checked = join_null_safe(matrix.whole(), repeated.side, ["submitter_id"], "left")
     status = (
         F.when(is_blank(F.col("submitter_id")), "missing_id")
         .when(F.col("_repeated"), "repeated_id")
@@ -133,7 +140,19 @@ def validate_rows(matrix: DataFrame, path: str) -> Triage:
     )
     counted = checked.select("*", usable_cells.alias("usable_cells"))
     rows = counted.select("*", status.alias("status")).drop("_repeated")
-    return Triage.write(rows, F.col("status") == "ok", path)
+    with temporary_settings(matrix.spark, _whole_row_settings(len(matrix.schema))):
+        return Triage.write(rows, F.col("status") == "ok", path)
+
+
+def _whole_row_settings(width: int) -> dict[str, str]:
+    """Spark's defaults suit rows of a few hundred columns at most."""
+    return {
+        # The usual 4,096 rows of 20,000 genes would take 700 MB in every task.
+        "spark.sql.parquet.columnarReaderBatchSize": str(min(math.ceil(2**20 / width), 4096)),
+        # A task generates code for every column before its first row, so it needs more to read.
+        "spark.sql.files.openCostInBytes": str(width << 12),
+        "spark.sql.files.maxPartitionBytes": str(max(width << 16, 128 << 20)),
+    }
 
 
 def _count_usable(columns: Sequence[GeneColumn]) -> Column:
@@ -142,7 +161,7 @@ def _count_usable(columns: Sequence[GeneColumn]) -> Column:
 
 
 def _per_gene(
-    matrix: DataFrame,
+    matrix: Matrix,
     counts: dict[str, Column],
     figures: dict[str, Column],
     batch_size: int = DEFAULT_BATCH_SIZE,
@@ -150,7 +169,6 @@ def _per_gene(
     """The gene dimension with counts of cells that meet a condition, and other aggregates."""
     aggregates = {name: F.count_if(condition) for name, condition in counts.items()} | figures
     by_gene = pack(matrix).cells().groupBy((F.col("position") + 1).alias("ordinal"))
-    with strip_sized_splits(matrix):
-        measured = checkpoint(by_gene.agg(*(agg.alias(name) for name, agg in aggregates.items())))
+    measured = by_gene.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     genes = gene_dimension(matrix, batch_size)
-    return genes.join(measured, "ordinal", "left").fillna(0, list(counts))
+    return genes.join(computed_from(matrix, measured), "ordinal", "left").fillna(0, list(counts))

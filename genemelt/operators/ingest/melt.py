@@ -11,11 +11,12 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, NumericType, StringType, StructType
+from pyspark.sql.types import NullType, NumericType, StringType
 
 from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import read_number_sql
@@ -23,6 +24,8 @@ from genemelt.functions.names import clean_name, numbered_names, quoted
 from genemelt.model import CANCER_CODE_COLUMNS, LONG_LABELS, MATRIX_LABELS
 from genemelt.operators.partitioning import parallelism
 from genemelt.session import temporary_settings
+from genemelt.sources.matrices import Matrix
+from genemelt.sources.scratch import checkpoint
 
 # A matrix often comes as one row group, which only its columns can split among tasks. Narrower
 # strips cost more planning than they gain; wider ones need over 32 MB of read buffers per task.
@@ -99,12 +102,9 @@ class Strips:
         )
 
 
-def gene_columns(schema: StructType) -> list[GeneColumn]:
+def gene_columns(matrix: Matrix) -> list[GeneColumn]:
     """The gene columns of a matrix, in order: all but its labels and the cancer code."""
-    missing = [label for label in MATRIX_LABELS if label not in schema.names]
-    if missing:
-        raise ValueError(f"the matrix lacks the label columns {', '.join(missing)}")
-    fields = [f for f in schema if f.name not in (*MATRIX_LABELS, *CANCER_CODE_COLUMNS)]
+    fields = [f for f in matrix.schema if f.name not in (*MATRIX_LABELS, *CANCER_CODE_COLUMNS)]
     for field in fields:
         if not isinstance(field.dataType, (NumericType, StringType, NullType)):
             raise ValueError(f"gene column {field.simpleString()} holds neither numbers nor text")
@@ -118,38 +118,41 @@ def gene_columns(schema: StructType) -> list[GeneColumn]:
 
 
 def pack(
-    matrix: DataFrame,
+    matrix: Matrix,
     columns: Sequence[GeneColumn] | None = None,
     cell_sql: Callable[[GeneColumn], str] = GeneColumn.number_sql,
 ) -> Strips:
     """Pack the given gene columns, by default all, into strips. No other gene column is read."""
-    columns = gene_columns(matrix.schema) if columns is None else columns
-    labels = [f"STRING({old}) AS {new}" for old, new in zip(MATRIX_LABELS, LONG_LABELS)]
+    columns = gene_columns(matrix) if columns is None else columns
 
-    def strip(offset: int, cells: Sequence[str]) -> DataFrame:
-        array = f"ARRAY({', '.join(cells)}) AS cells"
-        return matrix.selectExpr(*labels, f"{offset} AS offset", array)
+    def strip(offset: int, run: Sequence[GeneColumn]) -> DataFrame:
+        cells = ", ".join(map(cell_sql, run)) or "DOUBLE(NULL)"
+        names = [column.source_name for column in run]
+        return matrix.samples(names, [f"{offset} AS offset", f"ARRAY({cells}) AS cells"])
 
     if not columns:
-        return Strips(strip(0, ["DOUBLE(NULL)"]).where(F.lit(False)), columns)
+        return Strips(strip(0, []).where(F.lit(False)), columns)
     width = _strip_width(len(matrix.schema), len(columns))
-    runs = batched(map(cell_sql, columns), width)
+    runs = batched(columns, width)
     return Strips(_union([strip(no * width, run) for no, run in enumerate(runs)]), columns)
 
 
 def melt(
-    matrix: DataFrame, columns: Sequence[GeneColumn] | None = None, rule: MeltRule = MeltRule()
+    matrix: Matrix, columns: Sequence[GeneColumn] | None = None, rule: MeltRule = MeltRule()
 ) -> DataFrame:
-    """One long row per kept cell of the given gene columns. Works on streams too.
-
-    A filter on ``sample_id`` above the result reaches the matrix's scan.
-    """
+    """One long row per kept cell of the given gene columns, by default all."""
     return pack(matrix, columns).long_rows(rule)
 
 
-def melt_panel(matrix: DataFrame, gene_sets: DataFrame, set_name: str) -> DataFrame:
+def melt_sample(matrix: Matrix, sample_id: str) -> DataFrame:
+    """Long rows for one sample. Row groups whose statistics rule its id out are not read."""
+    strips = pack(matrix.where(F.col("submitter_id") == sample_id))
+    return strips.transform(partial(computed_from, matrix)).long_rows()
+
+
+def melt_panel(matrix: Matrix, gene_sets: DataFrame, set_name: str) -> DataFrame:
     """Long rows for one gene set, measured zeros included, reading only the set's columns."""
-    columns = gene_columns(matrix.schema)
+    columns = gene_columns(matrix)
     members = gene_sets.where(F.col("set_name") == set_name).select("gene").distinct()
     measured = members.where(F.array_contains(string_array(c.gene for c in columns), F.col("gene")))
     panel = {member.gene for member in measured.collect()}
@@ -158,14 +161,14 @@ def melt_panel(matrix: DataFrame, gene_sets: DataFrame, set_name: str) -> DataFr
 
 
 def strip_sized_splits(
-    matrix: DataFrame, columns_at_a_time: int | None = None
+    matrix: Matrix, columns_at_a_time: int | None = None
 ) -> AbstractContextManager[None]:
     """Within this block, cut the matrix's files so that one strip of a split fills a task.
 
     Spark sizes splits by whole rows. A strip reads a small share of those bytes, yet each task
     parses the footer for all columns; at 20,000 genes that takes longer than the melt itself.
     """
-    spark, width = matrix.sparkSession, len(matrix.schema)
+    spark, width = matrix.spark, len(matrix.schema)
     strips = math.ceil(width / _strip_width(width, columns_at_a_time or width))
     tasks_per_strip = math.ceil(parallelism(spark) / min(strips, _STRIPS_WANTED))
     settings = {
@@ -175,6 +178,12 @@ def strip_sized_splits(
     return temporary_settings(spark, settings)
 
 
+def computed_from(matrix: Matrix, result: DataFrame) -> DataFrame:
+    """Compute, in ``strip_sized_splits``, a smaller ``result`` that reads no other files."""
+    with strip_sized_splits(matrix):
+        return checkpoint(result)
+
+
 def _strip_width(matrix_width: int, packed_width: int) -> int:
     widest = min(max(math.ceil(matrix_width / _STRIPS_WANTED), _MIN_STRIP_WIDTH), _MAX_STRIP_WIDTH)
     return math.ceil(packed_width / math.ceil(packed_width / widest))

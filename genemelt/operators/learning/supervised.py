@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import is_tumor, tissue_name
 from genemelt.operators.analysis.survival import outcomes
-from genemelt.operators.ingest.melt import gene_columns, melt
+from genemelt.operators.ingest.melt import gene_columns, melt, strip_sized_splits
 from genemelt.operators.learning.linear_model import MAX_OUTCOMES, LinearModel
 from genemelt.operators.learning.pca import principal_axes
 from genemelt.operators.profiles import Profiles, build_profiles, sole_labels
 from genemelt.sources.client import collect_bounded
+from genemelt.sources.matrices import Matrix
 from genemelt.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -57,16 +58,17 @@ def held_out_accuracy(predictions: DataFrame) -> float | None:
     return predictions.where("held_out").agg(F.avg(right)).first()[0]
 
 
-def screen_labels(matrix: DataFrame, model: LinearModel, confidence: float = 0.5) -> DataFrame:
+def screen_labels(matrix: Matrix, model: LinearModel, confidence: float = 0.5) -> DataFrame:
     """Hold each delivered sample's ``cancer`` against what a ``classify_cancer`` model predicts.
 
     A label is ``suspect`` if another cancer has a ``probability`` of at least ``confidence``.
     Only the model's genes are read, and a sample that has none of them is left out.
     """
     known = set(model.genes)
-    columns = [column for column in gene_columns(matrix.schema) if column.gene in known]
-    scored = model.score(build_profiles(melt(matrix, columns)))
-    labels = matrix.select(F.col("submitter_id").alias("sample_id"), "cancer").distinct()
+    columns = [column for column in gene_columns(matrix) if column.gene in known]
+    with strip_sized_splits(matrix):
+        scored = checkpoint(model.score(build_profiles(melt(matrix, columns))))
+    labels = matrix.samples().select("sample_id", "cancer").distinct()
     top = F.array_max("scores")
     probability = 1 / F.aggregate("scores", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - top))
     disagrees = (model.best_outcome() != F.col("cancer")).eqNullSafe(True)

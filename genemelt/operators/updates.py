@@ -11,6 +11,7 @@ from genemelt.model import CELL_KEY, LONG_COLUMNS, LONG_LABELS
 from genemelt.operators.ingest.melt import melt, pack, strip_sized_splits
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.revisions import current_records, latest_cells
+from genemelt.sources.matrices import Matrix
 from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
 from genemelt.sources.tables import Table
 
@@ -26,7 +27,7 @@ class MergeReport:
     deleted: int
 
 
-def append_new_samples(table: Table, matrix: DataFrame) -> None:
+def append_new_samples(table: Table, matrix: Matrix) -> None:
     """Append the matrix rows whose sample the table does not hold yet."""
     new = _submitted_ids(matrix).join(
         table.read().select("sample_id").distinct(), "sample_id", "anti"
@@ -36,7 +37,7 @@ def append_new_samples(table: Table, matrix: DataFrame) -> None:
         table.append(strips.long_rows())
 
 
-def replace_samples(table: Table, matrix: DataFrame) -> None:
+def replace_samples(table: Table, matrix: Matrix) -> None:
     """Let each identified sample of the matrix replace all that the table holds for it."""
     table.replace(_submitted_ids(matrix), melt(matrix).where(F.col("sample_id").isNotNull()))
 
@@ -95,5 +96,5 @@ def purge_withdrawn(table: Table, sheet: DataFrame, purge_log: Table) -> list[st
     return remaining
 
 
-def _submitted_ids(matrix: DataFrame) -> DataFrame:
-    return matrix.select(F.col("submitter_id").alias("sample_id")).dropna().distinct()
+def _submitted_ids(matrix: Matrix) -> DataFrame:
+    return matrix.samples().select("sample_id").dropna().distinct()

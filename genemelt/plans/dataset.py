@@ -3,11 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from genemelt.sources.files import read_matrix
+from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import read_table
-from genemelt.streaming.runner import read_arrivals
 
 # What the jobs look at unless they are told otherwise.
 EXAMPLE_SAMPLE = "GXS-N6-387420489"
@@ -29,14 +27,14 @@ class Dataset:
         """A table's rows, from plain Parquet or from a table that an ingest has filled."""
         return read_table(self.spark, self.path(table))
 
-    def stream(self, table: str, schema: StructType | str) -> DataFrame:
-        """A table's files as a stream. Spark streams a lone file only if a pattern names it."""
-        return read_arrivals(self.spark, f"{self.folder}/{{{table}}}.parquet", schema)
+    def stream_path(self, table: str) -> str:
+        """``path`` as a pattern, without which Spark would stream a folder but not a lone file."""
+        return self.path(f"{{{table}}}")
 
     @property
-    def matrix(self) -> DataFrame:
+    def matrix(self) -> Matrix:
         """The wide matrix that waits to be ingested."""
-        return read_matrix(self.spark, self.path("expression_matrix"))
+        return Matrix.read(self.spark, self.path("expression_matrix"))
 
     @property
     def long_rows(self) -> DataFrame:

@@ -15,7 +15,7 @@ from genemelt.plans.shared_sql import HAS_VALUE, IS_LATEST, LEVELS, WINNERS
 from genemelt.sources.scratch import scratch_folder
 from genemelt.streaming import feed
 from genemelt.streaming.matrix import ingest_arrivals
-from genemelt.streaming.runner import Output, wait_for
+from genemelt.streaming.runner import Output, read_arrivals, wait_for
 
 
 def stream_ingest_matrix(
@@ -23,7 +23,7 @@ def stream_ingest_matrix(
 ) -> DataFrame:
     """Ingest wide matrix files as they land in a folder."""
     data, tables = Dataset(spark, data_dir), _output(spark, output)
-    wait_for(ingest_arrivals(data.stream("expression_matrix", data.matrix.schema), tables))
+    wait_for(ingest_arrivals(data.stream_path("expression_matrix"), data.matrix.schema, tables))
     return tables.table("long").read()
 
 
@@ -166,7 +166,8 @@ FROM sent WHERE day IS NOT NULL GROUP BY day"""
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).stream("expression_feed", FEED_SCHEMA)
+    path = Dataset(spark, data_dir).stream_path("expression_feed")
+    return read_arrivals(spark, path, FEED_SCHEMA)
 
 
 def _output(spark: SparkSession, folder: str | None) -> Output:

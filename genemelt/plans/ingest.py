@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genemelt.operators.health import compare_by_gene
+from genemelt.operators.health import verify_ingest
 from genemelt.operators.ingest.batched import DEFAULT_BATCH_SIZE, ingest_matrix
 from genemelt.operators.ingest.chunked import DEFAULT_CHUNK_ROWS, append_chunks
 from genemelt.operators.ingest.delivery import Delivery
 from genemelt.operators.ingest.export import DEFAULT_FILES, export_long
 from genemelt.operators.ingest.landing import ingest_lines, land_lines
-from genemelt.operators.ingest.melt import melt, melt_panel
+from genemelt.operators.ingest.melt import melt_panel
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CSV_FIELDS, MATRIX_CELLS, NARROWED, NUMBER_PATTERN
 from genemelt.sources.scratch import scratch_folder
@@ -33,7 +33,7 @@ LONG_ROWS_SQL = f"WITH {MATRIX_CELLS} SELECT * FROM melted"
 def ingest_and_verify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the matrix and check, gene by gene, that storage gives back exactly its cells."""
     stored = ingest_matrix_batched(spark, data_dir, output)
-    return compare_by_gene(melt(Dataset(spark, data_dir).matrix), stored)
+    return verify_ingest(Dataset(spark, data_dir).matrix, stored)
 
 
 VERIFIED_GENES_SQL = f"""

@@ -6,7 +6,6 @@ from genemelt.model import MATRIX_LABELS
 from genemelt.operators.analysis.drift import distribution_shift
 from genemelt.operators.ingest import inspection
 from genemelt.operators.ingest.landing import check_headers
-from genemelt.operators.ingest.melt import melt
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CSV_FIELDS, MATRIX_CELLS, NARROWED
 from genemelt.sources.files import write_folder
@@ -133,7 +132,7 @@ FROM gene_columns LEFT JOIN marked USING (source_name) GROUP BY source_name"""
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find genes whose values in the matrix are spread unlike those that the long table holds."""
     data = Dataset(spark, data_dir)
-    return distribution_shift(melt(data.matrix), data.long_rows)
+    return distribution_shift(data.matrix, data.long_rows)
 
 
 DELIVERY_DRIFT_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from genemelt.model import LONG_COLUMNS
 from genemelt.operators import lookup, smoke
-from genemelt.operators.ingest.melt import melt
+from genemelt.operators.ingest.melt import melt_sample
 from genemelt.plans.dataset import CONTROL_SAMPLE, EXAMPLE_SAMPLE, Dataset
 from genemelt.plans.shared_sql import MATRIX_CELLS
 from genemelt.sources.client import DEFAULT_ROW_LIMIT, from_local_frame
@@ -55,7 +55,7 @@ def lookup_sample_in_matrix(
     spark: SparkSession, data_dir: str, sample_id: str = EXAMPLE_SAMPLE
 ) -> DataFrame:
     """Get one sample's long rows straight from the wide matrix, without ingesting it."""
-    return lookup.sample_rows(melt(Dataset(spark, data_dir).matrix), sample_id)
+    return melt_sample(Dataset(spark, data_dir).matrix, sample_id)
 
 
 MATRIX_SAMPLE_SQL = f"WITH {MATRIX_CELLS} SELECT * FROM melted WHERE sample_id = '{EXAMPLE_SAMPLE}'"

@@ -101,7 +101,7 @@ def sample_consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     holdings = {
         "table_rows": data.long_rows,
-        "matrix_rows": data.matrix.selectExpr("submitter_id AS sample_id"),
+        "matrix_rows": data.matrix.samples(),
         "feed_rows": data.read("expression_feed"),
     }
     return health.audit_consent(data.sheet, holdings)

@@ -1,12 +1,37 @@
 """Continuous ingest of wide matrix files."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from genemelt.model import MATRIX_LABELS, long_schema
+from genemelt.operators.ingest.melt import melt, strip_sized_splits
+from genemelt.sources.matrices import Matrix
+from genemelt.streaming.runner import Output, read_arrivals
+
+
+def ingest_arrivals(path: str, schema: StructType, output: Output) -> StreamingQuery:
+    """Melt the files that land under ``path`` and append them to table ``long``, each once.
+
+    The stream tells which files make up a batch, and these are then melted as any matrix is. A
+    stream of whole rows would plan all their columns again for every strip of every batch.
+    """
+    table = output.table("long").create(StructType.fromDDL(long_schema()))
+    labels = StructType([schema[label] for label in MATRIX_LABELS])
+    arrivals = read_arrivals(output.spark, path, labels).select("_metadata.file_path")
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        files = [_as_path(uri) for (uri,) in batch.distinct().collect()]
+        matrix = Matrix.from_files(output.spark, files, schema)
+        with strip_sized_splits(matrix):
+            table.append(melt(matrix), f"stream batch {batch_no}")
 
-from genemelt.operators.ingest.melt import melt
-from genemelt.streaming.runner import Output
+    return output.start(arrivals, "long", "append", write)
 
 
-def ingest_arrivals(matrices: DataFrame, output: Output) -> StreamingQuery:
-    """Melt arriving matrix rows, as a batch ingest would, and append them to table ``long``."""
-    return output.append(melt(matrices), "long")
+def _as_path(uri: str) -> str:
+    """Spark names files by URIs, but opens them by glob patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

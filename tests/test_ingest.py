@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from genemelt.operators.health import compare_by_gene
+from genemelt.operators.health import verify_ingest
 from genemelt.operators.ingest.batched import BatchReport, append_batches, ingest_matrix
 from genemelt.operators.ingest.chunked import CLIENT_RULE, append_chunks
 from genemelt.operators.ingest.delivery import Delivery
@@ -16,6 +16,7 @@ from genemelt.operators.ingest.landing import ingest_lines, land_lines
 from genemelt.operators.ingest.melt import melt
 from genemelt.session import temporary_settings
 from genemelt.sources.csv_files import read_csv_lines
+from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import open_table, read_table
 from tests.compare import bag
 
@@ -88,9 +89,9 @@ def test_a_stopped_chunked_ingest_is_finished_exactly_once(
 
 def test_an_export_replaces_the_folder_with_even_files(spark, folder):
     hot_ids = "IF(id % 3 = 0, 'control', STRING(id)) AS submitter_id"
-    matrix = spark.range(600).selectExpr(hot_ids, "'A' cancer", "'a' tumor", "1 g1", "2 g2")
-    export_long(matrix, folder, files=7)
-    assert export_long(matrix, folder, files=5).count() == 1200
+    wide = spark.range(600).selectExpr(hot_ids, "'A' cancer", "'a' tumor", "1 g1", "2 g2")
+    export_long(Matrix.of(wide), folder, files=7)
+    assert export_long(Matrix.of(wide), folder, files=5).count() == 1200
     sizes = [len(pd.read_parquet(file)) for file in Path(folder).glob("*.parquet")]
     assert sizes == pytest.approx([240] * 5, rel=0.05)
 
@@ -102,7 +103,7 @@ def test_verification_notices_lost_repeated_and_changed_rows(delivery):
         .union(rows.where(gene == "g2"))
         .withColumn("cancer", F.when(gene == "g3", "other").otherwise(F.col("cancer")))
     )
-    differing = compare_by_gene(rows, damaged).where("NOT same")
+    differing = verify_ingest(delivery.matrix, damaged).where("NOT same")
     surplus = differing.selectExpr("gene", "stored_rows - expected_rows")
     assert dict(surplus.collect()) == {"g1": -1, "g2": 1, "g3": 0}
 

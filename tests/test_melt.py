@@ -9,7 +9,7 @@ import pytest
 from genemelt.operators.ingest.inspection import gene_dimension, validate_rows
 from genemelt.operators.ingest.melt import MeltRule, melt
 from genemelt.sources.client import from_local_frame
-from genemelt.sources.files import read_matrix
+from genemelt.sources.matrices import Matrix
 from tests.compare import bag
 
 LABELS = "submitter_id string, cancer string, tumor string"
@@ -27,7 +27,7 @@ ODD_CELLS = [2.5, -1.0, None, 0.0, -0.0, nan, -inf, 1e-50, 1e40]
 )
 def test_the_rule_decides_which_cells_are_kept(spark, rule, gene, kept):
     rows = [(None, " VORN", None, cell, 7) for cell in ODD_CELLS] * 2
-    matrix = spark.createDataFrame(rows, f"{LABELS}, `a-b` double, `cancer#` int")
+    matrix = Matrix.of(spark.createDataFrame(rows, f"{LABELS}, `a-b` double, `cancer#` int"))
     expected = [(None, " VORN", None, gene, cell) for cell in kept] * 2
     assert bag(melt(matrix, rule=rule)) == bag(expected)
 
@@ -38,36 +38,36 @@ def test_a_matrix_of_many_strips_melts_as_in_pandas(spark, folder):
     wide = pd.DataFrame(cells).add_prefix("g").assign(**labels)
     wide.to_parquet(folder)
     expected = wide.melt(list(labels)).query("value != 0").itertuples(index=False)
-    assert bag(melt(read_matrix(spark, folder))) == bag(expected)
+    assert bag(melt(Matrix.read(spark, folder))) == bag(expected)
 
 
 def test_a_local_frame_with_labels_in_its_index_can_be_melted(spark):
     local = pd.DataFrame({"submitter_id": ["S"], "cancer": "VORN", "tumor": "normal", "g.1": 2})
-    matrix = from_local_frame(spark, local.set_index(["submitter_id", "cancer"]))
+    matrix = Matrix.of(from_local_frame(spark, local.set_index(["submitter_id", "cancer"])))
     assert bag(melt(matrix)) == bag([("S", "VORN", "normal", "g_1", 2.0)])
 
 
 def test_columns_that_differ_only_in_case_are_two_genes(spark, folder):
     columns = {"submitter_id": ["S"], "cancer": "VORN", "tumor": "normal", "ab": 1, "AB": 2, "c": 3}
     pd.DataFrame(columns).to_parquet(folder)
-    matrix = read_matrix(spark.newSession(), folder)
+    matrix = Matrix.read(spark.newSession(), folder)
     assert dict(melt(matrix).select("gene", "expression").collect()) == {"ab": 1, "AB_2": 2, "c": 3}
     expected = [(1, "ab", "ab", True, 1), (2, "AB", "AB_2", True, 1), (3, "c", "c", False, 2)]
     assert bag(gene_dimension(matrix, batch_size=2)) == bag(expected)
 
 
 def test_a_matrix_without_genes_has_no_long_rows(spark):
-    assert melt(spark.createDataFrame([("S", "VORN", "normal")], LABELS)).isEmpty()
+    assert melt(Matrix.of(spark.createDataFrame([("S", "VORN", "normal")], LABELS))).isEmpty()
 
 
-def test_a_missing_label_column_is_named(spark, folder):
+def test_a_missing_label_column_is_named(spark):
     with pytest.raises(ValueError, match="lacks the label columns submitter_id, tumor"):
-        validate_rows(spark.createDataFrame([], "cancer string, g1 double"), folder)
+        Matrix.of(spark.createDataFrame([], "cancer string, g1 double"))
 
 
 def test_a_gene_column_of_dates_is_refused(spark):
     with pytest.raises(ValueError, match="taken:date holds neither"):
-        melt(spark.createDataFrame([], f"{LABELS}, taken date"))
+        melt(Matrix.of(spark.createDataFrame([], f"{LABELS}, taken date")))
 
 
 def test_validation_stores_every_row_whole_on_the_right_side(dataset, folder):
@@ -76,4 +76,4 @@ def test_validation_stores_every_row_whole_on_the_right_side(dataset, folder):
     reasons = {"missing_id", "repeated_id", "missing_label", "no_values"}
     assert {row.status for row in checked.quarantined.collect()} == reasons
     both = checked.accepted.union(checked.quarantined).drop("usable_cells", "status")
-    assert bag(both) == bag(dataset.matrix)
+    assert bag(both) == bag(dataset.matrix.whole())

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from genemelt.model import MATRIX_LABELS
 from genemelt.operators import blocks, layout, profiles
 from genemelt.operators.ingest.inspection import unreadable_cells
 from genemelt.operators.ingest.melt import melt
@@ -43,8 +44,14 @@ def test_only_the_wanted_gene_columns_are_read(spark, study, dataset, plan_of):
     assert columns_read(plan_of(unreadable_cells(dataset.matrix))) == {"submitter_id", "té/xt"}
 
 
+def test_a_strip_is_planned_without_the_other_genes(dataset):
+    assert set(dataset.matrix.labels_and(["g1"]).columns) == {*MATRIX_LABELS, "g1"}
+
+
 @pytest.mark.parametrize("job", [lookups.lookup_sample_sql, lookups.lookup_sample_in_matrix])
-def test_a_lookup_is_pushed_into_the_scan(spark, study, plan_of, job):
+def test_a_lookup_is_pushed_into_the_scan(spark, study, plan_of, monkeypatch, job):
+    # A checkpoint would hide the scan from the plan.
+    monkeypatch.setattr("genemelt.operators.ingest.melt.checkpoint", lambda frame: frame)
     assert re.search(r"PushedFilters: \[.*EqualTo\(\w+_id,GXS", plan_of(job(spark, study.folder)))
 
 

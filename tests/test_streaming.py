@@ -31,7 +31,7 @@ def deliver_half(study, inbox, half):
         table = pq.read_table(f"{study.folder}/{name}")
         rows = np.random.default_rng(0).permutation(table.num_rows)[half::2]
         (inbox / name).mkdir(exist_ok=True)
-        pq.write_table(table.take(rows), inbox / name / f"{half}.parquet")
+        pq.write_table(table.take(rows), inbox / name / f"half [{half}] of 100%.parquet")
 
 
 def crash_after_write(patch):
