@@ -15,6 +15,7 @@ from genemelt.operators.ingest.export import DEFAULT_FILES, export_long
 from genemelt.operators.ingest.landing import ingest_lines
 from genemelt.sources.client import DEFAULT_ROW_LIMIT
 from genemelt.sources.csv_files import read_csv_lines
+from genemelt.sources.files import outside_input
 from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import open_table, read_table
 from genemelt.streaming.matrix import ingest_arrivals
@@ -56,7 +57,8 @@ def ingest_csv(
     spark: SparkSession, files: str, landing: str, table: str, table_format: str = "parquet"
 ) -> None:
     """Land CSV matrix files, set bad lines aside, and make their cells a long table."""
-    ingest_lines(read_csv_lines(spark, files), landing, open_table(spark, table, table_format))
+    stored = open_table(spark, table, table_format)
+    ingest_lines(read_csv_lines(spark, files), outside_input(landing, files), stored)
 
 
 def watch(
@@ -77,7 +79,7 @@ def watch(
 
 def export(spark: SparkSession, matrix: str, folder: str, files: int = DEFAULT_FILES) -> None:
     """Replace a folder with a matrix's long rows, as plain single-precision Parquet files."""
-    export_long(Matrix.read(spark, matrix), folder, files)
+    export_long(Matrix.read(spark, matrix), outside_input(folder, matrix), files)
 
 
 def compact(spark: SparkSession, table: str, table_format: str = "parquet") -> None:

@@ -58,9 +58,9 @@ def build_network(
     height = max(1, products_per_task // genes)
     firsts = range(0, genes, height)
     # A task emits a whole stripe however few samples it had, so it gets many more than genes,
-    # unless that would leave cores idle.
+    # unless that would leave cores idle. A union of single shards would all run in one task.
     for_all_cores = math.ceil(2 * parallelism(rows.sparkSession) / len(firsts))
-    shards = profiles.frame.coalesce(max(for_all_cores, profiles.samples // (16 * genes)))
+    shards = profiles.frame.coalesce(max(for_all_cores, profiles.samples // (16 * genes), 2))
     stripes = [_stripe_products(shards, first, height, means, scales) for first in firsts]
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("products"))))
     correlations = reduce(DataFrame.union, stripes).groupBy("a").agg(total.alias("correlations"))

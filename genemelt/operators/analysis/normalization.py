@@ -7,14 +7,16 @@ them to every level needs neither a join nor another shuffle.
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genemelt.functions.arrays import double_array
+from genemelt.functions.arrays import double_array, string_array
 from genemelt.operators.analysis.ties import by_rank
+from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.order_statistics import gene_medians, nan_medians
-from genemelt.operators.profiles import Profiles, build_profiles
+from genemelt.operators.profiles import MAX_GENES, Profiles, build_profiles
+from genemelt.sources.client import collect_bounded
 
 
 def zscores(rows: DataFrame) -> DataFrame:
@@ -59,20 +61,28 @@ def quantile_normalize(rows: DataFrame) -> DataFrame:
 
 
 def smooth_along_chromosomes(rows: DataFrame, catalog: DataFrame, reach: int = 5) -> DataFrame:
-    """Each level's deviation from its gene's mean, averaged with ``reach`` genes on either side."""
+    """Each level's deviation from its gene's mean, averaged with ``reach`` genes on either side.
+
+    The genome's order is the same for every sample, so it is found once and no cell is sorted.
+    """
     profiles = build_profiles(rows, absent=None).stored()
     means, _ = profiles.means_and_deviations()
-    loci = catalog.select("gene", "chromosome", "start_pos").dropna()
-    cells = join_lookup(profiles.by_sample().cells(), loci, "gene")
-    along = Window.partitionBy("sample_id", "chromosome").orderBy("start_pos", "position")
-    nearby = along.rowsBetween(-reach, reach)
-    deviation = F.col("level") - double_array(means)[F.col("position")]
-    return cells.select(
+    placed = catalog.select("gene", "chromosome", "start_pos").dropna()
+    loci = collect_bounded(placed.join(profiles.gene_order(), "gene"), MAX_GENES, "loci")
+    loci = Block(loci.sort_by([(key, "ascending") for key in ("chromosome", "start_pos", "gene")]))
+    order, (_, chromosomes) = loci["position"], loci.categories("chromosome")
+
+    smoothed = profiles.map(
+        lambda block: _running_means((block.levels - means)[:, order], chromosomes, reach),
+        "levels array<double>, counts array<int>",
+    )
+    position = F.col("position")
+    return Profiles(smoothed, loci["gene"]).cells().select(
         "sample_id",
         "gene",
-        "chromosome",
-        F.count("*").over(nearby).cast("int").alias("window_genes"),
-        F.avg(deviation).over(nearby).alias("smoothed"),
+        string_array(loci["chromosome"])[position].alias("chromosome"),
+        F.col("counts")[position].alias("window_genes"),
+        F.col("level").alias("smoothed"),
     )
 
 
@@ -99,6 +109,24 @@ def median_polish(rows: DataFrame, sweeps: int = 3) -> DataFrame:
     )
 
 
+def _running_means(
+    values: np.ndarray, stretches: np.ndarray, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and count of the nearby values in each one's row and stretch; NaN is skipped."""
+    row, column = np.nonzero(~np.isnan(values))
+    present, group = values[row, column], row * len(stretches) + stretches[column]
+    sums, counts = present.copy(), np.ones(len(present), dtype=np.int32)
+    for step in range(1, reach + 1):
+        earlier, later = slice(None, -step), slice(step, None)
+        together = group[earlier] == group[later]
+        for one, other in ((earlier, later), (later, earlier)):
+            sums[one] += together * present[other]
+            counts[one] += together
+    means, sizes = np.full(values.shape, np.nan), np.zeros(values.shape, dtype=np.int32)
+    means[row, column], sizes[row, column] = sums / counts, counts
+    return means, sizes
+
+
 def _sample_effects(levels: np.ndarray, gene_effects: np.ndarray) -> np.ndarray:
     return nan_medians((levels - gene_effects).T)
 

@@ -46,10 +46,9 @@ def read_cancer(spark: SparkSession, path: str, cancer: str | None) -> DataFrame
 
 
 def _cancer_key(cancer: Column) -> Column:
-    """A folder name for a label, which itself stays in the files.
+    """A number that names the folder of a label, which itself stays in the files.
 
     As folder names, labels would lose the difference between null and empty, between upper and
     lower case on some file systems, and could be too long.
     """
-    hashed = F.concat(F.lit("h"), F.hex(F.xxhash64(cancer)))
-    return F.when(cancer.isNull(), "none").otherwise(hashed)
+    return F.xxhash64(cancer)

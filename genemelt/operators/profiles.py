@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import is_finite
 from genemelt.operators.blocks import Block, add_up, fold_blocks, map_blocks
-from genemelt.operators.partitioning import parallelism
 from genemelt.sources.client import collect_bounded
 from genemelt.sources.scratch import checkpoint_with_totals
 
@@ -54,11 +53,6 @@ class Profiles:
         """Add the columns of a table that has one row per ``sample_id``."""
         return Profiles(self.frame.join(facts, "sample_id", how), self.genes)
 
-    def by_sample(self) -> "Profiles":
-        """Partition by sample while levels are packed, so that its cells need no shuffle later."""
-        tasks = max(self.partitions or 1, parallelism(self.frame.sparkSession))
-        return replace(self, frame=self.frame.repartition(tasks, "sample_id"), partitions=tasks)
-
     def stored(self) -> "Profiles":
         """Compute the profiles once, for a job that passes over them several times."""
         frame, totals = checkpoint_with_totals(

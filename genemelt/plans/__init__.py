@@ -1,7 +1,7 @@
 """Ready-made jobs over a dataset folder.
 
-Each job takes ``(spark, data_dir)`` and returns a DataFrame. The dataset is never changed: what a
-job writes goes to ``output``, or without one to a new folder under ``spark.checkpoint.dir``.
+Each job takes ``(spark, data_dir)`` and returns a DataFrame. What it writes goes to ``output``,
+or without one to a new folder under ``spark.checkpoint.dir``.
 
 Where SQL can state a job's result, a ``*_SQL`` constant in DuckDB's dialect stands beside the job,
 and the tests hold the two against each other.

@@ -9,7 +9,6 @@ from genemelt.operators.cohorts import Bounds
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CURRENT_RECORDS, LEVELS
 from genemelt.sources.files import write_folder
-from genemelt.sources.scratch import scratch_folder
 
 PANEL_GENES = ("zovak1", "qimel2", "vexor3", "julap4", "wokin5", "xaret6")
 SIGNATURE = {"zovak1": Bounds(at_least=8), "qimel2": Bounds(below=7), "xaret6": Bounds(below=1)}
@@ -34,7 +33,7 @@ def extract_site_cohort(
     """Export all stored rows of one laboratory's consenting patients."""
     data = Dataset(spark, data_dir)
     rows = cohorts.site_cohort(data.long_rows, data.sheet, site)
-    return write_folder(rows, output or scratch_folder(spark, "site-cohort"))
+    return write_folder(rows, data.output(output, "site-cohort"))
 
 
 SITE_COHORT_SQL = f"""
@@ -77,8 +76,9 @@ FROM gene_expression WHERE sample_id IS NOT NULL GROUP BY ALL"""
 
 def rebuild_wide_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild and store the full sample-by-gene matrix, for tools that need dense profiles."""
-    output = output or scratch_folder(spark, "dense-matrix")
-    return cohorts.write_dense_matrix(Dataset(spark, data_dir).long_rows, output)
+    data = Dataset(spark, data_dir)
+    output = data.output(output, "dense-matrix")
+    return cohorts.write_dense_matrix(data.long_rows, output)
 
 
 DENSE_MATRIX_SQL = f"""
@@ -92,6 +92,7 @@ def stratified_sample_draw(
     spark: SparkSession, data_dir: str, output: str | None = None, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable tenth of each cancer's patients and store their whole profiles."""
-    drawn, rows = cohorts.draw_samples(Dataset(spark, data_dir).long_rows, one_in, seed)
-    write_folder(rows, output or scratch_folder(spark, "sample-draw"))
+    data = Dataset(spark, data_dir)
+    drawn, rows = cohorts.draw_samples(data.long_rows, one_in, seed)
+    write_folder(rows, data.output(output, "sample-draw"))
     return drawn

@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from genemelt.sources.files import outside_input
 from genemelt.sources.matrices import Matrix
+from genemelt.sources.scratch import scratch_folder
 from genemelt.sources.tables import read_table
 
 # What the jobs look at unless they are told otherwise.
@@ -31,6 +33,10 @@ class Dataset:
         """``path`` as a pattern, without which Spark would stream a folder but not a lone file."""
         return self.path(f"{{{table}}}")
 
+    def output(self, chosen: str | None, purpose: str) -> str:
+        """Where a job writes: the ``chosen`` folder, or else a new one in shared scratch space."""
+        return outside_input(chosen, self.folder) if chosen else scratch_folder(self.spark, purpose)
+
     @property
     def matrix(self) -> Matrix:
         """The wide matrix that waits to be ingested."""

@@ -11,7 +11,6 @@ from genemelt.operators.ingest.landing import ingest_lines, land_lines
 from genemelt.operators.ingest.melt import melt_panel
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CSV_FIELDS, MATRIX_CELLS, NARROWED, NUMBER_PATTERN
-from genemelt.sources.scratch import scratch_folder
 from genemelt.sources.tables import open_table
 
 
@@ -22,8 +21,9 @@ def ingest_matrix_batched(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Append the wide matrix to a long table in batches of gene columns; return that table."""
-    output = output or scratch_folder(spark, "long-table")
-    ingest_matrix(spark, Dataset(spark, data_dir).path("expression_matrix"), output, batch_size)
+    data = Dataset(spark, data_dir)
+    output = data.output(output, "long-table")
+    ingest_matrix(spark, data.path("expression_matrix"), output, batch_size)
     return open_table(spark, output).read()
 
 
@@ -49,9 +49,10 @@ def ingest_matrix_chunked(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Append the matrix to a float table in chunks of samples, with a progress table beside it."""
-    output = output or scratch_folder(spark, "chunked-ingest")
+    data = Dataset(spark, data_dir)
+    output = data.output(output, "chunked-ingest")
     table, progress = open_table(spark, f"{output}/long"), open_table(spark, f"{output}/progress")
-    delivery = Delivery.read(spark, Dataset(spark, data_dir).path("expression_matrix"))
+    delivery = Delivery.read(spark, data.path("expression_matrix"))
     append_chunks(delivery, table, progress, chunk_rows)
     return table.read()
 
@@ -66,8 +67,9 @@ def export_long_parquet(
     spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
 ) -> DataFrame:
     """Export the matrix as a single-precision long Parquet folder of evenly sized files."""
-    output = output or scratch_folder(spark, "long-export")
-    return export_long(Dataset(spark, data_dir).matrix, output, files)
+    data = Dataset(spark, data_dir)
+    output = data.output(output, "long-export")
+    return export_long(data.matrix, output, files)
 
 
 FLOAT_ROWS_SQL = f"WITH {MATRIX_CELLS} SELECT * REPLACE ({NARROWED} AS expression) FROM melted"
@@ -89,8 +91,9 @@ WHERE NOT isnan(expression)
 
 def land_csv_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land CSV deliveries as typed rows and quarantine bad lines; return every line's outcome."""
-    lines = Dataset(spark, data_dir).read("matrix_csv_lines")
-    landed = land_lines(lines, output or scratch_folder(spark, "landing"))
+    data = Dataset(spark, data_dir)
+    lines = data.read("matrix_csv_lines")
+    landed = land_lines(lines, data.output(output, "landing"))
     return landed.lines.stored.drop("line_text", "outcome")
 
 
@@ -128,9 +131,10 @@ def csv_to_long_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Land CSV deliveries, melt them into a long table and count it; return that table."""
-    output = output or scratch_folder(spark, "csv-ingest")
+    data = Dataset(spark, data_dir)
+    output = data.output(output, "csv-ingest")
     table = open_table(spark, f"{output}/long")
-    ingest_lines(Dataset(spark, data_dir).read("matrix_csv_lines"), f"{output}/landing", table)
+    ingest_lines(data.read("matrix_csv_lines"), f"{output}/landing", table)
     return table.read()
 
 

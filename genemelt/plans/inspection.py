@@ -9,7 +9,6 @@ from genemelt.operators.ingest.landing import check_headers
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CSV_FIELDS, MATRIX_CELLS, NARROWED
 from genemelt.sources.files import write_folder
-from genemelt.sources.scratch import scratch_folder
 
 
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +31,9 @@ FROM sizes"""
 
 def gene_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the mapping from the matrix's raw column names to gene names and ingest batches."""
-    mapping = inspection.gene_dimension(Dataset(spark, data_dir).matrix)
-    return write_folder(mapping.coalesce(1), output or scratch_folder(spark, "gene-dimension"))
+    data = Dataset(spark, data_dir)
+    mapping = inspection.gene_dimension(data.matrix)
+    return write_folder(mapping.coalesce(1), data.output(output, "gene-dimension"))
 
 
 GENE_DIMENSION_SQL = f"""
@@ -43,8 +43,9 @@ SELECT ordinal::INT AS ordinal, source_name, gene, collides, batch_no FROM gene_
 
 def ingest_batch_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store how many cells each ingest batch keeps, drops and cannot read."""
-    audit = inspection.batch_audit(Dataset(spark, data_dir).matrix)
-    return write_folder(audit, output or scratch_folder(spark, "batch-audit"))
+    data = Dataset(spark, data_dir)
+    audit = inspection.batch_audit(data.matrix)
+    return write_folder(audit, data.output(output, "batch-audit"))
 
 
 BATCH_AUDIT_SQL = f"""
@@ -62,8 +63,9 @@ def validate_matrix_rows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store matrix rows that are one identified, labelled, measured sample; set others aside."""
-    output = output or scratch_folder(spark, "validated-matrix")
-    checked = inspection.validate_rows(Dataset(spark, data_dir).matrix, output)
+    data = Dataset(spark, data_dir)
+    output = data.output(output, "validated-matrix")
+    checked = inspection.validate_rows(data.matrix, output)
     return checked.stored.select(*MATRIX_LABELS, "usable_cells", "status")
 
 
@@ -84,8 +86,9 @@ FROM counted"""
 
 def unreadable_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the text cells that an ingest would lose when it reads them as numbers."""
-    cells = inspection.unreadable_cells(Dataset(spark, data_dir).matrix)
-    return write_folder(cells, output or scratch_folder(spark, "unreadable-cells"))
+    data = Dataset(spark, data_dir)
+    cells = inspection.unreadable_cells(data.matrix)
+    return write_folder(cells, data.output(output, "unreadable-cells"))
 
 
 UNREADABLE_CELLS_SQL = f"""

@@ -12,8 +12,7 @@ from genemelt.operators.gene_names import harmonize
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CURRENT_RECORDS, HAS_VALUE, MATRIX_CELLS, WINNERS
 from genemelt.sources.files import write_folder
-from genemelt.sources.scratch import scratch_folder
-from genemelt.sources.tables import Table, open_table
+from genemelt.sources.tables import ParquetTable, Table, open_table
 
 
 def append_new_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -125,8 +124,9 @@ def compact_rerun_duplicates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store one copy of each long row in even files; return the rows with how often they came."""
-    table = open_table(spark, output or scratch_folder(spark, "compacted"))
-    distinct, _ = layout.compact(Dataset(spark, data_dir).long_rows, table)
+    data = Dataset(spark, data_dir)
+    table = open_table(spark, data.output(output, "compacted"))
+    distinct, _ = layout.compact(data.long_rows, table)
     return distinct
 
 
@@ -135,8 +135,9 @@ DISTINCT_ROWS_SQL = "SELECT *, count(*) AS copies FROM gene_expression GROUP BY
 
 def partition_by_cancer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lay the long table out by cancer and sample; return a summary of what is stored."""
-    output = output or scratch_folder(spark, "by-cancer")
-    return cancer_summary(layout.write_by_cancer(Dataset(spark, data_dir).long_rows, output))
+    data = Dataset(spark, data_dir)
+    output = data.output(output, "by-cancer")
+    return cancer_summary(layout.write_by_cancer(data.long_rows, output))
 
 
 CANCER_SUMMARY_SQL = """
@@ -151,7 +152,7 @@ def harmonize_gene_names(
     """Store the long table with raw, cleaned and former gene names brought to approved ones."""
     data = Dataset(spark, data_dir)
     rows = harmonize(data.long_rows, data.read("gene_catalog"))
-    return write_folder(rows, output or scratch_folder(spark, "harmonized"))
+    return write_folder(rows, data.output(output, "harmonized"))
 
 
 HARMONIZED_ROWS_SQL = r"""
@@ -232,6 +233,7 @@ FROM replicates GROUP BY gene"""
 
 
 def _stored_table(data: Dataset, path: str | None) -> Table:
-    table = open_table(data.spark, path or scratch_folder(data.spark, "long-table"))
-    table.append(data.long_rows, token="copy of the dataset")
+    table = ParquetTable(data.spark, data.output(path, "long-table"))
+    if not table.exists():
+        table.append(data.long_rows)
     return table

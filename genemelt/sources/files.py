@@ -1,6 +1,7 @@
 """Plain Parquet folders."""
 
 import logging
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,13 @@ def write_folder(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def outside_input(output: str, source: str) -> str:
+    """``output``, unless replacing what it holds would delete ``source`` before that is read."""
+    if f"{os.path.abspath(source)}/".startswith(f"{os.path.abspath(output).rstrip('/')}/"):
+        raise ValueError(f"the output {output} holds the input {source}; choose another folder")
+    return output
+
+
 @dataclass(frozen=True)
 class Triage:
     """Stored rows, split into ``outcome=accepted`` and ``outcome=quarantined`` subfolders."""

@@ -89,12 +89,14 @@ def long_rows(dataset: Dataset) -> DataFrame:
     return dataset.long_rows
 
 
+def dataset_folder(name: str, study: Study) -> str:
+    return study.folder if name == "study" else os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(params=["study", pytest.param("sf0.01", marks=pytest.mark.example_data)])
 def data_dir(request: pytest.FixtureRequest, study: Study) -> str:
     """The study's folder, and then that of an example dataset."""
-    if request.param == "study":
-        return study.folder
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return dataset_folder(request.param, study)
 
 
 @pytest.fixture

@@ -29,12 +29,13 @@ def run(spark, capsys):
     return run_command
 
 
-def test_an_ingested_table_can_be_compacted_loaded_queried_and_analysed(
+def test_an_ingested_table_can_be_compacted_updated_queried_and_analysed(
     run, dataset, tmp_path, caplog
 ):
     table = tmp_path / "gene_expression.parquet"
     run("ingest", dataset.path("expression_matrix"), table, "--batch-size", 50)
     run("compact", table)
+    run("job", "relabel_samples", dataset.folder, "--output", table)
     distinct_rows = melt(dataset.matrix).distinct().count()
     with caplog.at_level(logging.INFO, "genemelt"):
         run("load", table, "NEW-0001")
@@ -65,6 +66,15 @@ def test_csv_files_become_a_long_table(run, spark, tmp_path, folder):
     assert bag(read_table(spark, folder)) == bag(expected)
 
 
+def test_an_output_that_would_delete_the_input_is_refused(run, tmp_path):
+    matrix = tmp_path / "expression_matrix.parquet"
+    pd.DataFrame({"submitter_id": ["S"], "cancer": "A", "tumor": "a", "g1": 1}).to_parquet(matrix)
+    for command in (("export", matrix), ("job", "export_long_parquet", tmp_path, "--output")):
+        with pytest.raises(ValueError, match="holds the input"):
+            run(*command, f"{tmp_path}/")
+    assert matrix.exists()
+
+
 def test_the_storage_check_shows_what_came_back(run, folder):
     assert "row 3" in run("check_storage", folder, "--rows", 3)
 

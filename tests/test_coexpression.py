@@ -28,6 +28,11 @@ def test_stripes_give_the_same_links_as_the_whole_matrix(study, long_rows):
     assert_same_rows(striped.toArrow(), run_sql(associations.GENE_LINKS_SQL, study.folder))
 
 
+def test_many_stripes_are_not_fused_into_one_task(long_rows, capsys):
+    build_network(long_rows, 0.7, products_per_task=500).links.explain()
+    assert "Exchange hashpartitioning(a#" in capsys.readouterr().out
+
+
 def test_a_long_chain_spread_over_tasks_is_one_module(spark, monkeypatch):
     monkeypatch.setattr(coexpression, "_LINKS_PER_TASK", 50)
     genes = [f"g{no:03d}" for no in range(201)]

@@ -58,7 +58,7 @@ def test_a_lookup_is_pushed_into_the_scan(spark, study, plan_of, monkeypatch, jo
 def test_reading_one_cancer_skips_the_other_folders(spark, long_rows, folder, plan_of):
     layout.write_by_cancer(long_rows, folder)
     plan = plan_of(layout.read_cancer(spark, folder, "VORN"))
-    assert re.search(r"PartitionFilters: \[.*cancer_key#\d+ = h", plan)
+    assert re.search(r"PartitionFilters: \[.*cancer_key#\d+L = -?\d", plan)
 
 
 def test_a_samples_repeats_are_reduced_before_its_levels_are_gathered(long_rows, plan_of):
@@ -66,9 +66,9 @@ def test_a_samples_repeats_are_reduced_before_its_levels_are_gathered(long_rows,
     assert re.search(steps, plan_of(build_profiles(long_rows).frame), re.DOTALL)
 
 
-def test_smoothing_shuffles_profiles_rather_than_cells(spark, study, plan_of):
-    plan = plan_of(normalization.chromosome_smoothing(spark, study.folder))
-    assert plan.index("Generate") < plan.index("Exchange hashpartitioning")
+@pytest.mark.parametrize("job", [normalization.gene_zscores, normalization.chromosome_smoothing])
+def test_unpacked_levels_are_not_shuffled_again(spark, study, plan_of, job):
+    assert "Exchange" not in plan_of(job(spark, study.folder))
 
 
 def test_too_many_genes_are_an_error_rather_than_a_huge_broadcast(long_rows, monkeypatch):
