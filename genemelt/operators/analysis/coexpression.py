@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from genemelt.functions.arrays import double_array, string_array
 from genemelt.operators.blocks import Block, fold_blocks
 from genemelt.operators.partitioning import parallelism
-from genemelt.operators.profiles import build_profiles
+from genemelt.operators.profiles import Profiles
 from genemelt.sources.scratch import checkpoint_with_totals
 
 _LINKS_PER_TASK = 2_000_000
@@ -41,7 +41,7 @@ class Network:
 
 
 def build_network(
-    rows: DataFrame, threshold: float, products_per_task: int = 16_000_000
+    profiles: Profiles, threshold: float, products_per_task: int = 16_000_000
 ) -> Network:
     """Link all genes whose Pearson correlation reaches ``threshold`` in absolute value.
 
@@ -49,7 +49,7 @@ def build_network(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
-    profiles = build_profiles(rows).stored()
+    profiles = profiles.zero_filled().stored()
     genes = max(len(profiles.genes), 1)
     means, deviations = profiles.means_and_deviations()
     lengths = deviations * np.sqrt(max(profiles.samples - 1, 1))
@@ -59,7 +59,7 @@ def build_network(
     firsts = range(0, genes, height)
     # A task emits a whole stripe however few samples it had, so it gets many more than genes,
     # unless that would leave cores idle. A union of single shards would all run in one task.
-    for_all_cores = math.ceil(2 * parallelism(rows.sparkSession) / len(firsts))
+    for_all_cores = math.ceil(2 * parallelism(profiles.spark) / len(firsts))
     shards = profiles.frame.coalesce(max(for_all_cores, profiles.samples // (16 * genes), 2))
     stripes = [_stripe_products(shards, first, height, means, scales) for first in firsts]
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("products"))))

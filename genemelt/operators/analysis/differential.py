@@ -1,7 +1,7 @@
 """Which genes differ between groups of samples.
 
-Windows here run over per-gene aggregates or over one narrow range of a gene's levels, never over
-all samples of a cancer or a gene.
+Cancers are compared on ``cancer_profiles``. Windows here run over per-gene aggregates or over one
+narrow range of a gene's levels, never over all samples of a cancer or a gene.
 """
 
 import numpy as np
@@ -14,7 +14,7 @@ from genemelt.operators.analysis.ties import by_rank
 from genemelt.operators.blocks import Block
 from genemelt.operators.medians import value_bucket
 from genemelt.operators.order_statistics import can_gather, map_gene_columns
-from genemelt.operators.profiles import Profiles, build_profiles, cancer_profiles
+from genemelt.operators.profiles import Profiles, build_profiles
 
 
 def tumor_vs_normal(rows: DataFrame) -> DataFrame:
@@ -43,12 +43,13 @@ def tumor_vs_normal(rows: DataFrame) -> DataFrame:
     return tested.withColumn("q_value", _benjamini_hochberg("cancer")).drop("error", "freedom")
 
 
-def anova(rows: DataFrame) -> DataFrame:
+def anova(profiles: Profiles) -> DataFrame:
     """One-way analysis of variance of each gene's levels by cancer."""
     samples, mean = F.col("samples"), F.col("mean")
     gene = Window.partitionBy("gene")
     overall = F.sum(samples * mean).over(gene) / F.sum(samples).over(gene)
-    by_gene = cancer_profiles(rows).moments("cancer").withColumn("overall", overall).groupBy("gene")
+    moments = profiles.zero_filled().moments("cancer")
+    by_gene = moments.withColumn("overall", overall).groupBy("gene")
     sums = by_gene.agg(
         F.sum(samples * (mean - F.col("overall")) ** 2).alias("explained"),
         F.sum("squares").alias("residual"),
@@ -62,13 +63,13 @@ def anova(rows: DataFrame) -> DataFrame:
     )
 
 
-def specificity(rows: DataFrame, min_samples: int = 5) -> DataFrame:
+def specificity(profiles: Profiles, min_samples: int = 5) -> DataFrame:
     """Each gene's ``tau``: 0 if all cancers express it alike, 1 if only its ``top_cancer`` does.
 
     The index of Yanai et al. (Bioinformatics, 2005), over the mean levels of the cancers that
     have at least ``min_samples`` samples. Genes that none of them expresses are left out.
     """
-    means = cancer_profiles(rows).moments("cancer").where(F.col("samples") >= min_samples)
+    means = profiles.zero_filled().moments("cancer").where(F.col("samples") >= min_samples)
     level, cancers = F.greatest("mean", F.lit(0.0)), F.count("*")
     shortfall = cancers - F.try_divide(F.sum(level), F.max(level))
     genes = means.groupBy("gene").agg(
@@ -79,14 +80,14 @@ def specificity(rows: DataFrame, min_samples: int = 5) -> DataFrame:
     return genes.where(F.col("tau").isNotNull())
 
 
-def marker_genes(rows: DataFrame, count: int) -> DataFrame:
+def marker_genes(profiles: Profiles, count: int) -> DataFrame:
     """Per cancer, the ``count`` genes whose high level best separates it from all others, by AUC.
 
     No pairs of samples are formed. A sample's *lead* is the number of samples below its level less
     the number above it. Leads within a cancer cancel, so their sum is the pairs that it wins less
     those it loses, and being whole numbers they keep equal AUCs equal.
     """
-    profiles = cancer_profiles(rows).stored().select("cancer")
+    profiles = profiles.zero_filled().stored().select("cancer")
     genes = _ranked_leads(profiles) if can_gather(profiles) else _counted_leads(profiles)
     pairs = F.col("n") * (F.sum("n").over(Window.partitionBy("position")) - F.col("n"))
     scored = genes.withColumn("auc", F.try_divide(pairs + F.col("lead"), 2 * pairs))
@@ -97,9 +98,9 @@ def marker_genes(rows: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("gene_rank") <= count)
 
 
-def set_enrichment(rows: DataFrame, gene_sets: DataFrame, margin: float = 1.0) -> DataFrame:
+def set_enrichment(profiles: Profiles, gene_sets: DataFrame, margin: float = 1.0) -> DataFrame:
     """Hypergeometric test of each gene set among a cancer's genes raised by over ``margin``."""
-    profiles = cancer_profiles(rows)
+    profiles = profiles.zero_filled()
     samples, total = F.col("samples"), F.col("samples") * F.col("mean")
     gene = Window.partitionBy("gene")
     elsewhere = F.try_divide(F.sum(total).over(gene) - total, F.sum(samples).over(gene) - samples)

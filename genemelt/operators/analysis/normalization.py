@@ -15,19 +15,19 @@ from genemelt.operators.analysis.ties import by_rank
 from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.order_statistics import gene_medians, nan_medians
-from genemelt.operators.profiles import MAX_GENES, Profiles, build_profiles
+from genemelt.operators.profiles import MAX_GENES, Profiles
 from genemelt.sources.client import collect_bounded
 
 
-def zscores(rows: DataFrame) -> DataFrame:
+def zscores(profiles: Profiles) -> DataFrame:
     """Every sample's level and z-score for every gene; null for a gene that never varies."""
-    cells = _standardized(build_profiles(rows).stored())
+    cells = _standardized(profiles.zero_filled().stored())
     return cells.select("sample_id", "gene", F.col("level").alias("expression"), "zscore")
 
 
-def gene_set_scores(rows: DataFrame, gene_sets: DataFrame) -> DataFrame:
+def gene_set_scores(profiles: Profiles, gene_sets: DataFrame) -> DataFrame:
     """Per sample and set, its varying genes' summed z-scores over the root of their number."""
-    profiles = build_profiles(rows).stored()
+    profiles = profiles.zero_filled().stored()
     members = gene_sets.select("set_name", "gene").distinct().join(profiles.gene_order(), "gene")
     scored = _standardized(profiles).where(F.col("zscore").isNotNull())
     by_set = join_lookup(scored, members.drop("gene"), "position").groupBy("sample_id", "set_name")
@@ -37,7 +37,7 @@ def gene_set_scores(rows: DataFrame, gene_sets: DataFrame) -> DataFrame:
     )
 
 
-def per_million(rows: DataFrame) -> DataFrame:
+def per_million(profiles: Profiles) -> DataFrame:
     """Each stored log2 level as its share of a million of the sample's linear expression."""
 
     def amount(level: Column) -> Column:
@@ -45,27 +45,27 @@ def per_million(rows: DataFrame) -> DataFrame:
         return F.pow(2.0, level - F.col("highest"))
 
     total = F.aggregate(F.array_compact("levels"), F.lit(0.0), lambda sum_, x: sum_ + amount(x))
-    profiles = build_profiles(rows, absent=None).with_column("highest", F.array_max("levels"))
+    profiles = profiles.with_column("highest", F.array_max("levels"))
     cells = profiles.with_column("total", total).cells()
     share = amount(F.col("level")) / F.col("total")
     return cells.select("sample_id", "gene", (1e6 * share).alias("per_million"))
 
 
-def quantile_normalize(rows: DataFrame) -> DataFrame:
+def quantile_normalize(profiles: Profiles) -> DataFrame:
     """Give every sample the mean distribution of levels, keeping its own order of genes."""
-    profiles = build_profiles(rows).stored()
+    profiles = profiles.zero_filled().stored()
     ascending = profiles.with_column("levels", F.sort_array("levels"))
     targets, _ = ascending.means_and_deviations()
     cells = profiles.map_levels(lambda levels: by_rank(levels, targets)).cells()
     return cells.select("sample_id", "gene", F.col("level").alias("normalized"))
 
 
-def smooth_along_chromosomes(rows: DataFrame, catalog: DataFrame, reach: int = 5) -> DataFrame:
+def smooth_along_chromosomes(profiles: Profiles, catalog: DataFrame, reach: int = 5) -> DataFrame:
     """Each level's deviation from its gene's mean, averaged with ``reach`` genes on either side.
 
     The genome's order is the same for every sample, so it is found once and no cell is sorted.
     """
-    profiles = build_profiles(rows, absent=None).stored()
+    profiles = profiles.stored()
     means, _ = profiles.means_and_deviations()
     placed = catalog.select("gene", "chromosome", "start_pos").dropna()
     loci = collect_bounded(placed.join(profiles.gene_order(), "gene"), MAX_GENES, "loci")
@@ -86,13 +86,13 @@ def smooth_along_chromosomes(rows: DataFrame, catalog: DataFrame, reach: int = 5
     )
 
 
-def median_polish(rows: DataFrame, sweeps: int = 3) -> DataFrame:
+def median_polish(profiles: Profiles, sweeps: int = 3) -> DataFrame:
     """Tukey's median polish of the stored levels: one ``effect`` per gene and per sample.
 
     After a sweep, a sample's effect is the median of its levels less the gene effects. So only
     the gene effects are carried along, and no table of residuals is ever written.
     """
-    profiles = build_profiles(rows, absent=None).stored()
+    profiles = profiles.stored()
     gene_effects, residuals = np.zeros(len(profiles.genes)), profiles
     for _ in range(sweeps):
         gene_effects = gene_medians(residuals).toArrow().sort_by("position")["median"].to_numpy()

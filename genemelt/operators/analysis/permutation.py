@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.hashing import tickets
 from genemelt.operators.blocks import Block
-from genemelt.operators.profiles import Profiles, cancer_profiles
+from genemelt.operators.profiles import Profiles
 
 # Picks times genes in one pass, which keeps a task's summary at 32 MB.
 _SUMS_PER_PASS = 4_000_000
 _DIGIT_BITS = 8
 
 
-def permutation_test(rows: DataFrame, cancer: str, picks: int = 1000, seed: int = 0) -> DataFrame:
+def permutation_test(
+    profiles: Profiles, cancer: str, picks: int = 1000, seed: int = 0
+) -> DataFrame:
     """Each gene's mean difference between ``cancer`` and the rest, with a two-sided p-value."""
     profiles = (
-        cancer_profiles(rows)
+        profiles.zero_filled()
         .with_column("identity", F.xxhash64(F.lit(seed), "sample_id", "cancer"))
         .with_column("inside", F.col("cancer") == cancer)
         .stored()
     )
-    spark, schema = rows.sparkSession, "gene string, mean_difference double, p_value double"
+    spark, schema = profiles.spark, "gene string, mean_difference double, p_value double"
     inside = profiles.frame.where("inside").count()
     outside = profiles.samples - inside
     if not (inside and outside):

@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from genemelt.operators.blocks import Block
 from genemelt.operators.joins import Lookup, join_null_safe
-from genemelt.operators.profiles import Profiles, build_profiles, sole_labels
+from genemelt.operators.profiles import Profiles
 from genemelt.operators.revisions import current_records
 
-# Where a site and a cancer cannot be told apart, this penalty leaves the difference to the cancer.
-_SITE_PENALTY = 1e-6
+# Per sample. Where a site and a cancer cannot be told apart, it leaves the effect to the cancer.
+_SITE_PENALTY = 1e-9
 _SHRINKAGE_STEPS = 50
 
 
-def centre_sites(rows: DataFrame, sheet: DataFrame) -> DataFrame:
+def centre_sites(profiles: Profiles, sheet: DataFrame) -> DataFrame:
     """Move each site's mean level for a gene onto the gene's overall mean."""
-    profiles = _profiles_with_site(rows, sheet).stored()
+    profiles = _with_site(profiles, sheet).stored()
     gene = Window.partitionBy("position")
     overall = F.sum(F.col("samples") * F.col("mean")).over(gene) / F.sum("samples").over(gene)
     group = ["site", "position"]
@@ -31,15 +31,14 @@ def centre_sites(rows: DataFrame, sheet: DataFrame) -> DataFrame:
     return cells.select("sample_id", "gene", "site", adjusted)
 
 
-def empirical_bayes(rows: DataFrame, sheet: DataFrame) -> DataFrame:
+def empirical_bayes(profiles: Profiles, sheet: DataFrame) -> DataFrame:
     """Correct each site's shift and spread per gene, keeping the differences between cancers.
 
     The parametric method of Johnson, Li and Rabinovic (Biostatistics, 2007): site effects are
     estimated next to cancer effects, then drawn towards what the site does to all genes, the more
-    so the fewer samples it has.
+    so the fewer samples it has. The profiles need a ``cancer``, which may be null.
     """
-    cancers = sole_labels(rows, F.col("cancer"), "cancer")
-    profiles = _profiles_with_site(rows, sheet).join(cancers, "left").stored()
+    profiles = _with_site(profiles, sheet).stored()
     group = ["site", "cancer", "position"]
     keys = "site string, cancer string, position int, expected double, noise double"
     estimates = f"{keys}, site_samples double, shift double, squares double"
@@ -60,8 +59,8 @@ def empirical_bayes(rows: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-def _profiles_with_site(rows: DataFrame, sheet: DataFrame) -> Profiles:
-    return build_profiles(rows, absent=None).join(current_records(sheet, "site"), "left")
+def _with_site(profiles: Profiles, sheet: DataFrame) -> Profiles:
+    return profiles.join(current_records(sheet, "site"), "left")
 
 
 def _fit_gene(table: pa.Table) -> pa.Table:
@@ -73,13 +72,18 @@ def _fit_gene(table: pa.Table) -> pa.Table:
     moments = Block(table)
     samples, mean = moments["samples"], moments["mean"]
     (_, site), (_, cancer) = moments.categories("site"), moments.categories("cancer")
-    sites = site.max() + 1
-    design = np.hstack([np.eye(sites)[site], np.eye(cancer.max() + 1)[cancer]])
-    normal = design.T @ (design * samples[:, None])
-    normal[:sites, :sites] += _SITE_PENALTY * np.eye(sites)
-    effects = np.linalg.solve(normal, design.T @ (samples * mean))
+    counts = np.zeros((site.max() + 1, cancer.max() + 1))
+    counts[site, cancer] = samples
 
-    fitted = design @ effects
+    def cancer_means(values: np.ndarray) -> np.ndarray:
+        return (np.bincount(cancer, samples * values) / counts.sum(axis=0))[cancer]
+
+    # With levels taken from their cancer's mean, one equation per site is left.
+    confounding = (counts / counts.sum(axis=0)) @ counts.T
+    normal = np.diag((1 + _SITE_PENALTY) * counts.sum(axis=1)) - confounding
+    effects = np.linalg.solve(normal, np.bincount(site, samples * (mean - cancer_means(mean))))
+
+    fitted = effects[site] + cancer_means(mean - effects[site])
     shift = effects[site] - np.average(effects[site], weights=samples)
     squares = moments["squares"] + samples * (mean - fitted) ** 2
     noise = np.sqrt(squares.sum() / samples.sum())

@@ -7,7 +7,7 @@ from genemelt.functions.arrays import double_array, sorted_median
 from genemelt.functions.cells import is_finite
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.order_statistics import gene_medians
-from genemelt.operators.profiles import build_profiles, cancer_profiles, measurements
+from genemelt.operators.profiles import Profiles, measurements
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SD = 1.4826
@@ -15,9 +15,9 @@ MAD_TO_SD = 1.4826
 BOX_PLOT_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
-def gene_stats_by_cancer(rows: DataFrame) -> DataFrame:
+def gene_stats_by_cancer(profiles: Profiles) -> DataFrame:
     """Every gene's levels summarised within every cancer, counting zeros that are not stored."""
-    profiles = cancer_profiles(rows).stored()
+    profiles = profiles.zero_filled().stored()
     group = ["cancer", "position"]
     stats = profiles.cells().groupBy(*group).agg(
         F.count("*").alias("samples"),
@@ -38,9 +38,9 @@ def gene_stats_by_cancer(rows: DataFrame) -> DataFrame:
     )
 
 
-def sample_quality(rows: DataFrame) -> DataFrame:
+def sample_quality(profiles: Profiles) -> DataFrame:
     """Per sample, its detected genes, typical level and correlation with the mean profile."""
-    profiles = build_profiles(rows).stored()
+    profiles = profiles.zero_filled().stored()
     means, _ = profiles.means_and_deviations()
     with_median = profiles.with_column("median_level", sorted_median(F.sort_array("levels")))
     cells = with_median.cells().withColumn("usual", double_array(means)[F.col("position")])
@@ -56,13 +56,12 @@ def sample_quality(rows: DataFrame) -> DataFrame:
     )
 
 
-def top_genes(rows: DataFrame, count: int) -> DataFrame:
+def top_genes(profiles: Profiles, count: int) -> DataFrame:
     """Each sample's ``count`` most expressed genes, ties by name.
 
     Only levels that reach the sample's ``count``-th highest are unpacked and ranked.
     """
     lowest_kept = F.get(F.sort_array("levels", asc=False), count - 1)
-    profiles = build_profiles(rows, absent=None)
     cells = profiles.with_column("lowest_kept", lowest_kept).cells()
     contenders = cells.where(cells.lowest_kept.isNull() | (cells.level >= cells.lowest_kept))
     rank = F.row_number().over(Window.partitionBy("sample_id").orderBy(F.desc("level"), "position"))
@@ -71,9 +70,9 @@ def top_genes(rows: DataFrame, count: int) -> DataFrame:
     ).where(F.col("gene_rank") <= count)
 
 
-def most_variable_genes(rows: DataFrame, count: int) -> DataFrame:
+def most_variable_genes(profiles: Profiles, count: int) -> DataFrame:
     """The ``count`` genes whose levels vary most across samples."""
-    moments = build_profiles(rows).moments().where(F.col("samples") > 1)
+    moments = profiles.zero_filled().moments().where(F.col("samples") > 1)
     genes = moments.withColumn("level_variance", F.col("squares") / (F.col("samples") - 1))
     order = [F.desc("level_variance"), "gene"]
     rank = F.row_number().over(Window.orderBy(*order)).alias("gene_rank")
@@ -90,9 +89,9 @@ def histogram(rows: DataFrame, lowest_bin: int = -1, highest_bin: int = 20) -> D
     return by_bin.agg(F.count("*").alias("cells")).withColumn("share", share)
 
 
-def outliers(rows: DataFrame, threshold: float = 3.5, min_levels: int = 5) -> DataFrame:
+def outliers(profiles: Profiles, threshold: float = 3.5, min_levels: int = 5) -> DataFrame:
     """Levels more than ``threshold`` robust deviations from their gene's median in their cancer."""
-    profiles = cancer_profiles(rows, absent=None).stored()
+    profiles = profiles.stored()
     groups = gene_medians(profiles, "cancer", spread=True)
     usable = groups.where((F.col("total") >= min_levels) & (F.col("spread") > 0)).drop("total")
     scaled = join_lookup(profiles.cells(), usable, ["cancer", "position"])

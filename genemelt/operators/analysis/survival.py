@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.medians import medians
 from genemelt.operators.order_statistics import gene_medians
-from genemelt.operators.profiles import build_profiles, level_of, measurements
+from genemelt.operators.profiles import Profiles, level_of, measurements
 from genemelt.operators.revisions import current_records
 from genemelt.sources.scratch import checkpoint
 
@@ -21,9 +21,9 @@ def outcomes(sheet: DataFrame) -> DataFrame:
     return current.where((F.col("follow_up_days") >= 0) & F.col("deceased").isNotNull())
 
 
-def logrank_screen(rows: DataFrame, sheet: DataFrame) -> DataFrame:
+def logrank_screen(profiles: Profiles, sheet: DataFrame) -> DataFrame:
     """For every gene, the log-rank test of patients above its median level against the others."""
-    profiles = build_profiles(rows).join(outcomes(sheet)).stored()
+    profiles = profiles.zero_filled().join(outcomes(sheet)).stored()
     split = join_lookup(profiles.cells(), gene_medians(profiles), "position")
     high = F.col("level") > F.col("median")
     days = split.groupBy("position", "follow_up_days").agg(

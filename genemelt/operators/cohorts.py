@@ -4,13 +4,19 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genemelt.functions.names import quoted
 from genemelt.model import LONG_COLUMNS, LONG_LABELS
 from genemelt.operators.joins import Lookup, join_lookup
-from genemelt.operators.profiles import build_profiles, level_of, measurements
+from genemelt.operators.profiles import (
+    Profiles,
+    build_profiles,
+    distinct_genes,
+    level_of,
+    measurements,
+)
 from genemelt.operators.revisions import current_records
 from genemelt.sources.files import write_folder
 from genemelt.sources.scratch import checkpoint
@@ -86,14 +92,17 @@ def write_dense_matrix(rows: DataFrame, path: str) -> DataFrame:
     """Write each sample's levels as an array to ``path/matrix``, their order to ``path/genes``."""
     profiles = build_profiles(rows, absent=None)
     write_folder(profiles.gene_order(), f"{path}/genes")
-    matrix = profiles.frame.select(
-        "sample_id",
-        F.size(F.array_compact("levels")).alias("stored_genes"),
-        F.transform("levels", lambda level: F.coalesce(level, F.lit(0.0))).alias("expressions"),
-    )
+    dense = profiles.with_column("stored_genes", F.size(F.array_compact("levels"))).zero_filled()
+    matrix = dense.frame.selectExpr("sample_id", "stored_genes", "levels AS expressions")
     return write_folder(matrix, f"{path}/matrix")
 
 
+def read_dense_matrix(spark: SparkSession, path: str) -> Profiles:
+    """What ``write_dense_matrix`` wrote, ready for analysis without a pass over the long table."""
+    matrix = spark.read.parquet(f"{path}/matrix").selectExpr("sample_id", "expressions AS levels")
+    return Profiles(matrix, distinct_genes(spark.read.parquet(f"{path}/genes")))
+
+
 def draw_samples(rows: DataFrame, one_in: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Draw one in ``one_in`` of each cancer's samples, rounded up; return them and their rows.
 

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 
 from genemelt.model import CELL_KEY
 from genemelt.operators.learning.pca import principal_axes
-from genemelt.operators.profiles import build_profiles, measurements
+from genemelt.operators.profiles import Profiles, build_profiles, measurements
 
 _SAMPLES_PER_FACTOR = 8
 
 
-def impute(rows: DataFrame, max_factors: int = 32) -> DataFrame:
-    """A ``predicted`` level for every combination of sample and gene that has none.
+def impute(profiles: Profiles, max_factors: int = 32) -> DataFrame:
+    """A ``predicted`` level for every gap in the profiles.
 
     Probabilistic PCA (Tipping and Bishop, 1999): a sample's factors are inferred from the genes it
     has, and the fewer those are, the closer its predictions stay to the genes' means.
     """
-    profiles = build_profiles(rows, absent=None).stored()
+    profiles = profiles.stored()
     samples, genes = max(profiles.samples, 1), len(profiles.genes)
     factors = min(max_factors, samples // _SAMPLES_PER_FACTOR, genes // 2)
     axes = principal_axes(profiles, max(factors, 1), tolerance=1e-4)
@@ -41,5 +41,6 @@ def impute_hidden(rows: DataFrame, hidden: Column) -> DataFrame:
     """``impute`` without the rows that meet ``hidden``, whose levels come back as ``actual``."""
     by_cell = measurements(rows).where(hidden).groupBy(*CELL_KEY)
     actual = by_cell.agg(F.max("expression").alias("actual"))
-    compared = impute(rows.where(~hidden)).join(actual, list(CELL_KEY), "left")
+    visible = build_profiles(rows.where(~hidden), absent=None)
+    compared = impute(visible).join(actual, list(CELL_KEY), "left")
     return compared.select(*CELL_KEY, "actual", "predicted")

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import string_array
 from genemelt.operators.blocks import Block
-from genemelt.operators.profiles import cancer_profiles
+from genemelt.operators.profiles import Profiles
 from genemelt.sources.client import collect_bounded
 
 # Cancers times genes in the centres that every task holds, 128 MB.
 _MAX_CENTRE_LEVELS = 16_000_000
 
 
-def flag_mislabelled(rows: DataFrame, min_samples: int = 5) -> DataFrame:
+def flag_mislabelled(profiles: Profiles, min_samples: int = 5) -> DataFrame:
     """The samples that lie nearer to another cancer's mean profile than to that of their own.
 
     Only cancers with at least ``min_samples`` samples take part.
     """
-    profiles = cancer_profiles(rows).stored()
+    profiles = profiles.zero_filled().stored()
     large = profiles.moments("cancer").where(F.col("samples") >= max(min_samples, 2))
     means = collect_bounded(
         large.select("cancer", "position", "samples", "mean"), _MAX_CENTRE_LEVELS, "centre levels"

@@ -25,7 +25,7 @@ from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.learning.kmeans import lowest_hashed, nearest_centres, rough_centres
 from genemelt.operators.learning.pca import principal_axes
-from genemelt.operators.profiles import Profiles, build_profiles
+from genemelt.operators.profiles import Profiles
 
 log = logging.getLogger(__name__)
 
@@ -49,14 +49,14 @@ Picker = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 Router = Callable[[np.ndarray, int], np.ndarray]
 
 
-def similar_to(rows: DataFrame, sample_id: str, count: int) -> DataFrame:
+def similar_to(profiles: Profiles, sample_id: str, count: int) -> DataFrame:
     """The ``count`` samples with the highest Spearman correlation to the given one."""
-    profiles = _varying(build_profiles(rows)).stored()
+    profiles = _varying(profiles).stored()
     is_query = F.col("sample_id") == sample_id
     query = profiles.frame.where(is_query).first()
     if query is None:
         schema = "sample_id string, sample_rank int, correlation double"
-        return rows.sparkSession.createDataFrame([], schema)
+        return profiles.spark.createDataFrame([], schema)
 
     # Centred and doubled ranks are whole numbers, so equal correlations come out exactly equal.
     ranks = np.arange(1 - len(query.levels), len(query.levels), 2)
@@ -73,13 +73,13 @@ def similar_to(rows: DataFrame, sample_id: str, count: int) -> DataFrame:
 
 
 def nearest_neighbours(
-    rows: DataFrame, count: int, recall: float = 0.96, seed: int = 0
+    profiles: Profiles, count: int, recall: float = 0.96, seed: int = 0
 ) -> DataFrame:
     """For every sample, ``count`` others with their Pearson correlation, most similar first.
 
     About ``recall`` of them are among the sample's true ``count`` nearest.
     """
-    units = _unit_profiles(rows)
+    units = _unit_profiles(profiles)
     # Ties go to the lowest ids, so of many equal profiles only the first can be anyone's neighbour.
     copies = units.frame.withColumn("copy", F.xxhash64("levels"))
     copy_no = F.row_number().over(Window.partitionBy("copy").orderBy("sample_id"))
@@ -100,7 +100,7 @@ def nearest_neighbours(
     return ranked.where(F.col("neighbour_rank") <= count)
 
 
-def twins(rows: DataFrame, threshold: float, recall: float = 0.99, seed: int = 0) -> DataFrame:
+def twins(profiles: Profiles, threshold: float, recall: float = 0.99, seed: int = 0) -> DataFrame:
     """The pairs of samples whose Pearson correlation is at least ``threshold``.
 
     The search finds ``recall`` of the nearest neighbours of ordinary samples. Twins are closer
@@ -110,7 +110,7 @@ def twins(rows: DataFrame, threshold: float, recall: float = 0.99, seed: int = 0
     def close_enough(correlations: np.ndarray) -> tuple[np.ndarray, ...]:
         return np.nonzero(correlations >= threshold)
 
-    units = _unit_profiles(rows).with_column("findable", F.lit(True))
+    units = _unit_profiles(profiles).with_column("findable", F.lit(True))
     found = _search(units, close_enough, 1, recall, seed)
     ids = ["sample_id", "neighbour_id"]
     by_pair = found.groupBy(F.least(*ids).alias("sample_a"), F.greatest(*ids).alias("sample_b"))
@@ -118,24 +118,24 @@ def twins(rows: DataFrame, threshold: float, recall: float = 0.99, seed: int = 0
 
 
 def _varying(profiles: Profiles) -> Profiles:
-    return profiles.where(F.array_min("levels") < F.array_max("levels"))
+    return profiles.zero_filled().where(F.array_min("levels") < F.array_max("levels"))
 
 
-def _unit_profiles(rows: DataFrame) -> Profiles:
+def _unit_profiles(profiles: Profiles) -> Profiles:
     """Centred profiles of length 1, whose dot products are Pearson correlations."""
 
     def to_unit(levels: np.ndarray) -> np.ndarray:
         centred = levels - levels.mean(axis=1, keepdims=True)
         return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
-    return _varying(build_profiles(rows)).map_levels(to_unit).stored()
+    return _varying(profiles).map_levels(to_unit).stored()
 
 
 def _search(units: Profiles, pick: Picker, count: int, recall: float, seed: int) -> DataFrame:
     """Compare each sample with the ``findable`` samples of its nearest cells."""
     schema = "sample_id string, neighbour_id string, correlation double"
     if units.samples < 2:
-        return units.frame.sparkSession.createDataFrame([], schema)
+        return units.spark.createDataFrame([], schema)
     route, cells = _fit_cells(units, seed)
     probes = _probes_needed(units, route, cells, count, recall, seed)
     members, visitors = _count_traffic(units, route, cells, probes)
@@ -159,7 +159,7 @@ def _search(units: Profiles, pick: Picker, count: int, recall: float, seed: int)
 def _fit_cells(units: Profiles, seed: int) -> tuple[Router, int]:
     axes = principal_axes(units, _ROUTING_AXES, tolerance=1e-2)
     wanted = min(max(units.samples // _CELL_SAMPLES, _MIN_CELLS), _MAX_CELLS)
-    centres, _ = rough_centres(axes.project(units).stored(), wanted, seed, passes=3)
+    centres, _ = rough_centres(axes.project(units).stored_anew(), wanted, seed, passes=3)
     return (lambda levels, n: nearest_centres(axes.scores(levels), centres, n)), len(centres)
 
 

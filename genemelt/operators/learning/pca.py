@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import double_array
 from genemelt.operators.blocks import Block, as_arrow
-from genemelt.operators.profiles import Profiles, build_profiles
+from genemelt.operators.profiles import Profiles
 from genemelt.sources.files import write_folder
 
 # Up to here the whole gene-by-gene matrix, 32 MB, is summed in a single pass.
@@ -67,16 +67,16 @@ def principal_axes(
     return Axes(origin, vectors * np.sign(vectors[largest, positive]), squares[positive], total)
 
 
-def sample_scores(rows: DataFrame, count: int, axes_path: str) -> DataFrame:
+def sample_scores(profiles: Profiles, count: int, axes_path: str) -> DataFrame:
     """Each sample's score on the ``count`` main axes; ``axes_path`` gets the genes' weights."""
-    profiles = build_profiles(rows).stored()
+    profiles = profiles.zero_filled().stored()
     axes = principal_axes(profiles, count)
     genes = {
         "gene": pa.array(profiles.genes, pa.string()),
         "mean": axes.origin,
         "weights": as_arrow(axes.vectors),
     }
-    write_folder(rows.sparkSession.createDataFrame(pa.table(genes)).coalesce(1), axes_path)
+    write_folder(profiles.spark.createDataFrame(pa.table(genes)).coalesce(1), axes_path)
     shares = double_array(axes.squares / axes.total_squares)
     return axes.project(profiles).cells().select(
         "sample_id",

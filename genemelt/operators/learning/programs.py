@@ -11,25 +11,26 @@ from pyspark.sql import functions as F
 
 from genemelt.operators.blocks import Block, as_arrow
 from genemelt.operators.learning.pca import Axes, principal_axes
-from genemelt.operators.profiles import Profiles, build_profiles
+from genemelt.operators.profiles import Profiles
 
 _MAX_PASSES = 100
 _SOLVER_SWEEPS = 50
 
 
-def factorize(rows: DataFrame, count: int, slack: float = 0.05) -> DataFrame:
+def factorize(profiles: Profiles, count: int, slack: float = 0.05) -> DataFrame:
     """``count`` non-negative ``weights`` per sample and gene, whose dot products approach levels.
 
     Negative levels count as 0. Fitting stops once the squared error is within ``slack`` of the
     best that any ``count`` factors could reach, or no longer falls.
     """
     clipped = F.transform("levels", lambda level: F.greatest(level, F.lit(0.0)))
-    profiles = build_profiles(rows).with_column("levels", clipped).stored()
+    profiles = profiles.zero_filled().with_column("levels", clipped).stored_anew()
     programs = _fit_programs(profiles, count, slack)
     usage = profiles.map(lambda block: [_usage(block.levels, programs)], "weights array<double>")
     weights = {"name": pa.array(profiles.genes, pa.string()), "weights": as_arrow(programs.T)}
-    genes = rows.sparkSession.createDataFrame(pa.table(weights))
-    return genes.select(F.lit("gene").alias("kind"), "*").union(usage.select(F.lit("sample"), "*"))
+    genes = profiles.spark.createDataFrame(pa.table(weights))
+    samples = usage.select(F.lit("sample"), "sample_id", "weights")
+    return genes.select(F.lit("gene").alias("kind"), "*").union(samples)
 
 
 def _fit_programs(profiles: Profiles, count: int, slack: float) -> np.ndarray:

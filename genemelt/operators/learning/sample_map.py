@@ -6,12 +6,11 @@ Placing a sample needs nothing but them, so the work is linear in the samples an
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from genemelt.operators.blocks import Block
 from genemelt.operators.learning.kmeans import rough_centres, squared_distances
 from genemelt.operators.learning.pca import principal_axes
-from genemelt.operators.profiles import build_profiles, sole_labels
+from genemelt.operators.profiles import Profiles
 
 _AXES = 48
 
@@ -26,11 +25,10 @@ _MOMENTUM = 0.8
 _PLACEMENT_STEPS = 10
 
 
-def map_samples(rows: DataFrame, max_landmarks: int = 400, seed: int = 0) -> DataFrame:
-    """``sample_id, cancer, x, y``. The cancer label is for colouring and plays no part."""
-    cancers = sole_labels(rows, F.col("cancer"), "cancer")
-    profiles = build_profiles(rows).join(cancers, "left").stored()
-    points = principal_axes(profiles, _AXES, tolerance=1e-3).project(profiles).stored()
+def map_samples(profiles: Profiles, max_landmarks: int = 400, seed: int = 0) -> DataFrame:
+    """The samples' columns, which play no part in the layout, and their places ``x, y``."""
+    profiles = profiles.zero_filled().stored()
+    points = principal_axes(profiles, _AXES, tolerance=1e-3).project(profiles).stored_anew()
     landmarks = layout = None
     if points.samples:
         count = min(max_landmarks, max(points.samples // 3, 12))

@@ -94,16 +94,17 @@ def detect_tumor(rows: DataFrame, held_out: Column, model_path: str) -> DataFram
 
 
 def score_survival_risk(
-    rows: DataFrame, sheet: DataFrame, held_out: Column, model_path: str, max_axes: int = 32
+    profiles: Profiles, sheet: DataFrame, held_out: Column, model_path: str, max_axes: int = 32
 ) -> DataFrame:
     """A ``risk_score`` per followed-up sample: minus the log of its predicted days of survival.
 
     Weibull regression, which allows for unfinished follow-up, is fitted on the principal axes of
     the training samples and stored as one weight per gene.
     """
-    profiles = build_profiles(rows).join(outcomes(sheet)).with_column("held_out", held_out).stored()
+    followed_up = profiles.zero_filled().join(outcomes(sheet))
+    profiles = followed_up.with_column("held_out", held_out).stored()
     model = _fit_weibull(profiles.where(~F.col("held_out")).stored(), max_axes)
-    model.save(rows.sparkSession, model_path)
+    model.save(profiles.spark, model_path)
     return model.score(profiles).withColumn("risk_score", F.col("scores")[0]).drop("scores")
 
 
@@ -132,7 +133,7 @@ def _fit_weibull(training: Profiles, max_axes: int) -> LinearModel:
     if not (deaths and len(axes.squares)):
         no_weights = np.zeros((1, len(training.genes)))
         return LinearModel(training.genes, ["risk"], no_weights, np.zeros(1))
-    examples = axes.project(training).stored().frame.select(
+    examples = axes.project(training).stored_anew().frame.select(
         array_to_vector(F.col("levels")).alias("features"),
         # Days are counted down to whole ones, and the model needs times above zero.
         (F.col("follow_up_days") + 0.5).alias("label"),

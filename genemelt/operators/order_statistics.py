@@ -44,7 +44,7 @@ def map_gene_columns(
     It returns ``columns`` and a ``position`` among the genes that it was given. The result has
     the group's columns ``by``, and positions among all genes.
     """
-    genes, spark = len(profiles.genes), profiles.frame.sparkSession
+    genes, spark = len(profiles.genes), profiles.spark
     for_all_cores = max(math.ceil(genes / (4 * parallelism(spark))), _MIN_GENES)
     width = min(_genes_per_task(profiles), for_all_cores)
     firsts = F.explode(F.sequence(F.lit(0), F.lit(max(genes - 1, 0)), F.lit(width)))
@@ -91,7 +91,7 @@ def nan_medians(levels: np.ndarray) -> np.ndarray:
 
 
 def _genes_per_task(profiles: Profiles) -> int:
-    conf = profiles.frame.sparkSession.conf
+    conf = profiles.spark.conf
     levels = int(conf.get(GATHERED_LEVELS_SETTING, str(DEFAULT_GATHERED_LEVELS)))
     return levels // max(profiles.samples, 1)
 

@@ -2,6 +2,9 @@
 
 A sample's *level* for a gene is its largest finite stored expression. Samples grow with the data
 and genes do not, so a sample's levels fit one row, and a vector over genes fits the client.
+
+Building profiles costs more than most analyses do. For several of them, build and store the
+profiles once and hand them to each.
 """
 
 import math
@@ -29,36 +32,58 @@ _RUN_WIDTH = 32
 class Profiles:
     """Rows of columns that describe a sample, and its ``levels`` in the order of ``genes``.
 
-    The numbers of ``samples`` and ``partitions`` are known once the profiles are ``stored``.
+    If the profiles have ``gaps``, a gene that a sample has no row for has a null level. The numbers
+    of ``samples`` and ``partitions`` are known once the profiles are ``stored``.
     """
 
     frame: DataFrame
     genes: Sequence[str]
+    gaps: bool = False
     samples: int | None = None
     partitions: int | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the profiles belong to."""
+        return self.frame.sparkSession
+
     def with_column(self, name: str, column: Column) -> "Profiles":
         """Add or replace a column."""
         return replace(self, frame=self.frame.withColumn(name, column))
 
+    def zero_filled(self) -> "Profiles":
+        """The same profiles with 0, which the long table does not store, in place of their gaps."""
+        if not self.gaps:
+            return self
+        levels = F.transform("levels", lambda level: F.coalesce(level, F.lit(0.0)))
+        return replace(self.with_column("levels", levels), gaps=False)
+
     def select(self, *columns: str) -> "Profiles":
         """The levels with only the given other columns."""
         return replace(self, frame=self.frame.select(*columns, "levels"))
 
     def where(self, condition: Column) -> "Profiles":
         """The samples that meet a condition."""
-        return Profiles(self.frame.where(condition), self.genes)
+        return Profiles(self.frame.where(condition), self.genes, self.gaps)
 
     def join(self, facts: DataFrame, how: str = "inner") -> "Profiles":
         """Add the columns of a table that has one row per ``sample_id``."""
-        return Profiles(self.frame.join(facts, "sample_id", how), self.genes)
+        return Profiles(self.frame.join(facts, "sample_id", how), self.genes, self.gaps)
 
     def stored(self) -> "Profiles":
-        """Compute the profiles once, for a job that passes over them several times."""
+        """The profiles in shared storage, for passing over them several times.
+
+        Those that are stored already, or derived sample by sample from such, are not copied.
+        """
+        return self if self.samples is not None else self.stored_anew()
+
+    def stored_anew(self) -> "Profiles":
+        """Compute the profiles once and keep them in shared storage."""
         frame, totals = checkpoint_with_totals(
             self.frame, samples=F.count("*"), last_partition=F.max(F.spark_partition_id())
         )
-        return Profiles(frame, self.genes, totals["samples"], (totals["last_partition"] or 0) + 1)
+        partitions = (totals["last_partition"] or 0) + 1
+        return replace(self, frame=frame, samples=totals["samples"], partitions=partitions)
 
     def gene_at(self, position: str = "position") -> Column:
         """The name of the gene at a position."""
@@ -66,7 +91,7 @@ class Profiles:
 
     def gene_order(self) -> DataFrame:
         """``position, gene`` for every gene."""
-        return gene_order(self.frame.sparkSession, self.genes)
+        return gene_order(self.spark, self.genes)
 
     def cells(self) -> DataFrame:
         """The sample's columns, ``position``, ``level`` and ``gene`` for each non-null level."""
@@ -154,7 +179,8 @@ def build_profiles(
         F.array_except(all_runs, "runs.run"), lambda run: F.struct(run.alias("run"), empty_levels)
     )
     levels = F.flatten(F.sort_array(F.concat("runs", empty_runs))["levels"])
-    return Profiles(gathered.select(*by, F.slice(levels, 1, len(genes)).alias("levels")), genes)
+    frame = gathered.select(*by, F.slice(levels, 1, len(genes)).alias("levels"))
+    return Profiles(frame, genes, gaps=absent is None)
 
 
 def cancer_profiles(rows: DataFrame, absent: float | None = 0.0) -> Profiles:

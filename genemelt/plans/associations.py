@@ -17,7 +17,7 @@ def tumor_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancer_marker_genes(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Find the genes whose high expression best separates each cancer from all others."""
-    return differential.marker_genes(Dataset(spark, data_dir).long_rows, count)
+    return differential.marker_genes(Dataset(spark, data_dir).cancer_profiles(), count)
 
 
 MARKER_GENES_SQL = f"""
@@ -38,7 +38,7 @@ FROM scored QUALIFY gene_rank <= 20"""
 
 def gene_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for every gene how much of its variation the cancer type explains."""
-    return differential.anova(Dataset(spark, data_dir).long_rows)
+    return differential.anova(Dataset(spark, data_dir).cancer_profiles())
 
 
 ANOVA_SQL = f"""
@@ -57,7 +57,7 @@ FROM sums"""
 
 def gene_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell genes that all cancers express alike, fit as references, from one cancer's own."""
-    return differential.specificity(Dataset(spark, data_dir).long_rows)
+    return differential.specificity(Dataset(spark, data_dir).cancer_profiles())
 
 
 SPECIFICITY_SQL = f"""
@@ -74,7 +74,7 @@ FROM means WHERE top_level > 0 GROUP BY gene, top_level HAVING count(*) > 1"""
 def gene_set_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test which gene sets are over-represented among the genes raised in each cancer."""
     data = Dataset(spark, data_dir)
-    return differential.set_enrichment(data.long_rows, data.read("gene_sets"))
+    return differential.set_enrichment(data.cancer_profiles(), data.read("gene_sets"))
 
 
 ENRICHMENT_SQL = f"""
@@ -102,13 +102,13 @@ def gene_permutation_test(
     spark: SparkSession, data_dir: str, cancer: str = "VORN", picks: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Get distribution-free p-values for each gene's difference between a cancer and the rest."""
-    return permutation_test(Dataset(spark, data_dir).long_rows, cancer, picks, seed)
+    return permutation_test(Dataset(spark, data_dir).cancer_profiles(), cancer, picks, seed)
 
 
 def gene_survival_logrank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all genes for a link between high expression and patient survival."""
     data = Dataset(spark, data_dir)
-    return survival.logrank_screen(data.long_rows, data.sheet)
+    return survival.logrank_screen(data.profiles(), data.sheet)
 
 
 _PATIENTS = f"""
@@ -160,7 +160,7 @@ def gene_coexpression(
     spark: SparkSession, data_dir: str, threshold: float = LINK_CORRELATION
 ) -> DataFrame:
     """Build the co-expression network: the pairs of genes that rise and fall together."""
-    return coexpression.build_network(Dataset(spark, data_dir).long_rows, threshold).named_links()
+    return coexpression.build_network(Dataset(spark, data_dir).profiles(), threshold).named_links()
 
 
 _LINKS = f"""
@@ -182,7 +182,7 @@ def coexpression_modules(
     spark: SparkSession, data_dir: str, threshold: float = LINK_CORRELATION
 ) -> DataFrame:
     """Group genes into modules that are connected through strong co-expression."""
-    network = coexpression.build_network(Dataset(spark, data_dir).long_rows, threshold)
+    network = coexpression.build_network(Dataset(spark, data_dir).profiles(), threshold)
     return coexpression.modules(network)
 
 
@@ -197,5 +197,5 @@ SELECT gene, min(other) AS module_id, count(*)::INT AS module_size FROM reached
 
 def hub_genes(spark: SparkSession, data_dir: str, threshold: float = LINK_CORRELATION) -> DataFrame:
     """Rank genes by how central they are in the co-expression network."""
-    network = coexpression.build_network(Dataset(spark, data_dir).long_rows, threshold)
+    network = coexpression.build_network(Dataset(spark, data_dir).profiles(), threshold)
     return coexpression.centrality(network)

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from genemelt.operators.profiles import Profiles, build_profiles, cancer_profiles, sole_labels
 from genemelt.sources.files import outside_input
 from genemelt.sources.matrices import Matrix
 from genemelt.sources.scratch import scratch_folder
@@ -51,3 +53,16 @@ class Dataset:
     def sheet(self) -> DataFrame:
         """The sample sheet, with all revisions."""
         return self.read("sample_sheet")
+
+    def profiles(self, absent: float | None = 0.0) -> Profiles:
+        """The long table as one profile per sample."""
+        return build_profiles(self.long_rows, absent=absent)
+
+    def cancer_profiles(self, absent: float | None = 0.0) -> Profiles:
+        """The long table as one profile per sample and cancer."""
+        return cancer_profiles(self.long_rows, absent)
+
+    def labelled_profiles(self, absent: float | None = 0.0) -> Profiles:
+        """One profile per sample, with its ``cancer`` if it is stored under exactly one."""
+        cancers = sole_labels(self.long_rows, F.col("cancer"), "cancer")
+        return self.profiles(absent).join(cancers, "left")

@@ -105,7 +105,7 @@ GROUP BY cancer, gene"""
 
 def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when a value arrives far outside what the long table holds for its gene."""
-    stored, tables = Dataset(spark, data_dir).long_rows, _output(spark, output)
+    stored, tables = Dataset(spark, data_dir).profiles(absent=None), _output(spark, output)
     wait_for(feed.raise_range_alerts(_feed(spark, data_dir), stored, tables))
     return tables.table("alerts").read()
 

@@ -9,7 +9,7 @@ from genemelt.plans.shared_sql import CURRENT_RECORDS, LEVELS
 
 def gene_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise every gene across samples, so that genes can be compared."""
-    return normalization.zscores(Dataset(spark, data_dir).long_rows)
+    return normalization.zscores(Dataset(spark, data_dir).profiles())
 
 
 ZSCORES_SQL = f"""
@@ -23,7 +23,7 @@ FROM dense WINDOW peers AS (PARTITION BY gene)"""
 def gene_set_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the activity of every gene set in every sample."""
     data = Dataset(spark, data_dir)
-    return normalization.gene_set_scores(data.long_rows, data.read("gene_sets"))
+    return normalization.gene_set_scores(data.profiles(), data.read("gene_sets"))
 
 
 SET_SCORES_SQL = f"""
@@ -34,7 +34,7 @@ WHERE zscore IS NOT NULL GROUP BY ALL"""
 
 def per_million_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove differences in sequencing depth by scaling each sample to one million."""
-    return normalization.per_million(Dataset(spark, data_dir).long_rows)
+    return normalization.per_million(Dataset(spark, data_dir).profiles(absent=None))
 
 
 PER_MILLION_SQL = f"""
@@ -45,7 +45,7 @@ FROM (SELECT *, 2 ** (level - max(level) OVER (PARTITION BY sample_id)) AS amoun
 
 def quantile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all samples the same distribution of levels, keeping each one's order of genes."""
-    return normalization.quantile_normalize(Dataset(spark, data_dir).long_rows)
+    return normalization.quantile_normalize(Dataset(spark, data_dir).profiles())
 
 
 QUANTILE_NORMALIZED_SQL = f"""
@@ -58,7 +58,7 @@ SELECT sample_id, gene, avg(target) OVER (PARTITION BY sample_id, level) AS norm
 def remove_site_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove laboratory effects by moving each site's mean for a gene onto the overall mean."""
     data = Dataset(spark, data_dir)
-    return site_effects.centre_sites(data.long_rows, data.sheet)
+    return site_effects.centre_sites(data.profiles(absent=None), data.sheet)
 
 
 SITE_CENTRED_SQL = f"""
@@ -72,13 +72,14 @@ FROM levels LEFT JOIN current_records USING (sample_id)"""
 def empirical_bayes_site_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct each site's shift and spread per gene, keeping the differences between cancers."""
     data = Dataset(spark, data_dir)
-    return site_effects.empirical_bayes(data.long_rows, data.sheet)
+    return site_effects.empirical_bayes(data.labelled_profiles(absent=None), data.sheet)
 
 
 def chromosome_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal gained or lost regions by smoothing relative expression along the genome."""
     data = Dataset(spark, data_dir)
-    return normalization.smooth_along_chromosomes(data.long_rows, data.read("gene_catalog"))
+    catalog = data.read("gene_catalog")
+    return normalization.smooth_along_chromosomes(data.profiles(absent=None), catalog)
 
 
 SMOOTHED_SQL = f"""
@@ -93,7 +94,7 @@ WINDOW nearby AS (PARTITION BY sample_id, chromosome ORDER BY start_pos, gene
 
 def median_polish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split expression into gene and sample effects, exposing samples shifted as a whole."""
-    return normalization.median_polish(Dataset(spark, data_dir).long_rows)
+    return normalization.median_polish(Dataset(spark, data_dir).profiles(absent=None))
 
 
 _SWEEPS = ",".join(

@@ -9,7 +9,7 @@ from genemelt.plans.shared_sql import CANCER_LEVELS, LEVELS
 
 def gene_stats_by_cancer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every gene within every cancer, counting the zeros that are not stored."""
-    return summaries.gene_stats_by_cancer(Dataset(spark, data_dir).long_rows)
+    return summaries.gene_stats_by_cancer(Dataset(spark, data_dir).cancer_profiles())
 
 
 GENE_STATS_SQL = f"""
@@ -22,7 +22,7 @@ FROM dense GROUP BY ALL"""
 
 def sample_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each sample's profile, so that degraded or incomplete samples stand out."""
-    return summaries.sample_quality(Dataset(spark, data_dir).long_rows)
+    return summaries.sample_quality(Dataset(spark, data_dir).profiles())
 
 
 SAMPLE_QUALITY_SQL = f"""
@@ -36,7 +36,7 @@ FROM (SELECT *, avg(level) OVER (PARTITION BY gene) AS usual FROM dense) GROUP B
 
 def top_genes_per_sample(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List each sample's most highly expressed genes."""
-    return summaries.top_genes(Dataset(spark, data_dir).long_rows, count)
+    return summaries.top_genes(Dataset(spark, data_dir).profiles(absent=None), count)
 
 
 TOP_GENES_SQL = f"""
@@ -49,7 +49,7 @@ FROM levels QUALIFY gene_rank <= 10"""
 
 def most_variable_genes(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Pick the genes that vary most across samples, the usual input to heat maps."""
-    return summaries.most_variable_genes(Dataset(spark, data_dir).long_rows, count)
+    return summaries.most_variable_genes(Dataset(spark, data_dir).profiles(), count)
 
 
 VARIABLE_GENES_SQL = f"""
@@ -72,7 +72,7 @@ FROM gene_expression WHERE isfinite(expression) GROUP BY cancer, bin"""
 
 def expression_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find genes that are extremely high or low in one patient, for that patient's cancer."""
-    return summaries.outliers(Dataset(spark, data_dir).long_rows)
+    return summaries.outliers(Dataset(spark, data_dir).cancer_profiles(absent=None))
 
 
 OUTLIERS_SQL = f"""

@@ -208,7 +208,7 @@ class DeltaTable(Table):
         )
         same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys.columns))
         columns = list(map(quoted, added.columns))
-        self.spark.sql(
+        changes.sparkSession.sql(
             f"MERGE INTO {self._name} old USING {{changes}} new ON new._delete AND {same_key} "
             "WHEN MATCHED THEN DELETE "
             f"WHEN NOT MATCHED AND NOT new._delete THEN INSERT ({', '.join(columns)}) "
@@ -239,7 +239,9 @@ def read_table(spark: SparkSession, path: str, table_format: str = "parquet") ->
     """The rows at ``path``, be it a table or just a Parquet file or folder."""
     if table_format == "parquet":
         try:
-            return spark.read.parquet(path)
+            # Until it is asked for the columns, a remote session does not look at the files.
+            if (rows := spark.read.parquet(path)).columns:
+                return rows
         except AnalysisException as error:
             # A table's folder has no Parquet files at its top.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":

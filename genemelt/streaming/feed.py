@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from genemelt.functions.cells import has_value, is_usable
 from genemelt.model import CELL_KEY, LONG_COLUMNS
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.profiles import build_profiles
+from genemelt.operators.profiles import Profiles
 from genemelt.operators.revisions import latest_cells, names_a_cell
 from genemelt.sources.scratch import checkpoint
 from genemelt.streaming.runner import Output
@@ -90,13 +90,13 @@ def track_gene_stats(feed: DataFrame, output: Output) -> StreamingQuery:
 
 
 def raise_range_alerts(
-    feed: DataFrame, long_rows: DataFrame, output: Output, threshold: float = 4.0
+    feed: DataFrame, profiles: Profiles, output: Output, threshold: float = 4.0
 ) -> StreamingQuery:
     """Append to table ``alerts`` the values over ``threshold`` deviations from their gene's mean.
 
-    The baselines are taken from ``long_rows`` once, when the stream starts.
+    The baselines are taken from ``profiles`` once, when the stream starts.
     """
-    moments = build_profiles(long_rows, absent=None).moments().where(F.col("squares") > 0)
+    moments = profiles.moments().where(F.col("squares") > 0)
     deviation = F.sqrt(F.col("squares") / (F.col("samples") - 1)).alias("deviation")
     cells = feed.where(is_usable(F.col("expression")))
     compared = join_lookup(cells, moments.select("gene", "mean", deviation), "gene")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genemelt.operators.joins import BROADCAST_BYTES_SETTING
 from genemelt.operators.order_statistics import GATHERED_LEVELS_SETTING
+from genemelt.operators.profiles import Profiles
 from genemelt.plans.dataset import Dataset
 from genemelt.session import build_session, session_settings, temporary_settings
 from genemelt.sources.tables import ParquetTable
@@ -89,6 +90,12 @@ def long_rows(dataset: Dataset) -> DataFrame:
     return dataset.long_rows
 
 
+@pytest.fixture(scope="session")
+def stored_profiles(dataset: Dataset) -> Profiles:
+    """The study's profiles, built once and with their gaps, as for a series of analyses."""
+    return dataset.profiles(absent=None).stored()
+
+
 def dataset_folder(name: str, study: Study) -> str:
     return study.folder if name == "study" else os.path.join(os.environ["TEST_DATA_DIR"], name)
 

@@ -23,13 +23,13 @@ def test_centrality_solves_the_pagerank_equations(spark, data_dir):
     assert_allclose(found.centrality, np.linalg.solve(walk, np.full(genes, 0.15 / genes)), 1e-9)
 
 
-def test_stripes_give_the_same_links_as_the_whole_matrix(study, long_rows):
-    striped = build_network(long_rows, 0.7, products_per_task=2000).named_links()
+def test_stripes_give_the_same_links_as_the_whole_matrix(study, stored_profiles):
+    striped = build_network(stored_profiles, 0.7, products_per_task=2000).named_links()
     assert_same_rows(striped.toArrow(), run_sql(associations.GENE_LINKS_SQL, study.folder))
 
 
-def test_many_stripes_are_not_fused_into_one_task(long_rows, capsys):
-    build_network(long_rows, 0.7, products_per_task=500).links.explain()
+def test_many_stripes_are_not_fused_into_one_task(stored_profiles, capsys):
+    build_network(stored_profiles, 0.7, products_per_task=500).links.explain()
     assert "Exchange hashpartitioning(a#" in capsys.readouterr().out
 
 
@@ -46,6 +46,6 @@ def test_genes_without_links_have_no_centrality(spark):
     assert centrality(Network(spark.createDataFrame([], "a int, b int"), ["g1", "g2"])).isEmpty()
 
 
-def test_a_threshold_that_links_everything_is_refused(long_rows):
+def test_a_threshold_that_links_everything_is_refused(stored_profiles):
     with pytest.raises(ValueError, match="above 0"):
-        build_network(long_rows, 0)
+        build_network(stored_profiles, 0)

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from genemelt.operators import cohorts, layout, profiles
+from genemelt.operators.analysis.normalization import zscores
 from genemelt.operators.repeats import rows_and_genes
 from genemelt.plans.cohorts import stratified_sample_draw
+from genemelt.plans.normalization import ZSCORES_SQL
 from genemelt.session import temporary_settings
 from genemelt.sources.tables import open_table
 from tests.brute_force import dense_levels, finite_rows, stored_rows
-from tests.compare import bag
+from tests.compare import assert_same_rows, bag, run_sql
 
 
 def files_under(folder):
@@ -59,6 +61,13 @@ def test_the_dense_matrix_can_be_read_with_the_gene_order_beside_it(study, long_
     assert rebuilt.equals(dense_levels(finite_rows(study.folder)))
 
 
+def test_analyses_can_start_from_stored_profiles(spark, study, long_rows, stored_profiles, folder):
+    cohorts.write_dense_matrix(long_rows, folder)
+    assert stored_profiles.stored() is stored_profiles
+    for stored in (stored_profiles, cohorts.read_dense_matrix(spark, folder)):
+        assert_same_rows(zscores(stored).toArrow(), run_sql(ZSCORES_SQL, study.folder))
+
+
 def test_a_draw_takes_exactly_a_tenth_with_whole_profiles(spark, data_dir, folder):
     pair = ["cancer", "sample_id"]
     sizes = stored_rows(data_dir).groupby(pair).size()

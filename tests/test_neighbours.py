@@ -6,6 +6,7 @@ from numpy.testing import assert_allclose
 
 from genemelt.model import long_schema
 from genemelt.operators.learning import neighbours
+from genemelt.operators.profiles import build_profiles
 from genemelt.plans import learning
 from tests.brute_force import dense_levels, finite_rows, sample_correlations
 from tests.compare import bag
@@ -38,15 +39,16 @@ def test_with_few_samples_all_others_are_neighbours(spark):
         for sample_id, levels in profiles.items()
         for no, level in enumerate(levels)
     ]
-    found = neighbours.nearest_neighbours(spark.createDataFrame(cells, long_schema()), 10)
+    rows = spark.createDataFrame(cells, long_schema())
+    found = neighbours.nearest_neighbours(build_profiles(rows), 10)
     order = {"a": "cb", "b": "ac", "c": "ab"}
     expected = [(one, *ranked) for one, others in order.items() for ranked in enumerate(others, 1)]
     assert bag(found.drop("correlation")) == bag(expected)
 
 
 @pytest.mark.parametrize("sample_id", ["unknown", "ALL-ZERO-2"])
-def test_an_unknown_or_constant_sample_resembles_nobody(long_rows, sample_id):
-    assert neighbours.similar_to(long_rows, sample_id, 20).isEmpty()
+def test_an_unknown_or_constant_sample_resembles_nobody(stored_profiles, sample_id):
+    assert neighbours.similar_to(stored_profiles, sample_id, 20).isEmpty()
 
 
 def check_neighbours(spark, data_dir):

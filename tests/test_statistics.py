@@ -15,7 +15,7 @@ from genemelt.model import long_schema
 from genemelt.operators.analysis.permutation import permutation_test, ticket_limits
 from genemelt.operators.analysis.site_effects import empirical_bayes
 from genemelt.operators.analysis.summaries import BOX_PLOT_QUANTILES, approx_expressing_samples
-from genemelt.operators.profiles import Profiles
+from genemelt.operators.profiles import Profiles, cancer_profiles
 from genemelt.plans import associations, normalization, summaries
 from tests.brute_force import dense_levels, finite_rows
 from tests.compare import bag
@@ -88,10 +88,11 @@ def test_permutation_p_value_approaches_the_share_of_all_possible_picks(spark):
     picks = [abs(levels[list(pick)].mean() - levels.mean()) for pick in combinations(range(8), 3)]
     exact = np.mean(np.array(picks) >= picks[0] - 1e-12)
 
-    found = permutation_test(rows, "A", picks=4000)
+    profiles, split_otherwise = cancer_profiles(rows), cancer_profiles(rows.repartition(3))
+    found = permutation_test(profiles, "A", picks=4000)
     assert found.first().p_value == pytest.approx(exact, abs=0.03)
-    assert bag(permutation_test(rows.repartition(3), "A", picks=4000)) == bag(found)
-    assert permutation_test(rows, "unknown").isEmpty()
+    assert bag(permutation_test(split_otherwise, "A", picks=4000)) == bag(found)
+    assert permutation_test(profiles, "unknown").isEmpty()
 
 
 def test_every_random_pick_has_exactly_the_wanted_size(spark):
@@ -147,7 +148,7 @@ def test_empirical_bayes_follows_the_published_formulas(spark, study, dataset):
     corrected = standardized.groupby(truth.site, group_keys=False).apply(correct_site)
 
     complete = spark.createDataFrame(rows[rows.gene.isin(levels.columns)], long_schema())
-    found = empirical_bayes(complete, dataset.sheet).toPandas()
+    found = empirical_bayes(cancer_profiles(complete), dataset.sheet).toPandas()
     adjusted = found.pivot(index="sample_id", columns="gene", values="adjusted")
     assert_frame_equal(adjusted, corrected * noise + without_site, rtol=1e-6)
 

@@ -11,7 +11,7 @@ from genemelt.model import long_schema
 from genemelt.operators.learning import supervised
 from genemelt.operators.learning.imputation import impute_hidden
 from genemelt.operators.learning.linear_model import LinearModel
-from genemelt.operators.profiles import build_profiles
+from genemelt.operators.profiles import build_profiles, sole_labels
 from genemelt.plans import learning
 from genemelt.plans.shared_sql import CURRENT_RECORDS
 from tests.brute_force import (
@@ -122,9 +122,9 @@ def test_held_out_labels_do_not_reach_the_model(long_rows, folder, fit, label, p
     assert_same_rows(first.toArrow(), second.toArrow())
 
 
-def test_held_out_outcomes_do_not_reach_the_risk_model(dataset, long_rows, folder):
+def test_held_out_outcomes_do_not_reach_the_risk_model(dataset, stored_profiles, folder):
     first, second = (
-        supervised.score_survival_risk(long_rows, sheet, held_out(), folder)
+        supervised.score_survival_risk(stored_profiles, sheet, held_out(), folder)
         for sheet in (dataset.sheet, forge(dataset.sheet, "deceased", ~F.col("deceased")))
     )
     assert_same_rows(first.drop("deceased").toArrow(), second.drop("deceased").toArrow())

@@ -12,7 +12,7 @@ from genemelt.operators.learning.pca import principal_axes, sample_scores
 from genemelt.operators.learning.programs import factorize
 from genemelt.operators.learning.sample_map import map_samples
 from genemelt.operators.learning.subtypes import find_subtypes
-from genemelt.operators.profiles import build_profiles
+from genemelt.operators.profiles import build_profiles, cancer_profiles
 from genemelt.plans import learning
 from genemelt.session import temporary_settings
 from tests.brute_force import dense_levels, finite_rows, squared_distances
@@ -28,7 +28,7 @@ def three_profiles(spark):
         for no in range(30)
         for gene, level in enumerate(profiles[no % 3])
     ]
-    return spark.createDataFrame(cells, long_schema())
+    return cancer_profiles(spark.createDataFrame(cells, long_schema())).stored()
 
 
 def true_axes(levels, count):
@@ -51,8 +51,8 @@ def test_pca_agrees_with_a_singular_value_decomposition(spark, data_dir, folder)
     assert_allclose(np.stack(stored.weights.to_list()), axes, atol=1e-9)
 
 
-def test_axes_of_many_genes_are_found_without_the_covariance_matrix(study, long_rows):
-    found = principal_axes(build_profiles(long_rows).stored(), 3, max_dense_genes=0)
+def test_axes_of_many_genes_are_found_without_the_covariance_matrix(study, stored_profiles):
+    found = principal_axes(stored_profiles.zero_filled(), 3, max_dense_genes=0)
     axes, shares = true_axes(dense_levels(finite_rows(study.folder)), 3)
     assert_allclose(found.vectors, axes, atol=1e-8)
     assert_allclose(found.squares / found.total_squares, shares)
@@ -84,9 +84,12 @@ def test_clusters_are_settled_and_as_tight_as_the_cancers(spark, data_dir, folde
 
 
 def test_a_seed_gives_the_same_clusters_however_rows_are_split(spark, long_rows, folder):
-    first = bag(cluster(long_rows, 5, folder).drop("squared_distance"))
+    def clusters(rows):
+        return bag(cluster(build_profiles(rows), 5, folder).drop("squared_distance"))
+
+    first = clusters(long_rows)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert bag(cluster(long_rows.repartition(5), 5, folder).drop("squared_distance")) == first
+        assert clusters(long_rows.repartition(5)) == first
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(three_profiles, folder):
@@ -99,7 +102,8 @@ def test_programs_come_close_to_the_best_ten_factors(spark, data_dir):
 
 
 def test_more_programs_than_profiles_reproduce_them(three_profiles):
-    check_programs(factorize(three_profiles, 10), three_profiles.toPandas())
+    rows = three_profiles.cells().withColumnRenamed("level", "expression").toPandas()
+    check_programs(factorize(three_profiles, 10), rows)
 
 
 def check_programs(result, rows):
@@ -135,7 +139,7 @@ def test_every_sample_gets_a_subtype_of_its_cancer(spark, data_dir):
 
 
 def test_equal_profiles_are_one_subtype(three_profiles):
-    found = find_subtypes(three_profiles.withColumn("expression", F.lit(1.0)))
+    found = find_subtypes(three_profiles.with_column("levels", F.array_repeat(F.lit(1.0), 4)))
     assert bag(found.drop("sample_id")) == bag([("VORN", 1, 1, 0.0, 1.0, False)] * 30)
 
 

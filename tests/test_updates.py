@@ -9,6 +9,7 @@ import pytest
 
 from genemelt.model import long_schema
 from genemelt.operators import updates
+from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import open_table, read_table
 from tests.compare import bag
 
@@ -45,7 +46,7 @@ def check_change(spark, table, crash_before_commit):
 @pytest.fixture
 def matrix(spark):
     rows = [("A", "ZATH", "t", 0.0), (None, "ZATH", "t", 5.0), *[("C", None, "t", 6.0)] * 2]
-    return spark.createDataFrame(rows, ["submitter_id", "cancer", "tumor", "g1"])
+    return Matrix.of(spark.createDataFrame(rows, ["submitter_id", "cancer", "tumor", "g1"]))
 
 
 @pytest.fixture
