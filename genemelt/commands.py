@@ -88,6 +88,12 @@ def compact(spark: SparkSession, table: str, table_format: str = "parquet") -> N
     layout.compact(stored.read(), stored)
 
 
+def unused_files(spark: SparkSession, table: str, table_format: str = "parquet") -> None:
+    """Print the files of a table that no reader sees. They can be erased while no job uses it."""
+    for file in open_table(spark, table, table_format).unused_files():
+        print(file)
+
+
 def load(
     spark: SparkSession,
     table: str,

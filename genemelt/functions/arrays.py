@@ -1,4 +1,4 @@
-"""Array constants and array statistics."""
+"""Array constants."""
 
 import json
 from collections.abc import Iterable
@@ -19,11 +19,3 @@ def string_array(values: Iterable[str]) -> Column:
 def double_array(values: Iterable[float]) -> Column:
     """A constant array of doubles, exact to the last bit."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
-
-
-def sorted_median(ascending: Column) -> Column:
-    """The median of a sorted array without nulls; an even count takes the middle two's mean."""
-    size = F.size(ascending)
-    lower = F.get(ascending, F.shiftright(size - 1, 1))
-    upper = F.get(ascending, F.shiftright(size, 1))
-    return (lower + upper) / 2

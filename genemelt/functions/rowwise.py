@@ -1,4 +1,4 @@
-"""Rank-based values within each sample."""
+"""Ranking and scaling each row of a block of levels, inside a task."""
 
 import numpy as np
 
@@ -14,3 +14,11 @@ def by_rank(levels: np.ndarray, values: np.ndarray) -> np.ndarray:
     result = np.empty(levels.shape)
     np.put_along_axis(result, order, run_means[run].reshape(levels.shape), axis=1)
     return result
+
+
+def unit_rows(levels: np.ndarray) -> np.ndarray:
+    """Centred rows of length 1, whose dot products are Pearson correlations; NaN if constant."""
+    spans = np.ptp(levels, axis=1, keepdims=True)
+    # Dividing by the span first keeps the squares from overflowing or vanishing.
+    centred = (levels - levels.mean(axis=1, keepdims=True)) / np.where(spans > 0, spans, np.nan)
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.cells import is_tumor
 from genemelt.functions.distributions import hypergeometric_upper_tail, student_t_two_sided
-from genemelt.operators.analysis.ties import by_rank
+from genemelt.functions.rowwise import by_rank
 from genemelt.operators.blocks import Block
 from genemelt.operators.medians import value_bucket
 from genemelt.operators.order_statistics import can_gather, map_gene_columns

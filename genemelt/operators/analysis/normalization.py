@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import double_array, string_array
-from genemelt.operators.analysis.ties import by_rank
+from genemelt.functions.rowwise import by_rank
 from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.order_statistics import gene_medians, nan_medians
@@ -95,8 +95,9 @@ def median_polish(profiles: Profiles, sweeps: int = 3) -> DataFrame:
     profiles = profiles.stored()
     gene_effects, residuals = np.zeros(len(profiles.genes)), profiles
     for _ in range(sweeps):
-        gene_effects = gene_medians(residuals).toArrow().sort_by("position")["median"].to_numpy()
-        residuals = profiles.map_levels(partial(_less_sample_effects, gene_effects=gene_effects))
+        left_over = gene_medians(residuals).toArrow().sort_by("position")["median"]
+        gene_effects = gene_effects + left_over.to_numpy()
+        residuals = profiles.map_levels(partial(_residuals, gene_effects=gene_effects))
     samples = profiles.map(
         lambda block: [_sample_effects(block.levels, gene_effects)], "effect double"
     )
@@ -131,8 +132,8 @@ def _sample_effects(levels: np.ndarray, gene_effects: np.ndarray) -> np.ndarray:
     return nan_medians((levels - gene_effects).T)
 
 
-def _less_sample_effects(levels: np.ndarray, gene_effects: np.ndarray) -> np.ndarray:
-    return levels - _sample_effects(levels, gene_effects)[:, None]
+def _residuals(levels: np.ndarray, gene_effects: np.ndarray) -> np.ndarray:
+    return levels - gene_effects - _sample_effects(levels, gene_effects)[:, None]
 
 
 def _standardized(profiles: Profiles) -> DataFrame:

@@ -1,10 +1,12 @@
 """Descriptive statistics of genes and samples."""
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genemelt.functions.arrays import double_array, sorted_median
 from genemelt.functions.cells import is_finite
+from genemelt.functions.rowwise import unit_rows
+from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.order_statistics import gene_medians
 from genemelt.operators.profiles import Profiles, measurements
@@ -42,18 +44,14 @@ def sample_quality(profiles: Profiles) -> DataFrame:
     """Per sample, its detected genes, typical level and correlation with the mean profile."""
     profiles = profiles.zero_filled().stored()
     means, _ = profiles.means_and_deviations()
-    with_median = profiles.with_column("median_level", sorted_median(F.sort_array("levels")))
-    cells = with_median.cells().withColumn("usual", double_array(means)[F.col("position")])
-    both_vary = (F.min("level") < F.max("level")) & (F.min("usual") < F.max("usual"))
-    spread = F.stddev_pop("level") * F.stddev_pop("usual")
-    quality = cells.groupBy("sample_id", "median_level").agg(
-        F.count_if(F.col("level") != 0).alias("detected_genes"),
-        F.avg("level").alias("mean_level"),
-        F.when(both_vary, F.covar_pop("level", "usual") / spread).alias("profile_correlation"),
-    )
-    return quality.select(
-        "sample_id", "detected_genes", "mean_level", "median_level", "profile_correlation"
-    )
+
+    def score(block: Block) -> list[np.ndarray]:
+        levels = block.levels
+        correlation = unit_rows(levels) @ unit_rows(means[None])[0]
+        return [(levels != 0).sum(1), levels.mean(1), np.median(levels, 1), correlation]
+
+    typical = "mean_level double, median_level double"
+    return profiles.map(score, f"detected_genes bigint, {typical}, profile_correlation double")
 
 
 def top_genes(profiles: Profiles, count: int) -> DataFrame:

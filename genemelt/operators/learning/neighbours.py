@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import double_array
-from genemelt.operators.analysis.ties import by_rank
+from genemelt.functions.rowwise import by_rank, unit_rows
 from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.learning.kmeans import lowest_hashed, nearest_centres, rough_centres
@@ -122,13 +122,7 @@ def _varying(profiles: Profiles) -> Profiles:
 
 
 def _unit_profiles(profiles: Profiles) -> Profiles:
-    """Centred profiles of length 1, whose dot products are Pearson correlations."""
-
-    def to_unit(levels: np.ndarray) -> np.ndarray:
-        centred = levels - levels.mean(axis=1, keepdims=True)
-        return centred / np.linalg.norm(centred, axis=1, keepdims=True)
-
-    return _varying(profiles).map_levels(to_unit).stored()
+    return _varying(profiles).map_levels(unit_rows).stored()
 
 
 def _search(units: Profiles, pick: Picker, count: int, recall: float, seed: int) -> DataFrame:

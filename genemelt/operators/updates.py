@@ -82,17 +82,18 @@ def purge_withdrawn(table: Table, sheet: DataFrame, purge_log: Table) -> list[st
     """Rewrite the table's files without the samples whose consent is currently withdrawn.
 
     ``purge_log`` gets each sample's ``deleted_rows`` first, so no deletion goes unrecorded.
-    Returns the replaced files that earlier runs wrote: no reader sees them any more, but erasing
-    them is left to the owner of the storage.
+    Returns the unused files that earlier runs wrote. No reader sees them, but they may hold purged
+    rows, and erasing them is left to the owner of the storage.
     """
     withdrawn = current_records(sheet, "withdrawn").where("withdrawn")
     sizes = table.read().groupBy("sample_id").agg(F.count("*").alias("deleted_rows"))
     purged = checkpoint(sizes.join(withdrawn, "sample_id", "semi"))
     purge_log.create(purged.schema).replace(purged.select("sample_id"), purged)
     table.replace(purged.select("sample_id"))
-    remaining = table.erase_replaced_files()
+    table.erase_own_unused_files()
+    remaining = table.unused_files()
     if remaining:
-        log.warning("%d replaced files of %s are still in storage", len(remaining), table.path)
+        log.warning("%d unused files of %s are still in storage", len(remaining), table.path)
     return remaining
 
 

@@ -32,7 +32,7 @@ class Matrix:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Matrix":
-        """The matrix in a Parquet file or folder, under the schema that it is stored with."""
+        """The matrix in a Parquet file or folder, with the genes of all its files."""
         return cls.from_files(spark, [path], _stored_schema(spark, path))
 
     @classmethod
@@ -67,10 +67,10 @@ class Matrix:
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     """Spark reads columns that differ only in case in no other than a case-sensitive session."""
     try:
-        return spark.read.parquet(path).schema
+        return spark.read.parquet(path, mergeSchema=True).schema
     except AnalysisException as error:
         if error.getCondition() != "COLUMN_ALREADY_EXISTS":
             raise
     log.warning("%s has columns that differ only in case; the session is now case-sensitive", path)
     spark.conf.set("spark.sql.caseSensitive", "true")
-    return spark.read.parquet(path).schema
+    return spark.read.parquet(path, mergeSchema=True).schema

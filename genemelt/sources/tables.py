@@ -5,10 +5,11 @@ it for plain Parquet files. Appends may run side by side; other changes need a s
 """
 
 import json
-import posixpath
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from posixpath import dirname
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from genemelt.functions.names import quoted
 from genemelt.operators.joins import Lookup, join_null_safe
 
+log = logging.getLogger(__name__)
+
 
 class Table(ABC):
     """The table stored under ``path``."""
@@ -54,8 +57,12 @@ class Table(ABC):
         """
 
     @abstractmethod
-    def erase_replaced_files(self) -> list[str]:
-        """Erase replaced files that this object wrote; return the replaced files still stored."""
+    def unused_files(self) -> list[str]:
+        """The data files that no reader sees: replaced ones, and those of unfinished changes."""
+
+    @abstractmethod
+    def erase_own_unused_files(self) -> None:
+        """Erase the unused files that this very object wrote, and no others."""
 
 
 class ParquetTable(Table):
@@ -80,7 +87,11 @@ class ParquetTable(Table):
 
     def read(self) -> DataFrame:
         records = self._records()
-        return self._read_files(self._schema(records), _live_files(records))
+        # Spark asks the storage about every path that it is given, so intact folders go as one.
+        thinned = {dirname(name) for record in records for name in record["removed"]}
+        live = _live_files(records)
+        paths = {name if dirname(name) in thinned else dirname(name) for name in live}
+        return self._read_files(self._schema(records), paths)
 
     def tokens(self) -> set[str]:
         return {record["token"] for record in self._records()} - {None}
@@ -108,20 +119,16 @@ class ParquetTable(Table):
             written = kept if rows is None else kept.unionByName(rows)
             self.commit(schema, self._write_files(written, records), touched)
 
-    def erase_replaced_files(self) -> list[str]:
-        replaced = {name for record in self._records() for name in record["removed"]}
-        context = getattr(self.spark, "sparkContext", None)
-        if context is None:
-            return sorted(map(self._data_path, replaced))
-        remaining = []
-        for name in sorted(replaced):
-            file = context._jvm.org.apache.hadoop.fs.Path(self._data_path(name))
-            file_system = file.getFileSystem(context._jsc.hadoopConfiguration())
-            if name in self._own_files:
-                file_system.delete(file, False)
-            if file_system.exists(file):
-                remaining.append(self._data_path(name))
-        return remaining
+    def unused_files(self) -> list[str]:
+        unused = self._list("data") - _live_files(self._records())
+        return sorted(map(self._data_path, unused))
+
+    def erase_own_unused_files(self) -> None:
+        # Spark has no call that deletes a file, and a remote session no way to Hadoop's.
+        if context := getattr(self.spark, "sparkContext", None):
+            for name in self._own_files - _live_files(self._records()):
+                file = context._jvm.org.apache.hadoop.fs.Path(self._data_path(name))
+                file.getFileSystem(context._jsc.hadoopConfiguration()).delete(file, False)
 
     def commit(
         self,
@@ -144,19 +151,23 @@ class ParquetTable(Table):
 
     def _records(self) -> list[dict]:
         """All records. One never changes, so only those that are new to this object are read."""
-        try:
-            lines = self.spark.read.text(f"{self.path}/commits", recursiveFileLookup=True)
-            names = {posixpath.basename(posixpath.dirname(file)) for file in lines.inputFiles()}
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+        names = set(map(dirname, self._list("commits")))
         if unread := [f"{self.path}/commits/{name}" for name in names - set(self._known_records)]:
             folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
             records = self.spark.read.text(unread).select(folder, "value")
             self._known_records |= {name: json.loads(text) for name, text in records.collect()}
         return [self._known_records[name] for name in sorted(names)]
 
+    def _list(self, folder: str) -> set[str]:
+        """The finished files under one of the table's folders, each as ``parent/file``."""
+        try:
+            found = self.spark.read.text(f"{self.path}/{folder}", recursiveFileLookup=True)
+            return {"/".join(file.split("/")[-2:]) for file in found.inputFiles()}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return set()
+
     def _schema(self, records: list[dict]) -> StructType:
         if not records:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -174,8 +185,7 @@ class ParquetTable(Table):
             raise ValueError(f"the table at {self.path} holds {expected}, not {given}")
         folder = uuid.uuid4().hex
         rows.write.parquet(self._data_path(folder))
-        files = self._read_files(rows.schema, [folder]).inputFiles()
-        names = {f"{folder}/{posixpath.basename(file)}" for file in files}
+        names = self._list(f"data/{folder}")
         self._own_files |= names
         return names
 
@@ -216,10 +226,13 @@ class DeltaTable(Table):
             changes=changes,
         )
 
-    def erase_replaced_files(self) -> list[str]:
-        """Delta erases files in ``VACUUM`` only; these are the ones it would erase today."""
+    def unused_files(self) -> list[str]:
+        """Files that are still kept for time travel are not among them."""
         return [file.path for file in self.spark.sql(f"VACUUM {self._name} DRY RUN").collect()]
 
+    def erase_own_unused_files(self) -> None:
+        log.warning("replaced rows stay in the files of %s until it is vacuumed", self.path)
+
     @property
     def _name(self) -> str:
         return f"delta.{quoted(self.path)}"

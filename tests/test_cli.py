@@ -41,6 +41,7 @@ def test_an_ingested_table_can_be_compacted_updated_queried_and_analysed(
         run("load", table, "NEW-0001")
     assert f"holds {distinct_rows} rows" in caplog.text
     assert f"{distinct_rows}|" in run("query", table, "SELECT count(*) FROM genomic")
+    assert run("unused_files", table).startswith(f"{table}/data/")
     assert "VORN" in run("job", "cohort_rollup", tmp_path)
 
 

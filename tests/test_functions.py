@@ -15,13 +15,13 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from genemelt.functions.arrays import double_array, sorted_median, string_array
+from genemelt.functions.arrays import double_array, string_array
 from genemelt.functions.cells import read_number, read_number_sql
 from genemelt.functions.csv_fields import is_well_quoted, split_fields, unquote
 from genemelt.functions.distributions import hypergeometric_upper_tail, student_t_two_sided
 from genemelt.functions.hashing import tickets
 from genemelt.functions.names import clean_name, cleaned, numbered_names
-from genemelt.operators.analysis.ties import by_rank
+from genemelt.functions.rowwise import by_rank, unit_rows
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -71,9 +71,11 @@ def test_array_constants_are_exact(spark):
     assert tuple(constants) == (texts, numbers)
 
 
-def test_median_of_a_sorted_array(spark):
-    ascending = [[4.0], [1.0, 2.0], [1.0, 2.0, 9.0]]
-    assert evaluate(spark, sorted_median(F.col("x")), ascending, "array<double>") == [4, 1.5, 2]
+def test_unit_rows_give_correlations_at_any_magnitude():
+    levels = np.array([[1.0, 2, 4], [3, 0, 1]])
+    units = unit_rows(np.vstack([levels * [[1e-200], [1e200]], [0.1, 0.1, 0.1]]))
+    assert_allclose(units[:2] @ units[:2].T, np.corrcoef(levels))
+    assert np.isnan(units[2]).all()
 
 
 def test_t_tails_match_their_closed_form(spark):

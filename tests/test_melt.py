@@ -41,6 +41,13 @@ def test_a_matrix_of_many_strips_melts_as_in_pandas(spark, folder):
     assert bag(melt(Matrix.read(spark, folder))) == bag(expected)
 
 
+def test_a_gene_that_only_one_file_has_is_not_lost(spark, tmp_path):
+    for gene in ("g1", "g2"):
+        row = {"submitter_id": ["S"], "cancer": "VORN", "tumor": "normal", gene: 1}
+        pd.DataFrame(row).to_parquet(tmp_path / f"{gene}.parquet")
+    assert bag(melt(Matrix.read(spark, str(tmp_path))).select("gene")) == bag([("g1",), ("g2",)])
+
+
 def test_a_local_frame_with_labels_in_its_index_can_be_melted(spark):
     local = pd.DataFrame({"submitter_id": ["S"], "cancer": "VORN", "tumor": "normal", "g.1": 2})
     matrix = Matrix.of(from_local_frame(spark, local.set_index(["submitter_id", "cancer"])))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.hashing import tickets
 from genemelt.model import long_schema
+from genemelt.operators.analysis.normalization import median_polish
 from genemelt.operators.analysis.permutation import permutation_test, ticket_limits
 from genemelt.operators.analysis.site_effects import empirical_bayes
 from genemelt.operators.analysis.summaries import BOX_PLOT_QUANTILES, approx_expressing_samples
@@ -103,6 +104,18 @@ def test_every_random_pick_has_exactly_the_wanted_size(spark):
     assert set(picked.sum(axis=0)) == {123}
 
 
+def test_a_huge_level_does_not_disturb_the_polished_effects(spark):
+    levels = {"A": (1.0, 5.0), "B": (2.0, 9.0), "C": (4.0, 6.0)}
+
+    def gene_effects(spike):
+        profiles = levels | {"spike": (spike,)}
+        cells = [(s, "X", "x", f"g{no}", x) for s in profiles for no, x in enumerate(profiles[s])]
+        rows = spark.createDataFrame(cells, long_schema())
+        return bag(median_polish(cancer_profiles(rows, absent=None)).where("kind = 'gene'"))
+
+    assert gene_effects(1e40) == gene_effects(100.0)
+
+
 def test_approximate_quantiles_lie_within_a_hundredth_in_rank(spark, data_dir):
     values = finite_rows(data_dir).groupby("gene").expression
     found = summaries.approx_gene_quantiles(spark, data_dir).toPandas().set_index("gene")

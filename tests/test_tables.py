@@ -56,6 +56,7 @@ def test_a_crash_leaves_the_old_rows(spark, table, frame, crash_before_commit):
         with crash_before_commit(table.path):
             change(frame([("a", 1)]))
     assert bag(read_table(spark, table.path)) == bag(FIRST + SECOND)
+    assert len({Path(file).parent for file in table.unused_files()}) == 3
 
 
 def test_a_half_written_record_does_not_count(spark, table):
@@ -76,9 +77,11 @@ def test_a_table_can_be_overwritten_from_itself_while_it_is_being_read(table):
 def test_only_the_writer_of_a_replaced_file_erases_it(spark, table, frame):
     later_run = open_table(spark, table.path)
     later_run.replace(frame([("b", 2)]))
-    (replaced,) = later_run.erase_replaced_files()
+    later_run.erase_own_unused_files()
+    (replaced,) = later_run.unused_files()
     assert Path(replaced).exists()
-    assert table.erase_replaced_files() == [] and not Path(replaced).exists()
+    table.erase_own_unused_files()
+    assert table.unused_files() == [] and not Path(replaced).exists()
     assert bag(table.read()) == bag(FIRST[:2] + SECOND)
 
 
