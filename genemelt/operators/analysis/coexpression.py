@@ -17,13 +17,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genemelt.functions.arrays import double_array, string_array
+from genemelt.functions.arrays import string_array
 from genemelt.operators.blocks import Block, fold_blocks
 from genemelt.operators.partitioning import parallelism
 from genemelt.operators.profiles import Profiles
 from genemelt.sources.scratch import checkpoint_with_totals
 
-_LINKS_PER_TASK = 2_000_000
+_LINKS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -99,13 +99,14 @@ def centrality(network: Network, damping: float = 0.85, tolerance: float = 1e-11
     Links go both ways, so centrality per link solves a symmetric system. Conjugate gradients
     solve it in a fraction of the passes that repeating the PageRank update would take.
     """
-    both_ways = network.links.selectExpr("STACK(2, a, b, b, a) AS (a, b)")
-    links, _ = _in_full_tasks(both_ways)
+    links, tasks = _in_full_tasks(network.links)
 
     def sum_over_neighbours(values: np.ndarray) -> np.ndarray:
-        total = F.sum(double_array(values)[F.col("b")]).alias("total")
-        sums = Block(links.groupBy("a").agg(total).toArrow())
-        return np.bincount(sums["a"], sums["total"], minlength=len(values))
+        def both_ways(block: Block) -> np.ndarray:
+            a, b = block["a"], block["b"]
+            return np.bincount(a, values[b], len(values)) + np.bincount(b, values[a], len(values))
+
+        return fold_blocks(links, tasks, both_ways) if tasks else np.zeros(len(values))
 
     degrees = sum_over_neighbours(np.ones(len(network.genes)))
     linked, divisors = degrees > 0, np.maximum(degrees, 1)
