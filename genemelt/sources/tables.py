@@ -72,6 +72,8 @@ class ParquetTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        if set(path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would take the table's path for a pattern: {path}")
         super().__init__(spark, path)
         self._own_files: set[str] = set()
         self._known_records: dict[str, dict] = {}
@@ -138,6 +140,8 @@ class ParquetTable(Table):
         token: str | None = None,
     ) -> None:
         """Publish a change. Its record is a single small file, which appears all at once."""
+        if removed and not set(removed) <= _live_files(self._records()):
+            raise RuntimeError(f"another job has rewritten {self.path} meanwhile; run this again")
         record = {
             "schema": schema.jsonValue(),
             "added": sorted(added),

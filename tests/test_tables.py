@@ -85,6 +85,24 @@ def test_only_the_writer_of_a_replaced_file_erases_it(spark, table, frame):
     assert bag(table.read()) == bag(FIRST[:2] + SECOND)
 
 
+def test_a_rewrite_that_was_overtaken_by_another_is_not_published(spark, table, frame, monkeypatch):
+    commit = table.commit
+
+    def overtake_and_commit(*change):
+        open_table(spark, table.path).replace(frame([("b", 2)]))
+        commit(*change)
+
+    monkeypatch.setattr(table, "commit", overtake_and_commit)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.replace(frame([("a", 1)]))
+    assert bag(table.read()) == bag(FIRST[:2] + SECOND)
+
+
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, folder):
+    with pytest.raises(ValueError, match="pattern"):
+        open_table(spark, f"{folder}[1]")
+
+
 def test_rows_of_another_schema_are_refused(spark, table):
     with pytest.raises(ValueError, match="holds struct<id:string,value:int>"):
         table.append(spark.range(1))
