@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +38,9 @@ def match_key(name: Column) -> Column:
 def quoted(identifier: str) -> str:
     """Any column name or path as one SQL identifier."""
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def spare_name(taken: Iterable[str], stem: str) -> str:
+    """A name for a working column that is none of ``taken``, in any case."""
+    lowered = {name.lower() for name in taken}
+    return next(name for n in count() if (name := f"_{stem}_{n}") not in lowered)

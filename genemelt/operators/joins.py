@@ -7,13 +7,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from genemelt.sources.scratch import checkpoint_with_totals
+from genemelt.functions.names import quoted, spare_name
+from genemelt.operators.partitioning import parallelism
+from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
 
 BROADCAST_BYTES_SETTING = "spark.genemelt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# Frequent keys are sought in this share of the rows. That chooses the plan, never the result.
+_KEY_SAMPLE = 0.01
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -44,8 +49,15 @@ class Lookup:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with a lookup, which is broadcast only if it measures small."""
-    return rows.join(Lookup.of(lookup).side, on if isinstance(on, str) else list(on), how)
+    """An inner, left, semi or anti join of ``rows`` with a lookup of any size.
+
+    The lookup is broadcast only if it measures small. Otherwise the rows of each frequent key are
+    spread over all tasks, whatever the session's settings for skewed joins.
+    """
+    keys, measured = [on] if isinstance(on, str) else list(on), Lookup.of(lookup)
+    if measured.is_small:
+        return rows.join(measured.side, keys, how)
+    return _join_salted(rows, measured.stored, keys, how)
 
 
 def join_null_safe(
@@ -57,9 +69,25 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Salt as many of the most frequent keys as there are tasks; no other key can fill a task."""
+    tasks = parallelism(rows.sparkSession)
+    salt = spare_name(rows.columns + lookup.columns, "salt")
+    counts = rows.sample(_KEY_SAMPLE, 0).groupBy(*keys).agg(F.count("*").alias(salt))
+    frequent = counts.where(F.col(salt) > 1).orderBy(F.desc(salt)).limit(tasks)
+    hot, is_hot = F.broadcast(checkpoint(frequent)), F.col(salt).isNotNull()
+
+    plain = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    own_salt = F.when(is_hot, F.pmod(F.hash(*keys, *plain), F.lit(tasks))).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
+    spread_rows = rows.join(hot, keys, "left").withColumn(salt, own_salt)
+    copies = lookup.join(hot, keys, "left").withColumn(salt, F.explode(all_salts))
+    return spread_rows.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
+
+
 def _value_bytes(field: StructField) -> Column:
     value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(field.dataType, AtomicType):
         return F.lit(8)
