@@ -51,6 +51,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def full_batches(spark: SparkSession) -> Iterator[None]:
+    """Arrow batches of the usual size, for the few tests with thousands of samples."""
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}):
+        yield
+
+
 @pytest.fixture
 def crash_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
     """A block whose job dies once it has written files for a table, before it records them.
@@ -62,10 +69,10 @@ def crash_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
     def crashing(table_path: str, after: int = 0) -> Iterator[None]:
         commit, changes = ParquetTable.commit, count()
 
-        def commit_or_die(table, schema, added=(), removed=(), token=None):
+        def commit_or_die(table, schema, added=(), removed=(), token=None, **details):
             if table.path == table_path and added and next(changes) >= after:
                 raise OSError("simulated crash")
-            commit(table, schema, added, removed, token)
+            commit(table, schema, added, removed, token, **details)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
             patch.setattr(ParquetTable, "commit", commit_or_die)
@@ -96,8 +103,15 @@ def stored_profiles(dataset: Dataset) -> Profiles:
     return dataset.profiles(absent=None).stored()
 
 
+def example_folder(name: str) -> str:
+    """The folder of an example dataset. The test is skipped where there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def dataset_folder(name: str, study: Study) -> str:
-    return study.folder if name == "study" else os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return study.folder if name == "study" else example_folder(name)
 
 
 @pytest.fixture(params=["study", pytest.param("sf0.01", marks=pytest.mark.example_data)])
