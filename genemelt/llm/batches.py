@@ -48,20 +48,6 @@ def map_texts(
     return F.arrow_udf(compute, from_arrow_type(result)).asNondeterministic()(utf8(text))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], min_rows: int = 200_000) -> Iterator[pa.Table]:
-    """Recut batches sorted by their first column, so that no run of equal values is divided."""
-    waiting, rows = [], 0
-    for batch in batches:
-        keys = batch.column(0).to_numpy()
-        rows += len(keys)
-        if rows >= min_rows and (cut := int(np.searchsorted(keys, keys[-1]))):
-            yield pa.Table.from_batches([*waiting, batch[:cut]])
-            waiting, rows, batch = [], len(keys) - cut, batch[cut:]
-        waiting.append(batch)
-    if rows:
-        yield pa.Table.from_batches(waiting)
-
-
 def sum_over_tasks(
     texts: DataFrame,
     table_of: Callable[[Iterator[pa.Array]], np.ndarray],

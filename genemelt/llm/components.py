@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genemelt.llm.batches import whole_groups
+from genemelt.operators.buckets import whole_groups
 from genemelt.operators.joins import join_lookup
 from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
 

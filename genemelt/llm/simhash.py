@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from genemelt.functions.names import quoted, spare_name
-from genemelt.llm.batches import map_texts, whole_groups
+from genemelt.llm.batches import map_texts
 from genemelt.llm.columns import document_key, with_looked_up
 from genemelt.llm.components import LINKS, Forest, connected_components
+from genemelt.operators.buckets import in_tiles, tile_mates, whole_groups
 from genemelt.operators.joins import join_lookup
 from genemelt.sources.scratch import checkpoint
 
@@ -142,17 +143,8 @@ def close_links(fingerprints: DataFrame, ring: Ring = Ring(), block_size: int =
         F.floor(F.col("table") / ring.parts).cast("byte").alias("start"),
         "fingerprint",
     )
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = join_lookup(entries, sizes.where(F.col("blocks") > 1), "bucket", "left")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    tiles = F.transform(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own),
-        lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)),
-    )
-    tile = F.explode(F.when(F.col("blocks").isNull(), F.array("bucket")).otherwise(tiles))
-    tiled = sized.select(tile.alias("tile"), "start", "fingerprint")
-    in_order = tiled.repartition("tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(lambda batches: _link_tiles(batches, ring), LINKS)
+    tiled = in_tiles(entries, block_size)
+    return tiled.mapInArrow(lambda batches: _link_tiles(batches, ring), LINKS)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, ring: Ring, block_size: int) -> DataFrame:
@@ -177,20 +169,17 @@ def _grouped(docs: DataFrame, shingle_words: int, ring: Ring, block_size: int) -
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the next of its tile, then the next but one, for all tiles at once."""
+    """Prune each tile's candidates chain by chain, and connect those that are left."""
     budgets = ring.chain_budgets()
     for rows in whole_groups(batches):
         tiles, starts, values = (column.to_numpy() for column in rows.columns)
         bits, forest = values.view(np.uint64), Forest(values)
-        tile_ends = np.searchsorted(tiles, tiles, "right")
-        active, step = np.arange(len(rows)), 1
-        while len(active := active[active + step < tile_ends[active]]):
-            close, differing = active, bits[active] ^ bits[active + step]
+        for left, right in tile_mates(tiles):
             for masks, budget in budgets:
-                within = np.bitwise_count(differing & masks[starts[close]]) <= budget
-                close, differing = close[within], differing[within]
-            forest.link(close, close + step)
-            step += 1
+                differing = (bits[left] ^ bits[right]) & masks[starts[left]]
+                within = np.bitwise_count(differing) <= budget
+                left, right = left[within], right[within]
+            forest.link(left, right)
         yield forest.links()
 
 
