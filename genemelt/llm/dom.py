@@ -50,10 +50,11 @@ class Element:
     names: str = ""
     role: str = ""
     parent: int = -1
-    children: list[int] = field(default_factory=list)
     layout: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
+    chars: int = 0
     link_chars: int = 0
+    has_title: bool = False
 
     @property
     def style(self) -> str:
@@ -102,6 +103,7 @@ class Page:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._open[-1][1]
             self.elements[element].texts.append(text)
+            self.elements[element].chars += len(text)
             self.blocks.append((element, text))
         self._pieces.clear()
 
@@ -131,9 +133,9 @@ class Page:
         element = Element(tag, names, attributes.get("role", ""), parent)
         above = self.elements[parent]
         above.layout.append(element.style)
+        above.has_title |= tag == "h1"
         if tag in PARAGRAPHS and not names and not element.role:
             return parent
-        above.children.append(len(self.elements))
         self.elements.append(element)
         return len(self.elements) - 1
 

@@ -6,61 +6,41 @@ always looks and reads alike belongs to the site's template. The tree is a table
 and is never gathered, so a host may be of any size.
 
 Adverts, teasers and comments vary as much as articles do, so entropy alone would keep them. A
-branch's importance is therefore discounted by its share of link text and by markup that declares it
-peripheral.
+branch's importance is therefore discounted by its links and its markup; see ``page_roles``.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh32_intdigest
+from xxhash import xxh3_64_intdigest
 
 from genemelt.functions.names import spare_name
 from genemelt.llm.batches import map_texts
 from genemelt.llm.columns import utf8, with_looked_up
-from genemelt.llm.dom import Element, Page
+from genemelt.llm.dom import Page
+from genemelt.llm.page_roles import weighted_prose
 from genemelt.operators.joins import join_lookup
 from genemelt.sources.scratch import checkpoint
 
-# Tags, ARIA roles and words of class names by which pages declare what a part is for.
-MAIN_TAGS = MAIN_ROLES = frozenset({"article", "main"})
-PERIPHERAL_TAGS = frozenset("aside dialog footer form header menu nav".split())
-PERIPHERAL_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-PERIPHERAL_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer discussion footer header login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-MAIN, PLAIN, PERIPHERAL = 1, 0, -1
-
-# A node with n layouts takes this to the power n of its importance from what lies below it.
+# A node with n layouts takes this to the power n of its importance from what lies within it.
 _ATTENUATION = 0.9
-_PERIPHERAL_WEIGHT = 0.1
-_NAME_WORD = re.compile(r"[a-z]+")
-_STATE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
-_BLOCK = pa.struct({"hash": pa.int32(), "chars": pa.int32()})
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
 _NODE = pa.struct(
     {
         "node": pa.int64(),
         "parent": pa.int32(),
-        "declared": pa.int8(),
-        "chars": pa.int64(),
-        "link_chars": pa.int64(),
-        "layout": pa.int32(),
-        "blocks": pa.list_(_BLOCK),
+        "chars": pa.int32(),
+        "prose": pa.float32(),
+        "layout": pa.int64(),
+        "blocks": pa.list_(pa.struct({"hash": pa.int64(), "chars": pa.int32()})),
     }
 )
-_MEASURES = ("parent", "declared", "chars", "link_chars", "layouts", "presentation", "content")
+_OF_PAGE, _OF_SITE = ["parent", "chars", "prose"], ["layouts", "presentation", "content"]
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.25) -> DataFrame:
@@ -72,15 +52,15 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25) -> DataFra
     survives on a site that shows it again and again.
     """
     outlines = _outlines(pages)
-    nodes = outlines.select("page", F.posexplode("nodes").alias("number", "own"))
-    nodes = nodes.select("page", "number", "own.*").drop("layout", "blocks")
+    numbered = outlines.select("page", F.posexplode("nodes").alias("number", "own"))
+    nodes = numbered.select("page", "number", "own.*").drop("layout", "blocks")
     # A node that one page alone has is important by definition and needs no row in the tree.
     shared = _style_tree(outlines).where(F.col("pages") > 1).drop("pages")
-    rated = join_lookup(nodes, shared, "node", "left").fillna(1, ["layouts", "presentation", "content"])
-    in_order = F.sort_array(F.collect_list(F.struct("number", *_MEASURES)))
     removals = (
-        rated.groupBy("page")
-        .agg(in_order.alias("nodes"))
+        join_lookup(nodes, shared, "node", "left")
+        .fillna(1, _OF_SITE)
+        .groupBy("page")
+        .agg(F.sort_array(F.collect_list(F.struct("number", *_OF_PAGE, *_OF_SITE))).alias("nodes"))
         .mapInArrow(lambda batches: _prune(batches, min_importance), "key binary, value binary")
     )
     removed = spare_name(pages.columns, "removed")
@@ -91,12 +71,15 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25) -> DataFra
 
 def host(url: str | Column) -> Column:
     """The lower-case host of a URL without a leading ``www.``; empty if it has none."""
-    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
-    return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), pattern, 1)
+    return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST, 1)
+
+
+def _host_and_html() -> Column:
+    return F.concat(host("url"), F.lit("/"), F.coalesce("html", F.lit("")))
 
 
 def _page_key() -> Column:
-    return F.unhex(F.md5(F.concat_ws("/", host("url"), utf8("html").cast("string"))))
+    return F.unhex(F.md5(_host_and_html()))
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -106,53 +89,42 @@ def _outlines(pages: DataFrame) -> DataFrame:
         parted = (text.decode(errors="replace").partition("/") for text in texts.to_pylist())
         return pa.array([_outline(site, Page(html)) for site, _, html in parted], pa.list_(_NODE))
 
-    nodes = map_texts(outline_all, pa.list_(_NODE), F.concat_ws("/", host("url"), "html"))
+    nodes = map_texts(outline_all, pa.list_(_NODE), _host_and_html())
     outlines = pages.select(_page_key().alias("page"), nodes.alias("nodes"))
     return checkpoint(outlines.dropDuplicates(["page"]))
 
 
 def _outline(site: str, page: Page) -> list[dict]:
-    """Elements of a page that are the same node pool their layout and text on the first of them."""
-    keys, members = [], {}
-    for element in page.elements:
-        path = f"{keys[element.parent] if keys else site}/{element.style}"
-        keys.append(xxh3_64_intdigest(path.encode()) >> 1)
-        members.setdefault(keys[-1], []).append(element)
-    outline, in_main = [], []
-    for key, element in zip(keys, page.elements):
-        under_main = bool(in_main) and in_main[element.parent]
-        declared = _declared(element.tag, element.names, element.role, under_main)
-        in_main.append(under_main or declared == MAIN)
+    """Siblings of one style are told apart by their order."""
+    outline, seen = [], Counter()
+    for element, prose in zip(page.elements, weighted_prose(page.elements)):
+        path = f"{outline[element.parent]['node'] if outline else site}/{element.style}"
+        seen[path] += 1
+        blocks = Counter()
+        for text in element.texts:
+            blocks[_block_hash(text)] += len(text)
         outline.append(
             {
-                "node": key,
+                "node": _hash(f"{path}/{seen[path]}".encode()),
                 "parent": element.parent,
-                "declared": declared,
-                "chars": sum(map(len, element.texts)),
-                "link_chars": element.link_chars,
+                "chars": element.chars,
+                "prose": prose,
+                "layout": _hash("/".join(element.layout).encode()),
+                "blocks": list(blocks.items()),
             }
-            | (_features(members.pop(key)) if key in members else {})
         )
     return outline
 
 
-def _features(elements: list[Element]) -> dict:
-    chars = Counter()
-    for element in elements:
-        for text in element.texts:
-            # Dates and counters do not make a line of the template new.
-            chars[xxh32_intdigest(text.encode().translate(None, b"0123456789")) >> 1] += len(text)
-    layout = repr([element.layout for element in elements]).encode()
-    return {"layout": xxh32_intdigest(layout) >> 1, "blocks": list(chars.items())}
+def _block_hash(text: str) -> int:
+    """A date or a counter does not make a sentence new, but in a table of figures digits count."""
+    whole = text.encode()
+    wording = whole.translate(None, b"0123456789")
+    return _hash(wording if 3 * len(wording) > 2 * len(whole) else whole)
 
 
-def _declared(tag: str, names: str, role: str, under_main: bool) -> int:
-    """What the markup says an element is. An article's own header holds its title."""
-    words = set(_NAME_WORD.findall(_STATE_NAME.sub("", names))) & PERIPHERAL_WORDS
-    words |= {tag} & PERIPHERAL_TAGS
-    if words - {"header"} or words and not under_main or role in PERIPHERAL_ROLES:
-        return PERIPHERAL
-    return MAIN if tag in MAIN_TAGS or role in MAIN_ROLES else PLAIN
+def _hash(data: bytes) -> int:
+    return xxh3_64_intdigest(data) >> 1
 
 
 def _style_tree(outlines: DataFrame) -> DataFrame:
@@ -161,18 +133,19 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
     ``presentation`` is the entropy of its layouts. ``content`` is one less the entropy with which
     its blocks of text spread over the pages, averaged by length. Both are to the base ``pages``.
     """
-    nodes = outlines.select(F.inline("nodes")).where(F.col("layout").isNotNull())
     layout = F.struct(F.col("layout").alias("hash"), F.lit(None).cast("int").alias("chars"))
-    features = nodes.select("node", F.inline(F.array_append("blocks", layout)))
-    counted = features.groupBy("node", "hash", F.col("chars").isNull().alias("is_layout")).agg(
-        F.count("*").alias("uses"), F.sum("chars").alias("chars")
+    counted = (
+        outlines.select(F.inline("nodes"))
+        .select("node", F.inline(F.array_append("blocks", layout)))
+        .groupBy("node", "hash", F.col("chars").isNull().alias("is_layout"))
+        .agg(F.count("*").alias("uses"), F.sum("chars").alias("chars"))
     )
     layout_uses = F.when(F.col("is_layout"), F.col("uses"))
     pages = F.sum(layout_uses)
 
     def variety(weights: Column) -> Column:
         sameness = F.try_divide(F.sum(weights * F.log("uses")), F.sum(weights) * F.log(pages))
-        return 1 - F.coalesce(sameness, F.lit(0.0))
+        return F.round(1 - F.coalesce(sameness, F.lit(0.0)), 6)
 
     return counted.groupBy("node").agg(
         pages.alias("pages"),
@@ -183,63 +156,51 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
 
 
 def _prune(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterator[pa.RecordBatch]:
-    """For each page, a bit per element that says whether it goes."""
+    """For each page, a bit per element that says whether its text goes."""
     for batch in batches:
-        nodes, bounds = batch["nodes"].values, batch["nodes"].offsets.to_pylist()
-        measures = np.rec.fromarrays([nodes.field(name) for name in _MEASURES], names=_MEASURES)
-        flags = [
-            np.packbits(_noisy(measures[start:stop].tolist(), min_importance)).tobytes()
-            for start, stop in zip(bounds, bounds[1:])
-        ]
+        nodes, flags = batch["nodes"].values, []
+        measures = {name: nodes.field(name).to_numpy() for name in _OF_PAGE + _OF_SITE}
+        for start, stop in pairwise(batch["nodes"].offsets.to_pylist()):
+            own = {name: values[start:stop].tolist() for name, values in measures.items()}
+            flags.append(np.packbits(_noisy(min_importance, **own)).tobytes())
         yield pa.record_batch({"key": batch["page"], "value": pa.array(flags, pa.binary())})
 
 
-def _noisy(nodes: list[tuple], min_importance: float) -> list[bool]:
-    """Which elements of one page lose their text. Parents come before their children."""
-    parents, declared, chars, link_chars, layouts, presentation, content = zip(*nodes)
-    prose = [max(own - linked, 0) for own, linked in zip(chars, link_chars)]
-    weights = _markup_weights(parents, declared, prose)
-    worth = [weight * text * value for weight, text, value in zip(weights, prose, content)]
-    best = max(range(len(nodes)), key=lambda at: (weights[at] * (prose[at] > 0), worth[at], prose[at]))
-    worth[best] = weights[best] * prose[best]
-
-    # A node's composite importance blends its layout's with that of the text and branches in it.
-    branch_chars, branch_prose = list(chars), [weight * text for weight, text in zip(weights, prose)]
-    branch_worth, noisy = list(worth), [True] * len(nodes)
-    for at in reversed(range(len(nodes))):
-        from_below = _ATTENUATION ** layouts[at]
-        composite = (1 - from_below) * presentation[at] * branch_prose[at]
-        composite += from_below * branch_worth[at]
-        own_text_counts = worth[at] >= min_importance * chars[at]
-        noisy[at] = composite < min_importance * branch_chars[at] and not own_text_counts
-        if at:
-            branch_chars[parents[at]] += branch_chars[at]
-            branch_prose[parents[at]] += branch_prose[at]
-            branch_worth[parents[at]] += composite
-    return noisy
-
-
-def _markup_weights(parents: tuple, declared: tuple, prose: list[int]) -> list[float]:
-    """The discount of each element that lies in a branch declared peripheral.
+def _noisy(
+    min_importance: float,
+    parent: list[int],
+    chars: list[int],
+    prose: list[float],
+    layouts: list[int],
+    presentation: list[float],
+    content: list[float],
+) -> list[bool]:
+    """Which elements of a page are unimportant both by their own text and as a branch.
 
-    If that leaves a page no prose, a form or a class name wraps it whole. The way to its declared
-    main part is then not discounted.
+    A branch's composite importance blends that of its layout with that of its text and its child
+    branches. Importances are carried as *worth*, which is importance times characters.
     """
-
-    def discounted(exempt: set[int]) -> list[float]:
-        weights = [1.0]
-        for at in range(1, len(parents)):
-            is_peripheral = declared[at] == PERIPHERAL and at not in exempt
-            weights.append(_PERIPHERAL_WEIGHT if is_peripheral else weights[parents[at]])
-        return weights
-
-    weights = discounted(set())
-    if MAIN not in declared or any(text and weight == 1 for text, weight in zip(prose, weights)):
-        return weights
-    wrappers, at = set(), declared.index(MAIN)
-    while (at := parents[at]) > 0:
-        wrappers.add(at)
-    return discounted(wrappers)
+    worth = [text * value for text, value in zip(prose, content)]
+    eligible = [at for at, own in enumerate(chars) if prose[at] > min_importance * own]
+    best = max(eligible, key=lambda at: (worth[at], prose[at]), default=0)
+    # What lies within the best text is template only if it varies less than that text does.
+    within = set()
+    for at in range(best, len(parent)):
+        if at == best or parent[at] in within:
+            within.add(at)
+            worth[at] = prose[at] if content[at] >= content[best] else worth[at] / content[best]
+
+    noisy = [own < min_importance * size for own, size in zip(worth, chars)]
+    branch_chars, branch_prose, branch_worth = list(chars), list(prose), list(worth)
+    for at in reversed(range(len(parent))):
+        inner = _ATTENUATION ** layouts[at]
+        composite = (1 - inner) * presentation[at] * branch_prose[at] + inner * branch_worth[at]
+        noisy[at] &= composite < min_importance * branch_chars[at]
+        if at:
+            branch_chars[parent[at]] += branch_chars[at]
+            branch_prose[parent[at]] += branch_prose[at]
+            branch_worth[parent[at]] += composite
+    return noisy
 
 
 def _remaining_texts(pages: pa.Array, removals: pa.Array) -> pa.Array:
