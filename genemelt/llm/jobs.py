@@ -78,6 +78,28 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(docs.select("doc_id", "text"))
 
 
+REMAINING_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
+windows AS (
+    SELECT doc_id, line_no AS first_no, lead(line_no, 2) OVER own AS last_no,
+           [line, lead(line) OVER own, lead(line, 2) OVER own] AS three
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    WINDOW own AS (PARTITION BY doc_id ORDER BY line_no) QUALIFY last_no IS NOT NULL),
+later AS (
+    FROM windows QUALIFY row_number() OVER (PARTITION BY three ORDER BY doc_id, first_no) > 1),
+covered AS (
+    SELECT DISTINCT doc_id, unnest(range(first_no, last_no + 1)) AS line_no, true AS gone
+    FROM later),
+remaining AS (
+    SELECT doc_id, count(gone) AS removed,
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (gone IS NULL), '') AS rest
+    FROM lines LEFT JOIN covered USING (doc_id, line_no) GROUP BY doc_id)
+SELECT doc_id, rest AS text, coalesce(removed, 0) AS n_lines_removed
+FROM documents LEFT JOIN remaining USING (doc_id)"""
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its site's template."""
     pages = extract_main_text(on_all_cores(read_corpus_table(spark, data_dir, "pages")))
@@ -132,6 +154,39 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
+tests AS (
+    SELECT item_id, size, unnest(starts) AS item_start,
+           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN starts]) AS phrase
+    FROM (SELECT *, range(1, len(words) - size + 2) AS starts FROM items WHERE size > 0)),
+phrases AS (
+    SELECT doc_id, unnest(starts) AS start,
+           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN starts]) AS phrase
+    FROM (SELECT *, range(1, len(words) - size + 2) AS starts
+          FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM tests)) AS size FROM docs))),
+found AS (
+    SELECT *, start - item_start AS shift,
+           start - dense_rank() OVER (PARTITION BY doc_id, item_id, shift ORDER BY start) AS run
+    FROM phrases JOIN tests USING (phrase)),
+matches AS (
+    SELECT doc_id, item_id, range(min(start), max(start + size)) AS places
+    FROM found GROUP BY doc_id, item_id, shift, run),
+hits AS (
+    SELECT doc_id, len(list_distinct(flatten(list(places)))) AS hit, max(len(places)) AS longest,
+           list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+    FROM matches GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+       hit IS NOT NULL AS contaminated, coalesce(longest, 0) AS longest_match
+FROM docs LEFT JOIN hits USING (doc_id)"""
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages in ``output``, by default a new scratch folder, and list what reads back."""
     folder = output or scratch_folder(spark, "warc")
