@@ -44,18 +44,25 @@ class FrequentTokens:
 
     sorted_hashes: np.ndarray
     their_ranks: np.ndarray
-    counts: np.ndarray
+    distinct_counts: np.ndarray
+    tokens_per_count: np.ndarray
 
     @classmethod
     def of(cls, counted: pa.Table) -> "FrequentTokens":
         ranked = counted.sort_by([("count", "descending"), ("token", "ascending")])
         hashes = ranked["token"].to_numpy()
         order = np.argsort(hashes).astype(np.int32)
-        return cls(hashes[order], order, ranked["count"].to_numpy())
+        distinct, tokens = np.unique(ranked["count"].to_numpy(), return_counts=True)
+        return cls(hashes[order], order, distinct, tokens)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The count of each rank."""
+        return np.repeat(self.distinct_counts, self.tokens_per_count)[::-1]
 
     @property
     def rare_rank(self) -> int:
-        return len(self.counts)
+        return len(self.sorted_hashes)
 
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         if not self.rare_rank:

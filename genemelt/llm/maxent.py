@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import zstandard
 
 # How far back the words of each feature lie: bigram, trigram and two skip-bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -42,7 +43,7 @@ class WordClasses:
             shares += np.bincount(nodes, masses / totals, len(shares))
         with np.errstate(divide="ignore"):
             log_shares = np.log(shares[1:]).reshape(-1, BRANCHES)
-        return cls(nodes.astype(np.int32), log_shares.astype(np.float32))
+        return cls(nodes.astype(np.int16), log_shares.astype(np.float32))
 
     def choices(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each level and word, the node passed and the branch taken there."""
@@ -71,6 +72,11 @@ class MaxEnt:
     def copy(self) -> "MaxEnt":
         return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
 
+    def __reduce__(self) -> tuple:
+        """Every executor keeps each round's model on disk, so it travels small and compressed."""
+        tables = self.weights.astype(np.float16), self.visits.astype(np.float32)
+        return _unpacked, (self.classes, *(zstandard.compress(table.tobytes()) for table in tables))
+
     def log_gains(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each word of the texts, the natural log of its probability over the unigram's."""
         gains = []
@@ -111,6 +117,13 @@ class MaxEnt:
             yield rows.reshape(len(FEATURES), -1), nodes.ravel(), taken
 
 
+def _unpacked(classes: WordClasses, weights: bytes, visits: bytes) -> MaxEnt:
+    rows = np.frombuffer(zstandard.decompress(weights), np.float16).astype(np.float32)
+    counts = np.frombuffer(zstandard.decompress(visits), np.float32).astype(np.float64)
+    shape = (len(FEATURES), -1)
+    return MaxEnt(classes, rows.reshape(*shape, BRANCHES), counts.reshape(shape))
+
+
 def _context_hashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash per feature and word. A place before the start of the text is a word of its own."""
     places = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
