@@ -93,7 +93,8 @@ class MaxEnt:
             odds = np.exp(self._logits(rows, nodes))
             gradient = odds / -_row_sums(odds)[:, None]
             gradient.ravel()[taken] += 1
-            by_branch = np.ascontiguousarray(gradient.T)
+            # An unpickled array has a dtype object of its own, which sends ``add.at`` the slow way.
+            by_branch = gradient.T.astype(np.float32, order="C")
             for weights, visits, touched in zip(self.weights, self.visits, rows):
                 np.add.at(visits, touched, 1.0)
                 steps = (1 / (_PRIOR_PRECISION + _CURVATURE * visits[touched])).astype(np.float32)
