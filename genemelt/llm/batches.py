@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from genemelt.llm.columns import utf8
 
 PORTION_BYTES = 2 << 20
-_BLOCK_VALUES = 4096
+_BLOCK_ROWS = 512
 
 
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
@@ -51,35 +51,35 @@ def map_texts(
 def sum_over_tasks(
     texts: DataFrame,
     table_of: Callable[[Iterator[pa.Array]], np.ndarray],
-    shape: tuple[int, ...],
-    dtype: type[np.number],
+    shape: tuple[int, int],
+    pack: Callable[[np.ndarray], bytes],
+    unpack: Callable[[bytes], np.ndarray],
 ) -> np.ndarray:
     """Add up the tables of ``shape`` that ``table_of`` makes of each task's portions of ``text``.
 
-    The tables travel as blocks of ``dtype`` and are summed block by block on the executors, so the
-    client receives one table however many tasks there are.
+    The tables travel as packed blocks of rows and are summed block by block on the executors, so
+    the client receives one table, in single precision, however many tasks there are.
     """
 
     def as_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-        values = pa.array([block.tobytes() for block in blocks.values()], pa.binary())
-        return pa.record_batch({"start": pa.array(list(blocks), pa.int64()), "values": values})
+        packed = pa.array(map(pack, blocks.values()), pa.binary())
+        return pa.record_batch({"start": pa.array(list(blocks), pa.int64()), "packed": packed})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = table_of(task_portions(batches)).astype(dtype, copy=False).ravel()
-        blocks = {at: flat[at : at + _BLOCK_VALUES] for at in range(0, flat.size, _BLOCK_VALUES)}
+        table = table_of(task_portions(batches)).reshape(shape)
+        blocks = {at: table[at : at + _BLOCK_ROWS] for at in range(0, len(table), _BLOCK_ROWS)}
         yield as_batch({start: block for start, block in blocks.items() if block.any()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            for start, values in zip(batch["start"].to_pylist(), batch["values"]):
-                block = np.frombuffer(values.as_buffer(), dtype).astype(np.float64)
-                sums[start] = sums.get(start, 0) + block
+            for start, packed in zip(batch["start"].to_pylist(), batch["packed"]):
+                sums[start] = sums.get(start, 0) + unpack(packed.as_py())
         yield as_batch(sums)
 
-    schema = "start long, values binary"
+    schema = "start long, packed binary"
     blocks = texts.select(utf8("text")).mapInArrow(cut, schema)
-    total = np.zeros(shape)
-    for start, values in blocks.repartition("start").mapInArrow(add, schema).collect():
-        total.reshape(-1)[start : start + _BLOCK_VALUES] = np.frombuffer(values)
+    total = np.zeros(shape, np.float32)
+    for start, packed in blocks.repartition("start").mapInArrow(add, schema).collect():
+        total[start : start + _BLOCK_ROWS] = unpack(packed).reshape(-1, shape[1])
     return total

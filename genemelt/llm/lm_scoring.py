@@ -28,6 +28,7 @@ _COUNTS_HELD = 1_500_000
 # A learner sends back a whole weight table, so it should have seen many tokens for each row.
 _TOKENS_PER_WEIGHT_ROW = 8
 _MIN_LEARNERS = 4
+_CHANGE = np.dtype([("mean", np.float16, BRANCHES), ("visits", np.float32)])
 _TEXT_SUMS = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -192,12 +193,31 @@ def _train_round(docs: DataFrame, frequent: FrequentTokens, start: MaxEnt) -> Ma
         for texts in portions:
             words = Words.of(texts).with_ends()
             model.learn(frequent.ranks(words.hashes())[words.ids], words.bounds)
-        visits = (model.visits - start.visits).astype(np.float32)[..., None]
-        return np.concatenate([(model.weights - start.weights) * visits, visits], axis=-1)
-
-    sums = sum_over_tasks(docs, weighted_changes, (*start.visits.shape, BRANCHES + 1), np.float32)
-    changes = (sums[..., :-1] / np.maximum(sums[..., -1:], 1)).astype(np.float32)
-    return replace(start, weights=start.weights + changes, visits=start.visits + sums[..., -1])
+        table = np.empty((*start.visits.shape, BRANCHES + 1), np.float32)
+        table[..., -1] = model.visits - start.visits
+        np.subtract(model.weights, start.weights, out=table[..., :-1])
+        table[..., :-1] *= table[..., -1:]
+        return table
+
+    shape = (start.visits.size, BRANCHES + 1)
+    sums = sum_over_tasks(docs, weighted_changes, shape, _pack_changes, _unpack_changes)
+    weights, visits = np.split(sums.reshape(*start.visits.shape, -1), [BRANCHES], axis=-1)
+    weights /= np.maximum(visits, 1)
+    weights += start.weights
+    return replace(start, weights=weights, visits=start.visits + visits[..., 0])
+
+
+def _pack_changes(rows: np.ndarray) -> bytes:
+    """Mean changes are small enough for half precision, which their weighted sums are not."""
+    packed = np.empty(len(rows), _CHANGE)
+    packed["mean"], packed["visits"] = rows[:, :-1] / np.maximum(rows[:, -1:], 1), rows[:, -1]
+    return packed.tobytes()
+
+
+def _unpack_changes(data: bytes) -> np.ndarray:
+    packed = np.frombuffer(data, _CHANGE)
+    visits = packed["visits"].astype(np.float64)[:, None]
+    return np.hstack([packed["mean"] * visits, visits])
 
 
 def _text_sums(texts: pa.Array, frequent: FrequentTokens, context: MaxEnt) -> pa.Array:

@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +98,8 @@ def word_vectors(docs: DataFrame, slots: int, dimensions: int, seed: int = 0) ->
                     np.add.at(sums, rows + place[neighbours], sign[neighbours])
         return sums
 
-    sums = sum_over_tasks(docs, context_sums, (slots, dimensions), np.int32)
-    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+    sums = sum_over_tasks(docs, context_sums, (slots, dimensions), _pack_counts, _unpack_counts)
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -129,6 +130,14 @@ def _moments(slot: np.ndarray, vectors: np.ndarray, at_once: int = 1 << 14) -> n
     return sums / [[len(slot)], [len(slot)], [max(len(slot) - 1, 1)]]
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return zstandard.compress(counts.tobytes(), 1)
+
+
+def _unpack_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int64)
+
+
 def _pooled_width(dimensions: int) -> int:
     return 3 * dimensions + 2
 

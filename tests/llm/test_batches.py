@@ -33,8 +33,8 @@ def test_portions_hold_every_text_once_and_keep_their_limit(texts):
 def test_the_tables_of_all_tasks_are_added_up(spark):
     def lengths(parts):
         sizes = [len(text) for part in parts for text in part.to_pylist()]
-        return np.bincount(sizes, minlength=10_000)
+        return np.bincount(sizes, minlength=10_000).astype(float)
 
     texts = spark.range(0, 10, 1, 12).selectExpr("REPEAT('x', INT(id % 5) * 2400) AS text")
-    total = sum_over_tasks(texts, lengths, (100, 100), np.int32)
+    total = sum_over_tasks(texts, lengths, (2000, 5), np.ndarray.tobytes, np.frombuffer)
     assert total.sum() == 10 and list(total.ravel()[::2400]) == [2] * 5
