@@ -1,12 +1,14 @@
 """Texts as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -14,14 +16,16 @@ from tokenizers import Tokenizer
 
 from genemelt.llm.batches import portions
 from genemelt.llm.columns import utf8
-from genemelt.llm.words import Words, ranges
+from genemelt.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+_ID_LISTS = pa.list_(pa.uint32())
+_CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 128
-_MARK = "\x01"
-_PROBE = f"It's  A test,\n\t12 \x0b\x0cwords\r{_MARK} é end."
+# Latin, Greek or Cyrillic letters, and any ASCII punctuation after them.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+)(?P<rest>[[:punct:]]*)$"
+_PROBE = "It's  A Test,\n\t12 \x0b\x0cWORDS?!\r\x01 é of'  the end."
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -64,48 +68,75 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     return texts.mapInArrow(cut, schema)
 
 
+class WordCache:
+    """Remembers the ids that ``encode`` gave distinct words. When full it keeps its older half."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
+        self._encode = encode
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        coded = words.cast(pa.large_string()).dictionary_encode()
+        held = len(self._words) if len(self._words) <= _CACHED_WORDS else _CACHED_WORDS // 2
+        places = pc.index_in(self._words[:held], coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = held + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words[:held], new])
+        self._ids = pa.concat_arrays([self._ids[:held], self._encode(new)])
+        return self._ids.take(slots[coded.indices.to_numpy()])
+
+
 class Encoder:
     """A ``tokenizers`` tokenizer that encodes each distinct word once, where that is exact.
 
-    It is exact for a tokenizer that drops white space and lets no token span it, which a probe
-    text shows. Any other tokenizer is given the whole texts.
+    It is exact for a tokenizer that lower-cases, drops white space, parts letters from punctuation
+    and marks the ends of words, all of which a probe text shows. Any other is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._mark = self._ids(_MARK)
-        word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self.by_word = len(self._mark) == 1 and np.array_equal(self._ids(_PROBE), word_by_word)
+        self._words, self._stems = WordCache(self._encode_words), WordCache(self._encode_stems)
+        self.by_word = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+            probe = pa.array([_PROBE])
+            self.by_word = self._word_by_word(probe.cast(pa.binary())) == self._one_by_one(probe)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each UTF-8 text, without added special tokens."""
-        if not self.by_word:
-            return [self._ids(text.decode()) for text in texts.to_pylist()]
+        ids = self._word_by_word(texts) if self.by_word else self._one_by_one(texts.cast(pa.string()))
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts, lower=False)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        for new in batched([word for word in vocabulary if word not in self._cache], _WORDS_PER_CALL):
-            self._cache.update(zip(new, self._encode_words(new)))
-        encoded = list(map(self._cache.__getitem__, vocabulary))
-        sizes = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
-        starts, lengths = (np.cumsum(sizes) - sizes)[words.ids], sizes[words.ids]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(starts, lengths)]
-        return np.split(ids, np.append(0, np.cumsum(lengths))[words.bounds[1:-1]])
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
-        """Encode many words in one call, with a mark between them that shows where to cut."""
-        ids = self._ids(f" {_MARK} ".encode().join(words).decode())
-        marks = (np.flatnonzero(ids == self._mark[0]) * ids.itemsize).tolist()
-        if len(marks) != len(words) - 1:
-            return [self._ids(word.decode()).tobytes() for word in words]
-        raw = ids.tobytes()
-        starts = [0, *(mark + ids.itemsize for mark in marks)]
-        return [raw[start:stop] for start, stop in zip(starts, [*marks, len(raw)])]
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        ids = self._words.ids_of(words.vocabulary).take(words.ids)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.bounds), ids.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Many words differ only in a capital or a comma, and share the ids of their stem."""
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        stems = pc.ascii_lower(pc.struct_field(parts, "stem").fill_null(""))
+        rests = pc.coalesce(pc.struct_field(parts, "rest"), words).dictionary_encode()
+        halves = [self._stems.ids_of(stems), self._one_by_one(rests.dictionary).take(rests.indices)]
+        in_turn = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(in_turn.offsets[::2], in_turn.values)
+
+    def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        """Many stems go into one text, which is much faster, and their end marks part them again."""
+        lines = map(" ".join, batched(stems.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        ids = self._one_by_one(pa.array(lines, pa.string())).values
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1)
+        finished = np.append(0, np.cumsum(pc.binary_length(stems).to_numpy() > 0))
+        if finished[-1] != len(ends) - 1:
+            return self._one_by_one(stems)
+        return pa.ListArray.from_arrays(ends[finished], ids)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((encode([text])[0].ids for text in texts.to_pylist()), _ID_LISTS)

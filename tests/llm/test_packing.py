@@ -17,10 +17,10 @@ from genemelt.llm import jobs
 from genemelt.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack
 from genemelt.llm.tokenization import Encoder, tokenize_pieces, tokenizer_path
 from tests.compare import bag
-from tests.llm.corpus import ODD_TEXTS, clashes_are_intact, documents, prose, with_clashes, with_odd_rows
+from tests.llm.corpus import clashes_are_intact, documents, prose, with_clashes, with_odd_rows
 
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no TOKENIZER_DIR")
-FRAGMENTS = [*" \n\t\x0b\x01.,'sA7é́ Σ語", "<|endoftext|>", "word", "'ll"]
+FRAGMENTS = [*" \n\t\x0b\x01.,'sA7é́ Σ語İЖJ̌", "<|endoftext|>", "<|ENDOFTEXT|>", "Word", "'ll"]
 
 
 @cache
@@ -71,6 +71,14 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, by_word, texts
     assert [ids.tolist() for ids in found] == expected
 
 
+@needs_vocabulary
+def test_a_full_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr("genemelt.llm.tokenization._CACHED_WORDS", 50)
+    for text in map(prose, range(5)):
+        (ids,) = encoder("word_bpe_49k.json").encode(pa.array([text.encode()]))
+        assert ids.tolist() == tokenizer().encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(st.integers(1, 21).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), max_size=8))))
 def test_the_optimum_lies_between_the_bound_and_best_fit(case):
