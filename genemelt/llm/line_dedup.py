@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genemelt.functions.names import spare_name
 from genemelt.llm.columns import document_key, with_fields, with_looked_up
-from genemelt.operators.partitioning import parallelism
+from genemelt.operators.joins import join_lookup
+from genemelt.sources.scratch import checkpoint
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
@@ -37,12 +38,16 @@ def repeated_spans(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     count from 0. A null id comes last, texts that share an id are ordered by their hash, and rows
     equal in id and text are one document.
     """
-    windows = _windows(docs, window_lines)
-    # A window is ranked within each salt first, so only one occurrence per salt meets in one task.
-    salt = F.pmod(F.xxhash64("document", "first"), F.lit(parallelism(docs.sparkSession)))
-    heats = windows.withColumn("later", _is_later("low", "high", salt))
-    final = heats.where(~F.col("later")).withColumn("later", _is_later("low", "high"))
-    covered = heats.where("later").union(final.where("later"))
+    windows, place = checkpoint(_windows(docs, window_lines)), F.struct("document", "first")
+    # Each task reduces a frequent window to one row before anything is shuffled.
+    repeated = (
+        windows.groupBy("low", "high")
+        .agg(F.min(place).alias("earliest"), F.count("*").alias("uses"))
+        .where(F.col("uses") > 1)
+        .select("low", "high", F.xxhash64("earliest").alias("earliest"))
+    )
+    occurrences = join_lookup(windows, repeated, ["low", "high"])
+    covered = occurrences.where(F.xxhash64(place) != F.col("earliest"))
     spans = F.sort_array(F.collect_set(F.struct("first", "last")))
     listed = covered.groupBy("document").agg(spans.alias("spans"))
     return listed.select("document", _with(F.col("spans"), _merged).alias("spans"))
@@ -82,10 +87,6 @@ def _windows(docs: DataFrame, size: int) -> DataFrame:
     return hashed_docs.select("document", F.inline(F.transform(starts, window)))
 
 
-def _is_later(*group: str | Column) -> Column:
-    return F.rank().over(Window.partitionBy(*group).orderBy("document", "first")) > 1
-
-
 def _merged(spans: Column) -> Column:
     """Join sorted spans that overlap or touch. No window lies within another."""
 

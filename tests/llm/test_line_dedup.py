@@ -57,10 +57,12 @@ def test_as_a_filter_it_drops_only_the_documents_that_it_empties(spark):
     assert drop_repeated_lines(docs.limit(0)).isEmpty()
 
 
-def test_no_python_runs_on_the_executors(spark, capsys):
+def test_no_python_runs_on_the_executors(spark, capsys, monkeypatch):
+    # A checkpoint would hide the windows from the plan.
+    monkeypatch.setattr("genemelt.llm.line_dedup.checkpoint", lambda frame: frame)
     repeated_spans(spark.range(3).selectExpr("id AS doc_id", "STRING(id) AS text")).explain()
     plan = capsys.readouterr().out
-    assert "Window" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert "split(" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
 def test_the_job_returns_what_its_statement_says(spark, corpus_dir):
