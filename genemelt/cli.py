@@ -60,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("genemelt").setLevel(logging.INFO)
 
-    needs_delta = getattr(options, "table_format", None) == "delta"
+    needs_delta = options.delta or getattr(options, "table_format", None) == "delta"
     settings = session_settings(ObjectStore.from_environment(os.environ), needs_delta)
     settings |= {"spark.log.level": "ERROR"} | dict(options.conf)
     name = f"genemelt {options.function.__name__}"
@@ -89,6 +89,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
     )
+    parser.add_argument("--delta", action="store_true", help="let the session read Delta tables")
     parser.add_argument("--save", help="write the result to this new folder instead of showing it")
 
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -137,6 +138,7 @@ def _conditions(text: str) -> dict[str, Bounds]:
 # How an argument of each type is read, and how the help writes it. All others are text.
 _READERS = {
     int: (int, "N"),
+    int | None: (int, "N"),
     float: (float, "X"),
     Sequence[str]: (lambda text: text.split(","), "NAME,..."),
     Mapping[str, Bounds]: (_conditions, "GENE=AT_LEAST:BELOW,..."),

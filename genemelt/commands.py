@@ -13,6 +13,7 @@ from genemelt.operators.ingest.chunked import DEFAULT_CHUNK_ROWS, append_chunks
 from genemelt.operators.ingest.delivery import Delivery
 from genemelt.operators.ingest.export import DEFAULT_FILES, export_long
 from genemelt.operators.ingest.landing import ingest_lines
+from genemelt.operators.updates import describe_versions
 from genemelt.sources.client import DEFAULT_ROW_LIMIT
 from genemelt.sources.csv_files import read_csv_lines
 from genemelt.sources.files import outside_input
@@ -34,7 +35,8 @@ def ingest(
 ) -> None:
     """Append a wide Parquet matrix to a long table, a batch of gene columns at a time.
 
-    Running again finishes a stopped ingest. Name the delivery if its path was used before.
+    Running again finishes a stopped ingest and takes new files. A changed file needs a new name
+    for the delivery.
     """
     ingest_matrix(spark, matrix, table, batch_size, table_format, delivery)
 
@@ -45,18 +47,20 @@ def ingest_chunks(
     table: str,
     progress: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunks_per_append: int | None = None,
     table_format: str = "parquet",
     delivery: str | None = None,
 ) -> None:
     """Append a matrix to a float table in chunks of samples, and record them in another table."""
     tables = [open_table(spark, path, table_format) for path in (table, progress)]
-    append_chunks(Delivery.read(spark, matrix), *tables, chunk_rows, delivery_name=delivery)
+    options = {"chunks_per_append": chunks_per_append, "delivery_name": delivery}
+    append_chunks(Delivery.read(spark, matrix), *tables, chunk_rows, **options)
 
 
 def ingest_csv(
     spark: SparkSession, files: str, landing: str, table: str, table_format: str = "parquet"
 ) -> None:
-    """Land CSV matrix files, set bad lines aside, and make their cells a long table."""
+    """Land CSV matrix files, set bad lines aside, and append new files' cells to a long table."""
     stored = open_table(spark, table, table_format)
     ingest_lines(read_csv_lines(spark, files), outside_input(landing, files), stored)
 
@@ -70,11 +74,10 @@ def watch(
 ) -> None:
     """Append the matrix files that land in a folder to the table OUTPUT/long, each file once.
 
-    The files that are there already give the schema. With an interval such as "1 minute" this
-    goes on for good; without one it takes what is new and ends.
+    With an interval such as "1 minute" this goes on for good; without one it takes what is new and
+    ends.
     """
-    schema = Matrix.read(spark, folder).schema
-    wait_for(ingest_arrivals(folder, schema, Output(spark, output, table_format, interval)))
+    wait_for(ingest_arrivals(folder, Output(spark, output, table_format, interval)))
 
 
 def export(spark: SparkSession, matrix: str, folder: str, files: int = DEFAULT_FILES) -> None:
@@ -88,6 +91,16 @@ def compact(spark: SparkSession, table: str, table_format: str = "parquet") -> N
     layout.compact(stored.read(), stored)
 
 
+def versions(spark: SparkSession, table: str, table_format: str = "parquet") -> DataFrame:
+    """Show what made each version of a long table, and its numbers of rows and samples."""
+    return describe_versions(open_table(spark, table, table_format)).orderBy("version_no")
+
+
+def restore(spark: SparkSession, table: str, version: int, table_format: str = "parquet") -> None:
+    """Undo all changes to a table since a version, by adding a version with that one's rows."""
+    open_table(spark, table, table_format).restore(version)
+
+
 def unused_files(spark: SparkSession, table: str, table_format: str = "parquet") -> None:
     """Print the files of a table that no reader sees. They can be erased while no job uses it."""
     for file in open_table(spark, table, table_format).unused_files():

@@ -1,5 +1,6 @@
 """Gene names: every character but Unicode letters, digits and ``_`` becomes ``_``."""
 
+import logging
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -8,6 +9,8 @@ from itertools import count
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def clean_name(name: str) -> str:
     """The gene name for one raw column name."""
@@ -22,6 +25,8 @@ def numbered_names(raw_names: Iterable[str]) -> list[str]:
         seen[name.lower()] += 1
         occurrence = seen[name.lower()]
         names.append(name if occurrence == 1 else f"{name}_{occurrence}")
+    if merged := [name for name, uses in Counter(names).items() if uses > 1]:
+        log.warning("different columns are stored as one gene: %s", ", ".join(merged))
     return names
 
 

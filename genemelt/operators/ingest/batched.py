@@ -1,6 +1,7 @@
 """The main ingest: append a matrix to the long table, a batch of gene columns at a time."""
 
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import batched
@@ -40,8 +41,8 @@ def ingest_matrix(
 ) -> BatchReport:
     """Append the matrix at ``matrix_path`` to the long table at ``table_path``, exactly once.
 
-    Running again finishes a stopped ingest and does nothing after a complete one. New files at a
-    path that was ingested before are only taken under a new ``delivery_name``.
+    Running again finishes a stopped ingest, takes the files that the folder has gained, and skips
+    all others. A file that was changed after its ingest is only taken under a new ``delivery_name``.
     """
     delivery, table = Delivery.read(spark, matrix_path), open_table(spark, table_path, table_format)
     return append_batches(delivery, table, batch_size, delivery_name=delivery_name)
@@ -61,11 +62,21 @@ def append_batches(
     Each batch reads only its own columns, so all together read the matrix once. Several run at a
     time, which keeps the cores busy while one is being planned or published.
     """
+    table.create(StructType.fromDDL(long_schema() + (", batch_no int" if store_batch_no else "")))
+    written = set()
+    for parts in PartLog.split(table, delivery, f"batches of {batch_size} genes", delivery_name):
+        written.update(_append_group(parts, batch_size, concurrent_batches, store_batch_no))
+    genes = len(delivery.columns)
+    return BatchReport(genes, math.ceil(genes / batch_size), sorted(written))
+
+
+def _append_group(
+    parts: PartLog, batch_size: int, concurrent_batches: int, store_batch_no: bool
+) -> list[int]:
+    delivery, spark = parts.delivery, parts.delivery.matrix.spark
     batches = dict(enumerate(batched(delivery.columns, batch_size), start=1))
     log.info("%d gene columns in %d batches", len(delivery.columns), len(batches))
-    table.create(StructType.fromDDL(long_schema() + (", batch_no int" if store_batch_no else "")))
-    parts = PartLog(table, delivery, f"batches of {batch_size} genes", delivery_name)
-    pending = [batch_no for batch_no in batches if not parts.was_finished(batch_no)]
+    pending = [batch_no for batch_no in batches if batch_no not in parts.finished]
     failed = Event()
 
     def append(batch_no: int) -> None:
@@ -73,7 +84,7 @@ def append_batches(
         rows = melt(delivery.matrix, columns)
         if store_batch_no:
             rows = rows.withColumn("batch_no", F.lit(batch_no))
-        table.append(rows, parts.token(batch_no))
+        parts.append(rows, batch_no, len(batches))
         log.info("finished batch %d of %d (%d genes)", batch_no, len(batches), len(columns))
 
     def append_unless_failed(batch_no: int) -> None:
@@ -88,9 +99,9 @@ def append_batches(
     with splits, ThreadPoolExecutor(concurrent_batches) as pool:
         # Each batch gets its own copy of the caller's job group and tags, which can cancel it.
         appends = [
-            pool.submit(inheritable_thread_target(table.spark)(append_unless_failed), batch_no)
+            pool.submit(inheritable_thread_target(spark)(append_unless_failed), batch_no)
             for batch_no in pending
         ]
     for outcome in appends:
         outcome.result()
-    return BatchReport(len(delivery.columns), len(batches), pending)
+    return pending

@@ -2,20 +2,44 @@
 
 import logging
 import math
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from itertools import batched
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genemelt.model import long_schema
 from genemelt.operators.ingest.delivery import Delivery, PartLog
-from genemelt.operators.ingest.melt import MeltRule, melt, strip_sized_splits
+from genemelt.operators.ingest.melt import MeltRule, pack, strip_sized_splits
+from genemelt.sources.scratch import checkpoint
 from genemelt.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_CHUNK_ROWS = 100
 CLIENT_RULE = MeltRule(keep_nan=False, raw_names=True, expression_type="float")
+PROGRESS_SCHEMA = (
+    "chunk_no int, chunks int, samples bigint, sample_start bigint, sample_end bigint, "
+    "percent_done double, stored_rows bigint, chunk_seconds double, elapsed_seconds double"
+)
+
+_APPENDS_READ_AHEAD = 3
+
+
+@dataclass(frozen=True)
+class Chunks:
+    """Chunks that are published together: their long ``rows``, and how many each number has."""
+
+    rows: DataFrame
+    counts: dict[int, int]
+    begun_at: float
 
 
 def append_chunks(
@@ -24,44 +48,74 @@ def append_chunks(
     progress: Table,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     *,
-    chunks_per_append: int = 10_000,
+    chunks_per_append: int | None = None,
     delivery_name: str | None = None,
 ) -> None:
     """Append every chunk of ``delivery`` that ``table`` lacks, with raw gene names, as floats.
 
     A chunk is a run of ``chunk_rows`` consecutive matrix rows, so a sample that is measured very
-    often fills many chunks rather than one large one. A single chunk would leave a cluster idle:
-    ``chunks_per_append`` of them are melted side by side and published together. Each finished
-    chunk then gets its ``chunk_no, samples, percent_done`` row in ``progress``.
+    often fills many chunks rather than one large one. Chunks are published in order, and each gets
+    its row in ``progress`` as soon as it is stored. A single one would leave a cluster idle, so
+    ``chunks_per_append`` go together. By default that is the square root of their number: the
+    larger the matrix, the more work an append has and the smaller the share that a stop loses.
     """
-    if chunk_rows < 1 or chunks_per_append < 1:
+    if chunk_rows < 1 or chunks_per_append is not None and chunks_per_append < 1:
         raise ValueError("chunk_rows and chunks_per_append must be at least 1")
-    chunks = math.ceil(delivery.rows / chunk_rows)
-    log.info("%d samples in %d chunks", delivery.rows, chunks)
+    started = time.monotonic()
     table.create(StructType.fromDDL(long_schema(CLIENT_RULE.expression_type)))
-    progress.create(_progress_rows(table.spark, 1, 0, chunk_rows, delivery.rows).schema)
-    cut = f"{chunks_per_append} chunks of {chunk_rows} rows"
-    parts = PartLog(table, delivery, cut, delivery_name)
-
-    for first in range(1, chunks + 1, chunks_per_append):
-        last = min(first + chunks_per_append - 1, chunks)
-        start, stop = (first - 1) * chunk_rows, min(last * chunk_rows, delivery.rows)
-        if not parts.was_finished(first):
-            rows = melt(delivery.row_range(start, stop), delivery.columns, CLIENT_RULE)
-            with strip_sized_splits(delivery.matrix):
-                table.append(rows, parts.token(first))
-        finished = _progress_rows(table.spark, first, last, chunk_rows, delivery.rows)
-        progress.append(finished, parts.token(first))
-        log.info("chunks %d to %d of %d: %.2f%%", first, last, chunks, 100 * stop / delivery.rows)
-
-
-def _progress_rows(
-    spark: SparkSession, first: int, last: int, chunk_rows: int, matrix_rows: int
-) -> DataFrame:
-    chunk_no = F.col("id")
-    rows_done = F.least(chunk_no * chunk_rows, F.lit(matrix_rows))
-    return spark.range(first, last + 1, numPartitions=1).select(
-        chunk_no.alias("chunk_no"),
-        (rows_done - (chunk_no - 1) * chunk_rows).alias("samples"),
-        (100.0 * rows_done / matrix_rows).alias("percent_done"),
-    )
+    progress.create(StructType.fromDDL(PROGRESS_SCHEMA))
+    cut = f"{chunks_per_append or 'the default number of'} chunks of {chunk_rows} rows"
+    for parts in PartLog.split(table, delivery, cut, delivery_name):
+        with strip_sized_splits(parts.delivery.matrix):
+            _append_group(parts, progress, chunk_rows, chunks_per_append, started)
+
+
+def _append_group(
+    parts: PartLog, progress: Table, chunk_rows: int, chunks_per_append: int | None, started: float
+) -> None:
+    samples, logged = parts.delivery.rows, progress.tokens()
+    chunks = math.ceil(samples / chunk_rows)
+    log.info("%d samples in %d chunks", samples, chunks)
+    appends = list(batched(range(1, chunks + 1), chunks_per_append or math.isqrt(chunks) or 1))
+    pending = [numbers for numbers in appends if f"{parts.group} {numbers[0]}" not in logged]
+
+    def prepare(numbers: tuple[int, ...]) -> Chunks:
+        return _read_chunks(parts.delivery, numbers, chunk_rows)
+
+    for ready in _read_ahead(progress.spark, prepare, pending):
+        first = min(ready.counts)
+        if first not in parts.finished:
+            parts.append(ready.rows, first, len(appends))
+        now, rows = time.monotonic(), []
+        for number, stored_rows in ready.counts.items():
+            start, end = (number - 1) * chunk_rows, min(number * chunk_rows, samples)
+            place = (number, chunks, end - start, start, end, 100 * end / samples)
+            rows.append((*place, stored_rows, now - ready.begun_at, now - started))
+            log.info("chunk %d of %d, %d samples from %d to %d: %.2f%%", *place)
+        schema = StructType.fromDDL(PROGRESS_SCHEMA)
+        finished = progress.spark.createDataFrame(pa.table(list(zip(*rows)), schema.names), schema)
+        progress.append(finished.coalesce(1), f"{parts.group} {first}")
+
+
+def _read_chunks(delivery: Delivery, numbers: tuple[int, ...], chunk_rows: int) -> Chunks:
+    """Keep the chunks' packed cells, so that the very rows that are counted are then written."""
+    begun_at = time.monotonic()
+    start, stop = (numbers[0] - 1) * chunk_rows, min(numbers[-1] * chunk_rows, delivery.rows)
+    matrix, row_no = delivery.row_range(start, stop)
+    strips = pack(matrix, extra_sql=[f"({row_no}) DIV {chunk_rows} + 1 AS chunk_no"])
+    strips = strips.transform(checkpoint)
+    kept = F.sum(F.size(F.filter("cells", lambda cell: CLIENT_RULE.keeps(cell))))
+    counts = dict.fromkeys(numbers, 0) | dict(strips.frame.groupBy("chunk_no").agg(kept).collect())
+    return Chunks(strips.long_rows(CLIENT_RULE), counts, begun_at)
+
+
+def _read_ahead[S, T](spark: SparkSession, read: Callable[[S], T], items: Iterable[S]) -> Iterator[T]:
+    """``map``, with the next few items being read while the caller publishes the present one."""
+    with ThreadPoolExecutor(_APPENDS_READ_AHEAD + 1) as pool:
+        waiting = deque()
+        for item in items:
+            waiting.append(pool.submit(inheritable_thread_target(spark)(read), item))
+            if len(waiting) > _APPENDS_READ_AHEAD:
+                yield waiting.popleft().result()
+        while waiting:
+            yield waiting.popleft().result()

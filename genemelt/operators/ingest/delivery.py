@@ -1,19 +1,48 @@
-"""A matrix in storage, and the record of which parts of it a table already holds."""
+"""A matrix in storage, and the record of which parts of which files a table already holds."""
 
 import hashlib
 import re
 from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genemelt.operators.ingest.melt import GeneColumn, gene_columns, strip_sized_splits
+from genemelt.sources.files import as_path
 from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import Table
 
-_TOKEN = re.compile(r"(?P<name>.*) \| (?P<fingerprint>\w+) \| (?P<cut>.*) \| (?P<part_no>\d+)")
+_TOKEN = re.compile(
+    r"(?P<name>.*) \| (?P<marks>[\w: ]*) \| (?P<group>\w+) \| (?P<cut>[^|]*)"
+    r" \| (?P<parts>\d+) \| (?P<part_no>\d+)"
+)
+
+
+@dataclass(frozen=True, order=True)
+class MatrixFile:
+    """One version of one file."""
+
+    uri: str
+    size: int
+    changed_at: int
+    rows: int
+
+    @classmethod
+    def all_of(cls, rows: DataFrame) -> list["MatrixFile"]:
+        """The files that some rows' ``_metadata`` names, in order of their paths."""
+        changed_at = F.unix_micros("_metadata.file_modification_time")
+        counts = rows.groupBy("_metadata.file_path", "_metadata.file_size", changed_at).count()
+        return sorted(cls(*file) for file in counts.collect())
+
+    @property
+    def mark(self) -> str:
+        """Short digests of the file's place and of this version of it."""
+        return f"{digest(self.uri)}:{digest((self.size, self.changed_at, self.rows))}"
 
 
 @dataclass(frozen=True)
@@ -23,74 +52,101 @@ class Delivery:
     path: str
     matrix: Matrix
     columns: list[GeneColumn]
-    files: list[str]
-    first_rows: list[int]
-    rows: int
-    fingerprint: str
+    files: list[MatrixFile]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Delivery":
         """Size the matrix up from its Parquet footers, without reading a cell."""
         matrix = Matrix.read(spark, path)
-        columns = gene_columns(matrix)
-        versions = matrix.labels_and().select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_size").alias("size"),
-            F.unix_micros("_metadata.file_modification_time").alias("changed_at"),
-        )
         with strip_sized_splits(matrix, columns_at_a_time=1):
-            files = sorted(versions.groupBy(versions.columns).count().collect())
-        *first_rows, rows = accumulate((file["count"] for file in files), initial=0)
-        fingerprint = hashlib.sha256(repr(files or path).encode()).hexdigest()[:16]
-        return cls(path, matrix, columns, [f.path for f in files], first_rows, rows, fingerprint)
-
-    def row_range(self, start: int, stop: int) -> Matrix:
-        """Rows ``start`` up to ``stop``. Only the files that hold them are opened."""
-        if (start, stop) == (0, self.rows):
-            return self.matrix
-        file, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-        (first_file, first_index), (last_file, last_index) = map(self._locate, (start, stop - 1))
-        return self.matrix.where(
-            file.between(first_file, last_file)
-            & ((file != first_file) | (index >= first_index))
-            & ((file != last_file) | (index <= last_index))
-        )
-
-    def _locate(self, row: int) -> tuple[str, int]:
-        file_no = bisect_right(self.first_rows, row) - 1
-        return self.files[file_no], row - self.first_rows[file_no]
+            return cls(path, matrix, gene_columns(matrix), MatrixFile.all_of(matrix.labels_and()))
+
+    @property
+    def rows(self) -> int:
+        return self._first_rows[-1]
+
+    def only(self, marks: Collection[str]) -> "Delivery":
+        """The delivery that some of the files would have been on their own."""
+        files = [file for file in self.files if file.mark in marks]
+        if files == self.files:
+            return self
+        matrix = Matrix.read(self.matrix.spark, *(as_path(file.uri) for file in files))
+        return Delivery(self.path, matrix, gene_columns(matrix), files)
+
+    def row_range(self, start: int, stop: int) -> tuple[Matrix, str]:
+        """Rows ``start`` up to ``stop``, and the SQL of their numbers. No other file is opened."""
+        first, last = (bisect_right(self._first_rows, row) - 1 for row in (start, stop - 1))
+        offsets = {self.files[no].uri: self._first_rows[no] for no in range(first, last + 1)}
+        entries = (f"STRING(X'{uri.encode().hex()}'), {row}L" for uri, row in offsets.items())
+        row_no = f"MAP({', '.join(entries)})[_metadata.file_path] + _metadata.row_index"
+        in_files = F.col("_metadata.file_path").between(min(offsets), max(offsets))
+        return self.matrix.where(in_files & F.expr(row_no).between(start, stop - 1)), row_no
+
+    @cached_property
+    def _first_rows(self) -> list[int]:
+        return list(accumulate((file.rows for file in self.files), initial=0))
 
 
 class PartLog:
-    """The numbered parts of one delivery that have reached a table.
+    """The numbered parts of one group of files that have reached a table.
 
     A part's token is recorded by the very step that publishes its rows. After a stop, a part is
-    therefore either finished and skipped, or invisible and written again. A delivery is recognised
-    by its files, however their path is spelled, and its name may not be used for other files.
+    therefore either finished and skipped, or invisible and written again. The first tokens of a
+    group also name its files, so those are recognised however their folder is spelled or grows.
     """
 
-    def __init__(self, table: Table, delivery: Delivery, cut: str, name: str | None = None):
-        name = name or delivery.path.rstrip("/")
-        self._prefix = f"{name} | {delivery.fingerprint} | {cut} | "
-        self._finished = set()
-        for earlier in filter(None, map(_TOKEN.fullmatch, table.tokens())):
-            same_files = earlier["fingerprint"] == delivery.fingerprint
-            if same_files and earlier["cut"] == cut:
-                self._finished.add(int(earlier["part_no"]))
-            elif same_files:
-                raise ValueError(
-                    f"{table.path} holds parts of {name} that were cut differently; "
-                    f"restart with {earlier['cut']}"
-                )
-            elif earlier["name"] == name:
-                raise ValueError(
-                    f"{table.path} holds other files as {name}; give this delivery a new name"
-                )
-
-    def token(self, part_no: int) -> str:
-        """What to append the part under."""
-        return f"{self._prefix}{part_no}"
-
-    def was_finished(self, part_no: int) -> bool:
-        """Whether an earlier run finished the part."""
-        return part_no in self._finished
+    def __init__(self, table: Table, delivery: Delivery, cut: str, name: str, finished: set[int]):
+        self.delivery, self.finished = delivery, finished
+        self._table, self._cut, self._name = table, cut, name
+        self._marks = " ".join(file.mark for file in delivery.files)
+        self.group = digest(self._marks or delivery.path)
+
+    @classmethod
+    def split(
+        cls, table: Table, delivery: Delivery, cut: str, name: str | None = None
+    ) -> list["PartLog"]:
+        """A log for each group of the delivery's files that a run began, and one for new files.
+
+        A file that has changed since it was ingested is only taken under a new ``name``.
+        """
+        name, tokens = name or delivery.path.rstrip("/"), defaultdict(list)
+        for token in filter(None, map(_TOKEN.fullmatch, sorted(table.tokens()))):
+            tokens[token["group"]].append(token)
+        new, logs, used_places = {file.mark for file in delivery.files}, [], set()
+        for group, parts in tokens.items():
+            first = max(parts, key=lambda token: token["marks"])
+            marks, finished = set(first["marks"].split()), {int(part["part_no"]) for part in parts}
+            if marks <= new and (marks or not new and group == digest(delivery.path)):
+                if first["cut"] != cut:
+                    raise ValueError(
+                        f"{table.path} holds parts of {name} that were cut differently; "
+                        f"restart with {first['cut']}"
+                    )
+                logs.append(cls(table, delivery.only(marks), cut, first["name"], finished))
+            elif marks & new and len(finished) < int(first["parts"]):
+                raise ValueError(f"files of {first['name']} have gone before it was fully ingested")
+            new -= marks
+            used_places |= _places(marks) if first["name"] == name else set()
+        if _places(new) & used_places:
+            raise ValueError(
+                f"{table.path} holds other files as {name}; give this delivery a new name"
+            )
+        if new or not (delivery.files or logs):
+            logs.append(cls(table, delivery.only(new), cut, name, set()))
+        return logs
+
+    def append(self, rows: DataFrame, part_no: int, parts: int) -> None:
+        """Publish one of the group's ``parts``."""
+        marks = "" if self.finished else self._marks
+        fields = (self._name, marks, self.group, self._cut, parts, part_no)
+        self._table.append(rows, " | ".join(map(str, fields)))
+        self.finished.add(part_no)
+
+
+def digest(value: object) -> str:
+    """Sixteen hexadecimal digits that stand for a value."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
+
+def _places(marks: Iterable[str]) -> set[str]:
+    return {mark.partition(":")[0] for mark in marks}

@@ -6,19 +6,23 @@ files. Lines meet their header in a join, so the lines of one huge file stay spr
 
 import logging
 import operator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from genemelt.functions.arrays import string_array
 from genemelt.functions.cells import is_finite, read_number
 from genemelt.functions.csv_fields import is_well_quoted, split_fields, unquote
 from genemelt.functions.names import cleaned, match_key
-from genemelt.model import CSV_CANCER_CODE, LONG_LABELS, MATRIX_LABELS
+from genemelt.model import CSV_CANCER_CODE, LONG_LABELS, MATRIX_LABELS, long_schema
+from genemelt.operators.ingest.delivery import digest
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.partitioning import spread
 from genemelt.sources.files import Triage, write_folder
+from genemelt.sources.scratch import checkpoint_with_totals
 from genemelt.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -51,16 +55,18 @@ def land_lines(lines: DataFrame, path: str) -> LandedMatrix:
         .otherwise("landed")
     )
     landed = F.col("status") == "landed"
-    numbers = F.transform("gene_fields", lambda index: read_number(unquote(F.get(fields, index))))
+    # Most lines have no quotes, and their fields need no further look.
+    plain = F.when(text.contains('"'), F.transform(fields, unquote)).otherwise(fields)
+    numbers = F.transform("gene_fields", lambda index: read_number(F.get("plain", index)))
     values = {
-        label: F.nullif(unquote(F.get(fields, F.col("label_fields")[no])), F.lit(""))
+        label: F.nullif(F.get("plain", F.col("label_fields")[no]), F.lit(""))
         for no, label in enumerate(MATRIX_LABELS)
     }
     values["genes"] = F.col("genes")
     values["expressions"] = F.transform(numbers, lambda number: F.when(is_finite(number), number))
 
-    split = with_header.withColumn("fields", split_fields(text)).withColumn("status", status)
-    typed = split.select(
+    split = with_header.withColumn("fields", split_fields(text))
+    typed = split.withColumns({"status": status, "plain": plain}).select(
         "file_name",
         "line_no",
         "status",
@@ -73,17 +79,32 @@ def land_lines(lines: DataFrame, path: str) -> LandedMatrix:
 def melt_landed(landed: LandedMatrix) -> DataFrame:
     """One long row per non-zero cell of the landed lines, under clean gene names."""
     lines = landed.lines.accepted.withColumnRenamed("submitter_id", "sample_id")
-    named = join_lookup(lines, _gene_names(landed.headers), "file_name")
+    merges = F.size(F.array_distinct("names")) < F.size("names")
+    names, found = checkpoint_with_totals(
+        _gene_names(landed.headers), file=F.min(F.when(merges, F.col("file_name")))
+    )
+    if found["file"]:
+        log.warning("different columns are stored as one gene, as in %s", found["file"])
+    named = join_lookup(lines, names, "file_name")
     cells = F.inline(F.arrays_zip("names", "expressions")).alias("gene", "expression")
     return named.select(*LONG_LABELS, cells).where(F.col("expression") != 0)
 
 
 def ingest_lines(lines: DataFrame, landing_path: str, table: Table) -> int:
-    """Land the lines, make their cells the content of ``table`` and return its row count.
+    """Land the lines, append the cells of new files to ``table`` and return its row count.
 
-    Both steps replace their earlier output, so a second run adds nothing.
+    The table records each file by its name and a checksum of its lines, so a second run adds
+    nothing and a later delivery adds only its own files.
     """
-    table.overwrite(melt_landed(land_lines(lines, landing_path)))
+    table.create(StructType.fromDDL(long_schema()))
+    taken = {mark for token in table.tokens() for mark in token.split()}
+    checksum = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(20)"))
+    files = {digest(tuple(f)): f.file_name for f in lines.groupBy("file_name").agg(checksum).collect()}
+    landed = land_lines(lines, landing_path)
+    if new := sorted(files.keys() - taken):
+        is_new = F.array_contains(string_array(map(files.get, new)), F.col("file_name"))
+        fresh = replace(landed, headers=landed.headers.where(is_new)) if taken else landed
+        table.append(melt_landed(fresh), " ".join(new))
     rows = table.read().count()
     log.info("%s holds %d long rows", table.path, rows)
     return rows

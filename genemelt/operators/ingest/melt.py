@@ -121,14 +121,19 @@ def pack(
     matrix: Matrix,
     columns: Sequence[GeneColumn] | None = None,
     cell_sql: Callable[[GeneColumn], str] = GeneColumn.number_sql,
+    extra_sql: Sequence[str] = (),
 ) -> Strips:
-    """Pack the given gene columns, by default all, into strips. No other gene column is read."""
+    """Pack the given gene columns, by default all, into strips. No other gene column is read.
+
+    ``extra_sql`` adds columns that are computed from a row's labels or its ``_metadata``.
+    """
     columns = gene_columns(matrix) if columns is None else columns
 
     def strip(offset: int, run: Sequence[GeneColumn]) -> DataFrame:
         cells = ", ".join(map(cell_sql, run)) or "DOUBLE(NULL)"
         names = [column.source_name for column in run]
-        return matrix.samples(names, [f"{offset} AS offset", f"ARRAY({cells}) AS cells"])
+        packed = [f"{offset} AS offset", f"ARRAY({cells}) AS cells"]
+        return matrix.samples(names, [*packed, *extra_sql])
 
     if not columns:
         return Strips(strip(0, []).where(F.lit(False)), columns)

@@ -2,8 +2,9 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genemelt.functions.cells import has_value
@@ -27,6 +28,18 @@ class MergeReport:
     deleted: int
 
 
+class IncompletePurge(RuntimeError):
+    """Withdrawn rows have left the table but are still in ``files`` that it no longer uses."""
+
+    def __init__(self, table_path: str, files: list[str]):
+        super().__init__(
+            f"the purge of {table_path} is incomplete: earlier runs left withdrawn rows in "
+            f"{len(files)} unused files, such as {files[0]}. Erase what unused_files lists, or "
+            "vacuum a Delta table, and purge again"
+        )
+        self.files = files
+
+
 def append_new_samples(table: Table, matrix: Matrix) -> None:
     """Append the matrix rows whose sample the table does not hold yet."""
     new = _submitted_ids(matrix).join(
@@ -47,15 +60,10 @@ def merge_corrections(table: Table, feed: DataFrame) -> MergeReport:
     kept = F.col("kept")
     latest = latest_cells(feed).select(*LONG_COLUMNS, has_value(F.col("expression")).alias("kept"))
     winners, sent = checkpoint_with_totals(latest, kept=F.count_if(kept))
-    stored = table.read().select(*CELL_KEY)
-    matched, met = checkpoint_with_totals(
-        join_lookup(stored, winners.select(*CELL_KEY, kept), CELL_KEY).distinct(),
-        updated=F.count_if(kept),
-        deleted=F.count_if(~kept),
-    )
-    report = MergeReport(inserted=sent["kept"] - met["updated"], **met)
-
-    table.replace(matched.select(*CELL_KEY), winners.where(kept).select(*LONG_COLUMNS))
+    matched = table.replace(winners.select(*CELL_KEY), winners.where(kept).select(*LONG_COLUMNS))
+    met = winners.select(*CELL_KEY, kept).join(matched, list(CELL_KEY), "semi")
+    updated, deleted = met.agg(F.count_if(kept), F.count_if(~kept)).first()
+    report = MergeReport(sent["kept"] - updated, updated, deleted)
     log.info("merged into %s: %s", table.path, report)
     return report
 
@@ -78,23 +86,45 @@ def relabel_samples(table: Table, sheet: DataFrame) -> int:
     return changed_rows
 
 
-def purge_withdrawn(table: Table, sheet: DataFrame, purge_log: Table) -> list[str]:
-    """Rewrite the table's files without the samples whose consent is currently withdrawn.
+def purge_withdrawn(table: Table, sheet: DataFrame, purge_log: Table) -> None:
+    """Remove the samples whose consent is currently withdrawn from the table and from its files.
 
-    ``purge_log`` gets each sample's ``deleted_rows`` first, so no deletion goes unrecorded.
-    Returns the unused files that earlier runs wrote. No reader sees them, but they may hold purged
-    rows, and erasing them is left to the owner of the storage.
+    ``purge_log`` gets each sample's ``deleted_rows`` first, so no deletion goes unrecorded, and
+    marks the sample ``erased`` once no file in storage holds it. Only files that this run wrote are
+    erased here. If older ones still hold withdrawn rows, this raises ``IncompletePurge``; it
+    succeeds when it is run again after the storage's owner has erased them.
     """
-    withdrawn = current_records(sheet, "withdrawn").where("withdrawn")
+    withdrawn = current_records(sheet, "withdrawn").where("withdrawn").select("sample_id")
     sizes = table.read().groupBy("sample_id").agg(F.count("*").alias("deleted_rows"))
-    purged = checkpoint(sizes.join(withdrawn, "sample_id", "semi"))
+    found = sizes.join(withdrawn, "sample_id", "semi")
+    purged = checkpoint(found.withColumn("erased", F.lit(False)))
     purge_log.create(purged.schema).replace(purged.select("sample_id"), purged)
     table.replace(purged.select("sample_id"))
     table.erase_own_unused_files()
-    remaining = table.unused_files()
-    if remaining:
-        log.warning("%d unused files of %s are still in storage", len(remaining), table.path)
-    return remaining
+
+    leftovers = table.leftover_rows()
+    if leftovers.inputFiles():
+        held = leftovers.select("sample_id", "_metadata.file_path").distinct()
+        files = held.join(withdrawn, "sample_id", "semi").select("file_path").distinct().collect()
+        if files:
+            raise IncompletePurge(table.path, sorted(file for (file,) in files))
+    purge_log.overwrite(purge_log.read().withColumn("erased", F.lit(True)))
+
+
+def describe_versions(table: Table) -> DataFrame:
+    """Each readable version's ``operation``, ``stored_rows``, ``samples`` and ``row_change``."""
+    sizes = [
+        table.read(number).agg(
+            F.lit(number).alias("version_no"),
+            F.lit(operation).alias("operation"),
+            F.count("*").alias("stored_rows"),
+            F.count_distinct("sample_id").alias("samples"),
+        )
+        for number, operation in enumerate(table.history())
+        if operation != "expired"
+    ]
+    before = F.lag("stored_rows", default=0).over(Window.orderBy("version_no"))
+    return reduce(DataFrame.union, sizes).withColumn("row_change", F.col("stored_rows") - before)
 
 
 def _submitted_ids(matrix: Matrix) -> DataFrame:

@@ -19,20 +19,23 @@ def ingest_matrix_batched(
     data_dir: str,
     output: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Append the wide matrix to a long table in batches of gene columns; return that table."""
     data = Dataset(spark, data_dir)
     output = data.output(output, "long-table")
-    ingest_matrix(spark, data.path("expression_matrix"), output, batch_size)
-    return open_table(spark, output).read()
+    ingest_matrix(spark, data.path("expression_matrix"), output, batch_size, table_format)
+    return open_table(spark, output, table_format).read()
 
 
 LONG_ROWS_SQL = f"WITH {MATRIX_CELLS} SELECT * FROM melted"
 
 
-def ingest_and_verify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_and_verify(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Ingest the matrix and check, gene by gene, that storage gives back exactly its cells."""
-    stored = ingest_matrix_batched(spark, data_dir, output)
+    stored = ingest_matrix_batched(spark, data_dir, output, table_format=table_format)
     return verify_ingest(Dataset(spark, data_dir).matrix, stored)
 
 
@@ -47,13 +50,15 @@ def ingest_matrix_chunked(
     data_dir: str,
     output: str | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunks_per_append: int | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Append the matrix to a float table in chunks of samples, with a progress table beside it."""
     data = Dataset(spark, data_dir)
     output = data.output(output, "chunked-ingest")
-    table, progress = open_table(spark, f"{output}/long"), open_table(spark, f"{output}/progress")
+    table, progress = (open_table(spark, f"{output}/{n}", table_format) for n in ("long", "progress"))
     delivery = Delivery.read(spark, data.path("expression_matrix"))
-    append_chunks(delivery, table, progress, chunk_rows)
+    append_chunks(delivery, table, progress, chunk_rows, chunks_per_append=chunks_per_append)
     return table.read()
 
 
@@ -63,6 +68,20 @@ SELECT sample_id, cancer, tumor, source_name AS gene, {NARROWED} AS expression
 FROM cells WHERE expression <> 0 AND NOT isnan(expression)"""
 
 
+def ingest_progress_log(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunks_per_append: int | None = None,
+    table_format: str = "parquet",
+) -> DataFrame:
+    """Run the chunked ingest and return its log: each chunk's samples, rows, percent and times."""
+    output = Dataset(spark, data_dir).output(output, "chunked-ingest")
+    ingest_matrix_chunked(spark, data_dir, output, chunk_rows, chunks_per_append, table_format)
+    return open_table(spark, f"{output}/progress", table_format).read().drop("samples")
+
+
 def export_long_parquet(
     spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
 ) -> DataFrame:
@@ -128,12 +147,12 @@ FROM checked LEFT JOIN landed USING (file_name, line_no)"""
 
 
 def csv_to_long_end_to_end(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Land CSV deliveries, melt them into a long table and count it; return that table."""
     data = Dataset(spark, data_dir)
     output = data.output(output, "csv-ingest")
-    table = open_table(spark, f"{output}/long")
+    table = open_table(spark, f"{output}/long", table_format)
     ingest_lines(data.read("matrix_csv_lines"), f"{output}/landing", table)
     return table.read()
 

@@ -12,10 +12,14 @@ from genemelt.sources.client import DEFAULT_ROW_LIMIT, from_local_frame
 
 
 def load_count_and_sample(
-    spark: SparkSession, data_dir: str, sample_id: str = EXAMPLE_SAMPLE
+    spark: SparkSession,
+    data_dir: str,
+    sample_id: str = EXAMPLE_SAMPLE,
+    max_rows: int = DEFAULT_ROW_LIMIT,
 ) -> DataFrame:
     """Count the long table and fetch one sample; return its rows with both row counts."""
-    loaded = lookup.load_sample(spark, Dataset(spark, data_dir).path("gene_expression"), sample_id)
+    path = Dataset(spark, data_dir).path("gene_expression")
+    loaded = lookup.load_sample(spark, path, sample_id, max_rows=max_rows)
     counts = {"table_rows": loaded.table_rows, "sample_rows": len(loaded.local)}
     return loaded.rows.withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
 

@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from genemelt.operators import health, layout, updates
 from genemelt.operators.cohorts import cancer_summary
 from genemelt.operators.gene_names import harmonize
+from genemelt.operators.ingest.batched import append_batches
+from genemelt.operators.ingest.delivery import Delivery
+from genemelt.operators.release import publish_release
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CURRENT_RECORDS, HAS_VALUE, MATRIX_CELLS, WINNERS
 from genemelt.sources.files import write_folder
-from genemelt.sources.tables import ParquetTable, Table, open_table
+from genemelt.sources.tables import Table, open_table
 
 
-def append_new_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def append_new_samples(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Append only those matrix samples that the long table does not hold yet."""
     data = Dataset(spark, data_dir)
-    table = _stored_table(data, output)
+    table = _stored_table(data, output, table_format)
     updates.append_new_samples(table, data.matrix)
     return table.read()
 
@@ -31,11 +36,11 @@ SELECT * FROM melted ANTI JOIN gene_expression USING (sample_id) WHERE sample_id
 
 
 def replace_resubmitted_samples(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Upsert the matrix by sample: resubmitted samples replace their rows, new ones are added."""
     data = Dataset(spark, data_dir)
-    table = _stored_table(data, output)
+    table = _stored_table(data, output, table_format)
     updates.replace_samples(table, data.matrix)
     return table.read()
 
@@ -48,11 +53,11 @@ SELECT * FROM melted WHERE sample_id IS NOT NULL"""
 
 
 def merge_cell_corrections(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Merge the feed into the long table cell by cell, with updates, inserts and deletes."""
     data = Dataset(spark, data_dir)
-    table = _stored_table(data, output)
+    table = _stored_table(data, output, table_format)
     updates.merge_corrections(table, data.read("expression_feed"))
     return table.read()
 
@@ -64,10 +69,12 @@ UNION ALL
 SELECT sample_id, cancer, tumor, gene, expression::DOUBLE FROM winners WHERE {HAS_VALUE}"""
 
 
-def relabel_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def relabel_samples(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Carry corrected labels from the sample sheet into every stored row of a sample."""
     data = Dataset(spark, data_dir)
-    table = _stored_table(data, output)
+    table = _stored_table(data, output, table_format)
     updates.relabel_samples(table, data.sheet)
     return table.read()
 
@@ -80,12 +87,16 @@ FROM gene_expression AS cell LEFT JOIN current_records AS record USING (sample_i
 
 
 def purge_withdrawn_samples(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
-    """Delete the rows of patients who withdrew consent, and log them under ``purged``."""
+    """Delete the rows of patients who withdrew consent, and log them in ``OUTPUT-purged``.
+
+    Fails, after the delete, while files that earlier runs wrote still hold such rows.
+    """
     data = Dataset(spark, data_dir)
-    table = _stored_table(data, output)
-    updates.purge_withdrawn(table, data.sheet, open_table(spark, f"{table.path}/purged"))
+    table = _stored_table(data, output, table_format)
+    purge_log = open_table(spark, f"{table.path}-purged", table_format)
+    updates.purge_withdrawn(table, data.sheet, purge_log)
     return table.read()
 
 
@@ -95,6 +106,33 @@ SELECT * FROM gene_expression
 ANTI JOIN (SELECT sample_id FROM current_records WHERE withdrawn) USING (sample_id)"""
 
 
+def roll_back_matrix_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "auto"
+) -> DataFrame:
+    """Load the matrix into the long table, undo that load, and show what every version held."""
+    data = Dataset(spark, data_dir)
+    table = _stored_table(data, output, table_format)
+    before = len(table.history()) - 1
+    delivery = Delivery.read(spark, data.path("expression_matrix"))
+    append_batches(delivery, table, concurrent_batches=1)
+    table.restore(before)
+    return updates.describe_versions(table)
+
+
+VERSIONS_SQL = f"""
+WITH {MATRIX_CELLS},
+loaded AS (
+    SELECT 0 AS batch_no, sample_id FROM gene_expression
+    UNION ALL SELECT batch_no, sample_id FROM cells WHERE expression <> 0),
+versions AS (
+    SELECT 0 AS version_no, 'create' AS operation, 0 AS last_batch
+    UNION SELECT batch_no, 'append', batch_no FROM gene_columns
+    UNION SELECT max(batch_no) + 1, 'restore', 0 FROM gene_columns)
+SELECT version_no, operation, count(*) AS stored_rows, count(DISTINCT sample_id) AS samples,
+       count(*) - lag(count(*), 1, 0) OVER (ORDER BY version_no) AS row_change
+FROM versions JOIN loaded ON batch_no <= last_batch GROUP BY version_no, operation"""
+
+
 def sample_consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each sample's data is held, and whether the sample sheet allows that."""
     data = Dataset(spark, data_dir)
@@ -121,11 +159,11 @@ WHERE sample_id IS NOT NULL"""
 
 
 def compact_rerun_duplicates(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Store one copy of each long row in even files; return the rows with how often they came."""
     data = Dataset(spark, data_dir)
-    table = open_table(spark, data.output(output, "compacted"))
+    table = open_table(spark, data.output(output, "compacted"), table_format)
     distinct, _ = layout.compact(data.long_rows, table)
     return distinct
 
@@ -174,6 +212,22 @@ SELECT sample_id, cancer, tumor, if(n = 1, approved, gene) AS gene, expression,
 FROM gene_expression LEFT JOIN matches USING (gene)"""
 
 
+def publish_curated_release(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "auto"
+) -> DataFrame:
+    """Publish consenting samples under current labels and approved gene names, for other tools."""
+    data = Dataset(spark, data_dir)
+    catalog, output = data.read("gene_catalog"), data.output(output, "release")
+    return publish_release(data.long_rows, data.sheet, catalog, output, table_format)
+
+
+RELEASED_ROWS_SQL = f"""
+WITH {CURRENT_RECORDS}
+SELECT sample_id, record.cancer, record.tumor, gene, max(expression) AS expression
+FROM ({HARMONIZED_ROWS_SQL}) JOIN current_records AS record USING (sample_id)
+WHERE isfinite(expression) AND expression <> 0 AND withdrawn IS NOT TRUE GROUP BY ALL"""
+
+
 def sample_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find samples that reruns duplicated, stopped loads cut short or later loads contradicted."""
     return health.load_health(Dataset(spark, data_dir).long_rows)
@@ -232,8 +286,8 @@ SELECT gene, count(DISTINCT sample_id) AS samples, count(*) AS measurements,
 FROM replicates GROUP BY gene"""
 
 
-def _stored_table(data: Dataset, path: str | None) -> Table:
-    table = ParquetTable(data.spark, data.output(path, "long-table"))
+def _stored_table(data: Dataset, path: str | None, table_format: str) -> Table:
+    table = open_table(data.spark, data.output(path, "long-table"), table_format)
     if not table.exists():
         table.append(data.long_rows)
     return table

@@ -2,9 +2,12 @@
 
 import logging
 import os
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -17,6 +20,22 @@ def write_folder(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def list_files(spark: SparkSession, folder: str) -> set[str] | None:
+    """The URIs of the finished files under a folder, or ``None`` if there is no such folder."""
+    try:
+        # Given one path, Spark first looks for a stream's log there and prints its failure.
+        return set(spark.read.text([folder, folder], recursiveFileLookup=True).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def as_path(uri: str) -> str:
+    """Spark names files by URIs, but opens them by glob patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def outside_input(output: str, source: str) -> str:
     """``output``, unless replacing what it holds would delete ``source`` before that is read."""
     if f"{os.path.abspath(source)}/".startswith(f"{os.path.abspath(output).rstrip('/')}/"):

@@ -5,17 +5,27 @@ each place where the scan occurs. At 20,000 columns that takes longer than readi
 ``Matrix`` opens its files under just the columns that are asked for.
 """
 
-import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
+from pyspark.sql.types import (
+    DoubleType,
+    FloatType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from genemelt.functions.names import quoted
 from genemelt.model import LONG_LABELS, MATRIX_LABELS
+from genemelt.sources.files import as_path
 
-log = logging.getLogger(__name__)
+CASE_SENSITIVE = "spark.sql.caseSensitive"
 
 
 @dataclass(frozen=True)
@@ -31,14 +41,28 @@ class Matrix:
             raise ValueError(f"the matrix lacks the label columns {', '.join(missing)}")
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "Matrix":
-        """The matrix in a Parquet file or folder, with the genes of all its files."""
-        return cls.from_files(spark, [path], _stored_schema(spark, path))
-
-    @classmethod
-    def from_files(cls, spark: SparkSession, paths: Sequence[str], schema: StructType) -> "Matrix":
-        """The matrix in some Parquet files, under a given schema."""
-        return cls(spark, schema, lambda wanted: spark.read.schema(wanted).parquet(*paths))
+    def read(cls, spark: SparkSession, *paths: str) -> "Matrix":
+        """The matrix in some Parquet files or folders, with the genes of all its files.
+
+        A column whose type differs between files is read as a double, or as text if any has text.
+        Columns that differ only in case need a case-sensitive session, so such a matrix gets one of
+        its own, and the caller's stays as it is.
+        """
+        try:
+            groups = _files_by_schema(spark, paths)
+        except AnalysisException as error:
+            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+            spark = _case_sensitive_twin(spark)
+            groups = _files_by_schema(spark, paths)
+        if len(groups) == 1:
+            return cls(spark, *groups, lambda wanted: spark.read.schema(wanted).parquet(*paths))
+
+        def scan(wanted: StructType) -> DataFrame:
+            parts = [_read_as(spark, files, own, wanted) for own, files in groups.items()]
+            return reduce(DataFrame.union, parts)
+
+        return cls(spark, _common_schema(groups), scan)
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Matrix":
@@ -51,7 +75,7 @@ class Matrix:
 
     def whole(self) -> DataFrame:
         """All columns."""
-        return self.scan(self.schema)
+        return self.scan(self.schema).drop("_metadata")
 
     def labels_and(self, columns: Iterable[str] = ()) -> DataFrame:
         """A frame from which to select the label columns and the given ones."""
@@ -64,13 +88,56 @@ class Matrix:
         return self.labels_and(columns).selectExpr(*labels, *expressions)
 
 
-def _stored_schema(spark: SparkSession, path: str) -> StructType:
-    """Spark reads columns that differ only in case in no other than a case-sensitive session."""
+def _files_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[StructType, list[str]]:
+    """Halve the files until each group's schemas merge, which for most matrices is at once."""
     try:
-        return spark.read.parquet(path, mergeSchema=True).schema
-    except AnalysisException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+        return {spark.read.parquet(*paths, mergeSchema=True).schema: list(paths)}
+    except Exception as error:
+        # The failure has another class in a task, on the client and on a remote session.
+        if "CANNOT_MERGE" not in str(error):
             raise
-    log.warning("%s has columns that differ only in case; the session is now case-sensitive", path)
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    return spark.read.parquet(path, mergeSchema=True).schema
+    files = sorted(map(as_path, spark.read.text(list(paths)).inputFiles()))
+    groups = defaultdict(list)
+    for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+        for schema, members in _files_by_schema(spark, half).items():
+            groups[schema] += members
+    return groups
+
+
+def _common_schema(schemas: Iterable[StructType]) -> StructType:
+    types = defaultdict(set)
+    for field in (field for schema in schemas for field in schema):
+        types[field.name].add(field.dataType)
+    common = []
+    for name, found in types.items():
+        numeric = name not in MATRIX_LABELS and all(isinstance(t, NumericType) for t in found)
+        widest = DoubleType() if numeric else StringType()
+        common.append(StructField(name, found.pop() if len(found) == 1 else widest))
+    return StructType(common)
+
+
+def _read_as(
+    spark: SparkSession, files: list[str], own: StructType, wanted: StructType
+) -> DataFrame:
+    """Files of one schema under the ``wanted`` types, with their ``_metadata``."""
+    stored = {field.name: field for field in own}
+
+    def converted(field: StructField) -> str:
+        value, had = quoted(field.name), stored.get(field.name, field).dataType
+        if had != field.dataType and isinstance(had, FloatType):
+            value = f"DOUBLE({value})"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+    rows = spark.read.schema(StructType([stored.get(f.name, f) for f in wanted])).parquet(*files)
+    return rows.selectExpr(*map(converted, wanted), "_metadata")
+
+
+def _case_sensitive_twin(spark: SparkSession) -> SparkSession:
+    if not hasattr(spark, "newSession"):
+        raise ValueError(f"matrix columns differ only in case; set {CASE_SENSITIVE} to true")
+    twin = spark.newSession()
+    inherited = twin.conf.getAll
+    for name, value in (spark.conf.getAll | {CASE_SENSITIVE: "true"}).items():
+        if inherited.get(name) != value:
+            twin.conf.set(name, value)
+    return twin

@@ -5,7 +5,7 @@ it for plain Parquet files. Appends may run side by side; other changes need a s
 """
 
 import json
-import logging
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection
@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from genemelt.functions.names import quoted
 from genemelt.operators.joins import Lookup, join_null_safe
-
-log = logging.getLogger(__name__)
+from genemelt.sources.files import list_files
+from genemelt.sources.scratch import checkpoint
 
 
 class Table(ABC):
@@ -29,13 +29,17 @@ class Table(ABC):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether the folder holds a table."""
+
     @abstractmethod
     def create(self, schema: StructType) -> "Table":
         """Create the table, empty, unless it exists already."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows that the table holds now, or held at a ``version``."""
 
     @abstractmethod
     def tokens(self) -> set[str]:
@@ -50,16 +54,28 @@ class Table(ABC):
         """Make ``rows`` the table's only content."""
 
     @abstractmethod
-    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> DataFrame:
         """In one step, delete the rows that match a row of ``keys`` and add ``rows``.
 
-        Rows match on all columns of ``keys``, and null matches null.
+        Rows match on all columns of ``keys``, and null matches null. Returns the keys that matched.
         """
 
+    @abstractmethod
+    def history(self) -> list[str]:
+        """The operation that made each version, from version 0."""
+
+    @abstractmethod
+    def restore(self, version: int) -> None:
+        """Add a version with an earlier one's rows. The appends undone by it may be made again."""
+
     @abstractmethod
     def unused_files(self) -> list[str]:
         """The data files that no reader sees: replaced ones, and those of unfinished changes."""
 
+    @abstractmethod
+    def leftover_rows(self) -> DataFrame:
+        """A scan that includes all files which are still in storage but no longer in the table."""
+
     @abstractmethod
     def erase_own_unused_files(self) -> None:
         """Erase the unused files that this very object wrote, and no others."""
@@ -79,7 +95,6 @@ class ParquetTable(Table):
         self._known_records: dict[str, dict] = {}
 
     def exists(self) -> bool:
-        """Whether the folder holds a table."""
         return bool(self._records())
 
     def create(self, schema: StructType) -> "ParquetTable":
@@ -87,8 +102,8 @@ class ParquetTable(Table):
             self.commit(schema)
         return self
 
-    def read(self) -> DataFrame:
-        records = self._records()
+    def read(self, version: int | None = None) -> DataFrame:
+        records = self._records() if version is None else self._records_up_to(version)
         # Spark asks the storage about every path that it is given, so intact folders go as one.
         thinned = {dirname(name) for record in records for name in record["removed"]}
         live = _live_files(records)
@@ -96,35 +111,69 @@ class ParquetTable(Table):
         return self._read_files(self._schema(records), paths)
 
     def tokens(self) -> set[str]:
-        return {record["token"] for record in self._records()} - {None}
+        return _standing_tokens(self._records())
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         records = self._records()
-        if token is None or all(record["token"] != token for record in records):
+        if token not in _standing_tokens(records):
             self.commit(rows.schema, self._write_files(rows, records), token=token)
 
     def overwrite(self, rows: DataFrame) -> None:
         records = self._records()
         self.commit(rows.schema, self._write_files(rows, records), _live_files(records))
 
-    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Only the files that hold a matching row are written again."""
-        records = self._records()
+    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """One scan finds the matches and their files, and only those files are read again.
+
+        Keys too many to broadcast are first matched on their leading column, so that the rows of
+        other samples are never shuffled. That may rewrite a file too many.
+        """
+        records, on, deleted = self._records(), keys.columns, Lookup.of(keys)
         schema, live = self._schema(records), _live_files(records)
-        touched, kept = [], self._read_files(schema, [])
-        if live:
-            deleted = Lookup.of(keys)
-            touched = _files_holding(self._read_files(schema, live), deleted)
-            rewritten = self._read_files(schema, touched)
-            kept = join_null_safe(rewritten, deleted.side, keys.columns, "anti")
+        if not live:
+            if rows is not None:
+                self.append(rows)
+            return deleted.stored.limit(0)
+        exact = deleted.is_small or len(on) == 1
+        sieve = deleted if exact else Lookup.of(deleted.stored.select(on[0]).distinct())
+        file = F.substring_index("_metadata.file_path", "/", -2)
+        located = self._read_files(schema, live).withColumn("_file", file)
+        caught = join_null_safe(located, sieve.side, sieve.stored.columns, "semi")
+        caught = checkpoint(caught.select(*on, "_file").distinct() if exact else caught)
+        touched = [name for (name,) in caught.select("_file").distinct().collect()]
+
+        rewritten = self._read_files(schema, touched)
+        kept = join_null_safe(rewritten, sieve.side, sieve.stored.columns, "anti")
+        if not exact:
+            kept = kept.union(join_null_safe(caught.drop("_file"), deleted.side, on, "anti"))
+            caught = join_null_safe(caught.select(*on).distinct(), deleted.side, on, "semi")
         if touched or rows is not None:
             written = kept if rows is None else kept.unionByName(rows)
             self.commit(schema, self._write_files(written, records), touched)
+        return caught.select(*on).distinct()
+
+    def history(self) -> list[str]:
+        def operation(record: dict) -> str:
+            if "restores" in record:
+                return "restore"
+            return "rewrite" if record["removed"] else "append"
+
+        return [operation(record) if no else "create" for no, record in enumerate(self._records())]
+
+    def restore(self, version: int) -> None:
+        then, now = _live_files(self._records_up_to(version)), _live_files(self._records())
+        if not then <= self._list("data"):
+            raise FileNotFoundError(f"files of version {version} of {self.path} have been erased")
+        self.commit(self._schema(self._records()), then - now, now - then, restores=version)
 
     def unused_files(self) -> list[str]:
         unused = self._list("data") - _live_files(self._records())
         return sorted(map(self._data_path, unused))
 
+    def leftover_rows(self) -> DataFrame:
+        records = self._records()
+        return self._read_files(self._schema(records), self._list("data") - _live_files(records))
+
     def erase_own_unused_files(self) -> None:
         # Spark has no call that deletes a file, and a remote session no way to Hadoop's.
         if context := getattr(self.spark, "sparkContext", None):
@@ -138,11 +187,14 @@ class ParquetTable(Table):
         added: Collection[str] = (),
         removed: Collection[str] = (),
         token: str | None = None,
+        **details: int,
     ) -> None:
         """Publish a change. Its record is a single small file, which appears all at once."""
         if removed and not set(removed) <= _live_files(self._records()):
             raise RuntimeError(f"another job has rewritten {self.path} meanwhile; run this again")
-        record = {
+        record = details | {
+            # A change follows all that it has seen. The clock only orders simultaneous appends.
+            "place": [len(self._known_records), time.time_ns()],
             "schema": schema.jsonValue(),
             "added": sorted(added),
             "removed": sorted(removed),
@@ -154,23 +206,26 @@ class ParquetTable(Table):
         self._known_records[name] = record
 
     def _records(self) -> list[dict]:
-        """All records. One never changes, so only those that are new to this object are read."""
+        """All records in order. One never changes, so only those new to this object are read."""
         names = set(map(dirname, self._list("commits")))
         if unread := [f"{self.path}/commits/{name}" for name in names - set(self._known_records)]:
             folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
             records = self.spark.read.text(unread).select(folder, "value")
             self._known_records |= {name: json.loads(text) for name, text in records.collect()}
-        return [self._known_records[name] for name in sorted(names)]
+        known = [self._known_records[name] for name in names]
+        # Records of version 0.1 have no place. They come first, and among them order is immaterial.
+        return sorted(known, key=lambda record: record.get("place", []))
+
+    def _records_up_to(self, version: int) -> list[dict]:
+        records = self._records()
+        if not 0 <= version < len(records):
+            raise ValueError(f"the table at {self.path} has no version {version}")
+        return records[: version + 1]
 
     def _list(self, folder: str) -> set[str]:
         """The finished files under one of the table's folders, each as ``parent/file``."""
-        try:
-            found = self.spark.read.text(f"{self.path}/{folder}", recursiveFileLookup=True)
-            return {"/".join(file.split("/")[-2:]) for file in found.inputFiles()}
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return set()
+        found = list_files(self.spark, f"{self.path}/{folder}") or ()
+        return {"/".join(file.split("/")[-2:]) for file in found}
 
     def _schema(self, records: list[dict]) -> StructType:
         if not records:
@@ -197,45 +252,79 @@ class ParquetTable(Table):
 class DeltaTable(Table):
     """A Delta Lake table. The session needs Delta's jars and ``session.DELTA_SETTINGS``."""
 
+    def exists(self) -> bool:
+        return list_files(self.spark, f"{self.path}/_delta_log") is not None
+
     def create(self, schema: StructType) -> "DeltaTable":
         self.spark.createDataFrame([], schema).write.save(self.path, "delta", "ignore")
         return self
 
-    def read(self) -> DataFrame:
-        return self.spark.read.load(self.path, "delta")
+    def read(self, version: int | None = None) -> DataFrame:
+        options = {} if version is None else {"versionAsOf": version}
+        return self.spark.read.load(self.path, "delta", **options)
 
     def tokens(self) -> set[str]:
-        history = self.spark.sql(f"DESCRIBE HISTORY {self._name}").select("userMetadata")
-        return {commit.userMetadata for commit in history.collect()} - {None}
+        return _standing_tokens(self._commits())
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        once = {"txnAppId": token, "txnVersion": 0, "userMetadata": token} if token else {}
+        once = {}
+        if token:
+            commits = self._commits() if self.exists() else []
+            if token in _standing_tokens(commits):
+                return
+            # Delta remembers a transaction across a restore, so each restore begins a new series.
+            series = max((c["version"] for c in commits if "restores" in c), default=0)
+            once = {"txnAppId": token, "txnVersion": series, "userMetadata": token}
         rows.write.save(self.path, "delta", "append", **once)
 
     def overwrite(self, rows: DataFrame) -> None:
         rows.write.save(self.path, "delta", "overwrite")
 
-    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        added = self.read().limit(0) if rows is None else rows
+    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        before = self.read(self._commits()[-1]["version"])
+        added = before.limit(0) if rows is None else rows
         changes = added.withColumn("_delete", F.lit(False)).unionByName(
             keys.distinct().withColumn("_delete", F.lit(True)), allowMissingColumns=True
         )
         same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys.columns))
         columns = list(map(quoted, added.columns))
-        changes.sparkSession.sql(
+        self.spark.sql(
             f"MERGE INTO {self._name} old USING {{changes}} new ON new._delete AND {same_key} "
             "WHEN MATCHED THEN DELETE "
             f"WHEN NOT MATCHED AND NOT new._delete THEN INSERT ({', '.join(columns)}) "
             f"VALUES ({', '.join(f'new.{column}' for column in columns)})",
             changes=changes,
         )
+        return join_null_safe(before.select(*keys.columns).distinct(), keys, keys.columns, "semi")
+
+    def history(self) -> list[str]:
+        """Versions that Delta no longer keeps are listed as expired."""
+        kept = {commit["version"]: commit["operation"] for commit in self._commits()}
+        return [kept.get(version, "expired") for version in range(max(kept) + 1)]
+
+    def restore(self, version: int) -> None:
+        self.spark.sql(f"RESTORE TABLE {self._name} TO VERSION AS OF {version:d}")
 
     def unused_files(self) -> list[str]:
         """Files that are still kept for time travel are not among them."""
         return [file.path for file in self.spark.sql(f"VACUUM {self._name} DRY RUN").collect()]
 
+    def leftover_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.read().schema).parquet(f"{self.path}/*.parquet")
+
     def erase_own_unused_files(self) -> None:
-        log.warning("replaced rows stay in the files of %s until it is vacuumed", self.path)
+        """Delta's files are left to ``VACUUM``."""
+
+    def _commits(self) -> list[dict]:
+        commits = []
+        for row in self.spark.sql(f"DESCRIBE HISTORY {self._name}").orderBy("version").collect():
+            commit = {"version": row.version, "token": row.userMetadata, "operation": "rewrite"}
+            if row.operation == "RESTORE":
+                commit.update(operation="restore", restores=int(row.operationParameters["version"]))
+            elif row.version == 0 or row.operationParameters.get("mode") == "Append":
+                commit.update(operation="append" if row.version else "create")
+            commits.append(commit)
+        return commits
 
     @property
     def _name(self) -> str:
@@ -245,16 +334,25 @@ class DeltaTable(Table):
 TABLE_FORMATS = {"parquet": ParquetTable, "delta": DeltaTable}
 
 
-def open_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
-    """The table at ``path``, which need not exist yet."""
+def chosen_format(spark: SparkSession, table_format: str) -> str:
+    """A valid format as it is; ``auto`` is Delta where the session offers it, or else Parquet."""
+    if table_format == "auto":
+        return "delta" if "io.delta" in spark.conf.get("spark.sql.extensions", "") else "parquet"
     if table_format not in TABLE_FORMATS:
-        raise ValueError(f"table format must be one of {sorted(TABLE_FORMATS)}: {table_format!r}")
-    return TABLE_FORMATS[table_format](spark, path)
+        raise ValueError(f"table format must be one of auto, delta, parquet: {table_format!r}")
+    return table_format
+
+
+def open_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
+    """The table at ``path``. One that exists keeps its format; a new one gets ``table_format``."""
+    wanted = TABLE_FORMATS[chosen_format(spark, table_format)]
+    others = (kind(spark, path) for kind in TABLE_FORMATS.values() if kind is not wanted)
+    return next((table for table in others if table.exists()), None) or wanted(spark, path)
 
 
 def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
-    """The rows at ``path``, be it a table or just a Parquet file or folder."""
-    if table_format == "parquet":
+    """The rows at ``path``, be it a table of either format or just a Parquet file or folder."""
+    if table_format != "delta" and not DeltaTable(spark, path).exists():
         try:
             # Until it is asked for the columns, a remote session does not look at the files.
             if (rows := spark.read.parquet(path)).columns:
@@ -266,20 +364,21 @@ def read_table(spark: SparkSession, path: str, table_format: str = "parquet") ->
     return open_table(spark, path, table_format).read()
 
 
-def _live_files(records: list[dict]) -> set[str]:
-    added = {name for record in records for name in record["added"]}
-    return added - {name for record in records for name in record["removed"]}
+def _in_force(records: list[dict]) -> list[dict]:
+    """The changes that no later restore has undone."""
+    standing, wanted = [], None
+    for number, record in reversed(list(enumerate(records))):
+        if wanted is None or record.get("version", number) <= wanted:
+            wanted = record.get("restores")
+            standing += [record] if wanted is None else []
+    return standing
 
 
-def _files_holding(rows: DataFrame, keys: Lookup) -> list[str]:
-    """At most one name per data file, which is what Spark's own file listing holds anyway.
+def _standing_tokens(records: list[dict]) -> set[str]:
+    return {record["token"] for record in _in_force(records)} - {None}
 
-    Keys too many to broadcast are matched on their first column alone, once per value and file.
-    That may name a file too many, but spares a shuffle of the whole table.
-    """
-    on = keys.stored.columns if keys.is_small else keys.stored.columns[:1]
-    held, wanted = rows.select(*on, F.col("_metadata.file_path").alias("_file")), keys.side
-    if not keys.is_small:
-        held, wanted = held.distinct(), keys.stored.select(*on).distinct()
-    files = join_null_safe(held, wanted, on, "semi").select("_file").distinct()
-    return [name for (name,) in files.select(F.substring_index("_file", "/", -2)).collect()]
+
+def _live_files(records: list[dict]) -> set[str]:
+    standing = _in_force(records)
+    added = {name for record in standing for name in record["added"]}
+    return added - {name for record in standing for name in record["removed"]}

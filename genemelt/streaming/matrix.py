@@ -1,37 +1,32 @@
 """Continuous ingest of wide matrix files."""
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from genemelt.model import MATRIX_LABELS, long_schema
+from genemelt.model import long_schema
+from genemelt.operators.ingest.delivery import MatrixFile
 from genemelt.operators.ingest.melt import melt, strip_sized_splits
+from genemelt.sources.files import as_path
 from genemelt.sources.matrices import Matrix
 from genemelt.streaming.runner import Output, read_arrivals
 
 
-def ingest_arrivals(path: str, schema: StructType, output: Output) -> StreamingQuery:
+def ingest_arrivals(path: str, output: Output) -> StreamingQuery:
     """Melt the files that land under ``path`` and append them to table ``long``, each once.
 
-    The stream tells which files make up a batch, and these are then melted as any matrix is. A
-    stream of whole rows would plan all their columns again for every strip of every batch.
+    The stream only tells which files make up a batch. These are then melted as any matrix is, under
+    their own schema, so later files may bring new genes. The table records which files it holds, so
+    neither a replayed batch nor a lost checkpoint stores one twice.
     """
     table = output.table("long").create(StructType.fromDDL(long_schema()))
-    labels = StructType([schema[label] for label in MATRIX_LABELS])
-    arrivals = read_arrivals(output.spark, path, labels).select("_metadata.file_path")
+    taken = {mark for token in table.tokens() for mark in token.split()}
+    arrivals = read_arrivals(output.spark, path, "submitter_id string").select("_metadata")
 
-    def write(batch: DataFrame, batch_no: int) -> None:
-        files = [_as_path(uri) for (uri,) in batch.distinct().collect()]
-        matrix = Matrix.from_files(output.spark, files, schema)
-        with strip_sized_splits(matrix):
-            table.append(melt(matrix), f"stream batch {batch_no}")
+    def write(batch: DataFrame, _batch_no: int) -> None:
+        if files := [file for file in MatrixFile.all_of(batch) if file.mark not in taken]:
+            matrix = Matrix.read(output.spark, *(as_path(file.uri) for file in files))
+            with strip_sized_splits(matrix):
+                table.append(melt(matrix), " ".join(file.mark for file in files))
 
     return output.start(arrivals, "long", "append", write)
-
-
-def _as_path(uri: str) -> str:
-    """Spark names files by URIs, but opens them by glob patterns."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -276,3 +276,10 @@ def _gene_sets(random: np.random.Generator) -> pa.Table:
     panel = ("zovak1", "zovak1", "A_B", "a_b_2", "té_xt", "G1", "unmeasured", None)
     members += [("core_panel", gene) for gene in panel] + [("dead", "silent"), ("void", None)]
     return _table("set_name string, gene string", members)
+
+
+def deliver(inbox: Path, sample_id: str, **genes: object) -> None:
+    """Let a matrix file with one sample land in a folder."""
+    inbox.mkdir(exist_ok=True)
+    row = {"submitter_id": [sample_id], "cancer": "VORN", "tumor": "normal", **genes}
+    pd.DataFrame(row).to_parquet(inbox / f"{sample_id}.parquet")

@@ -1,8 +1,10 @@
 """Batched, chunked and CSV ingests store every cell once, also across stops and reruns."""
 
 import logging
+from contextlib import nullcontext
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +16,13 @@ from genemelt.operators.ingest.delivery import Delivery
 from genemelt.operators.ingest.export import export_long
 from genemelt.operators.ingest.landing import ingest_lines, land_lines
 from genemelt.operators.ingest.melt import melt
+from genemelt.plans.ingest import ingest_progress_log
 from genemelt.session import temporary_settings
 from genemelt.sources.csv_files import read_csv_lines
 from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import open_table, read_table
 from tests.compare import bag
+from tests.study import deliver
 
 
 @pytest.fixture(scope="module")
@@ -53,13 +57,13 @@ def test_a_stopped_ingest_is_finished_exactly_once(spark, delivery, folder, cras
 def test_a_new_matrix_at_an_old_path_needs_a_name(spark, tmp_path, folder):
     path = str(tmp_path / "matrix.parquet")
 
-    def deliver(sample_id):
+    def overwrite(sample_id):
         row = {"submitter_id": [sample_id], "cancer": "VORN", "tumor": "normal", "g1": 1.0}
         pd.DataFrame(row).to_parquet(path)
 
-    deliver("S1")
+    overwrite("S1")
     ingest_matrix(spark, path, folder)
-    deliver("S22")
+    overwrite("S22")
     with pytest.raises(ValueError, match="other files"):
         ingest_matrix(spark, path, folder)
     ingest_matrix(spark, path, folder, delivery_name="second")
@@ -84,7 +88,54 @@ def test_a_stopped_chunked_ingest_is_finished_exactly_once(
         ingest()
     rows, progress = ingest()
     assert bag(rows) == bag(melt(delivery.matrix, rule=CLIENT_RULE))
-    assert bag(progress) == bag([*((no, 15, 1500 * no / 68) for no in range(1, 5)), (5, 8, 100.0)])
+    expected = [*((no, 15, 1500 * no / 68) for no in range(1, 5)), (5, 8, 100.0)]
+    assert bag(progress.select("chunk_no", "samples", "percent_done")) == bag(expected)
+
+
+def test_by_default_a_stop_keeps_the_finished_chunks_and_their_log(
+    spark, tmp_path, crash_before_commit
+):
+    samples = pd.DataFrame({"submitter_id": map(str, range(350)), "cancer": "A", "tumor": "a"})
+    samples.assign(g1=1.0, g2=[0.0] * 130 + [2.0] * 220).to_parquet(
+        tmp_path / "expression_matrix.parquet", row_group_size=60
+    )
+    output = str(tmp_path / "output")
+    with crash_before_commit(f"{output}/long", after=1):
+        ingest_progress_log(spark, str(tmp_path), output)
+    stored, logged = (read_table(spark, f"{output}/{name}") for name in ("long", "progress"))
+    assert stored.count() == 270
+    assert bag(logged.select("stored_rows", "percent_done")) == bag([(100, 200 / 7), (170, 400 / 7)])
+
+    finished = sorted(ingest_progress_log(spark, str(tmp_path), output).collect())
+    assert [row[:6] for row in finished[2:]] == [(3, 4, 200, 300, 600 / 7, 200), (4, 4, 300, 350, 100, 100)]
+    assert all(0 < row.chunk_seconds <= row.elapsed_seconds for row in finished)
+    whole = read_table(spark, f"{output}/long")
+    assert whole.count() == 570 and set(stored.inputFiles()) < set(whole.inputFiles())
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_folder_that_gains_a_file_has_only_that_file_added(
+    spark, tmp_path, folder, crash_before_commit, stops
+):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "B", g1=1, g2=2)
+    with crash_before_commit(folder, after=1) if stops else nullcontext():
+        ingest_matrix(spark, str(inbox), folder, batch_size=1)
+    deliver(inbox, "A", g0=3, g1=4.5)
+    for name in (None, "a new name"):
+        ingest_matrix(spark, str(inbox), folder, batch_size=1, delivery_name=name)
+    expected = [("B", "g1", 1.0), ("B", "g2", 2.0), ("A", "g0", 3.0), ("A", "g1", 4.5)]
+    assert bag(read_table(spark, folder).select("sample_id", "gene", "expression")) == bag(expected)
+
+
+def test_a_gene_may_have_another_type_in_every_file(spark, tmp_path, folder):
+    values = {"A": 1, "B": 2.5, "C": " 4 ", "D": np.float32(0.5)}
+    for sample_id, value in values.items():
+        deliver(tmp_path / "inbox", sample_id, g=value)
+    tables = [open_table(spark, f"{folder}/{name}") for name in ("long", "progress")]
+    append_chunks(Delivery.read(spark, str(tmp_path / "inbox")), *tables, chunk_rows=3)
+    stored = tables[0].read().select("sample_id", "expression")
+    assert bag(stored) == bag((sample_id, float(value)) for sample_id, value in values.items())
 
 
 def test_an_export_replaces_the_folder_with_even_files(spark, folder):
@@ -127,6 +178,17 @@ def test_a_second_csv_ingest_adds_no_rows(spark, dataset, folder):
     assert ingest_lines(lines, f"{folder}/landing", table) == count == rows.total()
     assert bag(table.read()) == rows
 
+    later = [("later.csv", 1, "submitter_id,cancer,tumor,g"), ("later.csv", 2, "S,A,a,1")]
+    ingest_lines(lines.union(spark.createDataFrame(later)), f"{folder}/landing", table)
+    assert bag(table.read()) == rows + bag([("S", "A", "a", "g", 1.0)])
+
+
+def test_csv_columns_that_become_one_gene_are_warned_of(spark, folder, caplog):
+    lines = [("f", 1, "submitter_id,cancer,tumor,a-b,a.b,a_b_2"), ("f", 2, "S,A,a,1,2,3")]
+    frame = spark.createDataFrame(lines, ["file_name", "line_no", "line_text"])
+    ingest_lines(frame, f"{folder}/landing", open_table(spark, f"{folder}/long"))
+    assert "stored as one gene" in caplog.text
+
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     files = {"large.csv": [f"line {no}" * (no % 4) for no in range(1, 400)], "small.csv": ["", "x"]}

@@ -57,12 +57,18 @@ def test_a_local_frame_with_labels_in_its_index_can_be_melted(spark):
 def test_columns_that_differ_only_in_case_are_two_genes(spark, folder):
     columns = {"submitter_id": ["S"], "cancer": "VORN", "tumor": "normal", "ab": 1, "AB": 2, "c": 3}
     pd.DataFrame(columns).to_parquet(folder)
-    matrix = Matrix.read(spark.newSession(), folder)
+    matrix = Matrix.read(spark, folder)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
     assert dict(melt(matrix).select("gene", "expression").collect()) == {"ab": 1, "AB_2": 2, "c": 3}
     expected = [(1, "ab", "ab", True, 1), (2, "AB", "AB_2", True, 1), (3, "c", "c", False, 2)]
     assert bag(gene_dimension(matrix, batch_size=2)) == bag(expected)
 
 
+def test_columns_that_become_one_gene_are_warned_of(spark, caplog):
+    melt(Matrix.of(spark.createDataFrame([], f"{LABELS}, `a-b` int, `a.b` int, a_b_2 int")))
+    assert "stored as one gene: a_b_2" in caplog.text
+
+
 def test_a_matrix_without_genes_has_no_long_rows(spark):
     assert melt(Matrix.of(spark.createDataFrame([("S", "VORN", "normal")], LABELS))).isEmpty()
 

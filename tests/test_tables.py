@@ -46,7 +46,8 @@ def test_replacing_by_keys_too_many_to_broadcast(table, frame, as_if_large):
 
 def check_replace(table, frame):
     before = set(table.read().inputFiles())
-    table.replace(frame([(None, 4), ("c", 9), ("unknown", 1)]), frame([("d", 5)]))
+    matched = table.replace(frame([(None, 4), ("c", 9), ("unknown", 1)]), frame([("d", 5)]))
+    assert bag(matched) == bag([(None, 4)])
     assert bag(table.read()) == bag([*FIRST, ("c", 3), ("d", 5)])
     assert len(before & set(table.read().inputFiles())) == 1
 
@@ -59,6 +60,28 @@ def test_a_crash_leaves_the_old_rows(spark, table, frame, crash_before_commit):
     assert len({Path(file).parent for file in table.unused_files()}) == 3
 
 
+def test_a_restore_adds_a_version_and_frees_the_tokens_that_it_undoes(
+    spark, table, frame, crash_before_commit
+):
+    table.append(frame(SECOND), "mistake")
+    table.overwrite(frame([("z", 0)]))
+    later_run = open_table(spark, table.path)
+    with crash_before_commit(table.path):
+        later_run.restore(1)
+    later_run.restore(1)
+    assert table.tokens() == {"first"}
+    later_run.restore(2)
+    assert table.tokens() == {"first", "mistake"}
+    assert table.history() == ["create", "append", "append", "rewrite", "restore", "restore"]
+    assert [table.read(version).count() for version in range(6)] == [3, 5, 7, 1, 5, 7]
+
+    table.erase_own_unused_files()
+    with pytest.raises(FileNotFoundError, match="erased"):
+        table.restore(3)
+    with pytest.raises(ValueError, match="no version"):
+        table.restore(6)
+
+
 def test_a_half_written_record_does_not_count(spark, table):
     attempt = Path(table.path, "commits", "cut-off", "_temporary")
     attempt.mkdir(parents=True)

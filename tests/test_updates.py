@@ -5,10 +5,12 @@ from math import inf, nan
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from genemelt.model import long_schema
 from genemelt.operators import updates
+from genemelt.operators.release import publish_release
 from genemelt.sources.matrices import Matrix
 from genemelt.sources.tables import open_table, read_table
 from tests.compare import bag
@@ -101,8 +103,52 @@ def test_a_purge_is_logged_once_and_leaves_no_row_in_any_file(
     spark, table, sheet, check_change, tmp_path
 ):
     purge_log = open_table(spark, str(tmp_path / "purged"))
-    leftovers = check_change(lambda: updates.purge_withdrawn(table, sheet, purge_log), OTHER_ROWS)
-    assert leftovers == [[], []]
-    assert bag(purge_log.read()) == bag([("A", 3)])
+    check_change(lambda: updates.purge_withdrawn(table, sheet, purge_log), OTHER_ROWS)
+    assert table.unused_files() == []
+    assert bag(purge_log.read()) == bag([("A", 3, True)])
     everything = pd.concat(map(pd.read_parquet, Path(table.path).rglob("*.parquet")))
     assert "A" not in set(everything.sample_id)
+
+
+def test_a_purge_of_an_older_table_fails_until_its_old_files_are_erased(spark, table, sheet, tmp_path):
+    later_run, purge_log = open_table(spark, table.path), open_table(spark, str(tmp_path / "purged"))
+    for _ in range(2):
+        with pytest.raises(updates.IncompletePurge) as failure:
+            updates.purge_withdrawn(later_run, sheet, purge_log)
+    assert bag(later_run.read()) == bag(OTHER_ROWS) and len(failure.value.files) == 1
+    assert bag(purge_log.read()) == bag([("A", 3, False)])
+
+    for file in later_run.unused_files():
+        Path(file).unlink()
+    updates.purge_withdrawn(later_run, sheet, purge_log)
+    assert bag(purge_log.read()) == bag([("A", 3, True)])
+    everything = pd.concat(map(pd.read_parquet, Path(table.path).rglob("*.parquet")))
+    assert "A" not in set(everything.sample_id)
+
+
+def test_a_merge_of_many_keys_opens_the_table_twice(spark, table, as_if_large, monkeypatch):
+    scans, read_files = [], table._read_files
+    monkeypatch.setattr(table, "_read_files", lambda *files: scans.append(1) or read_files(*files))
+    schema = long_schema("float") + ", measured_at timestamp_ntz, feed_id bigint"
+    feed = spark.createDataFrame([("A", "ZATH", "t", "g1", 7.5, LATE, 1)], schema)
+    assert updates.merge_corrections(table, feed) == updates.MergeReport(0, 1, 0)
+    assert len(scans) == 2
+
+
+def test_a_release_is_plain_parquet_and_accounts_for_every_row(spark, sheet, folder):
+    rows_of_b = [("B", "X", "x", "OLD-1", 3.0), ("B", "X", "x", "g2", inf)]
+    rows = spark.createDataFrame(ROWS_OF_A + OTHER_ROWS + rows_of_b, long_schema())
+    catalog = spark.createDataFrame([("g1", ["old_1"])], ["gene", "aliases"])
+    for _ in range(2):
+        publish_release(rows, sheet, catalog, folder)
+    assert pq.read_table(f"{folder}/release").to_pylist() == [
+        {"sample_id": "B", "cancer": None, "tumor": None, "gene": "g1", "expression": 3.0}
+    ]
+    assert dict(pd.read_parquet(f"{folder}/manifest").to_numpy()) == {
+        "released": 1,
+        "merged": 1,
+        "left_out_unusable_value": 2,
+        "left_out_withdrawn": 2,
+        "left_out_no_record": 1,
+        "left_out_no_sample_id": 1,
+    }
