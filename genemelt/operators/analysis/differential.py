@@ -4,6 +4,8 @@ Cancers are compared on ``cancer_profiles``. Windows here run over per-gene aggr
 narrow range of a gene's levels, never over all samples of a cancer or a gene.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -146,7 +148,9 @@ def _ranked_leads(profiles: Profiles) -> DataFrame:
 def _counted_leads(profiles: Profiles) -> DataFrame:
     """The same for any number of samples: the lead within a narrow bucket plus the bucket's."""
     ties = profiles.cells().groupBy("position", "level", "cancer").agg(F.count("*").alias("n"))
-    bucketed = ties.withColumns({"bucket": value_bucket(F.col("level")), "lead": F.lit(0)})
+    # Buckets and the levels in one both grow as the root of the samples, so both windows stay small.
+    bucket = value_bucket(F.col("level"), max(math.isqrt(profiles.samples), 16))
+    bucketed = ties.withColumns({"bucket": bucket, "lead": F.lit(0)})
     buckets = _add_leads(bucketed, ["position", "bucket"], "level")
     return _add_leads(buckets, ["position"], "bucket")
 

@@ -4,19 +4,21 @@ Statistics over samples are one number per gene. They come back as array constan
 them to every level needs neither a join nor another shuffle.
 """
 
-from functools import partial
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import double_array, string_array
 from genemelt.functions.rowwise import by_rank
 from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.order_statistics import gene_medians, nan_medians
-from genemelt.operators.profiles import MAX_GENES, Profiles
+from genemelt.operators.order_statistics import median_finder
+from genemelt.operators.profiles import Profiles, build_profiles
 from genemelt.sources.client import collect_bounded
+from genemelt.sources.scratch import checkpoint
+
+# Several times the genes of any genome. It bounds the catalog, not the names in the table.
+MAX_LOCI = 250_000
 
 
 def zscores(profiles: Profiles) -> DataFrame:
@@ -37,18 +39,13 @@ def gene_set_scores(profiles: Profiles, gene_sets: DataFrame) -> DataFrame:
     )
 
 
-def per_million(profiles: Profiles) -> DataFrame:
-    """Each stored log2 level as its share of a million of the sample's linear expression."""
-
-    def amount(level: Column) -> Column:
-        # Measured from the sample's highest level, so that no power overflows.
-        return F.pow(2.0, level - F.col("highest"))
-
-    total = F.aggregate(F.array_compact("levels"), F.lit(0.0), lambda sum_, x: sum_ + amount(x))
-    profiles = profiles.with_column("highest", F.array_max("levels"))
-    cells = profiles.with_column("total", total).cells()
-    share = amount(F.col("level")) / F.col("total")
-    return cells.select("sample_id", "gene", (1e6 * share).alias("per_million"))
+def per_million(levels: DataFrame) -> DataFrame:
+    """Each of the log2 ``stored_levels`` as its share of a million of its sample's expression."""
+    sample = Window.partitionBy("sample_id")
+    # Measured from the sample's highest level, so that no power overflows.
+    amounts = levels.withColumn("amount", F.pow(2.0, F.col("level") - F.max("level").over(sample)))
+    share = F.col("amount") / F.sum("amount").over(sample)
+    return amounts.select("sample_id", "gene", (1e6 * share).alias("per_million"))
 
 
 def quantile_normalize(profiles: Profiles) -> DataFrame:
@@ -60,20 +57,21 @@ def quantile_normalize(profiles: Profiles) -> DataFrame:
     return cells.select("sample_id", "gene", F.col("level").alias("normalized"))
 
 
-def smooth_along_chromosomes(profiles: Profiles, catalog: DataFrame, reach: int = 5) -> DataFrame:
+def smooth_along_chromosomes(rows: DataFrame, catalog: DataFrame, reach: int = 5) -> DataFrame:
     """Each level's deviation from its gene's mean, averaged with ``reach`` genes on either side.
 
     The genome's order is the same for every sample, so it is found once and no cell is sorted.
+    Only the catalog's genes are taken from the long rows, whatever other names those hold.
     """
-    profiles = profiles.stored()
-    means, _ = profiles.means_and_deviations()
-    placed = catalog.select("gene", "chromosome", "start_pos").dropna()
-    loci = collect_bounded(placed.join(profiles.gene_order(), "gene"), MAX_GENES, "loci")
+    loci = collect_bounded(catalog.select("gene", "chromosome", "start_pos").dropna(), MAX_LOCI, "loci")
     loci = Block(loci.sort_by([(key, "ascending") for key in ("chromosome", "start_pos", "gene")]))
-    order, (_, chromosomes) = loci["position"], loci.categories("chromosome")
+    profiles = build_profiles(rows, absent=None, genes=list(loci["gene"])).stored()
+    moments, means = Block(profiles.moments().toArrow()), np.zeros(len(loci))
+    means[moments["position"]] = moments["mean"]
+    _, chromosomes = loci.categories("chromosome")
 
     smoothed = profiles.map(
-        lambda block: _running_means((block.levels - means)[:, order], chromosomes, reach),
+        lambda block: _running_means(block.levels - means, chromosomes, reach),
         "levels array<double>, counts array<int>",
     )
     position = F.col("position")
@@ -86,24 +84,23 @@ def smooth_along_chromosomes(profiles: Profiles, catalog: DataFrame, reach: int
     )
 
 
-def median_polish(profiles: Profiles, sweeps: int = 3) -> DataFrame:
-    """Tukey's median polish of the stored levels: one ``effect`` per gene and per sample.
+def median_polish(levels: DataFrame, sweeps: int = 3) -> DataFrame:
+    """Tukey's median polish of the ``stored_levels``: one ``effect`` per gene and per sample.
 
     After a sweep, a sample's effect is the median of its levels less the gene effects. So only
     the gene effects are carried along, and no table of residuals is ever written.
     """
-    profiles = profiles.stored()
-    gene_effects, residuals = np.zeros(len(profiles.genes)), profiles
-    for _ in range(sweeps):
-        left_over = gene_medians(residuals).toArrow().sort_by("position")["median"]
-        gene_effects = gene_effects + left_over.to_numpy()
-        residuals = profiles.map_levels(partial(_residuals, gene_effects=gene_effects))
-    samples = profiles.map(
-        lambda block: [_sample_effects(block.levels, gene_effects)], "effect double"
-    )
+    levels = checkpoint(levels)
+    medians_of, centred = median_finder(levels, "gene"), F.col("level") - F.col("effect")
+    genes = checkpoint(medians_of(levels, F.col("level")).selectExpr("gene", "median AS effect"))
+    for _ in range(sweeps - 1):
+        of_sample = F.median(centred).over(Window.partitionBy("sample_id"))
+        swept = join_lookup(levels, genes, "gene").withColumn("residual", centred - of_sample)
+        left_over = medians_of(swept, F.col("residual")).join(genes, "gene")
+        genes = checkpoint(left_over.selectExpr("gene", "effect + median AS effect"))
+    by_sample = join_lookup(levels, genes, "gene").groupBy("sample_id")
+    samples = by_sample.agg(F.median(centred).alias("effect"))
 
-    gene_effect = double_array(gene_effects)[F.col("position")]
-    genes = profiles.gene_order().withColumn("effect", gene_effect)
     effect = (F.round("effect", 10) + 0.0).alias("effect")
     return genes.select(F.lit("gene").alias("kind"), F.col("gene").alias("name"), effect).union(
         samples.select(F.lit("sample"), "sample_id", effect)
@@ -128,14 +125,6 @@ def _running_means(
     return means, sizes
 
 
-def _sample_effects(levels: np.ndarray, gene_effects: np.ndarray) -> np.ndarray:
-    return nan_medians((levels - gene_effects).T)
-
-
-def _residuals(levels: np.ndarray, gene_effects: np.ndarray) -> np.ndarray:
-    return levels - gene_effects - _sample_effects(levels, gene_effects)[:, None]
-
-
 def _standardized(profiles: Profiles) -> DataFrame:
     mean, deviation = (double_array(v)[F.col("position")] for v in profiles.means_and_deviations())
     return profiles.cells().withColumn("zscore", F.try_divide(F.col("level") - mean, deviation))

@@ -10,23 +10,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genemelt.operators.blocks import Block
-from genemelt.operators.joins import Lookup, join_null_safe
+from genemelt.operators.joins import Lookup, join_lookup, join_null_safe
 from genemelt.operators.profiles import Profiles
 from genemelt.operators.revisions import current_records
+from genemelt.sources.scratch import checkpoint
 
 # Per sample. Where a site and a cancer cannot be told apart, it leaves the effect to the cancer.
 _SITE_PENALTY = 1e-9
 _SHRINKAGE_STEPS = 50
 
 
-def centre_sites(profiles: Profiles, sheet: DataFrame) -> DataFrame:
-    """Move each site's mean level for a gene onto the gene's overall mean."""
-    profiles = _with_site(profiles, sheet).stored()
-    gene = Window.partitionBy("position")
+def centre_sites(levels: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Move each site's mean of a gene's ``stored_levels`` onto the gene's overall mean."""
+    sited = checkpoint(join_lookup(levels, current_records(sheet, "site"), "sample_id", "left"))
+    group, gene = ["site", "gene"], Window.partitionBy("gene")
+    means = sited.groupBy(*group).agg(F.count("*").alias("samples"), F.avg("level").alias("mean"))
     overall = F.sum(F.col("samples") * F.col("mean")).over(gene) / F.sum("samples").over(gene)
-    group = ["site", "position"]
-    shifts = profiles.moments("site").select(*group, (overall - F.col("mean")).alias("shift"))
-    cells = join_null_safe(profiles.cells(), Lookup.of(shifts).side, group)
+    shifts = means.select(*group, (overall - F.col("mean")).alias("shift"))
+    cells = join_null_safe(sited, Lookup.of(shifts).side, group)
     adjusted = (F.col("level") + F.col("shift")).alias("adjusted")
     return cells.select("sample_id", "gene", "site", adjusted)
 

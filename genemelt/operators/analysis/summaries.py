@@ -8,36 +8,35 @@ from genemelt.functions.cells import is_finite
 from genemelt.functions.rowwise import unit_rows
 from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.order_statistics import gene_medians
+from genemelt.operators.order_statistics import (
+    can_gather,
+    gene_medians,
+    map_gene_columns,
+    median_finder,
+)
 from genemelt.operators.profiles import Profiles, measurements
+from genemelt.sources.scratch import checkpoint
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SD = 1.4826
 
 BOX_PLOT_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+_GENE_STATS = (
+    "samples bigint, detected bigint, mean_level double, sd_level double, median_level double, "
+    "max_level double"
+)
+
 
 def gene_stats_by_cancer(profiles: Profiles) -> DataFrame:
     """Every gene's levels summarised within every cancer, counting zeros that are not stored."""
     profiles = profiles.zero_filled().stored()
-    group = ["cancer", "position"]
-    stats = profiles.cells().groupBy(*group).agg(
-        F.count("*").alias("samples"),
-        F.count_if(F.col("level") != 0).alias("detected"),
-        F.avg("level").alias("mean_level"),
-        F.stddev_samp("level").alias("sd_level"),
-        F.max("level").alias("max_level"),
-    )
-    return stats.join(gene_medians(profiles, "cancer"), group).select(
-        "cancer",
-        profiles.gene_at().alias("gene"),
-        "samples",
-        "detected",
-        "mean_level",
-        "sd_level",
-        F.col("median").alias("median_level"),
-        "max_level",
-    )
+    if can_gather(profiles):
+        stats = map_gene_columns(profiles.select("cancer"), ["cancer"], _gathered_stats, _GENE_STATS)
+    else:
+        stats = _counted_stats(profiles)
+    figures = [column.split()[0] for column in _GENE_STATS.split(", ")]
+    return stats.select("cancer", profiles.gene_at().alias("gene"), *figures)
 
 
 def sample_quality(profiles: Profiles) -> DataFrame:
@@ -54,16 +53,10 @@ def sample_quality(profiles: Profiles) -> DataFrame:
     return profiles.map(score, f"detected_genes bigint, {typical}, profile_correlation double")
 
 
-def top_genes(profiles: Profiles, count: int) -> DataFrame:
-    """Each sample's ``count`` most expressed genes, ties by name.
-
-    Only levels that reach the sample's ``count``-th highest are unpacked and ranked.
-    """
-    lowest_kept = F.get(F.sort_array("levels", asc=False), count - 1)
-    cells = profiles.with_column("lowest_kept", lowest_kept).cells()
-    contenders = cells.where(cells.lowest_kept.isNull() | (cells.level >= cells.lowest_kept))
-    rank = F.row_number().over(Window.partitionBy("sample_id").orderBy(F.desc("level"), "position"))
-    return contenders.select(
+def top_genes(levels: DataFrame, count: int) -> DataFrame:
+    """Each sample's ``count`` most expressed genes among its ``stored_levels``, ties by name."""
+    rank = F.row_number().over(Window.partitionBy("sample_id").orderBy(F.desc("level"), "gene"))
+    return levels.select(
         "sample_id", rank.alias("gene_rank"), "gene", F.col("level").alias("expression")
     ).where(F.col("gene_rank") <= count)
 
@@ -87,15 +80,15 @@ def histogram(rows: DataFrame, lowest_bin: int = -1, highest_bin: int = 20) -> D
     return by_bin.agg(F.count("*").alias("cells")).withColumn("share", share)
 
 
-def outliers(profiles: Profiles, threshold: float = 3.5, min_levels: int = 5) -> DataFrame:
+def outliers(levels: DataFrame, threshold: float = 3.5, min_levels: int = 5) -> DataFrame:
     """Levels more than ``threshold`` robust deviations from their gene's median in their cancer."""
-    profiles = profiles.stored()
-    groups = gene_medians(profiles, "cancer", spread=True)
-    usable = groups.where((F.col("total") >= min_levels) & (F.col("spread") > 0)).drop("total")
-    scaled = join_lookup(profiles.cells(), usable, ["cancer", "position"])
-    level = F.col("level")
-    robust_z = (level - F.col("median")) / (MAD_TO_SD * F.col("spread"))
-    return scaled.where(F.abs(robust_z) > threshold).select(
+    levels, group, level = checkpoint(levels), ["cancer", "gene"], F.col("level")
+    medians_of = median_finder(levels, *group)
+    centres = medians_of(levels, level).where(F.col("total") >= min_levels)
+    centred = join_lookup(levels, centres.select(*group, F.col("median").alias("centre")), group)
+    spreads = medians_of(centred, F.abs(level - F.col("centre"))).where(F.col("median") > 0)
+    robust_z = (level - F.col("centre")) / (MAD_TO_SD * F.col("median"))
+    return join_lookup(centred, spreads, group).where(F.abs(robust_z) > threshold).select(
         "cancer", "sample_id", "gene", level.alias("expression"), robust_z.alias("robust_z")
     )
 
@@ -125,3 +118,31 @@ def approx_expressing_samples(rows: DataFrame, precision: int = 14) -> DataFrame
     estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     by_grain = sketches.groupingSets([["gene", "cancer"], ["gene"]], "gene", "cancer")
     return by_grain.agg(F.sum("cells").alias("cells"), estimate.alias("approx_samples"))
+
+
+def _gathered_stats(block: Block) -> dict[str, np.ndarray]:
+    levels, (samples, genes) = block.levels, block.levels.shape
+    # Taken from the first sample, equal levels differ by exactly zero.
+    deviations = (levels - levels[0]).std(axis=0, ddof=1) if samples > 1 else np.zeros(genes)
+    return {
+        "position": np.arange(genes),
+        "samples": np.full(genes, samples),
+        "detected": np.count_nonzero(levels, axis=0),
+        "mean_level": levels.mean(axis=0),
+        "sd_level": np.ma.masked_array(deviations, samples < 2),
+        "median_level": np.median(levels, axis=0),
+        "max_level": levels.max(axis=0),
+    }
+
+
+def _counted_stats(profiles: Profiles) -> DataFrame:
+    group = ["cancer", "position"]
+    stats = profiles.cells().groupBy(*group).agg(
+        F.count("*").alias("samples"),
+        F.count_if(F.col("level") != 0).alias("detected"),
+        F.avg("level").alias("mean_level"),
+        F.stddev_samp("level").alias("sd_level"),
+        F.max("level").alias("max_level"),
+    )
+    middles = gene_medians(profiles, "cancer").withColumnRenamed("median", "median_level")
+    return stats.join(middles, group)

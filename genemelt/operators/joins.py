@@ -52,10 +52,11 @@ def join_lookup(
     """An inner, left, semi or anti join of ``rows`` with a lookup of any size.
 
     The lookup is broadcast only if it measures small. Otherwise the rows of each frequent key are
-    spread over all tasks, whatever the session's settings for skewed joins.
+    spread over all tasks, whatever the session's settings for skewed joins. A stream's keys cannot
+    be known in advance, so it is joined as it is.
     """
     keys, measured = [on] if isinstance(on, str) else list(on), Lookup.of(lookup)
-    if measured.is_small:
+    if measured.is_small or rows.isStreaming:
         return rows.join(measured.side, keys, how)
     return _join_salted(rows, measured.stored, keys, how)
 

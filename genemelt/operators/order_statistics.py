@@ -10,12 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genemelt.operators.blocks import Block
-from genemelt.operators.joins import Lookup
 from genemelt.operators.medians import medians
 from genemelt.operators.partitioning import parallelism
 from genemelt.operators.profiles import Profiles
@@ -27,6 +26,9 @@ DEFAULT_GATHERED_LEVELS = 8_000_000
 # With fewer genes to a shuffled row, gathering is no cheaper than counting.
 _MIN_GENES = 4
 
+# Spark's own median keeps this many groups in a task's memory before it turns to sorting.
+_GROUPS_HELD = 128
+
 
 def can_gather(profiles: Profiles) -> bool:
     """Whether a few genes of all the stored profiles fit one task."""
@@ -62,25 +64,31 @@ def map_gene_columns(
     return narrow.groupBy(*by, "first").applyInArrow(run, schema)
 
 
-def gene_medians(profiles: Profiles, *by: str, spread: bool = False) -> DataFrame:
-    """The ``median`` and the ``total`` count of the non-null levels, per group and ``position``.
-
-    With ``spread``, also the median distance of the levels from that median, under that name.
-    """
+def gene_medians(profiles: Profiles, *by: str) -> DataFrame:
+    """The ``median`` and the ``total`` count of the non-null levels, per group and ``position``."""
     if not can_gather(profiles):
-        return _counted_medians(profiles.cells(), [*by, "position"], spread)
+        return medians(profiles.cells(), [*by, "position"], F.col("level"))
 
     def compute(block: Block) -> dict[str, np.ndarray]:
         totals = np.count_nonzero(~np.isnan(block.levels), axis=0)
         (positions,) = np.nonzero(totals)
-        levels, totals = block.levels[:, positions], totals[positions]
-        result = {"position": positions, "median": nan_medians(levels), "total": totals}
-        if spread:
-            result["spread"] = nan_medians(abs(levels - result["median"]))
-        return result
+        middle = nan_medians(block.levels[:, positions])
+        return {"position": positions, "median": middle, "total": totals[positions]}
 
-    columns = "median double, total bigint" + (", spread double" if spread else "")
-    return map_gene_columns(profiles.select(*by), by, compute, columns)
+    return map_gene_columns(profiles.select(*by), by, compute, "median double, total bigint")
+
+
+def median_finder(cells: DataFrame, *keys: str) -> Callable[[DataFrame, Column], DataFrame]:
+    """A function that gives a value's ``median`` and ``total`` per group, as ``medians`` does.
+
+    The groups of the stored ``cells`` are measured once. If all are small, a single pass will do.
+    """
+    (largest,) = cells.groupBy(*keys).count().agg(F.max("count")).first()
+    if (largest or 0) * _GROUPS_HELD > _gathered_levels(cells.sparkSession):
+        return lambda rows, value: medians(rows, keys, value)
+    return lambda rows, value: rows.groupBy(*keys).agg(
+        F.median(value).alias("median"), F.count("*").alias("total")
+    )
 
 
 def nan_medians(levels: np.ndarray) -> np.ndarray:
@@ -90,16 +98,9 @@ def nan_medians(levels: np.ndarray) -> np.ndarray:
     return (ascending[(totals - 1) // 2, column] + ascending[totals // 2, column]) / 2
 
 
+def _gathered_levels(spark: SparkSession) -> int:
+    return int(spark.conf.get(GATHERED_LEVELS_SETTING, str(DEFAULT_GATHERED_LEVELS)))
+
+
 def _genes_per_task(profiles: Profiles) -> int:
-    conf = profiles.spark.conf
-    levels = int(conf.get(GATHERED_LEVELS_SETTING, str(DEFAULT_GATHERED_LEVELS)))
-    return levels // max(profiles.samples, 1)
-
-
-def _counted_medians(cells: DataFrame, keys: list[str], spread: bool) -> DataFrame:
-    centres = Lookup.of(medians(cells, keys, F.col("level")))
-    if not spread:
-        return centres.stored
-    centred = cells.join(centres.side.drop("total"), keys)
-    spreads = medians(centred, keys, F.abs(F.col("level") - F.col("median")))
-    return centres.stored.join(spreads.select(*keys, F.col("median").alias("spread")), keys)
+    return _gathered_levels(profiles.spark) // max(profiles.samples, 1)

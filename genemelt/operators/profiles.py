@@ -136,6 +136,15 @@ def measurements(rows: DataFrame, by: Sequence[str] = ("sample_id",)) -> DataFra
     return rows.where(is_finite(F.col("expression"))).dropna(subset=list(by))
 
 
+def stored_levels(rows: DataFrame, by: Sequence[str] = ("sample_id",)) -> DataFrame:
+    """The columns ``by``, ``gene`` and ``level``, for analyses to which absent genes mean nothing.
+
+    Unlike profiles, this takes any number of distinct gene names.
+    """
+    cell = [*by, "gene"]
+    return measurements(rows, cell).groupBy(*cell).agg(F.max("expression").alias("level"))
+
+
 def distinct_genes(rows: DataFrame) -> list[str]:
     """The genes of some long rows in code point order; an error if there are over ``MAX_GENES``."""
     distinct = collect_bounded(rows.select("gene").distinct(), MAX_GENES, "distinct genes")
@@ -149,9 +158,12 @@ def gene_order(spark: SparkSession, genes: Sequence[str]) -> DataFrame:
 
 
 def build_profiles(
-    rows: DataFrame, by: Sequence[str] = ("sample_id",), absent: float | None = 0.0
+    rows: DataFrame,
+    by: Sequence[str] = ("sample_id",),
+    absent: float | None = 0.0,
+    genes: Sequence[str] | None = None,
 ) -> Profiles:
-    """One profile per combination of the columns ``by``, with genes in code point order.
+    """One profile per combination of the columns ``by``, over ``genes`` or all in code point order.
 
     A gene without a row gets the level ``absent``: 0, since zeros are not stored, or null.
 
@@ -159,7 +171,7 @@ def build_profiles(
     of a hot sample to one profile per task, and the shuffle moves one row per run, not per cell.
     """
     used = measurements(rows, by)
-    genes = distinct_genes(used)
+    genes = distinct_genes(used) if genes is None else genes
     places = gene_order(rows.sparkSession, genes).selectExpr(
         "gene", f"INT(position DIV {_RUN_WIDTH}) AS run", f"position % {_RUN_WIDTH} AS slot"
     )

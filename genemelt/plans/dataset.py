@@ -5,7 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genemelt.operators.profiles import Profiles, build_profiles, cancer_profiles, sole_labels
+from genemelt.operators.profiles import (
+    Profiles,
+    build_profiles,
+    cancer_profiles,
+    sole_labels,
+    stored_levels,
+)
 from genemelt.sources.files import outside_input
 from genemelt.sources.matrices import Matrix
 from genemelt.sources.scratch import scratch_folder
@@ -28,7 +34,7 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """A table's rows, from plain Parquet or from a table that an ingest has filled."""
+        """A table's rows, from plain Parquet or from a Parquet or Delta table."""
         return read_table(self.spark, self.path(table))
 
     def stream_path(self, table: str) -> str:
@@ -54,6 +60,10 @@ class Dataset:
         """The sample sheet, with all revisions."""
         return self.read("sample_sheet")
 
+    def levels(self, *labels: str) -> DataFrame:
+        """The long table as one ``level`` per sample, gene and the given labels."""
+        return stored_levels(self.long_rows, ("sample_id", *labels))
+
     def profiles(self, absent: float | None = 0.0) -> Profiles:
         """The long table as one profile per sample."""
         return build_profiles(self.long_rows, absent=absent)

@@ -7,29 +7,32 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genemelt.model import FEED_SCHEMA
+from genemelt.model import CELL_KEY, FEED_SCHEMA
 from genemelt.operators.analysis.drift import control_chart
 from genemelt.operators.revisions import changes_since
 from genemelt.plans.dataset import CONTROL_SAMPLE, Dataset
 from genemelt.plans.shared_sql import HAS_VALUE, IS_LATEST, LEVELS, WINNERS
 from genemelt.sources.scratch import scratch_folder
 from genemelt.streaming import feed
+from genemelt.streaming.keyed import current_rows
 from genemelt.streaming.matrix import ingest_arrivals
 from genemelt.streaming.runner import Output, read_arrivals, wait_for
 
 
 def stream_ingest_matrix(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Ingest wide matrix files as they land in a folder."""
-    data, tables = Dataset(spark, data_dir), _output(spark, output)
-    wait_for(ingest_arrivals(data.stream_path("expression_matrix"), data.matrix.schema, tables))
+    data, tables = Dataset(spark, data_dir), _output(spark, output, table_format)
+    wait_for(ingest_arrivals(data.stream_path("expression_matrix"), tables))
     return tables.table("long").read()
 
 
-def stream_append_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_append_cells(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Append cells from remote clients as they arrive, storing a resent cell only once."""
-    tables = _output(spark, output)
+    tables = _output(spark, output, table_format)
     wait_for(*feed.append_cells(_feed(spark, data_dir), tables))
     return tables.table("cells").read()
 
@@ -39,11 +42,13 @@ SELECT DISTINCT chunk_id, cell_no, sample_id, cancer, tumor, gene, expression
 FROM expression_feed WHERE sample_id IS NOT NULL AND gene IS NOT NULL AND {HAS_VALUE}"""
 
 
-def stream_latest_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_cells(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Keep each sample's current value per gene, from late and repeated corrections."""
-    tables = _output(spark, output)
+    tables = _output(spark, output, table_format)
     wait_for(feed.track_latest_cells(_feed(spark, data_dir), tables))
-    return tables.table("latest").read()
+    return current_rows(tables.table("latest"), CELL_KEY)
 
 
 LATEST_CELLS_SQL = f"""
@@ -53,12 +58,12 @@ FROM winners WHERE {HAS_VALUE}"""
 
 
 def stream_hourly_progress(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Track ingest volume and lateness per hour of measurement."""
-    tables = _output(spark, output)
+    tables = _output(spark, output, table_format)
     wait_for(feed.track_hourly_progress(_feed(spark, data_dir), tables))
-    return tables.table("progress").read()
+    return current_rows(tables.table("progress"), feed.HOUR_KEY)
 
 
 HOURLY_PROGRESS_SQL = f"""
@@ -70,12 +75,12 @@ FROM expression_feed WHERE measured_at IS NOT NULL GROUP BY hour_start"""
 
 
 def stream_chunk_completeness(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Tell which sent chunks arrived whole, since when, and which need resending."""
-    tables = _output(spark, output)
+    tables = _output(spark, output, table_format)
     wait_for(feed.track_chunks(_feed(spark, data_dir), tables))
-    return tables.table("chunks").read()
+    return feed.chunk_status(tables)
 
 
 CHUNK_STATUS_SQL = """
@@ -87,11 +92,13 @@ FROM (SELECT *, min(received_at) OVER (PARTITION BY chunk_id, cell_no) AS arrive
 GROUP BY chunk_id"""
 
 
-def stream_gene_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_gene_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Maintain running expression statistics per cancer and gene."""
-    tables = _output(spark, output)
+    tables = _output(spark, output, table_format)
     wait_for(feed.track_gene_stats(_feed(spark, data_dir), tables))
-    return tables.table("stats").read()
+    return current_rows(tables.table("stats"), feed.STATS_KEY)
 
 
 FEED_GENE_STATS_SQL = """
@@ -103,9 +110,11 @@ FROM (SELECT DISTINCT chunk_id, cell_no, cancer, gene, expression::DOUBLE AS val
 GROUP BY cancer, gene"""
 
 
-def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_range_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Raise an alert when a value arrives far outside what the long table holds for its gene."""
-    stored, tables = Dataset(spark, data_dir).profiles(absent=None), _output(spark, output)
+    stored, tables = Dataset(spark, data_dir).levels(), _output(spark, output, table_format)
     wait_for(feed.raise_range_alerts(_feed(spark, data_dir), stored, tables))
     return tables.table("alerts").read()
 
@@ -170,5 +179,5 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_arrivals(spark, path, FEED_SCHEMA)
 
 
-def _output(spark: SparkSession, folder: str | None) -> Output:
-    return Output(spark, folder or scratch_folder(spark, "stream"))
+def _output(spark: SparkSession, folder: str | None, table_format: str) -> Output:
+    return Output(spark, folder or scratch_folder(spark, "stream"), table_format)

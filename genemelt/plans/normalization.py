@@ -34,7 +34,7 @@ WHERE zscore IS NOT NULL GROUP BY ALL"""
 
 def per_million_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove differences in sequencing depth by scaling each sample to one million."""
-    return normalization.per_million(Dataset(spark, data_dir).profiles(absent=None))
+    return normalization.per_million(Dataset(spark, data_dir).levels())
 
 
 PER_MILLION_SQL = f"""
@@ -58,7 +58,7 @@ SELECT sample_id, gene, avg(target) OVER (PARTITION BY sample_id, level) AS norm
 def remove_site_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove laboratory effects by moving each site's mean for a gene onto the overall mean."""
     data = Dataset(spark, data_dir)
-    return site_effects.centre_sites(data.profiles(absent=None), data.sheet)
+    return site_effects.centre_sites(data.levels(), data.sheet)
 
 
 SITE_CENTRED_SQL = f"""
@@ -78,8 +78,7 @@ def empirical_bayes_site_correction(spark: SparkSession, data_dir: str) -> DataF
 def chromosome_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal gained or lost regions by smoothing relative expression along the genome."""
     data = Dataset(spark, data_dir)
-    catalog = data.read("gene_catalog")
-    return normalization.smooth_along_chromosomes(data.profiles(absent=None), catalog)
+    return normalization.smooth_along_chromosomes(data.long_rows, data.read("gene_catalog"))
 
 
 SMOOTHED_SQL = f"""
@@ -94,7 +93,7 @@ WINDOW nearby AS (PARTITION BY sample_id, chromosome ORDER BY start_pos, gene
 
 def median_polish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split expression into gene and sample effects, exposing samples shifted as a whole."""
-    return normalization.median_polish(Dataset(spark, data_dir).profiles(absent=None))
+    return normalization.median_polish(Dataset(spark, data_dir).levels())
 
 
 _SWEEPS = ",".join(

@@ -36,7 +36,7 @@ FROM (SELECT *, avg(level) OVER (PARTITION BY gene) AS usual FROM dense) GROUP B
 
 def top_genes_per_sample(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List each sample's most highly expressed genes."""
-    return summaries.top_genes(Dataset(spark, data_dir).profiles(absent=None), count)
+    return summaries.top_genes(Dataset(spark, data_dir).levels(), count)
 
 
 TOP_GENES_SQL = f"""
@@ -72,7 +72,7 @@ FROM gene_expression WHERE isfinite(expression) GROUP BY cancer, bin"""
 
 def expression_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find genes that are extremely high or low in one patient, for that patient's cancer."""
-    return summaries.outliers(Dataset(spark, data_dir).cancer_profiles(absent=None))
+    return summaries.outliers(Dataset(spark, data_dir).levels("cancer"))
 
 
 OUTLIERS_SQL = f"""

@@ -11,12 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from genemelt.functions.cells import has_value, is_usable
 from genemelt.model import CELL_KEY, LONG_COLUMNS
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.profiles import Profiles
 from genemelt.operators.revisions import latest_cells, names_a_cell
-from genemelt.sources.scratch import checkpoint
+from genemelt.streaming.keyed import current_rows
 from genemelt.streaming.runner import Output
 
 PLACE_IN_FEED = ("chunk_id", "cell_no")
+HOUR_KEY = ("hour_start",)
+STATS_KEY = ("cancer", "gene")
+
+_CHUNK_PART_KEY = ("chunk_id", "part")
+_CELLS_PER_PART = 32
 
 
 def append_cells(feed: DataFrame, output: Output) -> tuple[StreamingQuery, StreamingQuery]:
@@ -47,31 +51,39 @@ def track_hourly_progress(feed: DataFrame, output: Output) -> StreamingQuery:
         F.max("received_at").alias("last_received"),
     )
     progress = hours.select(F.col("window.start").alias("hour_start"), "*").drop("window")
-    return output.upsert(progress, "progress", ["hour_start"])
+    return output.upsert(progress, "progress", HOUR_KEY)
 
 
 def track_chunks(feed: DataFrame, output: Output) -> StreamingQuery:
-    """Keep in table ``chunks`` which chunks are complete, and since when.
+    """Keep in table ``chunks`` what has arrived of each chunk; ``chunk_status`` reads it.
 
-    Table ``arrivals`` has a row per cell of a chunk; chunks that a batch touches are summed up
-    from it again.
+    State and table have a row per run of a few cells, so a batch reads nothing that is stored.
     """
-    arrivals = feed.groupBy(*PLACE_IN_FEED).agg(
+    cell_no = F.col("cell_no")
+    arrivals = [
+        F.min(F.when(F.pmod(cell_no, F.lit(_CELLS_PER_PART)) == slot, F.col("received_at")))
+        for slot in range(_CELLS_PER_PART)
+    ]
+    parts = feed.groupBy("chunk_id", F.floor(cell_no / _CELLS_PER_PART).alias("part")).agg(
         F.max("chunk_cells").alias("announced"),
         F.count("*").alias("sent"),
-        F.min("received_at").alias("arrived_at"),
+        F.size(F.array_compact(F.array(*arrivals))).alias("received"),
+        F.greatest(*arrivals).alias("last_arrival"),
     )
-    cells = output.table("arrivals").create(arrivals.schema)
-    chunks = output.table("chunks").create(_chunk_status(arrivals).schema)
+    return output.upsert(parts, "chunks", _CHUNK_PART_KEY)
 
-    def write(batch: DataFrame, _batch_no: int) -> None:
-        updates = checkpoint(batch)
-        cells.replace(updates.select(*PLACE_IN_FEED), updates)
-        touched = updates.select("chunk_id").distinct()
-        status = _chunk_status(join_lookup(cells.read(), touched, "chunk_id", "semi"))
-        chunks.replace(touched, status)
 
-    return output.start(arrivals, "arrivals", "update", write)
+def chunk_status(output: Output) -> DataFrame:
+    """Which of the chunks that ``track_chunks`` has seen are complete, and since when."""
+    announced, received = F.max("announced"), F.sum("received")
+    by_chunk = current_rows(output.table("chunks"), _CHUNK_PART_KEY).groupBy("chunk_id")
+    return by_chunk.agg(
+        announced.alias("announced"),
+        received.alias("received"),
+        (F.sum("sent") - received).alias("resent"),
+        (received >= announced).alias("complete"),
+        F.when(received >= announced, F.max("last_arrival")).alias("completed_at"),
+    )
 
 
 def track_gene_stats(feed: DataFrame, output: Output) -> StreamingQuery:
@@ -86,33 +98,24 @@ def track_gene_stats(feed: DataFrame, output: Output) -> StreamingQuery:
         F.min(value).alias("min_expression"),
         F.max(value).alias("max_expression"),
     )
-    return output.upsert(stats, "stats", ["cancer", "gene"])
+    return output.upsert(stats, "stats", STATS_KEY)
 
 
 def raise_range_alerts(
-    feed: DataFrame, profiles: Profiles, output: Output, threshold: float = 4.0
+    feed: DataFrame, levels: DataFrame, output: Output, threshold: float = 4.0
 ) -> StreamingQuery:
     """Append to table ``alerts`` the values over ``threshold`` deviations from their gene's mean.
 
-    The baselines are taken from ``profiles`` once, when the stream starts.
+    The baselines are taken from the stored ``levels`` once, when the stream starts.
     """
-    moments = profiles.moments().where(F.col("squares") > 0)
-    deviation = F.sqrt(F.col("squares") / (F.col("samples") - 1)).alias("deviation")
+    baselines = levels.groupBy("gene").agg(
+        F.avg("level").alias("mean"),
+        F.when(F.min("level") < F.max("level"), F.stddev_samp("level")).alias("deviation"),
+    )
     cells = feed.where(is_usable(F.col("expression")))
-    compared = join_lookup(cells, moments.select("gene", "mean", deviation), "gene")
+    compared = join_lookup(cells, baselines.where(F.col("deviation") > 0), "gene")
     zscore = (F.col("expression") - F.col("mean")) / F.col("deviation")
     alerts = compared.where(F.abs(zscore) > threshold).select(
         "feed_id", *CELL_KEY, "expression", zscore.alias("zscore")
     )
     return output.append(alerts, "alerts")
-
-
-def _chunk_status(arrivals: DataFrame) -> DataFrame:
-    announced, received = F.max("announced"), F.count("*")
-    return arrivals.groupBy("chunk_id").agg(
-        announced.alias("announced"),
-        received.alias("received"),
-        (F.sum("sent") - received).alias("resent"),
-        (received >= announced).alias("complete"),
-        F.when(received >= announced, F.max("arrived_at")).alias("completed_at"),
-    )

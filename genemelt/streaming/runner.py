@@ -1,15 +1,20 @@
 """Starting streams that write to tables exactly once, across stops and restarts."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from genemelt.session import temporary_settings
-from genemelt.sources.scratch import checkpoint
 from genemelt.sources.tables import Table, open_table
+from genemelt.streaming.keyed import Upserts
+
+log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_BYTES = 16 << 30
 
@@ -50,12 +55,22 @@ class Output:
         return open_table(self.spark, f"{self.folder}/{name}", self.table_format)
 
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
-        """Append each batch to a table, under a token that keeps a replayed batch out."""
+        """Append each batch to a table, under a token that keeps a replayed batch out.
+
+        A new checkpoint begins a new stream, which stores all the input that it finds.
+        """
         table = self.table(name).create(rows.schema)
         finished_before = table.tokens()
 
+        @cache
+        def stream_id() -> str:
+            own = self.spark.read.json(f"{self._checkpoint(name)}/metadata", "id string").first().id
+            if any(own not in token for token in finished_before):
+                log.warning("%s has rows of another stream; old input may repeat", table.path)
+            return own
+
         def write(batch: DataFrame, batch_no: int) -> None:
-            token = f"stream batch {batch_no}"
+            token = f"stream {stream_id()} batch {batch_no}"
             if token in finished_before:
                 # The rows are stored, but the stream's state only advances by computing them.
                 batch.write.save(format="noop", mode="append")
@@ -69,15 +84,10 @@ class Output:
     ) -> StreamingQuery:
         """Let each updated row replace the table's row of that ``key``; a replay changes nothing.
 
-        An updated row that fails ``keep`` only deletes.
+        An updated row that fails ``keep`` only deletes. Read the table by ``keyed.current_rows``.
         """
-        table = self.table(name).create(rows.schema)
-
-        def write(batch: DataFrame, _batch_no: int) -> None:
-            updates = checkpoint(batch)
-            table.replace(updates.select(*key), updates if keep is None else updates.where(keep))
-
-        return self.start(rows, name, "update", write)
+        upserts = Upserts(self.table(name), rows, key, F.lit(True) if keep is None else keep)
+        return self.start(rows, name, "update", lambda batch, _batch_no: upserts.apply(batch))
 
     def start(
         self, rows: DataFrame, name: str, mode: str, write: Callable[[DataFrame, int], None]
@@ -88,7 +98,10 @@ class Output:
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         # A stream copies the session's settings when it starts.
         with temporary_settings(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+            return writer.start(checkpointLocation=self._checkpoint(name))
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.folder}/checkpoints/{name}"
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -4,17 +4,19 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from genemelt.model import MATRIX_LABELS
 from genemelt.operators import blocks, layout, profiles
+from genemelt.operators.buckets import in_tiles, whole_groups
 from genemelt.operators.ingest.inspection import unreadable_cells
 from genemelt.operators.ingest.melt import melt
 from genemelt.operators.joins import BROADCAST_BYTES_SETTING, Lookup, join_lookup
 from genemelt.operators.medians import medians
 from genemelt.operators.profiles import build_profiles
-from genemelt.plans import ingest, lookups, normalization
+from genemelt.plans import feeds, ingest, lookups, normalization, summaries
 from genemelt.session import temporary_settings
 from genemelt.sources.client import TooManyRows
 
@@ -77,6 +79,23 @@ def test_too_many_genes_are_an_error_rather_than_a_huge_broadcast(long_rows, mon
         build_profiles(long_rows)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        summaries.top_genes_per_sample,
+        summaries.expression_outliers,
+        normalization.per_million_normalize,
+        normalization.remove_site_effect,
+        normalization.chromosome_smoothing,
+        normalization.median_polish,
+        feeds.stream_range_alerts,
+    ],
+)
+def test_jobs_on_stored_levels_take_any_number_of_gene_names(spark, study, monkeypatch, job):
+    monkeypatch.setattr(profiles, "MAX_GENES", 5)
+    assert job(spark, study.folder).collect()
+
+
 def test_a_lookup_is_measured_in_bytes_rather_than_rows(spark):
     def is_small(value):
         return Lookup.of(spark.range(10).selectExpr(f"{value} AS value")).is_small
@@ -89,12 +108,8 @@ def test_a_lookup_is_measured_in_bytes_rather_than_rows(spark):
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, as_if_large):
     rows = spark.range(0, 60_000, 1, 20).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id AS row")
     lookup = spark.range(-1, 60_000).toDF("key")
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with temporary_settings(spark, scaled_down):
+    unaided = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, unaided):
         joined = join_lookup(rows, lookup, "key").withColumn("task", F.spark_partition_id())
         per_task = joined.toPandas().task.value_counts()
     assert per_task.sum() == 60_000 and per_task.max() < 10_000
@@ -122,3 +137,16 @@ def test_summaries_of_many_tasks_are_combined_in_a_tree(spark, monkeypatch):
     frame = spark.range(0, 10, 1, 12).selectExpr("ARRAY(DOUBLE(id), 1d) AS levels")
     total, rows = blocks.fold_blocks(frame, 12, lambda block: (block.levels.sum(0), len(block)))
     assert (list(total), rows) == ([45, 10], 10)
+
+
+def test_a_crowded_bucket_becomes_small_tiles_in_which_all_its_rows_meet(spark):
+    entries = spark.range(120).selectExpr("IF(id < 100, 0, id DIV 2) AS bucket", "id")
+    tiled = in_tiles(entries, block_size=10).toPandas()
+    met = tiled.merge(tiled, on="tile").query("id_x < id_y").drop_duplicates(["id_x", "id_y"])
+    assert len(met) == 100 * 99 // 2 + 10 and tiled.tile.value_counts().max() < 40
+
+
+def test_a_sorted_group_is_never_divided():
+    keys = [1, 1, 1, 1, 1, 2, 3, 3, 4, 4, 4]
+    tables = whole_groups(pa.table({"key": keys}).to_batches(2), min_rows=2)
+    assert [table["key"].to_pylist() for table in tables] == [keys[:5], keys[5:]]

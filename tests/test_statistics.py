@@ -16,7 +16,7 @@ from genemelt.operators.analysis.normalization import median_polish
 from genemelt.operators.analysis.permutation import permutation_test, ticket_limits
 from genemelt.operators.analysis.site_effects import empirical_bayes
 from genemelt.operators.analysis.summaries import BOX_PLOT_QUANTILES, approx_expressing_samples
-from genemelt.operators.profiles import Profiles, cancer_profiles
+from genemelt.operators.profiles import Profiles, cancer_profiles, stored_levels
 from genemelt.plans import associations, normalization, summaries
 from tests.brute_force import dense_levels, finite_rows
 from tests.compare import bag
@@ -111,7 +111,7 @@ def test_a_huge_level_does_not_disturb_the_polished_effects(spark):
         profiles = levels | {"spike": (spike,)}
         cells = [(s, "X", "x", f"g{no}", x) for s in profiles for no, x in enumerate(profiles[s])]
         rows = spark.createDataFrame(cells, long_schema())
-        return bag(median_polish(cancer_profiles(rows, absent=None)).where("kind = 'gene'"))
+        return bag(median_polish(stored_levels(rows)).where("kind = 'gene'"))
 
     assert gene_effects(1e40) == gene_effects(100.0)
 

@@ -7,11 +7,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from genemelt.model import FEED_SCHEMA
+from genemelt.model import CELL_KEY, FEED_SCHEMA
 from genemelt.plans import feeds, ingest
+from genemelt.sources.tables import ParquetTable
 from genemelt.streaming import feed
+from genemelt.streaming.keyed import current_rows
+from genemelt.streaming.matrix import ingest_arrivals
 from genemelt.streaming.runner import Output, read_arrivals, wait_for
 from tests.compare import assert_same_rows, bag, run_sql
+from tests.study import deliver
 
 # Each job's result table, and the statement of what that holds in the end.
 STREAMS = {
@@ -81,3 +85,55 @@ def test_a_backlog_is_taken_in_batches_and_nameless_cells_are_quarantined(
     files = set(Path(folder, "cells").rglob("*"))
     wait_for(*feed.append_cells(arrivals, output))
     assert set(Path(folder, "cells").rglob("*")) == files
+
+
+def test_of_twenty_batches_only_a_few_read_or_rewrite_the_table(
+    spark, study, tmp_path, folder, monkeypatch
+):
+    sent, inbox = pq.read_table(f"{study.folder}/expression_feed.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    for no, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(len(sent)), 20)):
+        pq.write_table(sent.take(rows), inbox / f"{no}.parquet")
+    read_at, read = set(), ParquetTable.read
+    monkeypatch.setattr(ParquetTable, "read", lambda t: read_at.add(len(t.history())) or read(t))
+
+    output = Output(spark, folder)
+    wait_for(feed.track_latest_cells(read_arrivals(spark, str(inbox), FEED_SCHEMA, 1), output))
+    history = output.table("latest").history()
+    folds = {version for version, operation in enumerate(history) if operation == "rewrite"}
+    assert history.count("append") == 20 and 1 <= len(folds) <= 2
+    assert read_at == folds | {version + 1 for version in folds}
+    found = current_rows(output.table("latest"), CELL_KEY).toArrow()
+    assert_same_rows(found, run_sql(feeds.LATEST_CELLS_SQL, study.folder))
+
+
+def lose_checkpoints(patch):
+    patch.setattr(Output, "_checkpoint", lambda output, name: f"{output.folder}/anew/{name}")
+
+
+def test_a_new_checkpoint_on_an_old_table_skips_no_input(spark, tmp_path, folder, monkeypatch):
+    output = Output(spark, folder)
+    for sample_id in "AB":
+        deliver(tmp_path / sample_id, sample_id)
+        arrivals = read_arrivals(spark, str(tmp_path / sample_id), "submitter_id string")
+        wait_for(output.append(arrivals, "ids"))
+        lose_checkpoints(monkeypatch)
+    assert bag(output.table("ids").read()) == bag([("A",), ("B",)])
+
+
+def test_a_watched_folder_may_bring_new_genes_and_outlive_its_checkpoint(
+    spark, tmp_path, folder, monkeypatch
+):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "A", g1=1)
+    watching = ingest_arrivals(str(inbox), Output(spark, folder, interval="1 second"))
+    watching.processAllAvailable()
+    deliver(inbox, "B", g1=2.5, g2=3)
+    watching.processAllAvailable()
+    watching.stop()
+
+    lose_checkpoints(monkeypatch)
+    deliver(inbox, "C", g3=4)
+    wait_for(ingest_arrivals(str(inbox), Output(spark, folder)))
+    stored = Output(spark, folder).table("long").read().select("sample_id", "gene")
+    assert bag(stored) == bag([("A", "g1"), ("B", "g1"), ("B", "g2"), ("C", "g3")])
