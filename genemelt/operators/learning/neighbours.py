@@ -1,15 +1,16 @@
 """Samples with similar profiles.
 
 One sample's neighbours take a single scan. For everybody's, profiles are grouped into cells around
-k-means centres, and each sample is compared only with the members of its few nearest cells. How
-many cells that takes is not guessed: the true neighbours of some random samples are found by a
-full scan, and the search is widened until it would find the wanted share of those.
+k-means centres. A sample first visits its nearest cells as a short sketch, its scores on the main
+axes, and draws up a shortlist. Its whole profile then travels only to the cells on that list. How
+many cells and how long a list that takes is not guessed: the true neighbours of some random samples
+are found by a full scan, and both are widened until they would find the wanted share of those.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -23,30 +24,48 @@ from genemelt.functions.arrays import double_array
 from genemelt.functions.rowwise import by_rank, unit_rows
 from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.learning.kmeans import lowest_hashed, nearest_centres, rough_centres
-from genemelt.operators.learning.pca import principal_axes
+from genemelt.operators.learning.kmeans import CentreIndex, lowest_hashed, rough_centres
+from genemelt.operators.learning.pca import Axes, principal_axes
 from genemelt.operators.profiles import Profiles
 
 log = logging.getLogger(__name__)
 
 # Cells are formed along a few principal axes, which keeps even 65,000 centres at 25 MB.
-# Correlations are always computed over all genes.
+# The distances that are returned are always over all genes.
 _ROUTING_AXES = 48
 _CELL_SAMPLES = 700
 _MIN_CELLS, _MAX_CELLS = 12, 65_000
 _TRIAL_SAMPLES = 256
 
+# Shortlists are tried up to this many times the neighbours wanted. If that is too few, or hardly
+# spares a visit, whole profiles make all the visits.
+_SHORTLIST_FACTOR = 10
+_WORTHWHILE_SHARE = 0.6
+
 # A task holds one part of a cell's members, at most this many levels, while one lane of the
 # cell's visitors streams past. A crowded cell has many parts and lanes, and so many tasks.
 _PART_LEVELS = 32_000_000
 _LANE_SAMPLES = 50_000
-_CORRELATIONS = 4_000_000
+_DISTANCES = 4_000_000
+
+_PAIRS = "sample_id string, neighbour_id string, cell int, distance double"
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The cells of a search, along the ``axes`` of the sketches."""
 
-# From correlations, visitors by members, to the rows and columns of those worth keeping.
-Picker = Callable[[np.ndarray], tuple[np.ndarray, ...]]
+    axes: Axes
+    index: CentreIndex
+    count: int
 
-# From unit profiles and a count to the numbers of that many nearest cells, nearest first.
-Router = Callable[[np.ndarray, int], np.ndarray]
+    def nearest(self, levels: np.ndarray, count: int) -> np.ndarray:
+        """The cells that profiles visit, their own first."""
+        return self.index.nearest(self.axes.scores(levels), count)
+
+    def squares(self, levels: np.ndarray) -> np.ndarray:
+        """Squared distances from the mean profile. They add what the axes miss to a sketch."""
+        return ((levels - self.axes.origin) ** 2).sum(axis=1)
 
 
 def similar_to(profiles: Profiles, sample_id: str, count: int) -> DataFrame:
@@ -79,7 +98,7 @@ def nearest_neighbours(
 
     About ``recall`` of them are among the sample's true ``count`` nearest.
     """
-    units = _unit_profiles(profiles)
+    units = unit_profiles(profiles)
     # Ties go to the lowest ids, so of many equal profiles only the first can be anyone's neighbour.
     copies = units.frame.withColumn("copy", F.xxhash64("levels"))
     copy_no = F.row_number().over(Window.partitionBy("copy").orderBy("sample_id"))
@@ -87,107 +106,114 @@ def nearest_neighbours(
     marked = join_lookup(copies, numbered.where(F.col("copy_no") == count + 1), "copy", "left")
     findable = F.col("last_id").isNull() | (F.col("sample_id") <= F.col("last_id"))
     searched = marked.select("sample_id", "levels", findable.alias("findable"))
+    found = nearest_by_distance(replace(units, frame=searched), count, recall, seed)
+    correlation = F.greatest(1 - F.col("distance") / 2, F.lit(-1.0))
+    return found.withColumn("correlation", correlation).drop("distance")
 
-    def best(correlations: np.ndarray) -> tuple[np.ndarray, ...]:
-        last = min(count, correlations.shape[1])
-        lowest = np.partition(correlations, -last, axis=1)[:, [-last]]
-        return np.nonzero((correlations >= lowest) & np.isfinite(correlations))
-
-    order = Window.partitionBy("sample_id").orderBy(F.desc("correlation"), "neighbour_id")
-    rank = F.row_number().over(order).alias("neighbour_rank")
-    found = _search(replace(units, frame=searched), best, count, recall, seed)
-    ranked = found.select("sample_id", rank, "neighbour_id", "correlation")
-    return ranked.where(F.col("neighbour_rank") <= count)
 
+def nearest_by_distance(points: Profiles, count: int, recall: float, seed: int) -> DataFrame:
+    """Each stored sample's ``count`` nearest ``findable`` others, by squared ``distance``."""
+    if points.samples < 2:
+        return _closest(points.spark.createDataFrame([], _PAIRS), count).drop("cell")
+    cells = _fit_cells(points, seed)
+    probes, shortlist = _effort_needed(points, cells, count, recall, seed)
+    members, visitors = _count_traffic(points, cells, probes)
+    log.info("each of %d samples visits %d of %d cells", points.samples, probes, cells.count)
 
-def twins(profiles: Profiles, threshold: float, recall: float = 0.99, seed: int = 0) -> DataFrame:
-    """The pairs of samples whose Pearson correlation is at least ``threshold``.
-
-    The search finds ``recall`` of the nearest neighbours of ordinary samples. Twins are closer
-    than those, and either of the two can find the other.
-    """
-
-    def close_enough(correlations: np.ndarray) -> tuple[np.ndarray, ...]:
-        return np.nonzero(correlations >= threshold)
-
-    units = _unit_profiles(profiles).with_column("findable", F.lit(True))
-    found = _search(units, close_enough, 1, recall, seed)
-    ids = ["sample_id", "neighbour_id"]
-    by_pair = found.groupBy(F.least(*ids).alias("sample_a"), F.greatest(*ids).alias("sample_b"))
-    return by_pair.agg(F.max("correlation").alias("correlation"))
+    def visit(block: Block) -> list[np.ndarray]:
+        # Cells may be so small that a sample must go further to meet ``count`` others at all.
+        near = cells.nearest(block.levels, probes + count + 1 + np.sum(members == 0))
+        met_before = np.cumsum(members[near], axis=1) - members[near]
+        wanted = (np.arange(near.shape[1]) < probes) | (met_before <= count)
+        offsets, squares = block.levels - cells.axes.origin, cells.squares(block.levels)
+        return [near[:, 0], np.where(wanted, near, -1), squares, offsets, offsets @ cells.axes.vectors]
+
+    def meet(routed: DataFrame, width: int, keep: int) -> DataFrame:
+        parts, lanes = members * width / _PART_LEVELS, visitors / _LANE_SAMPLES
+        tasks = max(math.ceil(visitors.sum() * width / _PART_LEVELS), points.partitions)
+        seated = _seat(routed, parts, lanes).repartition(tasks, "meeting")
+        in_order = seated.sortWithinPartitions("meeting", "is_visitor")
+        return _closest(in_order.mapInArrow(lambda batches: _compare(batches, keep), _PAIRS), keep)
+
+    vectors = "square double, levels array<double>, sketch array<double>"
+    routed = points.map(visit, f"home int, cells array<int>, {vectors}")
+    if shortlist:
+        listed = meet(routed.withColumn("levels", F.col("sketch")), _ROUTING_AXES, shortlist)
+        worthwhile = listed.groupBy("sample_id").agg(F.collect_set("cell").alias("cells"))
+        routed = join_lookup(routed.drop("cells"), worthwhile, "sample_id")
+    return meet(routed, len(points.genes), count).drop("cell")
+
+
+def unit_profiles(profiles: Profiles) -> Profiles:
+    """The profiles that vary, stored so that their dot products are Pearson correlations."""
+    return _varying(profiles).map_levels(unit_rows).stored()
 
 
 def _varying(profiles: Profiles) -> Profiles:
     return profiles.zero_filled().where(F.array_min("levels") < F.array_max("levels"))
 
 
-def _unit_profiles(profiles: Profiles) -> Profiles:
-    return _varying(profiles).map_levels(unit_rows).stored()
-
-
-def _search(units: Profiles, pick: Picker, count: int, recall: float, seed: int) -> DataFrame:
-    """Compare each sample with the ``findable`` samples of its nearest cells."""
-    schema = "sample_id string, neighbour_id string, correlation double"
-    if units.samples < 2:
-        return units.spark.createDataFrame([], schema)
-    route, cells = _fit_cells(units, seed)
-    probes = _probes_needed(units, route, cells, count, recall, seed)
-    members, visitors = _count_traffic(units, route, cells, probes)
-    log.info("each of %d samples visits %d of %d cells", units.samples, probes, cells)
-
-    def visit(block: Block) -> list[np.ndarray]:
-        # Cells may be so small that a sample must go further to meet ``count`` others at all.
-        near = route(block.levels, probes + count + 1 + np.sum(members == 0))
-        met_before = np.cumsum(members[near], axis=1) - members[near]
-        wanted = (np.arange(near.shape[1]) < probes) | (met_before <= count)
-        return [np.where(wanted, near, -1), block.levels]
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    order = Window.partitionBy("sample_id").orderBy("distance", "neighbour_id")
+    rank = F.row_number().over(order).alias("neighbour_rank")
+    ranked = pairs.select("sample_id", rank, "neighbour_id", "cell", "distance")
+    return ranked.where(F.col("neighbour_rank") <= count)
 
-    routed = units.map(visit, "cells array<int>, levels array<double>")
-    parts, lanes = members * len(units.genes) / _PART_LEVELS, visitors / _LANE_SAMPLES
-    tasks = max(math.ceil(visitors.sum() * len(units.genes) / _PART_LEVELS), units.partitions)
-    seated = _seat(routed, parts, lanes).repartition(tasks, "meeting")
-    in_order = seated.sortWithinPartitions("meeting", "is_visitor")
-    return in_order.mapInArrow(lambda batches: _compare(batches, pick), schema)
 
+def _fit_cells(points: Profiles, seed: int) -> Cells:
+    axes = principal_axes(points, _ROUTING_AXES, tolerance=1e-2)
+    wanted = min(max(points.samples // _CELL_SAMPLES, _MIN_CELLS), _MAX_CELLS)
+    centres, _ = rough_centres(axes.project(points).stored_anew(), wanted, seed, passes=3)
+    return Cells(axes, CentreIndex(centres), len(centres))
 
-def _fit_cells(units: Profiles, seed: int) -> tuple[Router, int]:
-    axes = principal_axes(units, _ROUTING_AXES, tolerance=1e-2)
-    wanted = min(max(units.samples // _CELL_SAMPLES, _MIN_CELLS), _MAX_CELLS)
-    centres, _ = rough_centres(axes.project(units).stored_anew(), wanted, seed, passes=3)
-    return (lambda levels, n: nearest_centres(axes.scores(levels), centres, n)), len(centres)
 
+def _effort_needed(
+    points: Profiles, cells: Cells, count: int, recall: float, seed: int
+) -> tuple[int, int | None]:
+    """The cells to visit, and the shortlist if any, that give random samples ``recall``."""
+    trials = lowest_hashed(points, _TRIAL_SAMPLES, seed + 1)
+    squares, longest = cells.squares(trials), _SHORTLIST_FACTOR * count
 
-def _probes_needed(
-    units: Profiles, route: Router, cells: int, count: int, recall: float, seed: int
-) -> int:
-    """How many cells some random samples must visit to meet ``recall`` of their true neighbours."""
-    trials = lowest_hashed(units, _TRIAL_SAMPLES, seed + 1)
+    def keep_best(distances: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        best = np.argsort(distances, axis=2)[..., : longest + 1]
+        return np.take_along_axis(distances, best, 2), np.take_along_axis(homes, best, 2)
 
-    def keep_best(correlations: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        best = np.argsort(-correlations, axis=1)[:, : count + 1]
-        return np.take_along_axis(correlations, best, 1), np.take_along_axis(homes, best, 1)
+    def compare(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The trials' distances to a block, whole and as sketches."""
+        whole = trials - cells.axes.origin, block.levels - cells.axes.origin
+        sketches = (offsets @ cells.axes.vectors for offsets in whole)
+        products = np.stack([ours @ theirs.T for ours, theirs in (whole, sketches)])
+        distances = np.add.outer(squares, cells.squares(block.levels)) - 2 * products
+        return keep_best(distances, cells.nearest(block.levels, 1).T[None])
 
-    _, homes = units.fold(
-        lambda block: keep_best(trials @ block.levels.T, route(block.levels, 1).T),
-        lambda some, others: keep_best(*map(np.hstack, zip(some, others))),
+    _, (true_homes, listed_homes) = points.fold(
+        compare, lambda some, others: keep_best(*map(np.dstack, zip(some, others)))
     )
-    visit_no = np.argsort(route(trials, cells), axis=1) + 1
-    # Each trial sample's best match is itself.
-    needed = np.take_along_axis(visit_no, homes[:, 1:], axis=1)
-    return max(2, int(np.quantile(needed, recall, method="higher")))
-
-
-def _count_traffic(
-    units: Profiles, route: Router, cells: int, probes: int
-) -> tuple[np.ndarray, np.ndarray]:
+    # Each trial sample's best match is itself. The visits get most of the allowed misses.
+    true_homes, visit_no = true_homes[:, 1 : count + 1], np.argsort(cells.nearest(trials, cells.count))
+    needed = np.take_along_axis(visit_no, true_homes, axis=1) + 1
+    probes = max(2, int(np.quantile(needed, 1 - 0.75 * (1 - recall), method="higher")))
+
+    same_cell = true_homes[:, :, None] == listed_homes[:, None, :]
+    reached = np.logical_or.accumulate(same_cell, axis=2) & (needed <= probes)[:, :, None]
+    (long_enough,) = np.nonzero(reached.mean(axis=(0, 1)) >= recall)
+    if not len(long_enough):
+        return probes, None
+    shortlist = max(int(long_enough[0]) + 1, count)
+    full_visits = np.mean([len(set(homes[:shortlist])) for homes in listed_homes])
+    cost = full_visits / probes + len(cells.axes.squares) / len(points.genes)
+    return probes, shortlist if cost <= _WORTHWHILE_SHARE else None
+
+
+def _count_traffic(points: Profiles, cells: Cells, probes: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of members and of visitors of each cell."""
 
-    def count(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        near = route(block.levels, probes)
+    def count(block: Block) -> tuple[np.ndarray, ...]:
+        near = cells.nearest(block.levels, probes)
         homes = near[block["findable"], 0]
-        return np.bincount(homes, minlength=cells), np.bincount(near.ravel(), minlength=cells)
+        return tuple(np.bincount(each, minlength=cells.count) for each in (homes, near.ravel()))
 
-    return units.fold(count)
+    return points.fold(count)
 
 
 def _seat(routed: DataFrame, parts: np.ndarray, lanes: np.ndarray) -> DataFrame:
@@ -203,20 +229,20 @@ def _seat(routed: DataFrame, parts: np.ndarray, lanes: np.ndarray) -> DataFrame:
         own = F.pmod(F.hash("sample_id"), count)
         return F.explode(F.when(takes_all, F.sequence(F.lit(0), count - 1)).otherwise(F.array(own)))
 
-    home = F.when(F.col("findable"), F.col("cells")[0]).otherwise(-1)
+    home = F.when(F.col("findable"), F.col("home")).otherwise(-1)
     roles = F.posexplode(F.array_prepend("cells", home)).alias("role", "cell")
     seats = (
-        routed.select("sample_id", "levels", roles)
+        routed.select("sample_id", "square", "levels", roles)
         .where(cell >= 0)
         .withColumn("is_visitor", F.col("role") > 0)
         .withColumn("part", choices(parts, is_visitor))
         .withColumn("lane", choices(lanes, ~is_visitor))
     )
     meeting = F.concat_ws("/", "cell", "part", "lane").alias("meeting")
-    return seats.select(meeting, "is_visitor", "sample_id", "levels")
+    return seats.select(meeting, "is_visitor", "cell", "sample_id", "square", "levels")
 
 
-def _compare(batches: Iterator[pa.RecordBatch], pick: Picker) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
     """Hold each meeting's members, which arrive first, and let its visitors stream past them."""
     hosting = None
     for (meeting, is_visitor), runs in groupby(_runs(batches), key=itemgetter(0)):
@@ -224,10 +250,10 @@ def _compare(batches: Iterator[pa.RecordBatch], pick: Picker) -> Iterator[pa.Rec
         if not is_visitor:
             hosting, members = meeting, pa.Table.from_batches(pieces).combine_chunks()
         elif meeting == hosting:
-            step = max(1, _CORRELATIONS // members.num_rows)
+            step = max(1, _DISTANCES // members.num_rows)
             for piece in pieces:
                 for at in range(0, piece.num_rows, step):
-                    yield _picked_pairs(piece.slice(at, step), members, pick)
+                    yield _nearest_members(piece.slice(at, step), members, keep)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -239,11 +265,22 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordB
             yield (meeting[start], role[start]), batch.slice(start, stop - start)
 
 
-def _picked_pairs(visitors: pa.RecordBatch, members: pa.Table, pick: Picker) -> pa.RecordBatch:
+def _nearest_members(visitors: pa.RecordBatch, members: pa.Table, keep: int) -> pa.RecordBatch:
+    """Each visitor with its ``keep`` nearest members, and any that tie with the last of those."""
     visitor_ids, member_ids = visitors["sample_id"], members["sample_id"].combine_chunks()
-    correlations = np.clip(Block(visitors).levels @ Block(members).levels.T, -1, 1)
+    ours, theirs = Block(visitors), Block(members)
+    distances = np.add.outer(ours["square"], theirs["square"]) - 2 * ours.levels @ theirs.levels.T
+    distances = np.maximum(distances, 0).round(12)
     itself = pc.index_in(visitor_ids, member_ids).fill_null(-1).to_numpy()
-    correlations[itself >= 0, itself[itself >= 0]] = -np.inf
-    visitor, member = pick(correlations)
-    pairs = [visitor_ids.take(visitor), member_ids.take(member), correlations[visitor, member]]
-    return pa.record_batch(pairs, ["sample_id", "neighbour_id", "correlation"])
+    distances[itself >= 0, itself[itself >= 0]] = np.inf
+    last = min(keep, len(theirs)) - 1
+    furthest = np.partition(distances, last, axis=1)[:, [last]]
+    visitor, member = np.nonzero((distances <= furthest) & np.isfinite(distances))
+    return pa.record_batch(
+        {
+            "sample_id": visitor_ids.take(visitor),
+            "neighbour_id": member_ids.take(member),
+            "cell": ours["cell"][visitor],
+            "distance": distances[visitor, member],
+        }
+    )

@@ -4,6 +4,8 @@ Only the programs, one number per program and gene, are carried from pass to pas
 its samples' usage of them afresh and returns the two small products that the next programs need.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from genemelt.operators.blocks import Block, as_arrow
 from genemelt.operators.learning.pca import Axes, principal_axes
 from genemelt.operators.profiles import Profiles
 
+log = logging.getLogger(__name__)
+
 _MAX_PASSES = 100
 _SOLVER_SWEEPS = 50
 
@@ -53,6 +57,8 @@ def _fit_programs(profiles: Profiles, count: int, slack: float) -> np.ndarray:
         earlier, error = error, total + np.vdot(gram @ programs - 2 * cross, programs)
         if error <= good_enough or error > 0.999 * earlier:
             break
+    else:
+        log.warning("the programs were still improving after %d passes", _MAX_PASSES)
     return programs
 
 

@@ -1,18 +1,24 @@
-"""A two-dimensional map of the samples: t-SNE of landmarks, with every sample placed among them.
+"""A two-dimensional map of the samples, by t-SNE (van der Maaten and Hinton, 2008).
 
-The landmarks are k-means centres of all samples, and there are never more than a few hundred.
-Placing a sample needs nothing but them, so the work is linear in the samples and has no shuffle.
+A few hundred landmarks, k-means centres of all samples, give the map its outline and every sample
+a starting place. ``map_refinement`` then moves each sample towards its own nearest neighbours.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genemelt.operators.blocks import Block
+from genemelt.operators.joins import join_lookup
 from genemelt.operators.learning.kmeans import rough_centres, squared_distances
+from genemelt.operators.learning.map_refinement import refine
+from genemelt.operators.learning.neighbours import nearest_by_distance
 from genemelt.operators.learning.pca import principal_axes
 from genemelt.operators.profiles import Profiles
 
 _AXES = 48
+_MAX_LANDMARKS = 400
+_NEIGHBOUR_RECALL = 0.95
 
 # How many landmarks, in effect, a landmark and a sample are drawn to.
 _LANDMARK_NEIGHBOURS = 5
@@ -25,13 +31,27 @@ _MOMENTUM = 0.8
 _PLACEMENT_STEPS = 10
 
 
-def map_samples(profiles: Profiles, max_landmarks: int = 400, seed: int = 0) -> DataFrame:
-    """The samples' columns, which play no part in the layout, and their places ``x, y``."""
-    profiles = profiles.zero_filled().stored()
+def map_samples(profiles: Profiles, neighbours: int = 10, seed: int = 0) -> DataFrame:
+    """The samples' columns, which play no part in the layout, and their places ``x, y``.
+
+    Samples with equal profiles are laid out once and share their place.
+    """
+    samples = profiles.zero_filled().stored().frame.withColumn("copy", F.hex(F.xxhash64("levels")))
+    once = samples.selectExpr("copy AS sample_id", "levels", "TRUE AS findable").distinct()
+    points = Profiles(once, profiles.genes).stored()
+    places = _starting_places(points, seed)
+    if points.samples > 2:
+        graph = nearest_by_distance(points, neighbours, _NEIGHBOUR_RECALL, seed)
+        places = refine(places, graph, points.samples, neighbours)
+    placed = places.select(F.col("sample_id").alias("copy"), "x", "y")
+    return join_lookup(samples.drop("levels"), placed, "copy").drop("copy")
+
+
+def _starting_places(profiles: Profiles, seed: int) -> DataFrame:
     points = principal_axes(profiles, _AXES, tolerance=1e-3).project(profiles).stored_anew()
     landmarks = layout = None
     if points.samples:
-        count = min(max_landmarks, max(points.samples // 3, 12))
+        count = min(_MAX_LANDMARKS, max(points.samples // 3, 12))
         landmarks, _ = rough_centres(points, count, seed, passes=3)
         layout = _lay_out(landmarks)
 
@@ -45,7 +65,10 @@ def map_samples(profiles: Profiles, max_landmarks: int = 400, seed: int = 0) ->
             places = pulls @ layout / pulls.sum(axis=1, keepdims=True)
         return places.T
 
-    return points.map(place, "x double, y double")
+    # A map of more points needs more room.
+    scale = max(points.samples / _MAX_LANDMARKS, 1) ** 0.25
+    places = points.map(place, "x double, y double")
+    return places.select("sample_id", *((scale * F.col(axis)).alias(axis) for axis in "xy"))
 
 
 def _affinities(distances: np.ndarray, neighbours: float) -> np.ndarray:
@@ -65,7 +88,7 @@ def _affinities(distances: np.ndarray, neighbours: float) -> np.ndarray:
 
 
 def _lay_out(landmarks: np.ndarray) -> np.ndarray:
-    """t-SNE (van der Maaten and Hinton, 2008), starting from the first two principal axes."""
+    """Exact t-SNE, starting from the first two principal axes."""
     places = np.pad(landmarks, ((0, 0), (0, 2)))[:, :2]
     if len(landmarks) < 3:
         return places

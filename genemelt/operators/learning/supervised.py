@@ -28,7 +28,8 @@ from genemelt.sources.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 _PENALTY = 0.1
-_MAX_ITERATIONS = 50
+_MAX_ITERATIONS = 200
+_MAX_IMBALANCE = 0.05
 
 # The usual rule of thumb for how many coefficients a survival model can bear.
 _DEATHS_PER_AXIS = 10
@@ -122,6 +123,8 @@ def _fit_logistic(training: Profiles, outcome: Column, names: Sequence[str]) ->
         family="multinomial", regParam=_PENALTY, maxIter=_MAX_ITERATIONS, tol=1e-3
     )
     fit = regression.fit(examples)
+    if fit.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("the logistic regression had not settled after %d steps", _MAX_ITERATIONS)
     weights, intercepts = fit.coefficientMatrix.toArray(), fit.interceptVector.toArray()
     return LinearModel(training.genes, names, weights, intercepts)
 
@@ -133,13 +136,35 @@ def _fit_weibull(training: Profiles, max_axes: int) -> LinearModel:
     if not (deaths and len(axes.squares)):
         no_weights = np.zeros((1, len(training.genes)))
         return LinearModel(training.genes, ["risk"], no_weights, np.zeros(1))
-    examples = axes.project(training).stored_anew().frame.select(
+    projected = axes.project(training).stored_anew()
+    examples = projected.frame.select(
         array_to_vector(F.col("levels")).alias("features"),
         # Days are counted down to whole ones, and the model needs times above zero.
         (F.col("follow_up_days") + 0.5).alias("label"),
         F.col("deceased").cast("double").alias("censor"),
     )
     fit = AFTSurvivalRegression(maxIter=_MAX_ITERATIONS, tol=1e-4).fit(examples)
-    weights = -axes.vectors @ fit.coefficients.toArray()
+    coefficients = fit.coefficients.toArray()
+    if _weibull_imbalance(projected, coefficients, fit.intercept, fit.scale) > _MAX_IMBALANCE:
+        log.warning("the survival regression had not settled after %d steps", _MAX_ITERATIONS)
+    weights = -axes.vectors @ coefficients
     intercept = -fit.intercept - weights @ axes.origin
     return LinearModel(training.genes, ["risk"], weights[None, :], np.array([intercept]))
+
+
+def _weibull_imbalance(
+    training: Profiles, coefficients: np.ndarray, intercept: float, scale: float
+) -> float:
+    """The largest cosine between the fit's residuals and an input, which is 0 at the optimum.
+
+    MLlib does not say how many steps this fit took.
+    """
+
+    def products(block: Block) -> tuple[np.ndarray, np.ndarray, float]:
+        inputs = np.column_stack([block.levels, np.ones(len(block))])
+        excess = np.log(block["follow_up_days"] + 0.5) - inputs @ np.append(coefficients, intercept)
+        residuals = block["deceased"] - np.exp(excess / scale)
+        return residuals @ inputs, (inputs**2).sum(axis=0), residuals @ residuals
+
+    along, input_squares, residual_squares = training.fold(products)
+    return np.max(abs(along) / np.sqrt(np.maximum(input_squares * residual_squares, 1e-12)))

@@ -4,6 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from genemelt.operators.blocks import as_arrow
+from genemelt.operators.profiles import Profiles
 
 
 def stored_rows(data_dir: str) -> pd.DataFrame:
@@ -46,3 +51,10 @@ def share_in_order(scores: pd.Series, should_be_higher: np.ndarray) -> float:
     """Of the pairs marked in a square matrix, the share ordered by ``scores``; ties count half."""
     signs = np.sign(np.subtract.outer(scores.to_numpy(), scores.to_numpy()))
     return (1 + signs[should_be_higher].mean()) / 2
+
+
+def profiles_of(spark: SparkSession, levels: np.ndarray) -> Profiles:
+    """The rows of a matrix as stored profiles, named by their five-digit number."""
+    ids = [f"{no:05}" for no in range(len(levels))]
+    frame = spark.createDataFrame(pa.table({"sample_id": ids, "levels": as_arrow(levels)}))
+    return Profiles(frame.coalesce(4), [f"g{no}" for no in range(levels.shape[1])]).stored()

@@ -5,10 +5,11 @@ import pytest
 from numpy.testing import assert_allclose
 
 from genemelt.model import long_schema
-from genemelt.operators.learning import neighbours
+from genemelt.operators.learning import neighbours, twins
+from genemelt.operators.learning.kmeans import CentreIndex, nearest_centres
 from genemelt.operators.profiles import build_profiles
 from genemelt.plans import learning
-from tests.brute_force import dense_levels, finite_rows, sample_correlations
+from tests.brute_force import dense_levels, finite_rows, profiles_of, sample_correlations
 from tests.compare import bag
 
 
@@ -17,6 +18,7 @@ def crowded_cells(monkeypatch):
     """Cells count as too large for one task from about ten samples on."""
     monkeypatch.setattr(neighbours, "_PART_LEVELS", 2000)
     monkeypatch.setattr(neighbours, "_LANE_SAMPLES", 25)
+    monkeypatch.setattr(twins, "_BLOCK_SAMPLES", 4)
 
 
 def test_neighbours_are_nearly_all_the_true_ones(spark, data_dir):
@@ -32,6 +34,45 @@ def test_splitting_crowded_cells_loses_and_repeats_nothing(spark, study, crowded
     check_twins(spark, study.folder)
 
 
+def test_twins_among_many_unclustered_profiles_take_few_comparisons(spark, full_batches):
+    random, samples = np.random.default_rng(0), 20_000
+    # All profiles share their genes' means, so even strangers correlate at about 0.8.
+    levels = random.normal(0, 2, 100) + random.normal(0, 1, (samples, 100))
+    levels[1:600:2] = levels[:600:2] + random.normal(0, 0.5, (300, 100))
+    planted = {no for no in range(0, 600, 2) if np.corrcoef(levels[no : no + 2])[0, 1] >= 0.97}
+    profiles = profiles_of(spark, levels)
+    found = {int(a) for a, b, _ in twins.twins(profiles, 0.97).collect() if int(b) == int(a) + 1}
+    assert found <= planted and len(found) >= 0.99 * len(planted) > 200
+
+    units = neighbours.unit_profiles(profiles)
+    entries = twins.bucket_entries(units, twins.Bands.plan(units, 0.97, 0.995, 0), 0)
+    (compared,) = entries.groupBy("bucket").count().selectExpr("SUM(count * (count - 1))").first()
+    assert compared < 0.05 * samples * (samples - 1)
+
+
+def test_whole_profiles_travel_only_to_the_cells_that_sketches_shortlist(
+    spark, full_batches, monkeypatch
+):
+    random, seats, seat = np.random.default_rng(0), [], neighbours._seat
+    levels = random.normal(size=(3000, 30)) @ random.normal(size=(30, 500))
+    monkeypatch.setattr(neighbours, "_CELL_SAMPLES", 50)
+    monkeypatch.setattr(neighbours, "_seat", lambda *plan: seats.append(seat(*plan)) or seats[-1])
+    found = neighbours.nearest_neighbours(profiles_of(spark, levels), 5).toPandas()
+    fifth = np.sort(np.corrcoef(levels), axis=1)[:, -6]
+    assert len(found) == 15_000
+    assert (found.correlation >= fifth[found.sample_id.astype(int)] - 1e-9).mean() >= 0.93
+    sketch_visits, whole_visits = (rows.where("is_visitor").count() for rows in seats)
+    assert whole_visits < sketch_visits / 3
+
+
+def test_many_centres_are_searched_by_region():
+    points, centres = np.random.default_rng(0).normal(size=(2, 2000, 6))
+    index = CentreIndex(centres)
+    first, every = index.nearest(points, 3), index.nearest(points[:20], 2000)
+    assert (first == nearest_centres(points, centres, 3)).mean() > 0.97
+    assert (every[:, :3] == first[:20]).all() and (np.sort(every) == np.arange(2000)).all()
+
+
 def test_with_few_samples_all_others_are_neighbours(spark):
     profiles = {"a": (1, 2, 4), "b": (4, 2, 1), "c": (1, 3, 4), "flat": (2, 2, 2), None: (1, 2, 3)}
     cells = [

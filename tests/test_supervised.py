@@ -22,6 +22,7 @@ from tests.brute_force import (
     squared_distances,
 )
 from tests.compare import assert_same_rows, bag, run_sql
+from tests.conftest import example_folder
 from tests.study import SWAPPED_IN_MATRIX
 
 
@@ -92,6 +93,41 @@ def test_patients_who_died_earlier_have_the_higher_risk(spark, data_dir, folder)
     assert_allclose(found.risk_score, scores)
 
 
+@pytest.mark.example_data
+def test_with_enough_patients_two_of_three_pairs_are_ordered_right(spark, full_batches):
+    found = by_sample(learning.survival_risk_model(spark, example_folder("sf0.1")))
+    judged = found[found.held_out]
+    days, deceased = judged.follow_up_days.to_numpy(), judged.deceased.to_numpy()
+    assert len(judged) >= 500
+    assert share_in_order(judged.risk_score, np.less.outer(days, days) & deceased[:, None]) >= 0.65
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, study, monkeypatch, caplog):
+    monkeypatch.setattr(supervised, "_MAX_ITERATIONS", 1)
+    learning.detect_tumor_tissue(spark, study.folder)
+    learning.survival_risk_model(spark, study.folder)
+    assert caplog.text.count("had not settled") == 2
+
+
+def test_a_genes_predictors_do_as_well_as_its_ten_most_correlated(spark, data_dir):
+    levels = dense_levels(finite_rows(data_dir))
+    unseen = levels.index.str.endswith(("0", "1"))
+    levels = levels.loc[:, levels[~unseen].nunique() > 1]
+    centred, strength = levels - levels[~unseen].mean(), levels[~unseen].corr().abs()
+    found = learning.gene_dependency_network(spark, data_dir).toPandas()
+    assert set(found.gene) == set(levels.columns) and not (found.gene == found.predictor).any()
+    assert set(found.groupby("gene").predictor.nunique()) == {10}
+
+    ours = simple = 0
+    for gene, own in found.groupby("gene"):
+        top = strength[gene].drop(gene).nlargest(10).index
+        weights = np.linalg.lstsq(centred.loc[~unseen, top], centred.loc[~unseen, gene])[0]
+        truth = centred.loc[unseen, gene]
+        simple += ((truth - centred.loc[unseen, top] @ weights) ** 2).sum()
+        ours += ((truth - centred.loc[unseen, own.predictor] @ own.weight.to_numpy()) ** 2).sum()
+    assert ours <= 1.02 * simple
+
+
 def test_hidden_levels_are_predicted_better_than_by_the_genes_mean(spark, data_dir):
     levels = finite_rows(data_dir).groupby(["sample_id", "gene"], as_index=False).expression.max()
     is_hidden = levels.sample_id.str.endswith(("0", "1")) & levels.gene.str.endswith("1")

@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from genemelt.model import long_schema
+from genemelt.operators.learning import kmeans, programs, subtypes
 from genemelt.operators.learning.kmeans import cluster
 from genemelt.operators.learning.pca import principal_axes, sample_scores
 from genemelt.operators.learning.programs import factorize
@@ -15,7 +16,7 @@ from genemelt.operators.learning.subtypes import find_subtypes
 from genemelt.operators.profiles import build_profiles, cancer_profiles
 from genemelt.plans import learning
 from genemelt.session import temporary_settings
-from tests.brute_force import dense_levels, finite_rows, squared_distances
+from tests.brute_force import dense_levels, finite_rows, profiles_of, squared_distances
 from tests.compare import bag
 
 
@@ -111,10 +112,10 @@ def check_programs(result, rows):
     weights = result.toPandas().set_index(["kind", "name"]).weights.sort_index()
     assert list(weights["sample"].index) == list(levels.index)
     assert list(weights["gene"].index) == list(levels.columns)
-    usage, programs = (np.stack(weights[kind].to_list()) for kind in ("sample", "gene"))
-    assert usage.shape[1] == 10 and usage.min() >= 0 and programs.min() >= 0
+    usage, loadings = (np.stack(weights[kind].to_list()) for kind in ("sample", "gene"))
+    assert usage.shape[1] == 10 and usage.min() >= 0 and loadings.min() >= 0
     squares = np.linalg.svd(levels, compute_uv=False) ** 2
-    error = ((levels.to_numpy() - usage @ programs.T) ** 2).sum()
+    error = ((levels.to_numpy() - usage @ loadings.T) ** 2).sum()
     assert error <= 1.2 * squares[10:].sum() + 1e-4 * squares.sum()
 
 
@@ -132,15 +133,44 @@ def test_every_sample_gets_a_subtype_of_its_cancer(spark, data_dir):
     samples = dense_levels(finite_rows(data_dir), ["cancer", "sample_id"]).index
     assert sorted(zip(found.cancer, found.sample_id)) == sorted(samples)
     for _, cancer in found.groupby("cancer"):
-        (subtypes,) = set(cancer.subtypes)
-        assert set(cancer.subtype) <= set(range(1, subtypes + 1))
-        assert subtypes == 1 or len(cancer) >= 10 * subtypes
+        (count,) = set(cancer.subtypes)
+        assert set(cancer.subtype) <= set(range(1, count + 1))
+        assert count == 1 or len(cancer) >= 10 * count
     assert found.consensus[found.subtypes > 1].between(0, 1 + 1e-9).all()
 
 
 def test_equal_profiles_are_one_subtype(three_profiles):
     found = find_subtypes(three_profiles.with_column("levels", F.array_repeat(F.lit(1.0), 4)))
-    assert bag(found.drop("sample_id")) == bag([("VORN", 1, 1, 0.0, 1.0, False)] * 30)
+    assert bag(found.drop("sample_id")) == bag([("VORN", 1, 1, False, 1, 1, 0.0, 1.0)] * 30)
+
+
+def test_a_continuum_is_one_subtype_and_its_best_split_is_reported(spark):
+    cloud = profiles_of(spark, np.random.default_rng(0).normal(size=(300, 20)))
+    found = find_subtypes(cloud.with_column("cancer", F.lit("VORN"))).toPandas()
+    assert set(found.subtypes) == set(found.subtype) == {1} and not found.stable.any()
+    assert set(found.best_split) == {found.split_group.nunique()} != {1}
+
+
+def test_no_pass_limit_is_reached_in_silence(spark, monkeypatch, caplog, folder):
+    cloud = profiles_of(spark, np.random.default_rng(0).exponential(size=(100, 8)))
+    for module in (kmeans, programs, subtypes):
+        monkeypatch.setattr(module, "_MAX_PASSES", 1)
+    cluster(cloud, 5, folder)
+    factorize(cloud, 4, slack=0)
+    find_subtypes(cloud.with_column("cancer", F.lit("VORN")))
+    assert caplog.text.count("after 1 passes") == 3
+
+
+def test_a_map_of_thousands_keeps_detail_finer_than_its_landmarks(spark, full_batches):
+    def ten_nearest(points):
+        return np.argsort((points**2).sum(axis=1) - 2 * points @ points.T, axis=1)[:, 1:11]
+
+    random = np.random.default_rng(0)
+    groups = [random.normal(size=(500, 5)) @ random.normal(size=(5, 40)) for _ in range(6)]
+    levels = np.vstack([group + random.normal(0, 3, 40) for group in groups])
+    places = map_samples(profiles_of(spark, levels)).toPandas().sort_values("sample_id")
+    true, mapped = ten_nearest(levels), ten_nearest(places[["x", "y"]].to_numpy())
+    assert (true[:, :, None] == mapped[:, None]).any(axis=2).mean() > 0.5
 
 
 def test_neighbours_on_the_map_have_similar_profiles(spark, data_dir):
