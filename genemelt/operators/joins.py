@@ -16,6 +16,9 @@ from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
 BROADCAST_BYTES_SETTING = "spark.genemelt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# What a row costs in a broadcast hash table beside its values.
+_ROW_OVERHEAD_BYTES = 32
+
 # Frequent keys are sought in this share of the rows. That chooses the plan, never the result.
 _KEY_SAMPLE = 0.01
 
@@ -30,7 +33,7 @@ class Lookup:
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
         """Store ``frame`` and measure it on the way."""
-        row_bytes = reduce(operator.add, map(_value_bytes, frame.schema))
+        row_bytes = reduce(operator.add, map(_value_bytes, frame.schema), _ROW_OVERHEAD_BYTES)
         stored, totals = checkpoint_with_totals(frame, size=F.sum(row_bytes))
         limit = frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return cls(stored, (totals["size"] or 0) <= int(limit))
@@ -58,7 +61,7 @@ def join_lookup(
     keys, measured = [on] if isinstance(on, str) else list(on), Lookup.of(lookup)
     if measured.is_small or rows.isStreaming:
         return rows.join(measured.side, keys, how)
-    return _join_salted(rows, measured.stored, keys, how)
+    return join_salted(rows, measured.stored, keys, how)
 
 
 def join_null_safe(
@@ -70,8 +73,11 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Salt as many of the most frequent keys as there are tasks; no other key can fill a task."""
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join with a stored lookup that is known to be large.
+
+    As many of the most frequent keys are salted as there are tasks; no other key can fill a task.
+    """
     tasks = parallelism(rows.sparkSession)
     salt = spare_name(rows.columns + lookup.columns, "salt")
     counts = rows.sample(_KEY_SAMPLE, 0).groupBy(*keys).agg(F.count("*").alias(salt))
