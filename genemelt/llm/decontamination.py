@@ -1,8 +1,8 @@
 """Finding and removing training documents that quote a benchmark.
 
-Each task builds a suffix array over each shard of its documents and binary-searches every suffix
-of every benchmark item in it. The corpus is not shuffled. Words are runs of digits, letters and
-anything beyond ASCII, with A-Z lower-cased, so case, spacing and punctuation hide nothing.
+Each task builds a suffix array over each shard of its documents and binary-searches it for every
+benchmark suffix that is long enough to count. The corpus is not shuffled. Words are runs of digits,
+letters and anything beyond ASCII, with A-Z lower-cased, so case and punctuation hide nothing.
 """
 
 import math
@@ -78,10 +78,8 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, name: s
     """The first block is searched in place. The matches of any others are joined to it by text."""
     searches = (_matches_column(items, search) for items in _blocks(benchmark, search.block_bytes))
     found, key = docs.withColumn(name, next(searches)), F.unhex(F.sha2(utf8("text"), 256))
-    others = [
-        checkpoint(docs.select(key.alias("key"), more.alias("found")).where("size(found.matches) > 0"))
-        for more in searches
-    ]
+    passes = (docs.select(key.alias("key"), more["matches"].alias("found")) for more in searches)
+    others = [checkpoint(rows.select("key", F.explode("found").alias("match"))) for rows in passes]
     if not others:
         return found
 
@@ -90,7 +88,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, name: s
         both = F.coalesce(F.sort_array(F.array_union(own, more)), own)
         return {name: F.col(name).withField("matches", both)}
 
-    matches = reduce(DataFrame.union, others).select("key", F.explode("found.matches").alias("match"))
+    matches = reduce(DataFrame.union, others)
     by_text = matches.groupBy("key").agg(F.collect_set("match").alias("value"))
     return with_looked_up(found, key, by_text, merged)
 
@@ -110,8 +108,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def _matches_column(items: pa.Table, search: Search) -> Column:
     item_ids = items["item_id"].combine_chunks()
     tests = Words.of(items["text"].combine_chunks(), WORD_BYTES).with_ends()
-    number = pa.int64()
-    match = pa.struct({"start": number, "length": number, "item_id": item_ids.type, "item_start": number})
+    number, name = pa.int64(), item_ids.type
+    match = pa.struct({"start": number, "length": number, "item_id": name, "item_start": number})
     result = pa.struct({"n_words": number, "matches": pa.list_(match)})
 
     def matches_in(texts: pa.Array) -> pa.Array:
@@ -142,7 +140,10 @@ def _longest_matches(shard: Words, tests: Words, window: int) -> tuple[np.ndarra
     sizes = np.minimum(item_words, window)
     windows = np.where(item_words > 0, item_words - sizes + 1, 0)
     starts, sizes = ranges(tests.bounds[:-1], windows), np.repeat(sizes, windows)
-    index = SuffixArray.of(tokens)
+    # A window with a word that the shard lacks is known to be absent without a search.
+    lacking = np.append(0, np.cumsum(pattern < 0))
+    possible = lacking[starts] == lacking[starts + sizes]
+    starts, sizes, index = starts[possible], sizes[possible], SuffixArray.of(tokens)
     low, high = index.search(pattern, starts, sizes)
 
     heads, tails, counts = [], [], high - low

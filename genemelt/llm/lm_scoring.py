@@ -19,6 +19,7 @@ from genemelt.llm.batches import map_texts, sum_over_tasks, task_portions
 from genemelt.llm.columns import utf8
 from genemelt.llm.maxent import BRANCHES, MaxEnt
 from genemelt.llm.words import Words
+from genemelt.operators.joins import join_salted
 from genemelt.operators.partitioning import parallelism
 from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
 
@@ -92,10 +93,11 @@ class LanguageModel:
         frequent, context = self.frequent, self.context
         sums = map_texts(lambda texts: _text_sums(texts, frequent, context), _TEXT_SUMS)
         row = F.monotonically_increasing_id().alias("row")
-        texts = checkpoint(docs.select("doc_id", sums.alias("sums")).select(row, "doc_id", "sums.*"))
+        summed = docs.select("doc_id", sums.alias("sums"))
+        texts = checkpoint(summed.select(row, "doc_id", "sums.*"))
+        rare_tokens = texts.select("row", F.explode("rare").alias("token"))
         known_rare = (
-            texts.select("row", F.explode("rare").alias("token"))
-            .join(self.rare_counts.hint("merge"), "token")
+            join_salted(rare_tokens, self.rare_counts, ["token"], "inner")
             .groupBy("row")
             .agg(
                 F.count("*").alias("rare_known"),
