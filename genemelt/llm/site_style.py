@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,7 @@ _NODE = pa.struct(
         "blocks": pa.list_(pa.struct({"hash": pa.int64(), "chars": pa.int32()})),
     }
 )
+_TEXT_BLOCKS = pa.list_(pa.struct({"element": pa.int32(), "text": pa.string()}))
 _OF_PAGE, _OF_SITE = ["parent", "chars", "prose"], ["layouts", "presentation", "content"]
 
 
@@ -63,10 +63,15 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25) -> DataFra
         .agg(F.sort_array(F.collect_list(F.struct("number", *_OF_PAGE, *_OF_SITE))).alias("nodes"))
         .mapInArrow(lambda batches: _prune(batches, min_importance), "key binary, value binary")
     )
-    removed = spare_name(pages.columns, "removed")
-    marked = with_looked_up(pages, _page_key(), removals, lambda value: {removed: value})
-    text = F.arrow_udf(_remaining_texts, "string").asNondeterministic()(utf8("html"), removed)
-    return marked.withColumn("text", text).drop(removed)
+    # Pages are reduced to their text first, so a large join does not shuffle their markup.
+    blocks = spare_name(pages.columns, "blocks")
+    parsed = pages.withColumn(blocks, map_texts(_text_blocks, _TEXT_BLOCKS, "html"))
+
+    def remaining(noisy: Column) -> dict[str, Column]:
+        kept = F.filter(blocks, lambda b: F.substring(noisy, b["element"] + 1, 1) == F.lit(b"\0"))
+        return {"text": F.array_join(kept["text"], "\n")}
+
+    return with_looked_up(parsed, _page_key(), removals, remaining).drop(blocks)
 
 
 def host(url: str | Column) -> Column:
@@ -156,13 +161,13 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
 
 
 def _prune(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterator[pa.RecordBatch]:
-    """For each page, a bit per element that says whether its text goes."""
+    """For each page, a byte per element that says whether its text goes."""
     for batch in batches:
         nodes, flags = batch["nodes"].values, []
         measures = {name: nodes.field(name).to_numpy() for name in _OF_PAGE + _OF_SITE}
         for start, stop in pairwise(batch["nodes"].offsets.to_pylist()):
             own = {name: values[start:stop].tolist() for name, values in measures.items()}
-            flags.append(np.packbits(_noisy(min_importance, **own)).tobytes())
+            flags.append(bytes(_noisy(min_importance, **own)))
         yield pa.record_batch({"key": batch["page"], "value": pa.array(flags, pa.binary())})
 
 
@@ -203,10 +208,6 @@ def _noisy(
     return noisy
 
 
-def _remaining_texts(pages: pa.Array, removals: pa.Array) -> pa.Array:
-    texts = []
-    for html, flags in zip(pages, removals.to_pylist()):
-        noisy = np.unpackbits(np.frombuffer(flags, np.uint8)).tolist()
-        blocks = Page(html.as_py().decode(errors="replace")).blocks
-        texts.append("\n".join(text for element, text in blocks if not noisy[element]).encode())
-    return pa.array(texts, pa.string())
+def _text_blocks(pages: pa.Array) -> pa.Array:
+    blocks = [Page(html.decode(errors="replace")).blocks for html in pages.to_pylist()]
+    return pa.array(blocks, _TEXT_BLOCKS)
