@@ -66,10 +66,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
+    """Where each piece of ``docs`` goes, with a checksum in place of its ids.
+
+    ``fewest_sequences`` is the number of sequences that no packing of these pieces can go below.
+    """
     tokenizer_file = tokenizer_file or tokenizer_path()
     pieces = tokenize_pieces(docs, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+    packing = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pieces.withColumn("fewest_sequences", F.lit(packing.lower_bound).cast("long"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,14 +192,14 @@ FROM docs LEFT JOIN hits USING (doc_id)"""
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive all pages in ``output``, by default a new scratch folder, and list what reads back."""
+    """Archive all pages in ``output`` or a new scratch folder, and list what reads back."""
     folder = output or scratch_folder(spark, "warc")
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     stated_bytes = F.col("http_headers")["content-length"].cast("long")
-    is_revisit = F.col("record_type") == "revisit"
+    size = F.when(F.col("record_type") == "revisit", stated_bytes).otherwise(F.length("payload"))
     return read_warc(spark, folder).select(
         F.col("headers")["page-id"].cast("long").alias("page_id"),
-        F.when(is_revisit, stated_bytes).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        size.alias("payload_bytes"),
         "payload_digest",
         "record_type",
         F.col("headers")["refers-to-page-id"].cast("long").alias("refers_to"),

@@ -5,13 +5,14 @@ Tasks open the files through pyarrow, so a folder may be local and shared, or on
 
 import base64
 import hashlib
+import math
 import os
 import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from genemelt.llm.columns import utf8, with_looked_up
 from genemelt.llm.warc_records import Archive, Record, gzip_record, message, parse_message
+from genemelt.operators.partitioning import parallelism
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -39,6 +41,7 @@ RECORDS = pa.schema(
     }
 )
 
+_MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 256 << 10, 128 << 20
 _BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 1024
 
@@ -82,32 +85,37 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, path: str, split_bytes: int = 32 << 20, skip_damaged: bool = False
+    spark: SparkSession, path: str, split_bytes: int | None = None, skip_damaged: bool = False
 ) -> DataFrame:
     """All records of the ``*.warc.gz`` files at ``path``, each a gzip member, as ``RECORDS``.
 
-    Files are cut into ranges of ``split_bytes``. A task scans its range for the gzip magic, checks
-    candidates by decoding them, and owns the records that begin in the range.
+    Files are cut into ranges of ``split_bytes``, by default enough for all cores and at most 128 MB
+    each. A task scans its range for the gzip magic, checks candidates by decoding them, and owns
+    the records that begin in the range.
 
     Header names are in lower case. ``payload`` is the body of an HTTP message, or else the whole
     block. ``payload_digest`` is its base32 SHA-1, and for a revisit that of the payload revisited.
     Damage raises ``DamagedArchive``. With ``skip_damaged``, reading goes on at the next run of
     sound records that is longer than 64 KB or ends the file.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listing = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = listing.load(path, "binaryFile").select("path", "length")
+    total = files.agg(F.sum("length")).first()[0] or 1
+    even_share = total // (2 * parallelism(spark))
+    split_bytes = split_bytes or min(max(even_share, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes).cast("long"))
     splits = files.where(F.col("length") > 0).select("path", F.explode(starts).alias("start"))
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            name, start = unquote(split["path"]), split["start"]
+            name, start = split["path"], split["start"]
             filesystem, location = _locate(name)
             with filesystem.open_input_file(location) as file:
                 for record in Archive(file, name).records(start, start + split_bytes, skip_damaged):
                     yield _row(name, record)
 
-    dealt = splits.repartition(max(1, splits.count()))
-    return dealt.mapInArrow(lambda batches: _batched(read_splits(batches)), from_arrow_schema(RECORDS))
+    dealt, schema = splits.repartition(math.ceil(total / split_bytes)), from_arrow_schema(RECORDS)
+    return dealt.mapInArrow(lambda batches: _batched(read_splits(batches)), schema)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -125,7 +133,8 @@ def _locate(location: str) -> tuple[FileSystem, str]:
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each page with its ``payload`` and, if it is to revisit another, that ``original``."""
-    rows = pages.select("page_id", F.make_valid_utf8("url").alias("url"), utf8("html").alias("payload"))
+    url = F.make_valid_utf8("url").alias("url")
+    rows = pages.select("page_id", url, utf8("html").alias("payload"))
     key = F.unhex(F.sha2("payload", 256))
     page = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
     originals = (
@@ -142,7 +151,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _page_record(page: dict, date: str) -> tuple[dict, bytes]:
-    """The WARC headers and the block. A revisit keeps the HTTP head, and so the payload's length."""
+    """The WARC headers and the block. A revisit keeps the HTTP head with the payload's length."""
     payload, original, digest = page["payload"], page["original"], payload_digest(page["payload"])
     headers = {
         "WARC-Type": "revisit" if original else "response",

@@ -33,7 +33,8 @@ class Record:
 
 def message(first_line: str, headers: Mapping[str, object], body: bytes = b"") -> bytes:
     """A WARC or HTTP message. Null values are left out, and line breaks in others are escaped."""
-    lines = [first_line, *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
+    lines = [first_line]
+    lines += [f"{name}: {value}" for name, value in headers.items() if value is not None]
     head = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
     return head.encode() + _BLANK_LINE + body
 
@@ -41,8 +42,9 @@ def message(first_line: str, headers: Mapping[str, object], body: bytes = b"") -
 def parse_message(data: bytes) -> tuple[dict[str, str], bytes]:
     """The headers and the body. The values of a repeated header are joined by commas."""
     head, _, body = data.partition(_BLANK_LINE)
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     headers = {}
-    for line in head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]:
+    for line in unfolded.split("\r\n")[1:]:
         name, _, value = line.partition(":")
         name, value = name.strip().lower(), value.strip()
         headers[name] = f"{headers[name]}, {value}" if name in headers else value

@@ -69,7 +69,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, any_size):
     pages += [pages[0], pages[8], (None, None, prose(0)), (None, "x", "nameless"), (3, "é", "shared id")]
     pages += [(30, None, None), (31, "a\r\nWARC-Type: forged", ""), (32, "", prose(9, 300_000))]
     with_clashes(spark.createDataFrame(pages, PAGES)).write.parquet(str(tmp_path / "pages.parquet"))
-    found = jobs.warc_round_trip(spark, str(tmp_path), str(tmp_path / "web archive 100%"))
+    found = jobs.warc_round_trip(spark, str(tmp_path), str(tmp_path / "web archive %41"))
     assert bag(found) == bag(listing(pages))
 
 
