@@ -55,7 +55,9 @@ def find_benchmark_matches(
     return with_fields(_with_matches(docs, benchmark, search, name), F.col(name)).drop(name)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows of ``docs`` without any match, unchanged."""
     name = spare_name(docs.columns, "found")
     found = _with_matches(docs, benchmark, search, name)

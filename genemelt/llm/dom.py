@@ -141,7 +141,8 @@ class Page:
 
     def _end_sibling(self, tags: set[str], shields: set[str]) -> None:
         if any(self._open_tags[tag] for tag in tags):
-            nearest = next(tag for tag, _, _ in reversed(self._open) if tag in tags or tag in shields)
+            either = tags | shields
+            nearest = next(tag for tag, _, _ in reversed(self._open) if tag in either)
             if nearest in tags:
                 self._end(nearest)
 

@@ -95,7 +95,9 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
-def _descend(network: Network, features: np.ndarray, labels: np.ndarray, batches: np.ndarray) -> None:
+def _descend(
+    network: Network, features: np.ndarray, labels: np.ndarray, batches: np.ndarray
+) -> None:
     """Adam, in place, with a rate that falls to zero."""
     means = [np.zeros_like(values) for values in network.parameters]
     squares = [np.zeros_like(values) for values in network.parameters]

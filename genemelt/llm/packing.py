@@ -86,17 +86,14 @@ def pack(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its pieces' binary ``ids`` in order, their ``doc_ids`` and ``offsets``."""
+    """One row per sequence: its pieces' ``ids`` in order, their ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        placed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select(
+        "sequence_id",
+        F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )
 
 

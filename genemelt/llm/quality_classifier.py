@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from genemelt.llm.batches import map_texts, sum_over_tasks
 from genemelt.llm.network import Network, fit_network
 from genemelt.llm.words import Words, byte_kinds
+from genemelt.operators.blocks import as_arrow
 from genemelt.sources.scratch import checkpoint
 
 WORD_KINDS = byte_kinds(rb"[A-Za-z\x80-\xFF]", rb"[0-9]", rb"[^\x20\x09-\x0D]")
@@ -62,7 +63,7 @@ def train_quality_model(
     of both labels all texts get the same score.
     """
     vectors = word_vectors(docs, slots, dimensions, seed)
-    features = map_texts(lambda texts: pa.array(list(pooled(texts, vectors))), pa.list_(pa.float32()))
+    features = map_texts(lambda texts: as_arrow(pooled(texts, vectors)), pa.list_(pa.float32()))
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(_draw_examples(docs, labels, max_examples, seed)), "doc_id")

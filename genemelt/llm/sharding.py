@@ -24,8 +24,9 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Add ``shard_id``, ``shard_depth`` (its number of bits) and ``shard_bytes`` to each row.
 
     A row weighs the UTF-8 bytes of its ``text``, none for null, and is hashed by ``doc_id`` and
-    text, so that neither a shared id nor a shared text crowds a shard. A shard exceeds ``max_bytes``
-    only if no bit can split it: it holds a single larger document, or repeats of a single row.
+    text, so that neither a shared id nor a shared text crowds a shard. A shard exceeds
+    ``max_bytes`` only if no bit can split it: it holds a single larger document, or repeats of a
+    single row.
     """
     if max_bytes < 1:
         raise ValueError("a shard must be allowed at least one byte")

@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash, with pigeonring filtering (Qin and Xiao 2018).
 
-Lay the 64 bits out as a ring of ``max_distance + 1`` segments. If two fingerprints are close enough,
-then from some segment on every chain of consecutive segments stays within its share of the
+Lay the 64 bits out as a ring of ``max_distance + 1`` segments. If two fingerprints are close
+enough, then from some segment on every chain of consecutive segments stays within its share of the
 distance. The first two links of that chain are the key that brings candidates together; the longer
 chains prune them before all bits are compared. No close pair is missed.
 """
@@ -148,7 +148,7 @@ def close_links(fingerprints: DataFrame, ring: Ring = Ring(), block_size: int =
 
 
 def _grouped(docs: DataFrame, shingle_words: int, ring: Ring, block_size: int) -> DataFrame:
-    """Each row's fingerprint, the ``first`` document of its group, and if the group is ``shared``."""
+    """Each row's fingerprint, its group's ``first`` document, and if the group is ``shared``."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_signed(fingerprint(text, shingle_words)) for text in texts.to_pylist()])

@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from genemelt.functions.names import spare_name
 from genemelt.llm.batches import map_texts
-from genemelt.llm.columns import utf8, with_looked_up
+from genemelt.llm.columns import with_looked_up
 from genemelt.llm.dom import Page
 from genemelt.llm.page_roles import weighted_prose
 from genemelt.operators.joins import join_lookup

@@ -36,9 +36,9 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and cut the ids after every ``capacity`` of them.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, as
-    little-endian unsigned 32-bit integers. A null or empty text is one piece of the end id alone,
-    and a repeated row gives its pieces again. Only the client reads ``tokenizer_file``.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``,
+    as little-endian unsigned 32-bit integers. A null or empty text is one piece of the end id
+    alone, and a repeated row gives its pieces again. Only the client reads ``tokenizer_file``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     piece_fields = pa.schema(
@@ -105,12 +105,12 @@ class Encoder:
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
-            probe = pa.array([_PROBE])
-            self.by_word = self._word_by_word(probe.cast(pa.binary())) == self._one_by_one(probe)
+            probe = pa.array([_PROBE.encode()])
+            self.by_word = self._word_by_word(probe) == self._one_by_one(probe)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each UTF-8 text, without added special tokens."""
-        ids = self._word_by_word(texts) if self.by_word else self._one_by_one(texts.cast(pa.string()))
+        ids = self._word_by_word(texts) if self.by_word else self._one_by_one(texts)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
@@ -128,7 +128,7 @@ class Encoder:
         return pa.ListArray.from_arrays(in_turn.offsets[::2], in_turn.values)
 
     def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
-        """Many stems go into one text, which is much faster, and their end marks part them again."""
+        """Many stems go into one text, which is faster, and their end marks part them again."""
         lines = map(" ".join, batched(stems.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
         ids = self._one_by_one(pa.array(lines, pa.string())).values
         ends = np.append(0, np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1)
@@ -139,4 +139,5 @@ class Encoder:
 
     def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        return pa.array((encode([text])[0].ids for text in texts.to_pylist()), _ID_LISTS)
+        strings = texts.cast(pa.large_string()).to_pylist()
+        return pa.array((encode([text])[0].ids for text in strings), _ID_LISTS)

@@ -68,7 +68,8 @@ class Archive:
         """The records that begin from ``start`` up to ``stop``, each read to its end.
 
         Ranges that tile a file give each record once. The last few before a damaged spot cannot
-        be told from look-alikes by a reader who starts among them, so they go with the range before.
+        be told from look-alikes by a reader who starts among them, so they go with the range
+        before.
         """
         at = self._next_anchor(start, stop) if start else 0
         while at is not None and at < self._size and (at < stop or not self._is_anchor(at)):

@@ -47,7 +47,9 @@ def test_suffixes_are_sorted_and_every_occurrence_is_found(tokens, pattern):
     assert list(index.order) == sorted(range(len(tokens)), key=lambda at: tokens[at:])
     starts = np.arange(len(pattern))
     lengths = np.minimum(3, len(pattern) - starts)
-    for start, length, low, high in zip(starts, lengths, *index.search(np.array(pattern), starts, lengths)):
+    for start, length, low, high in zip(
+        starts, lengths, *index.search(np.array(pattern), starts, lengths)
+    ):
         wanted = pattern[start : start + length]
         places = [at for at in range(len(tokens)) if tokens[at : at + length] == wanted]
         assert sorted(index.order[low:high]) == places
@@ -63,13 +65,17 @@ def test_all_longest_matches_are_located(spark, search):
     items = [(number, text(draw.randrange(3, 14))) for number in range(10)]
     items += [items[0], (1, text(9)), (None, "two words"), (20, None), (21, "?!"), (22, "a " * 9)]
     rows = with_odd_rows([*(text(draw.randrange(40)) for _ in range(60)), "a " * 30])
-    found = find_benchmark_matches(documents(spark, rows), spark.createDataFrame(items, ITEMS), search)
+    found = find_benchmark_matches(
+        documents(spark, rows), spark.createDataFrame(items, ITEMS), search
+    )
     found = found.withColumn("n_hit", covered_words(F.col("matches"))).collect()
     assert bag(row[:2] for row in found) == bag(rows) and clashes_are_intact(found)
     for row in found:
         expected = set(plain_matches(row.text, items, 4))
         assert set(map(tuple, row.matches)) == expected and row.n_words == len(words_of(row.text))
-        assert row.n_hit == len({at + step for at, length, *_ in expected for step in range(length)})
+        assert row.n_hit == len(
+            {at + step for at, length, *_ in expected for step in range(length)}
+        )
 
 
 def test_only_documents_that_quote_a_whole_window_go(spark):

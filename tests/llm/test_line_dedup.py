@@ -29,11 +29,15 @@ def lined(spark, rows):
 
 def test_later_occurrences_go_and_all_else_stays(spark, any_size):
     draw = random.Random(0)
-    texts = ["\n".join(draw.choices([*"abcdef", "", " "], k=draw.randrange(14))) for _ in range(150)]
+    texts = [
+        "\n".join(draw.choices([*"abcdef", "", " "], k=draw.randrange(14))) for _ in range(150)
+    ]
     long_text = prose(0, 40_000, line_words=2)
     rows = list(enumerate([*texts, *ODD_TEXTS, long_text, f"new\n{long_text}\nend"]))
     found = remove_repeated_lines(documents(spark, rows[::-1])).collect()
-    assert bag((row.doc_id, row.text, row.n_lines_removed) for row in found) == bag(brute_force(rows))
+    assert bag(
+        (row.doc_id, row.text, row.n_lines_removed) for row in found
+    ) == bag(brute_force(rows))
     assert clashes_are_intact(found)
 
 
@@ -44,7 +48,9 @@ def test_overlapping_and_touching_windows_merge_into_spans(spark):
 
 
 def test_null_ids_come_last_and_a_repeated_row_is_one_document(spark):
-    rows = [(None, "abcN"), (7, "abc"), (7, "abc"), (9, "abcd"), (9, "abcd"), (5, "xyz1"), (5, "xyz2")]
+    rows = [
+        (None, "abcN"), (7, "abc"), (7, "abc"), (9, "abcd"), (9, "abcd"), (5, "xyz1"), (5, "xyz2")
+    ]
     found = bag(remove_repeated_lines(lined(spark, rows)).select("doc_id", "n_lines_removed"))
     assert found == bag([(None, 3), (7, 0), (7, 0), (9, 3), (9, 3), (5, 0), (5, 3)])
 

@@ -74,7 +74,9 @@ def test_word_order_counts_on_unseen_texts(spark):
     texts = [" ".join(random.Random(seed).choices(phrases, k=30)) for seed in range(200)]
     model = train_language_model(documents(spark, enumerate(texts[1:])), table_bits=14)
     shuffled = " ".join(random.Random(0).sample(texts[0].split(), 180))
-    fluent, jumbled = sorted(model.score(documents(spark, enumerate([texts[0], shuffled]))).collect())
+    fluent, jumbled = sorted(
+        model.score(documents(spark, enumerate([texts[0], shuffled]))).collect()
+    )
     assert fluent.base_score == pytest.approx(jumbled.base_score)
     assert jumbled.score < fluent.base_score < 1.5 * fluent.score
 

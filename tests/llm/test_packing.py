@@ -61,7 +61,9 @@ def assert_gapless(placed, capacity):
 
 
 @needs_vocabulary
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 @settings(deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, by_word, texts):
@@ -80,12 +82,12 @@ def test_a_full_cache_changes_no_id(monkeypatch):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 21).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), max_size=8))))
-def test_the_optimum_lies_between_the_bound_and_best_fit(case):
-    capacity, lengths = case[0], np.array(case[1], np.int64)
+@given(st.integers(1, 21), st.data())
+def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, data):
+    lengths = np.array(data.draw(st.lists(st.integers(1, capacity), max_size=8)), np.int64)
     openers, _ = best_fit_decreasing(lengths, capacity)
     bound = lower_bound(np.bincount(lengths, minlength=capacity + 1))
-    assert lengths.sum() / capacity <= bound <= fewest_sequences(tuple(case[1]), capacity)
+    assert lengths.sum() / capacity <= bound <= fewest_sequences(tuple(lengths), capacity)
     assert bound <= len(set(openers)) and np.bincount(openers, lengths).max(initial=0) <= capacity
 
 

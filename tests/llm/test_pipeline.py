@@ -17,7 +17,9 @@ def run(spark, tmp_path):
 
     def run_on(rows, labels, items):
         tables = {
-            "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
+            "documents": documents(spark, rows).withColumn(
+                "n_chars", F.length("text").cast("long")
+            ),
             "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
             "benchmark": spark.createDataFrame(items, "item_id long, text string"),
         }

@@ -28,7 +28,9 @@ def test_words_in_like_company_get_like_vectors(spark):
     vectors = word_vectors(documents(spark, enumerate(texts)), 1024, 64)
     cat, dog, run = pooled(pa.array([b"cat", b"dog", b"run"]), vectors)[:, :64]
     assert cat @ dog == pytest.approx(1) and abs(cat @ run) < 0.5
-    assert np.array_equal(vectors, word_vectors(documents(spark, enumerate(texts)).coalesce(1), 1024, 64))
+    assert np.array_equal(
+        vectors, word_vectors(documents(spark, enumerate(texts)).coalesce(1), 1024, 64)
+    )
 
 
 def test_a_long_text_is_pooled_to_its_last_word():

@@ -46,7 +46,9 @@ def test_counts_are_exact(spark):
 
 def test_prose_of_any_length_stays_and_what_only_compression_reveals_goes(spark):
     # Made-up noise and filler, none of which repeats a window of five words.
-    noise = " ".join(base64.b85encode(random.Random(no).randbytes(40)).decode() for no in range(200))
+    noise = " ".join(
+        base64.b85encode(random.Random(no).randbytes(40)).decode() for no in range(200)
+    )
     filler = " ".join(f"product-number-{no}-in-stock-order-today" for no in range(250))
     reasons = {prose(words, words): None for words in (10, 30, 100, 1000, 50_000)} | {
         topics["execmodel"]: None,
@@ -66,7 +68,9 @@ def test_an_empty_table_gets_no_verdict(spark):
 
 
 def test_the_job_keeps_good_documents(spark, corpus_dir):
-    docs, labels = (pd.read_parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (
+        pd.read_parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels")
+    )
     found = docs.merge(jobs.compression_verdicts(spark, corpus_dir).toPandas())
     assert found[COUNTS].to_numpy().tolist() == list(map(plain_counts, docs.text))
     assert found.merge(labels).query("quality == 1 and not base_failed").kept.all()

@@ -40,7 +40,9 @@ def edited(text, seed):
 def test_every_close_difference_shares_a_key_and_passes_its_chains(ring):
     singles = [1 << bit for bit in range(64)]
     sizes = range(ring.max_distance + 1)
-    differences = np.array([sum(c) for size in sizes for c in combinations(singles, size)], np.uint64)
+    differences = np.array(
+        [sum(c) for size in sizes for c in combinations(singles, size)], np.uint64
+    )
     found = np.zeros(len(differences), bool)
     for table, key in enumerate(ring.key_masks()):
         passes = differences & np.uint64(key) == 0
@@ -66,7 +68,9 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark, any_size):
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     links += [(node, 100) for node in range(101, 300)] * 2
     found = connected_components(spark.createDataFrame(links, LINKS))
-    assert bag(found) == bag([*((n, 0) for n in range(1, 40)), *((n, 100) for n in range(101, 300))])
+    assert bag(found) == bag(
+        [*((n, 0) for n in range(1, 40)), *((n, 100) for n in range(101, 300))]
+    )
 
 
 def test_groups_are_those_of_all_pairs(spark):
@@ -74,7 +78,9 @@ def test_groups_are_those_of_all_pairs(spark):
     rows = with_odd_rows([*near, *map(prose, range(10, 30)), prose(10).upper(), prose(5, 40_000)])
     prints = [plain_fingerprint(text) for _, text in rows]
     firsts = smallest_reachable(prints, [2**62 if doc_id is None else doc_id for doc_id, _ in rows])
-    expected = zip((doc_id for doc_id, _ in rows), prints, (None if n == 2**62 else n for n in firsts))
+    expected = zip(
+        (doc_id for doc_id, _ in rows), prints, (None if n == 2**62 else n for n in firsts)
+    )
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert bag((doc_id, bits % 2**64, first) for doc_id, bits, first in found) == bag(expected)
     assert len(set(firsts[:40])) < 10 < len(set(prints[:40]))
@@ -97,5 +103,7 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_job_agrees_with_all_pairs(spark, corpus_dir):
     docs = pd.read_parquet(f"{corpus_dir}/documents.parquet")
     prints = list(map(plain_fingerprint, docs.text))
-    expected = zip(docs.doc_id, map("{:016x}".format, prints), smallest_reachable(prints, docs.doc_id))
+    expected = zip(
+        docs.doc_id, map("{:016x}".format, prints), smallest_reachable(prints, docs.doc_id)
+    )
     assert bag(jobs.simhash_groups(spark, corpus_dir)) == bag(expected)

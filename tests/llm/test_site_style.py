@@ -14,6 +14,8 @@ from genemelt.llm.site_style import extract_main_text, host
 from tests.compare import bag
 from tests.llm.corpus import clashes_are_intact, prose, with_clashes
 
+TAG_SOUP = [*"<>/='\" &x", "<p", "</p>", "<li>", "<div ", "</div>", "<a href>", "<!--"]
+
 
 def sentence(seed, words=12):
     return prose(seed, words, words)
@@ -47,7 +49,7 @@ def test_markup_becomes_blocks_of_text(source, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &x", "<p", "</p>", "<li>", "<div ", "</div>", "<a href>", "<!--"])))
+@given(st.lists(st.sampled_from(TAG_SOUP)))
 def test_any_tag_soup_gives_a_tree(pieces):
     page = Page("".join(pieces))
     assert all(element.parent < number for number, element in enumerate(page.elements))
@@ -64,14 +66,17 @@ def test_what_a_site_repeats_goes_though_no_markup_gives_it_away(spark, any_size
 
     articles = [[sentence(10 * seed + no) for no in range(1 + seed % 3)] for seed in range(6)]
     hosts = ["https://a.example", "http://WWW.A.example:80"] * 3
-    cases = [(f"{hosts[no]}/{no}", page(no, own), "\n".join(own)) for no, own in enumerate(articles)]
+    cases = [
+        (f"{hosts[no]}/{no}", page(no, own), "\n".join(own)) for no, own in enumerate(articles)
+    ]
     whole = [f"Welcome, visitor 0! {sentence(-1, 90)}", "Alone", "Tell a friend.", sentence(-2)]
     check(spark, [*cases, ("https://b.example/", page(0, ["Alone"]), "\n".join(whole))])
 
 
 def test_parts_without_any_name_are_told_apart_by_their_place(spark):
     def page(text):
-        return f"<div>{sentence(-1)}</div><div><h1>News</h1><p>{text}</div><div>{sentence(-2)}</div>"
+        parts = [sentence(-1), f"<h1>News</h1><p>{text}", sentence(-2)]
+        return "".join(f"<div>{part}</div>" for part in parts)
 
     texts = [sentence(seed) for seed in range(4)]
     check(spark, [("http://a.example", page(text), f"News\n{text}") for text in texts])

@@ -24,10 +24,11 @@ def member(block, level=0):
 
 
 def blocks_by_ranges(data, size, skip_damaged=False):
+    archive = Archive(pa.BufferReader(data), "test")
     return [
         record.block
         for start in range(0, len(data), size)
-        for record in Archive(pa.BufferReader(data), "test").records(start, start + size, skip_damaged)
+        for record in archive.records(start, start + size, skip_damaged)
     ]
 
 
@@ -37,7 +38,8 @@ def listing(pages):
         payload = (html or "").encode()
         first = firsts.setdefault(payload, page_id)
         kind = ("response", None) if first == page_id else ("revisit", first)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 @pytest.mark.parametrize("size", [1, 7, 100, 10_000])
@@ -61,12 +63,15 @@ def test_damage_is_an_error_or_costs_only_its_own_record(size):
     members[50], members[-1] = members[50][:500] + b"?" + members[50][501:], members[-1][:-9]
     with pytest.raises(DamagedArchive, match=f"byte {50 * len(members[0])} of test"):
         blocks_by_ranges(b"".join(members), size)
-    assert blocks_by_ranges(b"".join(members), size, skip_damaged=True) == blocks[:50] + blocks[51:-1]
+    saved = blocks_by_ranges(b"".join(members), size, skip_damaged=True)
+    assert saved == blocks[:50] + blocks[51:-1]
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, any_size):
     pages = [(no, f"http://a.example/{no}", prose(no % 7)) for no in range(20)]
-    pages += [pages[0], pages[8], (None, None, prose(0)), (None, "x", "nameless"), (3, "é", "shared id")]
+    pages += [
+        pages[0], pages[8], (None, None, prose(0)), (None, "x", "nameless"), (3, "é", "shared id")
+    ]
     pages += [(30, None, None), (31, "a\r\nWARC-Type: forged", ""), (32, "", prose(9, 300_000))]
     with_clashes(spark.createDataFrame(pages, PAGES)).write.parquet(str(tmp_path / "pages.parquet"))
     found = jobs.warc_round_trip(spark, str(tmp_path), str(tmp_path / "web archive %41"))
@@ -74,7 +79,9 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, any_size):
 
 
 def test_archives_are_plain_gzip_and_revisits_name_their_response(spark, folder):
-    pages = [(1, "u1", prose(1)), (2, "u2", prose(1)), (3, "u3", "é\r\n\r\n"), (4, "u4", "é\r\n\r\n")]
+    pages = [
+        (1, "u1", prose(1)), (2, "u2", prose(1)), (3, "u3", "é\r\n\r\n"), (4, "u4", "é\r\n\r\n")
+    ]
     assert write_warc(spark.createDataFrame(pages, PAGES), folder, min_revisit_bytes=10) == 4
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).iterdir())
     assert plain.count(b"WARC/1.1\r\n") == 4 and plain.count(prose(1).encode()) == 1
