@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genemelt.functions.arrays import string_array
 from genemelt.operators.blocks import Block
 from genemelt.operators.profiles import Profiles
 
@@ -39,30 +38,31 @@ def dependency_network(profiles: Profiles, predictors: int = 10) -> DataFrame:
     candidates = _most_correlated(standard, len(varying), wanted)
     fitting, trial = standard.fold(lambda block: _products(block, candidates))
     strongest = np.tile(np.arange(count), (len(varying), 1))
-    errors = [_error(trial, picks, _weights(fitting, picks)) for picks in (_stepwise(fitting, count), strongest)]
+    rivals = _stepwise(fitting, count), strongest
+    errors = [_error(trial, picks, _weights(fitting, picks)) for picks in rivals]
     chosen = _stepwise(fitting + trial, count) if errors[0] < errors[1] else strongest
 
     sources = np.take_along_axis(candidates, chosen, axis=1)
     weights = _weights(fitting + trial, chosen) * scales[:, None] / scales[sources]
-    links = {"gene": varying.repeat(count), "predictor": varying[sources].ravel(), "weight": weights.ravel()}
-    names = string_array(profiles.genes)
-    numbered = profiles.spark.createDataFrame(pa.table(links))
-    return numbered.withColumns({end: names[F.col(end)] for end in ("gene", "predictor")})
+    ends = {"gene": varying.repeat(count), "predictor": varying[sources].ravel()}
+    numbered = profiles.spark.createDataFrame(pa.table(ends | {"weight": weights.ravel()}))
+    return numbered.withColumns({end: profiles.gene_at(end) for end in ends})
 
 
 def _most_correlated(standard: Profiles, genes: int, count: int) -> np.ndarray:
-    """For each gene its ``count`` most correlated others, and last itself. Wide tables take stripes."""
+    """Each gene's ``count`` most correlated others and last itself, a stripe of genes a pass."""
     height, found = max(_PRODUCTS_PER_PASS // genes, 1), []
     for own in np.split(np.arange(genes), range(height, genes, height)):
         strength = abs(standard.fold(lambda block, own=own: block.levels[:, own].T @ block.levels))
         strength[np.arange(len(own)), own] = -1
-        found.append(np.column_stack([np.argsort(-strength, axis=1, kind="stable")[:, :count], own]))
+        strongest = np.argsort(-strength, axis=1, kind="stable")[:, :count]
+        found.append(np.column_stack([strongest, own]))
     return np.vstack(found)
 
 
 def _products(block: Block, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per gene, the products among its candidates and itself: of fitting and of trial samples."""
-    halves = (np.ascontiguousarray(block.levels[rows].T) for rows in (~block["trial"], block["trial"]))
+    halves = (block.levels[rows].T.copy() for rows in (~block["trial"], block["trial"]))
     return tuple(np.stack([half[own] @ half[own].T for own in candidates]) for half in halves)
 
 

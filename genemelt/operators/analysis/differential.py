@@ -148,7 +148,7 @@ def _ranked_leads(profiles: Profiles) -> DataFrame:
 def _counted_leads(profiles: Profiles) -> DataFrame:
     """The same for any number of samples: the lead within a narrow bucket plus the bucket's."""
     ties = profiles.cells().groupBy("position", "level", "cancer").agg(F.count("*").alias("n"))
-    # Buckets and the levels in one both grow as the root of the samples, so both windows stay small.
+    # Both the buckets and the levels in each grow only as the root of the samples.
     bucket = value_bucket(F.col("level"), max(math.isqrt(profiles.samples), 16))
     bucketed = ties.withColumns({"bucket": bucket, "lead": F.lit(0)})
     buckets = _add_leads(bucketed, ["position", "bucket"], "level")

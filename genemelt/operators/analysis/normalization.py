@@ -63,7 +63,8 @@ def smooth_along_chromosomes(rows: DataFrame, catalog: DataFrame, reach: int = 5
     The genome's order is the same for every sample, so it is found once and no cell is sorted.
     Only the catalog's genes are taken from the long rows, whatever other names those hold.
     """
-    loci = collect_bounded(catalog.select("gene", "chromosome", "start_pos").dropna(), MAX_LOCI, "loci")
+    placed = catalog.select("gene", "chromosome", "start_pos").dropna()
+    loci = collect_bounded(placed, MAX_LOCI, "loci")
     loci = Block(loci.sort_by([(key, "ascending") for key in ("chromosome", "start_pos", "gene")]))
     profiles = build_profiles(rows, absent=None, genes=list(loci["gene"])).stored()
     moments, means = Block(profiles.moments().toArrow()), np.zeros(len(loci))

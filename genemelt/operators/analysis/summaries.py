@@ -32,7 +32,9 @@ def gene_stats_by_cancer(profiles: Profiles) -> DataFrame:
     """Every gene's levels summarised within every cancer, counting zeros that are not stored."""
     profiles = profiles.zero_filled().stored()
     if can_gather(profiles):
-        stats = map_gene_columns(profiles.select("cancer"), ["cancer"], _gathered_stats, _GENE_STATS)
+        stats = map_gene_columns(
+            profiles.select("cancer"), ["cancer"], _gathered_stats, _GENE_STATS
+        )
     else:
         stats = _counted_stats(profiles)
     figures = [column.split()[0] for column in _GENE_STATS.split(", ")]

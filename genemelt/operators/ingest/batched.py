@@ -42,7 +42,8 @@ def ingest_matrix(
     """Append the matrix at ``matrix_path`` to the long table at ``table_path``, exactly once.
 
     Running again finishes a stopped ingest, takes the files that the folder has gained, and skips
-    all others. A file that was changed after its ingest is only taken under a new ``delivery_name``.
+    all others. A file that was changed after its ingest is only taken under a new
+    ``delivery_name``.
     """
     delivery, table = Delivery.read(spark, matrix_path), open_table(spark, table_path, table_format)
     return append_batches(delivery, table, batch_size, delivery_name=delivery_name)

@@ -109,7 +109,9 @@ def _read_chunks(delivery: Delivery, numbers: tuple[int, ...], chunk_rows: int)
     return Chunks(strips.long_rows(CLIENT_RULE), counts, begun_at)
 
 
-def _read_ahead[S, T](spark: SparkSession, read: Callable[[S], T], items: Iterable[S]) -> Iterator[T]:
+def _read_ahead[S, T](
+    spark: SparkSession, read: Callable[[S], T], items: Iterable[S]
+) -> Iterator[T]:
     """``map``, with the next few items being read while the caller publishes the present one."""
     with ThreadPoolExecutor(_APPENDS_READ_AHEAD + 1) as pool:
         waiting = deque()

@@ -99,7 +99,8 @@ def ingest_lines(lines: DataFrame, landing_path: str, table: Table) -> int:
     table.create(StructType.fromDDL(long_schema()))
     taken = {mark for token in table.tokens() for mark in token.split()}
     checksum = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(20)"))
-    files = {digest(tuple(f)): f.file_name for f in lines.groupBy("file_name").agg(checksum).collect()}
+    checksums = lines.groupBy("file_name").agg(checksum).collect()
+    files = {digest(tuple(file)): file.file_name for file in checksums}
     landed = land_lines(lines, landing_path)
     if new := sorted(files.keys() - taken):
         is_new = F.array_contains(string_array(map(files.get, new)), F.col("file_name"))

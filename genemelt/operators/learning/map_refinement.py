@@ -1,8 +1,9 @@
 """Gradient descent on a t-SNE map of any size, a tile of nearby samples at a time.
 
 In a round the map is cut into tiles of bounded size. A task moves a tile's samples for many steps:
-each is drawn to its own neighbours and pushed away by all others. Samples of other tiles stand still
-meanwhile, and push as the masses of a coarse grid. Every round cuts the map in a new direction.
+each is drawn to its own neighbours and pushed away by all others. Samples of other tiles stand
+still meanwhile, and push as the masses of a coarse grid. Every round cuts the map in a new
+direction.
 """
 
 import math
@@ -75,7 +76,8 @@ def _in_strips(places: DataFrame, pulls: DataFrame, strips: int) -> DataFrame:
     """Each sample with its pulls and their places, in strips of equal count sorted lengthwise."""
     theirs = places.select(F.col("sample_id").alias("neighbour_id"), "x", "y")
     listed = F.sort_array(F.collect_list(F.struct("neighbour_id", "weight", "x", "y")))
-    pulled = join_lookup(pulls, theirs, "neighbour_id").groupBy("sample_id").agg(listed.alias("pulls"))
+    by_sample = join_lookup(pulls, theirs, "neighbour_id").groupBy("sample_id")
+    pulled = by_sample.agg(listed.alias("pulls"))
     shares = [number / strips for number in range(strips)]
     borders = places.approxQuantile("across", shares, 0.05 / strips)[1:]
     strip = F.size(F.filter(double_array(borders), lambda border: border < F.col("across")))
@@ -89,8 +91,8 @@ def _move_tiles(
     for strip in whole_groups(batches, min_rows=1):
         size = math.ceil(len(strip) / math.ceil(len(strip) / _TILE_SAMPLES))
         for tile in strip.combine_chunks().to_batches(size):
-            moved = _descend(tile, *_far_masses(Block(tile), Block(grid)), blur, steps)
-            yield pa.record_batch({"sample_id": tile["sample_id"], "x": moved[:, 0], "y": moved[:, 1]})
+            x, y = _descend(tile, *_far_masses(Block(tile), Block(grid)), blur, steps).T
+            yield pa.record_batch({"sample_id": tile["sample_id"], "x": x, "y": y})
 
 
 def _far_masses(tile: Block, grid: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +110,8 @@ def _descend(
     places, pulls = np.column_stack([tile["x"], tile["y"]]), tile["pulls"].flatten()
     pulled = pc.list_parent_indices(tile["pulls"]).to_numpy()
     mates = pc.index_in(pulls.field("neighbour_id"), tile["sample_id"]).fill_null(-1).to_numpy()
-    fixed, weights = np.column_stack([pulls.field(a) for a in "xy"]), pulls.field("weight").to_numpy()
-    velocity = np.zeros(places.shape)
+    fixed = np.column_stack([pulls.field("x"), pulls.field("y")])
+    weights, velocity = pulls.field("weight").to_numpy(), np.zeros(places.shape)
     for step in range(steps):
         if step % _STEPS_PER_FAR_FIELD == 0:
             far_push, far_closeness = _repulsion(places, centres, masses, blur)
@@ -117,7 +119,8 @@ def _descend(
         force = (push + far_push) / max((closeness - 1 + far_closeness).mean(), 1e-6)
         gaps = np.where(mates[:, None] >= 0, places[mates], fixed) - places[pulled]
         strengths = weights / (1 + gaps[:, 0] ** 2 + gaps[:, 1] ** 2)
-        force += np.column_stack([np.bincount(pulled, strengths * gap, len(places)) for gap in gaps.T])
+        for axis, gap in enumerate(gaps.T):
+            force[:, axis] += np.bincount(pulled, strengths * gap, len(places))
         velocity = _MOMENTUM * velocity + _RATE * force
         places = places + velocity
     return places
@@ -127,12 +130,13 @@ def _repulsion(
     places: np.ndarray, others: np.ndarray, masses: np.ndarray, blur: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The push of ``others`` on each place, and its summed Student-t closeness to them."""
-    middle = places.mean(axis=0)
-    ours, theirs, masses = (part.astype(np.float32) for part in (places - middle, others - middle, masses))
+    middle, masses = places.mean(axis=0), masses.astype(np.float32)
+    ours, theirs = ((points - middle).astype(np.float32) for points in (places, others))
     closeness = ours @ (-2 * theirs.T)
     closeness += (ours**2).sum(axis=1, keepdims=True) + np.float32(1 + blur)
     closeness += (theirs**2).sum(axis=1)
     np.reciprocal(np.maximum(closeness, 1, out=closeness), out=closeness)
     summed = closeness @ masses
-    moments = np.square(closeness, out=closeness) @ np.column_stack([masses, masses[:, None] * theirs])
+    np.square(closeness, out=closeness)
+    moments = closeness @ np.column_stack([masses, masses[:, None] * theirs])
     return moments[:, :1] * ours - moments[:, 1:], summed

@@ -9,7 +9,7 @@ are found by a full scan, and both are widened until they would find the wanted
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -126,7 +126,8 @@ def nearest_by_distance(points: Profiles, count: int, recall: float, seed: int)
         met_before = np.cumsum(members[near], axis=1) - members[near]
         wanted = (np.arange(near.shape[1]) < probes) | (met_before <= count)
         offsets, squares = block.levels - cells.axes.origin, cells.squares(block.levels)
-        return [near[:, 0], np.where(wanted, near, -1), squares, offsets, offsets @ cells.axes.vectors]
+        sketches = offsets @ cells.axes.vectors
+        return [near[:, 0], np.where(wanted, near, -1), squares, offsets, sketches]
 
     def meet(routed: DataFrame, width: int, keep: int) -> DataFrame:
         parts, lanes = members * width / _PART_LEVELS, visitors / _LANE_SAMPLES
@@ -190,7 +191,8 @@ def _effort_needed(
         compare, lambda some, others: keep_best(*map(np.dstack, zip(some, others)))
     )
     # Each trial sample's best match is itself. The visits get most of the allowed misses.
-    true_homes, visit_no = true_homes[:, 1 : count + 1], np.argsort(cells.nearest(trials, cells.count))
+    true_homes = true_homes[:, 1 : count + 1]
+    visit_no = np.argsort(cells.nearest(trials, cells.count))
     needed = np.take_along_axis(visit_no, true_homes, axis=1) + 1
     probes = max(2, int(np.quantile(needed, 1 - 0.75 * (1 - recall), method="higher")))
 

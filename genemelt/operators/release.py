@@ -36,10 +36,11 @@ def publish_release(
         .when(F.col("withdrawn"), "left_out_withdrawn")
         .otherwise("released")
     )
-    judged = checkpoint(join_lookup(cells, records, "sample_id", "left").withColumn("verdict", verdict))
+    recorded = join_lookup(cells, records, "sample_id", "left")
+    judged = checkpoint(recorded.withColumn("verdict", verdict))
     released = judged.where((F.col("verdict") == "released") & (F.col("usable_rows") > 0))
-    for name, frame in {"release": released.select(*LONG_COLUMNS), "manifest": _manifest(judged)}.items():
-        frame.write.save(f"{folder}/{name}", table_format, "overwrite")
+    released.select(*LONG_COLUMNS).write.save(f"{folder}/release", table_format, "overwrite")
+    _manifest(judged).write.save(f"{folder}/manifest", table_format, "overwrite")
     return spark.read.load(f"{folder}/release", table_format)
 
 

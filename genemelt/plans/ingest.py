@@ -56,7 +56,8 @@ def ingest_matrix_chunked(
     """Append the matrix to a float table in chunks of samples, with a progress table beside it."""
     data = Dataset(spark, data_dir)
     output = data.output(output, "chunked-ingest")
-    table, progress = (open_table(spark, f"{output}/{n}", table_format) for n in ("long", "progress"))
+    table = open_table(spark, f"{output}/long", table_format)
+    progress = open_table(spark, f"{output}/progress", table_format)
     delivery = Delivery.read(spark, data.path("expression_matrix"))
     append_chunks(delivery, table, progress, chunk_rows, chunks_per_append=chunks_per_append)
     return table.read()

@@ -1,4 +1,4 @@
-"""Tables in which a stream keeps the current row per key, at the cost of what each batch changes."""
+"""Tables in which a stream keeps the current row per key, at the cost of what a batch changes."""
 
 from collections.abc import Sequence
 
@@ -15,8 +15,8 @@ def current_rows(table: Table, key: Sequence[str]) -> DataFrame:
     """The row of each ``key`` with the highest ``change_no``, unless that one is ``deleted``."""
     stored = table.read()
     columns = stored.drop("change_no", "deleted").columns
-    last = stored.groupBy(*key).agg(F.max_by(F.struct("deleted", *columns), "change_no").alias("row"))
-    return last.select("row.*").where(~F.col("deleted")).drop("deleted")
+    last = F.max_by(F.struct("deleted", *columns), "change_no").alias("row")
+    return stored.groupBy(*key).agg(last).select("row.*").where(~F.col("deleted")).drop("deleted")
 
 
 class Upserts:

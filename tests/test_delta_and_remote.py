@@ -14,7 +14,9 @@ from genemelt.sources import tables
 from genemelt.sources.tables import DeltaTable, ParquetTable, open_table, read_table
 from tests.compare import bag
 
-HISTORY = "version long, operation string, operationParameters map<string,string>, userMetadata string"
+HISTORY = (
+    "version long, operation string, operationParameters map<string,string>, userMetadata string"
+)
 ROWS = "id string, value int"
 
 
@@ -22,7 +24,9 @@ class Recorder:
     """Stands in for Delta: notes what it is asked, and has Spark's parser check each MERGE."""
 
     def __init__(self, spark, patch):
-        self.history = [(0, "WRITE", {"mode": "Ignore"}, None), (1, "WRITE", {"mode": "Append"}, "a")]
+        self.history = [
+            (0, "WRITE", {"mode": "Ignore"}, None), (1, "WRITE", {"mode": "Append"}, "a")
+        ]
         self.statements, self.saves, self.loads, self.changes = [], [], [], None
 
         def sql(statement, changes=None):
@@ -113,7 +117,9 @@ def test_the_remote_clients_jobs_need_no_spark_context(spark, study, tmp_path, m
         return context.fget(session)
 
     def with_a_shared_folder(conf, name, *default):
-        return str(tmp_path) if name == "spark.checkpoint.dir" else read_setting(conf, name, *default)
+        return str(tmp_path) if name == "spark.checkpoint.dir" else read_setting(
+            conf, name, *default
+        )
 
     spark.sparkContext.setCheckpointDir(spark.sparkContext.getCheckpointDir() or str(tmp_path))
     monkeypatch.setattr(SparkSession, "sparkContext", property(hidden_from_the_library))

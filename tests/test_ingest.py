@@ -104,10 +104,14 @@ def test_by_default_a_stop_keeps_the_finished_chunks_and_their_log(
         ingest_progress_log(spark, str(tmp_path), output)
     stored, logged = (read_table(spark, f"{output}/{name}") for name in ("long", "progress"))
     assert stored.count() == 270
-    assert bag(logged.select("stored_rows", "percent_done")) == bag([(100, 200 / 7), (170, 400 / 7)])
+    assert bag(
+        logged.select("stored_rows", "percent_done")
+    ) == bag([(100, 200 / 7), (170, 400 / 7)])
 
     finished = sorted(ingest_progress_log(spark, str(tmp_path), output).collect())
-    assert [row[:6] for row in finished[2:]] == [(3, 4, 200, 300, 600 / 7, 200), (4, 4, 300, 350, 100, 100)]
+    assert [row[:6] for row in finished[2:]] == [
+        (3, 4, 200, 300, 600 / 7, 200), (4, 4, 300, 350, 100, 100)
+    ]
     assert all(0 < row.chunk_seconds <= row.elapsed_seconds for row in finished)
     whole = read_table(spark, f"{output}/long")
     assert whole.count() == 570 and set(stored.inputFiles()) < set(whole.inputFiles())

@@ -110,8 +110,12 @@ def test_a_purge_is_logged_once_and_leaves_no_row_in_any_file(
     assert "A" not in set(everything.sample_id)
 
 
-def test_a_purge_of_an_older_table_fails_until_its_old_files_are_erased(spark, table, sheet, tmp_path):
-    later_run, purge_log = open_table(spark, table.path), open_table(spark, str(tmp_path / "purged"))
+def test_a_purge_of_an_older_table_fails_until_its_old_files_are_erased(
+    spark, table, sheet, tmp_path
+):
+    later_run, purge_log = open_table(spark, table.path), open_table(
+        spark, str(tmp_path / "purged")
+    )
     for _ in range(2):
         with pytest.raises(updates.IncompletePurge) as failure:
             updates.purge_withdrawn(later_run, sheet, purge_log)

@@ -12,6 +12,8 @@ from genemelt.operators.analysis.survival import kaplan_meier, logrank_screen
 from genemelt.operators.profiles import build_profiles, cancer_profiles
 from genemelt.sources.matrices import Matrix
 
+NOON = datetime(2025, 3, 3, 12)
+
 
 def one_gene(spark, **levels_by_cancer):
     """Samples are named by their cancer and their place in its list."""
@@ -29,9 +31,9 @@ def assert_rows(frame, expected):
 
 @pytest.fixture
 def patients(spark):
-    """The high arm dies on days 1 and 3. In the low arm one dies on day 2 and one leaves on day 4."""
+    """The high arm dies on days 1 and 3. Of the low arm one dies on day 2, one leaves on day 4."""
     outcomes = [(1, True), (3, True), (2, True), (4, False)]
-    records = [(no, f"A{no}", *outcome, datetime(2025, 3, 3)) for no, outcome in enumerate(outcomes)]
+    records = [(no, f"A{no}", *outcome, NOON) for no, outcome in enumerate(outcomes)]
     columns = ["record_id", "sample_id", "follow_up_days", "deceased", "updated_at"]
     return one_gene(spark, A=[9, 8, 2, 1]), spark.createDataFrame(records, columns)
 
@@ -64,13 +66,17 @@ def test_distribution_shift(spark):
     # Up to level 4 lie all stored values and one of the three new ones.
     new = [("S", "A", "t", level) for level in (3.0, 5.0, 7.0)]
     matrix = Matrix.of(spark.createDataFrame(new, ["submitter_id", "cancer", "tumor", "g"]))
-    assert_rows(distribution_shift(matrix, one_gene(spark, A=[1, 2, 3, 4])), [("g", 3, 4, 2.5, 2 / 3)])
+    assert_rows(
+        distribution_shift(matrix, one_gene(spark, A=[1, 2, 3, 4])), [("g", 3, 4, 2.5, 2 / 3)]
+    )
 
 
 def test_control_chart(spark):
     # The stored runs have mean 4 and deviation 2, so the day's z-scores are -1 and 4.
-    stored = spark.createDataFrame([("C", None, None, "g", x) for x in (2.0, 4.0, 6.0)], long_schema())
-    cells = [(1, no, "C", "g", x, datetime(2025, 3, 3, 12)) for no, x in ((1, 2.0), (2, 12.0), (2, 12.0))]
+    stored = spark.createDataFrame(
+        [("C", None, None, "g", x) for x in (2.0, 4.0, 6.0)], long_schema()
+    )
+    cells = [(1, no, "C", "g", x, NOON) for no, x in ((1, 2.0), (2, 12.0), (2, 12.0))]
     columns = ["chunk_id", "cell_no", "sample_id", "gene", "expression", "measured_at"]
     (day,) = control_chart(spark.createDataFrame(cells, columns), stored, "C").collect()
     assert day[0] == date(2025, 3, 3) and day[1:] == pytest.approx((2, 1.5, sqrt(8.5), 1))
