@@ -62,17 +62,18 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every piece of every tokenized document in a training sequence."""
-    return packing_plan(_documents(spark, data_dir))
+    return packed_pieces(_documents(spark, data_dir), keep_ids=False)
 
 
-def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids.
+def packed_pieces(docs: DataFrame, keep_ids: bool, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum of its ids and, if wanted, those ids.
 
     ``fewest_sequences`` is the number of sequences that no packing of these pieces can go below.
     """
     tokenizer_file = tokenizer_file or tokenizer_path()
     pieces = tokenize_pieces(docs, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    packing = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    packing = pack(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
     return packing.pieces.withColumn("fewest_sequences", F.lit(packing.lower_bound).cast("long"))
 
 

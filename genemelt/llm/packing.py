@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genemelt.functions.names import spare_name
+from genemelt.operators.joins import Lookup
 from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def pack(
     Other lengths, null included, raise ``ValueError``. Repeated rows are placed one by one.
     Exchanges go on until all partitions are certified, none has a partner left, or a round saves
     no more than the share ``min_gain`` of the sequences. Only lengths take part in them; the other
-    columns are shuffled once, at the end.
+    columns are shuffled once at most, at the end.
     """
     row = spare_name(pieces.columns, "row")
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
@@ -81,8 +82,8 @@ def pack(
         waiting, waiting_sequences = totals["offered"], totals["offered_sequences"]
 
     places = reduce(DataFrame.union, settled, placed)
-    places = places.select(F.col("row").alias(row), "sequence_id", "offset")
-    return Packing(stored.join(places, row).drop(row), sequences, lower_bound(histogram))
+    places = Lookup.of(places.select(F.col("row").alias(row), "sequence_id", "offset"))
+    return Packing(stored.join(places.side, row).drop(row), sequences, lower_bound(histogram))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

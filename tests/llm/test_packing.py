@@ -136,7 +136,7 @@ def test_every_token_comes_back_from_its_sequence(spark):
 
 @needs_vocabulary
 def test_no_documents_fill_no_sequence(spark):
-    assert jobs.packing_plan(documents(spark, [])).isEmpty()
+    assert jobs.packed_pieces(documents(spark, []), keep_ids=True).isEmpty()
 
 
 @needs_vocabulary

@@ -49,6 +49,7 @@ def test_each_stage_catches_its_own_cases(run):
     shortened = filtered[-1].query("doc_id == 91").iloc[0]
     assert (shortened.text, shortened.n_chars) == (prose(200), len(prose(200)))
     assert set(clean) <= set(filtered[-1].text) and sum(packed.piece == 0) == len(filtered[-1])
+    assert (packed.ids.map(len) == 4 * packed.length).all()
     assert_gapless(packed, 4096)
 
 
