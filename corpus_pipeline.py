@@ -1,10 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+
 Each stage takes all that the one before it kept. All but the last return the columns that they
 were given. Results are stored between stages, so a lost executor repeats part of one stage at most.
 Nulls, empty texts and repeated rows get the results that each operator documents.
 """
 
+import os
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,7 @@ from genemelt.llm import jobs
 from genemelt.llm.decontamination import remove_contaminated
 from genemelt.llm.line_dedup import drop_repeated_lines
 from genemelt.llm.simhash import drop_near_duplicates
+from genemelt.session import ObjectStore, build_session, session_settings
 from genemelt.sources.scratch import scratch_folder
 
 
@@ -41,8 +47,8 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a tokenized document, with its sequence and its place there."""
-    return jobs.packing_plan(docs)
+    """One row per piece of a tokenized document, with its ids, its sequence and its place there."""
+    return jobs.packed_pieces(docs, keep_ids=True)
 
 
 STAGES = [
@@ -67,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder that gets each stage's result")
+    options = parser.parse_args()
+    settings = session_settings(ObjectStore.from_environment(os.environ))
+    with build_session("corpus pipeline", settings) as spark:
+        run(spark, options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
