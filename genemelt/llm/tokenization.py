@@ -23,8 +23,9 @@ ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
 _CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 128
-# Latin, Greek or Cyrillic letters, and any ASCII punctuation after them.
-_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+)(?P<rest>[[:punct:]]*)$"
+# Latin, Greek or Cyrillic letters, and any ASCII punctuation after them. İ is left out, because its
+# lower case ends in a combining dot, which counts as punctuation.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωЀ-ҁ]+)(?P<rest>[[:punct:]]*)$"
 _PROBE = "It's  A Test,\n\t12 \x0b\x0cWORDS?!\r\x01 é of'  the end."
 
 

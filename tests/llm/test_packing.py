@@ -73,6 +73,14 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, by_word, texts
     assert [ids.tolist() for ids in found] == expected
 
 
+@needs_vocabulary
+def test_no_letter_changes_when_it_is_parted_from_its_punctuation():
+    texts = [f"A{letter}. {letter}{letter}'" for letter in map(chr, range(0x600))]
+    found = encoder("word_bpe_49k.json").encode(pa.array(texts).cast(pa.binary()))
+    expected = tokenizer().encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+
 @needs_vocabulary
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr("genemelt.llm.tokenization._CACHED_WORDS", 50)
