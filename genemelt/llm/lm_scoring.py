@@ -9,6 +9,7 @@ The counts of all other tokens grow with the corpus, so they stay in a table tha
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,11 @@ class FrequentTokens:
         """The count of each rank."""
         return np.repeat(self.distinct_counts, self.tokens_per_count)[::-1]
 
+    @cached_property
+    def log_counts(self) -> np.ndarray:
+        """The smoothed log10 count of each rank, and 0 for the rare one."""
+        return np.append(np.log10(self.counts + PSEUDO_COUNT), 0)
+
     @property
     def rare_rank(self) -> int:
         return len(self.sorted_hashes)
@@ -69,7 +75,9 @@ class FrequentTokens:
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         if not self.rare_rank:
             return np.zeros(len(hashes), np.int32)
-        at = np.minimum(np.searchsorted(self.sorted_hashes, hashes), self.rare_rank - 1)
+        # Searched in order, neighbouring hashes find the same part of the table in the cache.
+        order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        at[order] = np.searchsorted(self.sorted_hashes[:-1], hashes[order])
         return np.where(self.sorted_hashes[at] == hashes, self.their_ranks[at], self.rare_rank)
 
 
@@ -194,7 +202,7 @@ def _train_round(docs: DataFrame, frequent: FrequentTokens, start: MaxEnt) -> Ma
         model = start.copy()
         for texts in portions:
             words = Words.of(texts).with_ends()
-            model.learn(frequent.ranks(words.hashes())[words.ids], words.bounds)
+            model.learn(frequent.ranks(words.hashes()).take(words.ids), words.bounds)
         table = np.empty((*start.visits.shape, BRANCHES + 1), np.float32)
         table[..., -1] = model.visits - start.visits
         np.subtract(model.weights, start.weights, out=table[..., :-1])
@@ -226,13 +234,12 @@ def _text_sums(texts: pa.Array, frequent: FrequentTokens, context: MaxEnt) -> pa
     """All of each text's score that needs no join, and the rare tokens that do."""
     words = Words.of(texts).with_ends()
     hashes, starts = words.hashes(), words.bounds[:-1]
-    ranks = frequent.ranks(hashes)[words.ids]
-    log_counts = np.append(np.log10(frequent.counts + PSEUDO_COUNT), 0)[ranks]
-    log_gains = context.log_gains(ranks, words.bounds).astype(np.float64) / math.log(10)
+    ranks = frequent.ranks(hashes).take(words.ids)
+    log_gains = context.log_gains(ranks, words.bounds) / math.log(10)
     rare = np.flatnonzero(ranks == frequent.rare_rank)
     columns = [
         words.lengths,
-        np.add.reduceat(log_counts, starts),
+        np.add.reduceat(frequent.log_counts.take(ranks), starts),
         np.add.reduceat(log_gains, starts),
         pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), hashes[words.ids[rare]]),
     ]

@@ -7,6 +7,7 @@ feature of the context (Mikolov et al. 2011). With zero weights the model is the
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import zstandard
@@ -21,6 +22,7 @@ _BATCH_TOKENS = 2048
 _PRIOR_PRECISION = 16.0
 _CURVATURE = 0.25
 _MAX_LOGIT = 40.0
+_CACHE_LINE_BYTES = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,13 +48,30 @@ class WordClasses:
         return cls(nodes.astype(np.int16), log_shares.astype(np.float32))
 
     def choices(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each level and word, the node passed and the branch taken there."""
-        nodes, branches = np.empty((2, LEVELS, len(words)), np.int64)
-        node = self.leaves[words]
-        for level in range(LEVELS):
-            parent = (node - 1) // BRANCHES
-            nodes[level], branches[level], node = parent, node - 1 - parent * BRANCHES, parent
-        return nodes, branches
+        """Each real choice on the way to the words: whose it is, and its branch in the tree."""
+        ways = self._ways.take(self.leaves.take(words), axis=0).ravel()
+        (real,) = np.nonzero(ways >= 0)
+        return real // LEVELS, ways.take(real)
+
+    @cached_property
+    def _ways(self) -> np.ndarray:
+        """The branches that lead to each leaf. An only child is certain, and is marked by -1."""
+        branches = [np.arange(-1, self.log_shares.size)]
+        for _ in range(LEVELS - 1):
+            branches.append(branches[-1] // BRANCHES - 1)
+        ways, has_choice = np.column_stack(branches), np.isfinite(self.log_shares).sum(axis=1) > 1
+        return np.where(has_choice[ways // BRANCHES], ways, -1)
+
+
+@dataclass(frozen=True)
+class Choices:
+    """A batch's choices: word, branch, weight rows by feature, logits, and the logit ``taken``."""
+
+    owners: np.ndarray
+    branches: np.ndarray
+    rows: np.ndarray
+    logits: np.ndarray
+    taken: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -67,62 +86,70 @@ class MaxEnt:
     def untrained(cls, masses: np.ndarray, table_bits: int) -> "MaxEnt":
         shape = (len(FEATURES), 1 << table_bits)
         weights = np.zeros((*shape, BRANCHES), np.float32)
-        return cls(WordClasses.of(masses), weights, np.zeros(shape))
+        return cls(WordClasses.of(masses), weights, np.zeros(shape, np.float32))
 
     def copy(self) -> "MaxEnt":
-        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        return replace(self, weights=_aligned(self.weights), visits=self.visits.copy())
 
     def __reduce__(self) -> tuple:
         """Every executor keeps each round's model on disk, so it travels small and compressed."""
-        tables = self.weights.astype(np.float16), self.visits.astype(np.float32)
+        tables = self.weights.astype(np.float16), self.visits
         return _unpacked, (self.classes, *(zstandard.compress(table.tobytes()) for table in tables))
 
     def log_gains(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each word of the texts, the natural log of its probability over the unigram's."""
-        gains = []
-        for rows, nodes, taken in self._batches(words, bounds):
-            logits = self._logits(rows, nodes)
-            prior = self.classes.log_shares[nodes, taken % BRANCHES]
-            gain = logits.ravel()[taken] - prior - np.log(_row_sums(np.exp(logits)))
-            gains.append(gain.reshape(LEVELS, -1).sum(axis=0))
-        return np.concatenate(gains)
+        gains = np.zeros(len(words))
+        for batch in self._batches(words, bounds):
+            logits = batch.logits.take(batch.taken) - self.classes.log_shares.take(batch.branches)
+            gain = logits - np.log(_row_sums(np.exp(batch.logits, out=batch.logits)))
+            np.add.at(gains, batch.owners, gain.astype(np.float64))
+        return gains
 
     def learn(self, words: np.ndarray, bounds: np.ndarray) -> None:
         """Take a gradient step on the log-likelihood of each batch of the texts' words."""
-        for rows, nodes, taken in self._batches(words, bounds):
-            odds = np.exp(self._logits(rows, nodes))
-            gradient = odds / -_row_sums(odds)[:, None]
-            gradient.ravel()[taken] += 1
-            # An unpickled array has a dtype object of its own, which sends ``add.at`` the slow way.
-            by_branch = gradient.T.astype(np.float32, order="C")
-            for weights, visits, touched in zip(self.weights, self.visits, rows):
-                np.add.at(visits, touched, 1.0)
-                steps = (1 / (_PRIOR_PRECISION + _CURVATURE * visits[touched])).astype(np.float32)
-                for branch, changes in enumerate(by_branch * steps):
-                    np.add.at(weights[:, branch], touched, changes)
-
-    def _logits(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        logits = self.classes.log_shares.take(nodes, axis=0)
-        for weights, touched in zip(self.weights, rows):
-            logits += weights.take(touched, axis=0)
-        return np.minimum(logits, _MAX_LOGIT, out=logits)
-
-    def _batches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each choice: its weight row per feature, its node, and its place among the logits."""
+        # Scattered additions cost the most. Seen as complex numbers, two weights move with each.
+        pairs = self.weights.view(np.complex64)
+        for batch in self._batches(words, bounds):
+            gradient = np.exp(batch.logits, out=batch.logits)
+            gradient *= _by_row(-1 / _row_sums(gradient))
+            gradient.ravel()[batch.taken] += 1
+            by_pair = gradient.view(np.complex64).T.copy().view(np.float32)
+            for table, visits, rows in zip(pairs, self.visits, batch.rows):
+                np.add.at(visits, rows, np.float32(1))
+                steps = 1 / (_PRIOR_PRECISION + _CURVATURE * visits.take(rows))
+                for column, changes in zip(table.T, (by_pair * steps.repeat(2)).view(np.complex64)):
+                    np.add.at(column, rows, changes)
+
+    def _batches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[Choices]:
+        """A context's rows lie side by side, one for each node, from where its hash points."""
         contexts = _context_hashes(words, bounds)
         for start in range(0, len(words), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            nodes, branches = self.classes.choices(words[batch])
-            rows = (contexts[:, None, batch] + nodes) & (self.visits.shape[1] - 1)
-            taken = np.arange(branches.size) * BRANCHES + branches.ravel()
-            yield rows.reshape(len(FEATURES), -1), nodes.ravel(), taken
+            owners, branches = self.classes.choices(words[start : start + _BATCH_TOKENS])
+            owners, nodes = owners + start, branches // BRANCHES
+            rows = (contexts.take(owners, axis=1) + nodes) & (self.visits.shape[1] - 1)
+            logits = self.classes.log_shares.take(nodes, axis=0)
+            for table, own in zip(self.weights, rows):
+                logits += table.take(own, axis=0)
+            if logits.max(initial=0) > _MAX_LOGIT:
+                logits = np.minimum(logits, _MAX_LOGIT)
+            taken = branches + (np.arange(len(nodes)) - nodes) * BRANCHES
+            yield Choices(owners, branches, rows, logits, taken)
 
 
 def _unpacked(classes: WordClasses, weights: bytes, visits: bytes) -> MaxEnt:
-    rows = np.frombuffer(zstandard.decompress(weights), np.float16).astype(np.float32)
-    counts = np.frombuffer(zstandard.decompress(visits), np.float32).astype(np.float64)
     shape = (len(FEATURES), -1)
-    return MaxEnt(classes, rows.reshape(*shape, BRANCHES), counts.reshape(shape))
+    rows = np.frombuffer(zstandard.decompress(weights), np.float16).reshape(*shape, BRANCHES)
+    counts = np.frombuffer(zstandard.decompress(visits), np.float32).reshape(shape)
+    return MaxEnt(classes, _aligned(rows), counts.copy())
+
+
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy in single precision in which no row straddles two cache lines."""
+    spare = np.empty(weights.size + _CACHE_LINE_BYTES, np.float32)
+    skipped = -spare.ctypes.data % _CACHE_LINE_BYTES // spare.itemsize
+    copy = spare[skipped : skipped + weights.size].reshape(weights.shape)
+    copy[...] = weights
+    return copy
 
 
 def _context_hashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -141,4 +168,9 @@ def _context_hashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Several times faster than ``sum`` along so short an axis."""
-    return np.einsum("ij->i", values)
+    return values @ np.ones(BRANCHES, np.float32)
+
+
+def _by_row(values: np.ndarray) -> np.ndarray:
+    """Each value as a whole row, which is faster than broadcasting it along so short an axis."""
+    return values.repeat(BRANCHES).reshape(-1, BRANCHES)
