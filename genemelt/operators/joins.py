@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from genemelt.functions.names import quoted, spare_name
+from genemelt.functions.names import spare_name
 from genemelt.operators.partitioning import parallelism
-from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
+from genemelt.sources.scratch import checkpoint_with_totals
 
 BROADCAST_BYTES_SETTING = "spark.genemelt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -77,18 +77,20 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     """Join with a stored lookup that is known to be large.
 
     As many of the most frequent keys are salted as there are tasks; no other key can fill a task.
+    They share the tasks by their frequency, so the lookup gains at most one row per task. A row's
+    salt is taken from the partition that it comes from, which spreads even identical rows.
     """
-    tasks = parallelism(rows.sparkSession)
-    salt = spare_name(rows.columns + lookup.columns, "salt")
+    tasks, salt = parallelism(rows.sparkSession), spare_name(rows.columns + lookup.columns, "salt")
     counts = rows.sample(_KEY_SAMPLE, 0).groupBy(*keys).agg(F.count("*").alias(salt))
-    frequent = counts.where(F.col(salt) > 1).orderBy(F.desc(salt)).limit(tasks)
-    hot, is_hot = F.broadcast(checkpoint(frequent)), F.col(salt).isNotNull()
-
-    plain = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    own_salt = F.when(is_hot, F.pmod(F.hash(*keys, *plain), F.lit(tasks))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    spread_rows = rows.join(hot, keys, "left").withColumn(salt, own_salt)
-    copies = lookup.join(hot, keys, "left").withColumn(salt, F.explode(all_salts))
+    frequent, totals = checkpoint_with_totals(
+        counts.orderBy(F.desc(salt)).limit(tasks), rows=F.sum(salt)
+    )
+    share = F.col(salt) / (totals["rows"] or 1)
+    hot = F.broadcast(frequent.withColumn(salt, F.ceil(share * tasks)))
+    salts = F.coalesce(salt, F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    spread_rows = rows.join(hot, keys, "left").withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.join(hot, keys, "left").withColumn(salt, every_salt)
     return spread_rows.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
 
 

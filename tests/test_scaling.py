@@ -106,7 +106,7 @@ def test_a_lookup_is_measured_in_bytes_rather_than_rows(spark):
 
 
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, as_if_large):
-    rows = spark.range(0, 60_000, 1, 20).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id AS row")
+    rows = spark.range(0, 60_000, 1, 20).selectExpr("IF(id % 3 = 0, -1, id) AS key")
     lookup = spark.range(-1, 60_000).toDF("key")
     unaided = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     with temporary_settings(spark, unaided):
