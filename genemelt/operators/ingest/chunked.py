@@ -77,7 +77,8 @@ def _append_group(
     chunks = math.ceil(samples / chunk_rows)
     log.info("%d samples in %d chunks", samples, chunks)
     appends = list(batched(range(1, chunks + 1), chunks_per_append or math.isqrt(chunks) or 1))
-    pending = [numbers for numbers in appends if f"{parts.group} {numbers[0]}" not in logged]
+    done = {first for first in parts.finished if f"{parts.group} {first}" in logged}
+    pending = [numbers for numbers in appends if numbers[0] not in done]
 
     def prepare(numbers: tuple[int, ...]) -> Chunks:
         return _read_chunks(parts.delivery, numbers, chunk_rows)

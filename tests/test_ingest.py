@@ -132,6 +132,16 @@ def test_a_folder_that_gains_a_file_has_only_that_file_added(
     assert bag(read_table(spark, folder).select("sample_id", "gene", "expression")) == bag(expected)
 
 
+def test_chunks_that_a_restore_undid_are_stored_again(spark, tmp_path, folder):
+    deliver(tmp_path / "inbox", "A", g=1)
+    table, progress = (open_table(spark, f"{folder}/{name}") for name in ("long", "progress"))
+    delivery = Delivery.read(spark, str(tmp_path / "inbox"))
+    append_chunks(delivery, table, progress)
+    table.restore(0)
+    append_chunks(delivery, table, progress)
+    assert table.read().count() == progress.read().count() == 1
+
+
 def test_a_gene_may_have_another_type_in_every_file(spark, tmp_path, folder):
     values = {"A": 1, "B": 2.5, "C": " 4 ", "D": np.float32(0.5)}
     for sample_id, value in values.items():
