@@ -20,9 +20,16 @@ from genemelt.llm.simhash import drop_near_duplicates
 from genemelt.session import ObjectStore, build_session, session_settings
 from genemelt.sources.scratch import scratch_folder
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier, learned from the folder's labels, rejects."""
+    """Drop what the quality classifier, learned from the folder's labels, rejects.
+
+    Unless the session has its own limit on Arrow batches, it gets one here for all stages. Several
+    copies of a batch lie outside an executor's heap, and their size changes no result.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES))
     docs = jobs.on_all_cores(docs)
     return docs.where(jobs.quality_model(docs, sf_dir).score() >= jobs.MIN_QUALITY_SCORE)
 
