@@ -56,7 +56,7 @@ def append_chunks(
     A chunk is a run of ``chunk_rows`` consecutive matrix rows, so a sample that is measured very
     often fills many chunks rather than one large one. Chunks are published in order, and each gets
     its row in ``progress`` as soon as it is stored. A single one would leave a cluster idle, so
-    ``chunks_per_append`` go together. By default that is the square root of their number: the
+    ``chunks_per_append`` go together. By default that is about the root of their number: the
     larger the matrix, the more work an append has and the smaller the share that a stop loses.
     """
     if chunk_rows < 1 or chunks_per_append is not None and chunks_per_append < 1:
@@ -76,7 +76,8 @@ def _append_group(
     samples, logged = parts.delivery.rows, progress.tokens()
     chunks = math.ceil(samples / chunk_rows)
     log.info("%d samples in %d chunks", samples, chunks)
-    appends = list(batched(range(1, chunks + 1), chunks_per_append or math.isqrt(chunks) or 1))
+    together = chunks_per_append or math.ceil(chunks / max(math.isqrt(chunks), 2)) or 1
+    appends = list(batched(range(1, chunks + 1), together))
     done = {first for first in parts.finished if f"{parts.group} {first}" in logged}
     pending = [numbers for numbers in appends if numbers[0] not in done]
 

@@ -22,9 +22,13 @@ def write_folder(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> set[str] | None:
     """The URIs of the finished files under a folder, or ``None`` if there is no such folder."""
+    # Spark logs a stack trace for a missing path, so only a remote session finds out that way.
+    if context := getattr(spark, "sparkContext", None):
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        if not path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path):
+            return None
     try:
-        # Given one path, Spark first looks for a stream's log there and prints its failure.
-        return set(spark.read.text([folder, folder], recursiveFileLookup=True).inputFiles())
+        return set(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
