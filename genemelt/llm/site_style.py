@@ -2,8 +2,9 @@
 
 The pages of a host are merged into one tree, in which elements with the same path of tags and
 classes are one node. A node whose layout and text vary from page to page is important; one that
-always looks and reads alike belongs to the site's template. The tree is a table with a row per node
-and is never gathered, so a host may be of any size.
+always looks and reads alike belongs to the site's template. The tree is a table with a row per node,
+summed up by aggregates, so a host may be of any size. It grows with the sites' templates and not
+with their pages: while it measures small it goes to the pages, and only beyond that is it joined.
 
 Adverts, teasers and comments vary as much as articles do, so entropy alone would keep them. A
 branch's importance is therefore discounted by its links and its markup; see ``page_roles``.
@@ -13,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +25,18 @@ from genemelt.llm.batches import map_texts
 from genemelt.llm.columns import with_looked_up
 from genemelt.llm.dom import Page
 from genemelt.llm.page_roles import weighted_prose
-from genemelt.operators.joins import join_lookup
+from genemelt.operators.joins import Lookup, join_salted
 from genemelt.sources.scratch import checkpoint
 
 # A node with n layouts takes this to the power n of its importance from what lies within it.
 _ATTENUATION = 0.9
-_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]/]*\]|[^/?#:]*)"
 _NODE = pa.struct(
     {
         "node": pa.int64(),
         "parent": pa.int32(),
         "chars": pa.int32(),
-        "prose": pa.float32(),
+        "prose": pa.float64(),
         "layout": pa.int64(),
         "blocks": pa.list_(pa.struct({"hash": pa.int64(), "chars": pa.int32()})),
     }
@@ -52,26 +54,11 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25) -> DataFra
     survives on a site that shows it again and again.
     """
     outlines = _outlines(pages)
-    numbered = outlines.select("page", F.posexplode("nodes").alias("number", "own"))
-    nodes = numbered.select("page", "number", "own.*").drop("layout", "blocks")
     # A node that one page alone has is important by definition and needs no row in the tree.
-    shared = _style_tree(outlines).where(F.col("pages") > 1).drop("pages")
-    removals = (
-        join_lookup(nodes, shared, "node", "left")
-        .fillna(1, _OF_SITE)
-        .groupBy("page")
-        .agg(F.sort_array(F.collect_list(F.struct("number", *_OF_PAGE, *_OF_SITE))).alias("nodes"))
-        .mapInArrow(lambda batches: _prune(batches, min_importance), "key binary, value binary")
-    )
-    # Pages are reduced to their text first, so a large join does not shuffle their markup.
-    blocks = spare_name(pages.columns, "blocks")
-    parsed = pages.withColumn(blocks, map_texts(_text_blocks, _TEXT_BLOCKS, "html"))
-
-    def remaining(noisy: Column) -> dict[str, Column]:
-        kept = F.filter(blocks, lambda b: F.substring(noisy, b["element"] + 1, 1) == F.lit(b"\0"))
-        return {"text": F.array_join(kept["text"], "\n")}
-
-    return with_looked_up(parsed, _page_key(), removals, remaining).drop(blocks)
+    tree = Lookup.of(_style_tree(outlines).where(F.col("pages") > 1).drop("pages"))
+    if tree.is_small:
+        return pages.withColumn("text", _pruned_in_place(tree.stored.toArrow(), min_importance))
+    return _pruned_by_join(pages, outlines, tree.stored, min_importance)
 
 
 def host(url: str | Column) -> Column:
@@ -87,38 +74,45 @@ def _page_key() -> Column:
     return F.unhex(F.md5(_host_and_html()))
 
 
+def _parsed(hosts_and_html: pa.Array) -> Iterator[tuple[Page, list[int]]]:
+    """Each page, with the node of its site's tree that each of its elements is.
+
+    Siblings of one style are told apart by their order.
+    """
+    for text in hosts_and_html.to_pylist():
+        site, _, html = text.decode(errors="replace").partition("/")
+        page, nodes, seen = Page(html), [], Counter()
+        for element in page.elements:
+            path = f"{nodes[element.parent] if nodes else site}/{element.style}"
+            seen[path] += 1
+            nodes.append(_hash(f"{path}/{seen[path]}".encode()))
+        yield page, nodes
+
+
 def _outlines(pages: DataFrame) -> DataFrame:
     """Each distinct ``page`` as its ``nodes`` of the site's tree, with hashes in place of text."""
 
     def outline_all(texts: pa.Array) -> pa.Array:
-        parted = (text.decode(errors="replace").partition("/") for text in texts.to_pylist())
-        return pa.array([_outline(site, Page(html)) for site, _, html in parted], pa.list_(_NODE))
+        return pa.array([list(_outline(*parsed)) for parsed in _parsed(texts)], pa.list_(_NODE))
 
     nodes = map_texts(outline_all, pa.list_(_NODE), _host_and_html())
     outlines = pages.select(_page_key().alias("page"), nodes.alias("nodes"))
     return checkpoint(outlines.dropDuplicates(["page"]))
 
 
-def _outline(site: str, page: Page) -> list[dict]:
-    """Siblings of one style are told apart by their order."""
-    outline, seen = [], Counter()
-    for element, prose in zip(page.elements, weighted_prose(page.elements)):
-        path = f"{outline[element.parent]['node'] if outline else site}/{element.style}"
-        seen[path] += 1
+def _outline(page: Page, nodes: list[int]) -> Iterator[dict]:
+    for node, element, prose in zip(nodes, page.elements, weighted_prose(page.elements)):
         blocks = Counter()
         for text in element.texts:
             blocks[_block_hash(text)] += len(text)
-        outline.append(
-            {
-                "node": _hash(f"{path}/{seen[path]}".encode()),
-                "parent": element.parent,
-                "chars": element.chars,
-                "prose": prose,
-                "layout": _hash("/".join(element.layout).encode()),
-                "blocks": list(blocks.items()),
-            }
-        )
-    return outline
+        yield {
+            "node": node,
+            "parent": element.parent,
+            "chars": element.chars,
+            "prose": prose,
+            "layout": _hash("/".join(element.layout).encode()),
+            "blocks": list(blocks.items()),
+        }
 
 
 def _block_hash(text: str) -> int:
@@ -160,6 +154,55 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _pruned_in_place(tree: pa.Table, min_importance: float) -> Column:
+    """The main text by a tree that travels to the tasks, so that no page is shuffled."""
+    tree = tree.sort_by("node")
+    # One more row stands for all the nodes that the tree lacks.
+    known = np.append(tree["node"].to_numpy(), -1)
+    of_site = {name: np.append(tree[name].to_numpy(), 1) for name in _OF_SITE}
+
+    def main_text(page: Page, nodes: list[int]) -> str:
+        rows = np.searchsorted(known[:-1], nodes)
+        rows[known[rows] != nodes] = -1
+        noisy = _noisy(
+            min_importance,
+            parent=[element.parent for element in page.elements],
+            chars=[element.chars for element in page.elements],
+            prose=weighted_prose(page.elements),
+            **{name: values[rows].tolist() for name, values in of_site.items()},
+        )
+        return "\n".join(text for element, text in page.blocks if not noisy[element])
+
+    def main_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([main_text(*parsed) for parsed in _parsed(texts)], pa.string())
+
+    return map_texts(main_texts, pa.string(), _host_and_html())
+
+
+def _pruned_by_join(
+    pages: DataFrame, outlines: DataFrame, tree: DataFrame, min_importance: float
+) -> DataFrame:
+    """The same for a tree of any size, at the cost of shuffling the pages' text once at most."""
+    numbered = outlines.select("page", F.posexplode("nodes").alias("number", "own"))
+    nodes = numbered.select("page", "number", "own.*").drop("layout", "blocks")
+    removals = (
+        join_salted(nodes, tree, ["node"], "left")
+        .fillna(1, _OF_SITE)
+        .groupBy("page")
+        .agg(F.sort_array(F.collect_list(F.struct("number", *_OF_PAGE, *_OF_SITE))).alias("nodes"))
+        .mapInArrow(lambda batches: _prune(batches, min_importance), "key binary, value binary")
+    )
+    # Pages are reduced to their text first, so a large join does not shuffle their markup.
+    blocks = spare_name(pages.columns, "blocks")
+    parsed = pages.withColumn(blocks, map_texts(_text_blocks, _TEXT_BLOCKS, "html"))
+
+    def remaining(noisy: Column) -> dict[str, Column]:
+        kept = F.filter(blocks, lambda b: F.substring(noisy, b["element"] + 1, 1) == F.lit(b"\0"))
+        return {"text": F.array_join(kept["text"], "\n")}
+
+    return with_looked_up(parsed, _page_key(), removals, remaining).drop(blocks)
+
+
 def _prune(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterator[pa.RecordBatch]:
     """For each page, a byte per element that says whether its text goes."""
     for batch in batches:

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from genemelt.llm import jobs
 from genemelt.llm.dom import Page
 from genemelt.llm.site_style import extract_main_text, host
+from genemelt.operators.joins import BROADCAST_BYTES_SETTING
+from genemelt.session import temporary_settings
 from tests.compare import bag
 from tests.llm.corpus import clashes_are_intact, prose, with_clashes
 
@@ -82,7 +84,7 @@ def test_parts_without_any_name_are_told_apart_by_their_place(spark):
     check(spark, [("http://a.example", page(text), f"News\n{text}") for text in texts])
 
 
-def test_varying_adverts_menus_and_comments_go_and_the_whole_article_stays(spark):
+def test_varying_adverts_menus_and_comments_go_and_the_whole_article_stays(spark, any_size):
     def case(seed, site):
         own = [sentence(20 * seed + no) for no in range(12)]
         source = f"""<body class="has-sidebar"><header><h1>{own[0]}</h1></header>
@@ -98,7 +100,7 @@ def test_varying_adverts_menus_and_comments_go_and_the_whole_article_stays(spark
     check(spark, [*(case(seed, "a.example") for seed in range(1, 5)), case(5, "b.example")])
 
 
-def test_odd_pages_have_a_defined_text(spark):
+def test_odd_pages_have_a_defined_text(spark, any_size):
     article, long_text = sentence(1), prose(2, 60_000)
     again = [
         ("//same.example", f"<nav>{sentence(no)}</nav><div>{article}<ul>x</div>", f"{article}\nx")
@@ -110,6 +112,7 @@ def test_odd_pages_have_a_defined_text(spark):
         (None, None, ""),
         (None, "plain é text", "plain é text"),
         ("not a url", "", ""),
+        ("http://[a/b]/", "a broken host", "a broken host"),
         ("http://a.example", "<nav>only a menu</nav>", ""),
         ("http://b.example", f"<form><nav>a menu</nav><main>{article}</main></form>", article),
         ("http://c.example", "<div>" * 5000 + "deep", "deep"),
@@ -119,6 +122,16 @@ def test_odd_pages_have_a_defined_text(spark):
     check(spark, [])
 
 
+def test_pages_are_not_shuffled_while_their_sites_tree_is_small(spark, capsys):
+    source = "CONCAT('<div>Welcome, visitor</div><div>', MD5(STRING(id)), '</div>') AS html"
+    pages = spark.range(300).selectExpr("MD5(STRING(id)) AS own", "'//a.example' AS url", source)
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        found = extract_main_text(pages)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert found.where("text = own").count() == 300
+
+
 def test_hosts_are_read_from_any_url(spark):
     hosts = {"HTTPS://me@WWW.A.example:8/x?y": "a.example", "//b#c": "b", "http://[::1]/": "[::1]"}
     urls = spark.createDataFrame([(url,) for url in [*hosts, "/path", None]], "url string")
