@@ -4,22 +4,21 @@ import logging
 import math
 import time
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genemelt.model import long_schema
 from genemelt.operators.ingest.delivery import Delivery, PartLog
-from genemelt.operators.ingest.melt import MeltRule, pack, strip_sized_splits
+from genemelt.operators.ingest.melt import MeltRule, Strips, pack, strip_sized_splits
 from genemelt.sources.scratch import checkpoint
-from genemelt.sources.tables import Table
+from genemelt.sources.tables import Table, Turn
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +29,13 @@ PROGRESS_SCHEMA = (
     "percent_done double, stored_rows bigint, chunk_seconds double, elapsed_seconds double"
 )
 
-_APPENDS_READ_AHEAD = 3
+_CONCURRENT_APPENDS = 4
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Chunks that are published together: their long ``rows``, and how many each number has."""
+    """Chunks that were published together, and how many long rows each number has."""
 
-    rows: DataFrame
     counts: dict[int, int]
     begun_at: float
 
@@ -81,14 +79,22 @@ def _append_group(
     done = {first for first in parts.finished if f"{parts.group} {first}" in logged}
     pending = [numbers for numbers in appends if numbers[0] not in done]
 
-    def prepare(numbers: tuple[int, ...]) -> Chunks:
-        return _read_chunks(parts.delivery, numbers, chunk_rows)
-
-    for ready in _read_ahead(progress.spark, prepare, pending):
-        first = min(ready.counts)
-        if first not in parts.finished:
-            parts.append(ready.rows, first, len(appends))
-        now, rows = time.monotonic(), []
+    def store(numbers: tuple[int, ...], after: Turn) -> Chunks:
+        begun_at, strips = time.monotonic(), _read_chunks(parts.delivery, numbers, chunk_rows)
+        sums = (f"COALESCE(SUM(IF(chunk_no = {number}, kept, 0)), 0)" for number in numbers)
+        counts, written = F.expr(f"ARRAY({', '.join(sums)})").alias("counts"), Observation()
+        rows = strips.transform(lambda frame: frame.observe(written, counts)).long_rows(CLIENT_RULE)
+        is_new = numbers[0] not in parts.finished
+        added = is_new and parts.append(rows, numbers[0], len(appends), after)
+        if after:
+            after.result()
+        # Chunks that an earlier run stored but did not log need a pass of their own.
+        totals = written.get if added and strips.columns else None
+        totals = totals or strips.frame.agg(counts).first()
+        return Chunks(dict(zip(numbers, totals["counts"])), begun_at)
+
+    def record(stored: Future[Chunks]) -> None:
+        ready, now, rows = stored.result(), time.monotonic(), []
         for number, stored_rows in ready.counts.items():
             start, end = (number - 1) * chunk_rows, min(number * chunk_rows, samples)
             place = (number, chunks, end - start, start, end, 100 * end / samples)
@@ -96,30 +102,24 @@ def _append_group(
             log.info("chunk %d of %d, %d samples from %d to %d: %.2f%%", *place)
         schema = StructType.fromDDL(PROGRESS_SCHEMA)
         finished = progress.spark.createDataFrame(pa.table(list(zip(*rows)), schema.names), schema)
-        progress.append(finished.coalesce(1), f"{parts.group} {first}")
-
-
-def _read_chunks(delivery: Delivery, numbers: tuple[int, ...], chunk_rows: int) -> Chunks:
-    """Keep the chunks' packed cells, so that the very rows that are counted are then written."""
-    begun_at = time.monotonic()
+        progress.append(finished.coalesce(1), f"{parts.group} {min(ready.counts)}")
+
+    # Appends are written side by side, but each is published after the one before or fails with it.
+    running, stored = deque(), None
+    with ThreadPoolExecutor(2 * _CONCURRENT_APPENDS) as pool:
+        for numbers in pending:
+            stored = pool.submit(inheritable_thread_target(progress.spark)(store), numbers, stored)
+            running.append(pool.submit(inheritable_thread_target(progress.spark)(record), stored))
+            if len(running) == _CONCURRENT_APPENDS:
+                running.popleft().result()
+    for outcome in running:
+        outcome.result()
+
+
+def _read_chunks(delivery: Delivery, numbers: tuple[int, ...], chunk_rows: int) -> Strips:
+    """The chunks' strips, each with its ``chunk_no`` and the number of cells that are ``kept``."""
     start, stop = (numbers[0] - 1) * chunk_rows, min(numbers[-1] * chunk_rows, delivery.rows)
     matrix, row_no = delivery.row_range(start, stop)
     strips = pack(matrix, extra_sql=[f"({row_no}) DIV {chunk_rows} + 1 AS chunk_no"])
-    strips = strips.transform(checkpoint)
-    kept = F.sum(F.size(F.filter("cells", lambda cell: CLIENT_RULE.keeps(cell))))
-    counts = dict.fromkeys(numbers, 0) | dict(strips.frame.groupBy("chunk_no").agg(kept).collect())
-    return Chunks(strips.long_rows(CLIENT_RULE), counts, begun_at)
-
-
-def _read_ahead[S, T](
-    spark: SparkSession, read: Callable[[S], T], items: Iterable[S]
-) -> Iterator[T]:
-    """``map``, with the next few items being read while the caller publishes the present one."""
-    with ThreadPoolExecutor(_APPENDS_READ_AHEAD + 1) as pool:
-        waiting = deque()
-        for item in items:
-            waiting.append(pool.submit(inheritable_thread_target(spark)(read), item))
-            if len(waiting) > _APPENDS_READ_AHEAD:
-                yield waiting.popleft().result()
-        while waiting:
-            yield waiting.popleft().result()
+    kept = F.size(F.filter("cells", lambda cell: CLIENT_RULE.keeps(cell)))
+    return strips.transform(lambda frame: frame.withColumn("kept", kept))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from genemelt.operators.ingest.melt import GeneColumn, gene_columns, strip_sized_splits
 from genemelt.sources.files import as_path
 from genemelt.sources.matrices import Matrix
-from genemelt.sources.tables import Table
+from genemelt.sources.tables import Table, Turn
 
 _TOKEN = re.compile(
     r"(?P<name>.*) \| (?P<marks>[\w: ]*) \| (?P<group>\w+) \| (?P<cut>[^|]*)"
@@ -77,10 +77,16 @@ class Delivery:
         """Rows ``start`` up to ``stop``, and the SQL of their numbers. No other file is opened."""
         first, last = (bisect_right(self._first_rows, row) - 1 for row in (start, stop - 1))
         offsets = {self.files[no].uri: self._first_rows[no] for no in range(first, last + 1)}
-        entries = (f"STRING(X'{uri.encode().hex()}'), {row}L" for uri, row in offsets.items())
-        row_no = f"MAP({', '.join(entries)})[_metadata.file_path] + _metadata.row_index"
+        paths = {f"STRING(X'{uri.encode().hex()}')": row for uri, row in offsets.items()}
+
+        def counted_from(origin: int) -> str:
+            entries = ", ".join(f"{path}, {row - origin}L" for path, row in paths.items())
+            return f"MAP({entries})[_metadata.file_path] + _metadata.row_index"
+
+        # Bounds inside a map stay out of the generated code, which all ranges then share.
+        in_range = F.expr(f"{counted_from(start)} >= 0 AND {counted_from(stop)} < 0")
         in_files = F.col("_metadata.file_path").between(min(offsets), max(offsets))
-        return self.matrix.where(in_files & F.expr(row_no).between(start, stop - 1)), row_no
+        return self.matrix.where(in_files & in_range), counted_from(0)
 
     @cached_property
     def _first_rows(self) -> list[int]:
@@ -135,12 +141,13 @@ class PartLog:
             logs.append(cls(table, delivery.only(new), cut, name, set()))
         return logs
 
-    def append(self, rows: DataFrame, part_no: int, parts: int) -> None:
-        """Publish one of the group's ``parts``."""
+    def append(self, rows: DataFrame, part_no: int, parts: int, after: Turn = None) -> bool:
+        """Publish one of the group's ``parts``, as ``Table.append`` does."""
         marks = "" if self.finished else self._marks
         fields = (self._name, marks, self.group, self._cut, parts, part_no)
-        self._table.append(rows, " | ".join(map(str, fields)))
+        added = self._table.append(rows, " | ".join(map(str, fields)), after)
         self.finished.add(part_no)
+        return added
 
 
 def digest(value: object) -> str:

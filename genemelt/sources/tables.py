@@ -9,6 +9,7 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from concurrent.futures import Future
 from posixpath import dirname
 
 from pyspark.errors import AnalysisException
@@ -21,6 +22,9 @@ from genemelt.operators.joins import Lookup, join_null_safe
 from genemelt.sources.files import list_files
 from genemelt.sources.scratch import checkpoint
 
+# Work in another thread that must succeed before a change becomes visible.
+type Turn = Future | None
+
 
 class Table(ABC):
     """The table stored under ``path``."""
@@ -46,8 +50,12 @@ class Table(ABC):
         """The tokens of all finished appends."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add ``rows``, unless an append with the same ``token`` has finished before."""
+    def append(self, rows: DataFrame, token: str | None = None, after: Turn = None) -> bool:
+        """Add ``rows``, unless an append with the same ``token`` has finished before.
+
+        They are published only once ``after`` has succeeded, but may be written while it runs.
+        Returns whether they were added.
+        """
 
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:
@@ -113,10 +121,15 @@ class ParquetTable(Table):
     def tokens(self) -> set[str]:
         return _standing_tokens(self._records())
 
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
+    def append(self, rows: DataFrame, token: str | None = None, after: Turn = None) -> bool:
         records = self._records()
-        if token not in _standing_tokens(records):
-            self.commit(rows.schema, self._write_files(rows, records), token=token)
+        if token in _standing_tokens(records):
+            return False
+        files = self._write_files(rows, records)
+        if after:
+            after.result()
+        self.commit(rows.schema, files, token=token)
+        return True
 
     def overwrite(self, rows: DataFrame) -> None:
         records = self._records()
@@ -266,16 +279,19 @@ class DeltaTable(Table):
     def tokens(self) -> set[str]:
         return _standing_tokens(self._commits())
 
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
+    def append(self, rows: DataFrame, token: str | None = None, after: Turn = None) -> bool:
+        if after:
+            after.result()
         once = {}
         if token:
             commits = self._commits() if self.exists() else []
             if token in _standing_tokens(commits):
-                return
+                return False
             # Delta remembers a transaction across a restore, so each restore begins a new series.
             series = max((c["version"] for c in commits if "restores" in c), default=0)
             once = {"txnAppId": token, "txnVersion": series, "userMetadata": token}
         rows.write.save(self.path, "delta", "append", **once)
+        return True
 
     def overwrite(self, rows: DataFrame) -> None:
         rows.write.save(self.path, "delta", "overwrite")

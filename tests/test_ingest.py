@@ -142,6 +142,14 @@ def test_chunks_that_a_restore_undid_are_stored_again(spark, tmp_path, folder):
     assert table.read().count() == progress.read().count() == 1
 
 
+@pytest.mark.parametrize("genes", [{}, {"g": 0}])
+def test_a_chunk_without_stored_cells_is_logged_as_empty(spark, tmp_path, folder, genes):
+    deliver(tmp_path / "inbox", "A", **genes)
+    table, progress = (open_table(spark, f"{folder}/{name}") for name in ("long", "progress"))
+    append_chunks(Delivery.read(spark, str(tmp_path / "inbox")), table, progress)
+    assert bag(progress.read().select("stored_rows", "percent_done")) == bag([(0, 100.0)])
+
+
 def test_a_gene_may_have_another_type_in_every_file(spark, tmp_path, folder):
     values = {"A": 1, "B": 2.5, "C": " 4 ", "D": np.float32(0.5)}
     for sample_id, value in values.items():

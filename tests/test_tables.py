@@ -1,5 +1,6 @@
 """Tables change in whole steps, and touch no more files than they must."""
 
+from concurrent.futures import Future
 from datetime import date, datetime
 from math import inf, nan
 from pathlib import Path
@@ -36,6 +37,17 @@ def test_a_token_is_appended_once_whoever_tries_again(spark, table, frame):
     assert bag(read_table(spark, table.path)) == bag(FIRST + SECOND + SECOND)
 
 
+def test_an_append_stays_invisible_if_the_one_before_it_fails(table, frame):
+    failed, finished = Future(), Future()
+    failed.set_exception(OSError("simulated crash"))
+    finished.set_result(None)
+    with pytest.raises(OSError, match="simulated crash"):
+        table.append(frame(FIRST), "next", after=failed)
+    assert bag(table.read()) == bag(FIRST + SECOND)
+    assert table.append(frame(FIRST), "next", after=finished)
+    assert not table.append(frame(FIRST), "next", after=finished)
+
+
 def test_replacing_rewrites_only_the_files_that_hold_a_key(table, frame):
     check_replace(table, frame)
 
