@@ -140,7 +140,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word counts and compression ratios, and whether the rules keep it."""
-    return apply_quality_rules(_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return apply_quality_rules(docs, keep_text=False)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

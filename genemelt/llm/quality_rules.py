@@ -1,7 +1,8 @@
 """Rules that reject text which is too short, too repetitive, or too random to be prose.
 
 Prose compresses within a narrow band. Repetition falls below it and noise lies above it. The band
-moves with the length, because a compressor gains more from a longer text.
+moves with the length, because a compressor gains more from a longer text, and with the language,
+so it is fitted to the corpus.
 """
 
 from collections import Counter
@@ -10,15 +11,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from genemelt.functions.names import spare_name
 from genemelt.llm.batches import map_texts
 from genemelt.llm.columns import with_fields
+from genemelt.llm.compression_bands import Limits, fit_bands
+from genemelt.sources.scratch import checkpoint
 
 SYMBOLS = b"#*$%&|<>"
 
 # Bytes of text, with the least and the greatest ratio of compressed to raw size for prose at
-# zstandard level 3. The bands leave room for scripts of two and three bytes per letter.
+# zstandard level 3. These outer bands leave room for scripts of two and three bytes per letter.
 PROSE_BANDS = (
     (16, 0.80, 2.00),
     (64, 0.50, 1.30),
@@ -31,80 +36,115 @@ PROSE_BANDS = (
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_VERDICT = pa.struct(
-    dict.fromkeys(_COUNTS, pa.int64())
-    | {"base_failed": pa.bool_(), "kept": pa.bool_(), "reason": pa.string()}
-    | {"compression_ratio": pa.float64(), "n_chunks": pa.int64(), "n_odd_chunks": pa.int64()}
+_MEASURES = pa.struct(
+    dict.fromkeys((*_COUNTS, "n_bytes", "width"), pa.int64())
+    | {"compression_ratio": pa.float64(), "chunk_ratios": pa.list_(pa.float64())}
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. Bands between two listed lengths are interpolated on a log scale."""
+    """The limits.
+
+    A ratio must lie within ``bands``, and within ``max_deviations`` robust standard deviations of
+    the median of the corpus's texts of like length and script.
+    """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Limits = PROSE_BANDS
     level: int = 3
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 25
-
-    def band(self, length: int) -> tuple[float, float]:
-        """The least and the greatest ratio allowed for ``length`` bytes."""
-        lengths, *limits = zip(*self.bands)
-        low, high = (np.interp(np.log1p(length), np.log1p(lengths), limit) for limit in limits)
-        return float(low), float(high)
+    max_deviations: float = 4.0
 
 
-def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add the measures and the verdict of each whole ``text``. Nothing is shuffled.
+def apply_quality_rules(
+    docs: DataFrame, rules: QualityRules = QualityRules(), keep_text: bool = True
+) -> DataFrame:
+    """Add the measures and the verdict of each whole ``text``. No text is shuffled.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one) and ``n_repeat_words`` (words in a window that the text has twice) are counts.
     ``base_failed`` marks too few or too many repeated words, as in a null or empty text. Otherwise
     a text is ``kept`` if its ``compression_ratio`` is within its band and few enough of its
     ``n_chunks`` are ``n_odd_chunks``, outside theirs. ``reason`` names the first rule broken.
-    """
-
-    def judge(texts: pa.Array) -> pa.Array:
-        compressor = zstandard.ZstdCompressor(level=rules.level)
-        return pa.array([_verdict(text, rules, compressor) for text in texts.to_pylist()], _VERDICT)
 
-    return with_fields(docs, map_texts(judge, _VERDICT))
+    The bands are fitted to all distinct texts that pass the base rule, most of which must be prose.
+    That takes a pass of its own. Without ``keep_text`` the measures are stored and taken only once.
+    """
 
+    def measure(texts: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor(level=rules.level)
+        return pa.array([_measures(text, rules, packer) for text in texts.to_pylist()], _MEASURES)
+
+    names = [spare_name(docs.columns, name) for name in ("measures", "band", "chunk_band")]
+    own, band, chunk_band = map(F.col, names)
+    measured = docs.withColumn(names[0], map_texts(measure, _MEASURES))
+    measured = measured.withColumn(names[0], own.withField("digest", F.xxhash64("text")))
+    if not keep_text:
+        measured = checkpoint(measured.drop("text"))
+
+    few_words, repeated_words = _base_rules(own, rules)
+    passing = measured.where(~few_words & ~repeated_words).select(f"{names[0]}.*").drop(*_COUNTS)
+    bands = fit_bands(passing.distinct(), rules.bands, rules.chunk_bytes, rules.max_deviations)
+    banded = measured.withColumns(
+        {
+            names[1]: bands.of(own["n_bytes"], own["width"]),
+            names[2]: bands.of(F.lit(rules.chunk_bytes), own["width"], chunks=True),
+        }
+    )
+    return with_fields(banded, _verdict(own, band, chunk_band, rules)).drop(*names)
+
+
+def _measures(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:
+    def ratio(part: bytes) -> float:
+        return len(compressor.compress(part)) / len(part)
 
-def _verdict(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    repeated = _repeated_words(words, rules.repeat_window)
-
-    ratio = len(compressor.compress(text)) / len(text) if text else None
-    low, high = rules.band(len(text))
-    chunk_low, chunk_high = rules.band(rules.chunk_bytes)
-    chunks = [len(compressor.compress(c)) / len(c) for c in _chunks(text, rules.chunk_bytes)]
-    odd_chunks = sum(not chunk_low <= chunk <= chunk_high for chunk in chunks)
-
-    broken = {
-        "few_words": len(words) < rules.min_words,
-        "repeated_words": 100 * repeated > rules.max_repeat_percent * len(words),
-        "repetitive": bool(text) and ratio < low,
-        "incompressible": bool(text) and ratio > high,
-        "odd_chunks": 100 * odd_chunks > rules.max_odd_chunk_percent * len(chunks),
-    }
+    joined = b"".join(words)
+    chars = len(joined.translate(None, _CONTINUATION_BYTES))
     return {
         "n_words": len(words),
-        "word_chars": len(b"".join(words).translate(None, _CONTINUATION_BYTES)),
+        "word_chars": chars,
         "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": repeated,
-        "base_failed": broken["few_words"] or broken["repeated_words"],
-        "kept": not any(broken.values()),
-        "reason": next(filter(broken.get, broken), None),
+        "n_repeat_words": _repeated_words(words, rules.repeat_window),
+        "n_bytes": len(text),
+        "width": round(len(joined) / chars) if chars else 1,
+        "compression_ratio": ratio(text) if text else None,
+        "chunk_ratios": list(map(ratio, _chunks(text, rules.chunk_bytes))),
+    }
+
+
+def _base_rules(own: Column, rules: QualityRules) -> tuple[Column, Column]:
+    """Whether a text has too few words, and whether too many of them are repeated."""
+    words, repeated = own["n_words"], own["n_repeat_words"]
+    return words < rules.min_words, 100 * repeated > rules.max_repeat_percent * words
+
+
+def _verdict(own: Column, band: Column, chunk_band: Column, rules: QualityRules) -> Column:
+    ratio, chunks = own["compression_ratio"], own["chunk_ratios"]
+    odd = F.filter(chunks, lambda chunk: ~chunk.between(chunk_band["low"], chunk_band["high"]))
+    few_words, repeated_words = _base_rules(own, rules)
+    reason = (
+        F.when(few_words, "few_words")
+        .when(repeated_words, "repeated_words")
+        .when(ratio < band["low"], "repetitive")
+        .when(ratio > band["high"], "incompressible")
+        .when(100 * F.size(odd) > rules.max_odd_chunk_percent * F.size(chunks), "odd_chunks")
+    )
+    verdict = {name: own[name] for name in _COUNTS} | {
+        "base_failed": few_words | repeated_words,
+        "kept": reason.isNull(),
+        "reason": reason,
         "compression_ratio": ratio,
-        "n_chunks": len(chunks),
-        "n_odd_chunks": odd_chunks,
+        "n_chunks": F.size(chunks).cast("long"),
+        "n_odd_chunks": F.size(odd).cast("long"),
     }
+    return F.struct(*(column.alias(name) for name, column in verdict.items()))
 
 
 def _chunks(text: bytes, size: int) -> list[bytes]:

@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
 from pydoc_data.topics import topics
 
@@ -63,6 +64,44 @@ def test_prose_of_any_length_stays_and_what_only_compression_reveals_goes(spark)
     assert [row.reason for row in found] == list(reasons.values())
 
 
+def random_words(letters, count):
+    draw = random.Random(count)
+    return " ".join("".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(count))
+
+
+def prose_of_many_lengths():
+    return [prose(seed, round(12 * 1.008**seed)) for seed in range(600)]
+
+
+def test_bands_fitted_to_the_corpus_reject_filler_and_noise(spark):
+    # Made-up filler and noise, all within the outer bands.
+    junk = {
+        " | ".join(prose(-1, 600).split()): "repetitive",
+        "### ".join(prose(-2, 150).split()): "repetitive",
+        random_words(string.ascii_letters + string.digits, 25): "incompressible",
+        random_words(string.ascii_letters, 35): "incompressible",
+        random_words(string.ascii_lowercase, 200): "incompressible",
+        random_words(string.ascii_lowercase, 1000): "incompressible",
+    }
+    filler = "### ".join(prose(-3, 400).split())
+    junk[f"{filler} {random_words(string.ascii_lowercase, 200)}"] = "odd_chunks"
+    other_script = prose(-4, 500).translate({letter: letter + 975 for letter in range(97, 123)})
+    reasons = dict.fromkeys([*prose_of_many_lengths(), other_script, prose(-5, 50_000)]) | junk
+    docs = documents(spark, enumerate(reasons))
+    for partitions, keep_text in (1, True), (3, False):
+        found = apply_quality_rules(docs.repartition(partitions), keep_text=keep_text)
+        assert [row.reason for row in sorted(found.collect())] == list(reasons.values())
+
+
+def test_a_flood_of_copies_does_not_set_the_bands(spark):
+    # Made-up filler, in exact and in near copies.
+    long, short = ("### ".join(prose(-1, words).split()) for words in (600, 110))
+    flood = [long] * 700 + [f"{short} {no}" for no in range(700)]
+    good = prose_of_many_lengths()
+    found = apply_quality_rules(documents(spark, enumerate(good + flood))).collect()
+    assert [row.kept for row in found] == [True] * len(good) + [False] * len(flood)
+
+
 def test_an_empty_table_gets_no_verdict(spark):
     assert apply_quality_rules(documents(spark, [])).isEmpty()
 
