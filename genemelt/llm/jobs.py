@@ -14,7 +14,7 @@ from genemelt.llm.lm_scoring import train_language_model
 from genemelt.llm.packing import pack
 from genemelt.llm.quality_classifier import QualityModel, train_quality_model
 from genemelt.llm.quality_rules import apply_quality_rules
-from genemelt.llm.sharding import assign_shards
+from genemelt.llm.sharding import assign_shards, write_shards
 from genemelt.llm.simhash import near_duplicate_groups
 from genemelt.llm.site_style import extract_main_text
 from genemelt.llm.tokenization import tokenize_pieces, tokenizer_path
@@ -125,11 +125,16 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return train_quality_model(docs, labels.where(~held_out(5)))
 
 
-def document_shards(spark: SparkSession, data_dir: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The shard of every document."""
+def document_shards(
+    spark: SparkSession, data_dir: str, max_bytes: int = SHARD_BYTES, output: str | None = None
+) -> DataFrame:
+    """Write all documents as shards in ``output`` or a new scratch folder; list what reads back."""
+    folder = output or scratch_folder(spark, "shards")
     assigned = assign_shards(read_corpus_table(spark, data_dir, "documents"), max_bytes)
+    write_shards(assigned, folder)
+    stored = spark.read.schema(assigned.schema).parquet(folder)
     n_bytes = F.octet_length(utf8("text")).cast("long").alias("n_bytes")
-    return assigned.select("doc_id", n_bytes, "shard_id", "shard_depth", "shard_bytes")
+    return stored.select("doc_id", n_bytes, "shard_id", "shard_depth", "shard_bytes")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,16 @@ def test_the_jobs_shards_keep_their_limit(spark, corpus_dir):
     assert found.doc_id.is_unique and found.shard_depth.nunique() > 1
     assert found.shard_bytes.equals(found.groupby("shard_id").n_bytes.transform("sum"))
     assert found.shard_bytes.max() <= 100_000
+
+
+@pytest.mark.parametrize("rows", [[], with_odd_rows(map(prose, range(40)))], ids=["empty", "odd"])
+def test_the_job_stores_every_text_and_lists_what_reads_back(spark, tmp_path, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.document_shards(spark, str(tmp_path), max_bytes=9000)
+    files, listed = found.inputFiles(), found.collect()
+    shards = sorted({f"shard_id={row.shard_id}" for row in listed})
+    assert sorted(Path(file).parent.name for file in files) == shards
+    assert bag(spark.read.schema(docs.schema).parquet(*files)) == bag(rows)
+    sizes = [(doc_id, len((text or "").encode())) for doc_id, text in rows]
+    assert bag(row[:2] for row in listed) == bag(sizes)
