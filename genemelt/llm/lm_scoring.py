@@ -2,8 +2,8 @@
 
 A text's tokens are its words, with A-Z lower-cased, and one end; a null text has the end alone.
 Tokens are told apart by a 64-bit hash. The model is a distribution over the training tokens and one
-unknown token. Its most frequent tokens and its weights have a fixed size and travel to the tasks.
-The counts of all other tokens grow with the corpus, so they stay in a table that scoring joins.
+unknown token. Its most frequent tokens and its weights, which are sized by the training tokens,
+travel to the tasks. The counts of all other tokens stay in a table that scoring joins.
 """
 
 import math
@@ -30,6 +30,8 @@ _COUNTS_HELD = 1_500_000
 # A learner sends back a whole weight table, so it should have seen many tokens for each row.
 _TOKENS_PER_WEIGHT_ROW = 8
 _MIN_LEARNERS = 4
+_MIN_TABLE_BITS = 17
+_TOKENS_FOR_MIN_TABLE = 1 << 22
 _CHANGE = np.dtype([("mean", np.float16, BRANCHES), ("visits", np.float32)])
 _TEXT_SUMS = pa.struct(
     {
@@ -131,14 +133,15 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, frequent_tokens: int = 1 << 19, table_bits: int = 17, rounds: int = 3
+    docs: DataFrame, frequent_tokens: int = 1 << 19, table_bits: int | None = None, rounds: int = 3
 ) -> LanguageModel:
     """Learn from every token of every ``text`` once.
 
     The texts are dealt into ``rounds``. In each, the tasks take gradient steps from the same
     weights, and the steps are averaged row by row (iterative parameter mixing). The weights thus
     depend a little on how the texts are partitioned. At most ``frequent_tokens`` tokens are classed
-    one by one; the rare ones form a single class and divide it by their counts.
+    one by one; the rare ones form a single class and divide it by their counts. Each feature has
+    ``2 ** table_bits`` weight rows, by default as many as ``table_bits_for`` the tokens counted.
     """
     counts, totals = checkpoint_with_totals(
         docs.select(utf8("text"))
@@ -153,6 +156,7 @@ def train_language_model(
     frequent = FrequentTokens.of(counts.where(~is_rare).toArrow())
     masses = frequent.counts + PSEUDO_COUNT
     rare_mass = max(_total_mass(tokens, distinct) - masses.sum(), PSEUDO_COUNT)
+    table_bits = table_bits_for(tokens) if table_bits is None else table_bits
     context = MaxEnt.untrained(np.append(masses, rare_mass), table_bits)
 
     well_fed = tokens // (rounds * _TOKENS_PER_WEIGHT_ROW * context.visits.size) if rounds else 0
@@ -163,6 +167,11 @@ def train_language_model(
     return LanguageModel(frequent, counts.where(is_rare), context, tokens, distinct)
 
 
+def table_bits_for(tokens: int) -> int:
+    """Twice the weight rows for four times the tokens, so that each row is also learned better."""
+    return _MIN_TABLE_BITS + round(math.log2(max(tokens / _TOKENS_FOR_MIN_TABLE, 1)) / 2)
+
+
 def _total_mass(tokens: int, distinct: int) -> float:
     return tokens + PSEUDO_COUNT * (distinct + 1)
 

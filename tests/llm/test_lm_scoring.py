@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from genemelt.llm import jobs
-from genemelt.llm.lm_scoring import train_language_model
+from genemelt.llm.lm_scoring import table_bits_for, train_language_model
 from genemelt.llm.maxent import MaxEnt
 from tests.llm.corpus import documents, prose, with_odd_rows
 
@@ -81,6 +82,15 @@ def test_word_order_counts_on_unseen_texts(spark):
     assert jumbled.score < fluent.base_score < 1.5 * fluent.score
 
 
+def test_the_weight_tables_grow_with_the_training_tokens(spark):
+    def rows(texts):
+        docs = spark.range(texts).select(F.lit(prose(0, 10_000)).alias("text"))
+        return train_language_model(docs, rounds=0).context.visits.shape[1]
+
+    assert (rows(1), rows(1000)) == (1 << 17, 1 << 18)
+    assert [table_bits_for(1 << bits) for bits in (22, 26, 30, 34)] == [17, 19, 21, 23]
+
+
 def test_a_model_of_nothing_scores_zero_and_nothing_scores_nothing(spark):
     model = train_language_model(documents(spark, []), table_bits=4, rounds=1)
     (row,) = model.score(documents(spark, [(1, "two words")])).collect()
