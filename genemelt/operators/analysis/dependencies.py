@@ -1,21 +1,29 @@
 """A directed gene network: for each gene, the few others that together predict it best.
 
-Everything a least-squares fit needs is in sums of products of genes. So each step is one pass over
-the samples, and what comes back has a fixed size per gene.
+Everything a least-squares fit needs is in sums of products of genes. Tasks sum them over their own
+samples, and a shuffle brings the sums of each block of genes together, where those are ranked or
+fitted. The client sees only each gene's mean, its deviation and the numbers of its candidates.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genemelt.operators.blocks import Block
+from genemelt.operators.blocks import Block, as_arrow, as_matrix
+from genemelt.operators.partitioning import parallelism
 from genemelt.operators.profiles import Profiles
+from genemelt.sources.scratch import checkpoint, checkpoint_with_totals
 
 # Predictors are chosen among this many times their number of the most correlated genes.
 _CANDIDATE_FACTOR = 3
 _PRODUCTS_PER_PASS = 16_000_000
+_PRODUCTS_PER_GENE_BLOCK = 100_000
 _RIDGE = 1e-8
+_FITS = "gene long, predictor long, weight double, stepwise boolean, error double"
 
 
 def dependency_network(profiles: Profiles, predictors: int = 10) -> DataFrame:
@@ -36,38 +44,103 @@ def dependency_network(profiles: Profiles, predictors: int = 10) -> DataFrame:
 
     wanted = min(_CANDIDATE_FACTOR * count, len(varying) - 1)
     candidates = _most_correlated(standard, len(varying), wanted)
-    fitting, trial = standard.fold(lambda block: _products(block, candidates))
-    strongest = np.tile(np.arange(count), (len(varying), 1))
-    rivals = _stepwise(fitting, count), strongest
-    errors = [_error(trial, picks, _weights(fitting, picks)) for picks in rivals]
-    chosen = _stepwise(fitting + trial, count) if errors[0] < errors[1] else strongest
 
-    sources = np.take_along_axis(candidates, chosen, axis=1)
-    weights = _weights(fitting + trial, chosen) * scales[:, None] / scales[sources]
-    ends = {"gene": varying.repeat(count), "predictor": varying[sources].ravel()}
-    numbered = profiles.spark.createDataFrame(pa.table(ends | {"weight": weights.ravel()}))
-    return numbered.withColumns({end: profiles.gene_at(end) for end in ends})
+    def fit(own: np.ndarray, products: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Both choices for a block of genes. A gene's rows share its error on the trial samples."""
+        fitting, trial = products.reshape(len(own), 2, wanted + 1, -1).swapaxes(0, 1)
+        for choose in _stepwise, _strongest:
+            tried, chosen = choose(fitting, count), choose(fitting + trial, count)
+            errors = _errors(trial, tried, _weights(fitting, tried))
+            sources = np.take_along_axis(candidates[own], chosen, axis=1)
+            weights = _weights(fitting + trial, chosen) * scales[own, None] / scales[sources]
+            yield pa.record_batch(
+                {
+                    "gene": varying[own].repeat(count),
+                    "predictor": varying[sources].ravel(),
+                    "weight": weights.ravel(),
+                    "stepwise": np.full(weights.size, choose is _stepwise),
+                    "error": errors.repeat(count) / count,
+                }
+            )
+
+    def products(block: Block, own: np.ndarray) -> np.ndarray:
+        return _products(block, candidates[own])
+
+    stripes = _by_gene_block(standard, len(varying), 2 * (wanted + 1) ** 2, products, fit, _FITS)
+    stepwise = F.col("stepwise")
+    fits, errors = checkpoint_with_totals(
+        reduce(DataFrame.union, map(checkpoint, stripes)),
+        stepwise=F.sum(F.when(stepwise, F.col("error"))),
+        strongest=F.sum(F.when(~stepwise, F.col("error"))),
+    )
+    best = fits.where(stepwise == (errors["stepwise"] < errors["strongest"]))
+    ends = (profiles.gene_at(end).alias(end) for end in ("gene", "predictor"))
+    return best.select(*ends, "weight")
+
+
+def _by_gene_block(
+    standard: Profiles,
+    genes: int,
+    width: int,
+    products: Callable[[Block, np.ndarray], np.ndarray],
+    finish: Callable[[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> Iterator[DataFrame]:
+    """Sum ``width`` ``products`` per gene over all samples, and ``finish`` each block of genes.
+
+    Each frame is one pass over the samples, for a stripe of genes whose sums fit a task.
+    """
+    height = max(_PRODUCTS_PER_PASS // width, 1)
+    even_share = min(genes, height) // parallelism(standard.spark)
+    size = max(min(_PRODUCTS_PER_GENE_BLOCK // width, even_share), 1)
+
+    def cut(own: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (products(Block(batch), own) for batch in batches)
+        if (sums := next(parts, None)) is None:
+            return
+        for part in parts:
+            sums += part
+        for at in range(0, len(own), size):
+            yield pa.record_batch({"first": [own[at]], "sums": [sums[at : at + size].tobytes()]})
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(part.as_py()) for batch in batches for part in batch["sums"])
+        sums = sum(parts).reshape(-1, width)
+        yield from finish(key[0].as_py() + np.arange(len(sums)), sums)
+
+    for own in np.split(np.arange(genes), range(height, genes, height)):
+        blocks = standard.frame.mapInArrow(partial(cut, own), "first long, sums binary")
+        yield blocks.groupBy("first").applyInArrow(add, schema)
 
 
 def _most_correlated(standard: Profiles, genes: int, count: int) -> np.ndarray:
-    """Each gene's ``count`` most correlated others and last itself, a stripe of genes a pass."""
-    height, found = max(_PRODUCTS_PER_PASS // genes, 1), []
-    for own in np.split(np.arange(genes), range(height, genes, height)):
-        strength = abs(standard.fold(lambda block, own=own: block.levels[:, own].T @ block.levels))
+    """Each gene's ``count`` most correlated others and last itself."""
+
+    def products(block: Block, own: np.ndarray) -> np.ndarray:
+        return block.levels[:, own].T @ block.levels
+
+    def pick(own: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+        strength = abs(sums)
         strength[np.arange(len(own)), own] = -1
         strongest = np.argsort(-strength, axis=1, kind="stable")[:, :count]
-        found.append(np.column_stack([strongest, own]))
-    return np.vstack(found)
+        yield pa.record_batch({"gene": own, "found": as_arrow(np.column_stack([strongest, own]))})
+
+    stripes = _by_gene_block(standard, genes, genes, products, pick, "gene long, found array<long>")
+    return np.vstack([as_matrix(stripe.toArrow().sort_by("gene")["found"]) for stripe in stripes])
 
 
-def _products(block: Block, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+def _products(block: Block, candidates: np.ndarray) -> np.ndarray:
     """Per gene, the products among its candidates and itself: of fitting and of trial samples."""
-    halves = (block.levels[rows].T.copy() for rows in (~block["trial"], block["trial"]))
-    return tuple(np.stack([half[own] @ half[own].T for own in candidates]) for half in halves)
+    halves = [block.levels[rows].T.copy() for rows in (~block["trial"], block["trial"])]
+    return np.array([[half[own] @ half[own].T for half in halves] for own in candidates])
+
+
+def _strongest(products: np.ndarray, count: int) -> np.ndarray:
+    return np.tile(np.arange(count), (len(products), 1))
 
 
 def _stepwise(products: np.ndarray, count: int) -> np.ndarray:
-    """Forward selection for all genes at once. Each pick is projected out of all that remain."""
+    """Forward selection for many genes at once. Each pick is projected out of all that remain."""
     left, genes = products.copy(), np.arange(len(products))
     chosen = np.empty((len(products), 0), int)
     for _ in range(count):
@@ -92,7 +165,7 @@ def _weights(products: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return np.linalg.solve(among + ridge, with_gene[:, :, None])[:, :, 0]
 
 
-def _error(products: np.ndarray, chosen: np.ndarray, weights: np.ndarray) -> float:
-    """The squared error over all genes, less that of predicting their means."""
+def _errors(products: np.ndarray, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each gene's squared error, less that of predicting its mean."""
     among, with_gene = _normal_equations(products, chosen)
-    return np.einsum("gi,gij,gj->", weights, among, weights) - 2 * np.vdot(weights, with_gene)
+    return np.einsum("gi,gij,gj->g", weights, among, weights) - 2 * np.vecdot(weights, with_gene)
