@@ -5,12 +5,15 @@ k-means centres. A sample first visits its nearest cells as a short sketch, its
 axes, and draws up a shortlist. Its whole profile then travels only to the cells on that list. How
 many cells and how long a list that takes is not guessed: the true neighbours of some random samples
 are found by a full scan, and both are widened until they would find the wanted share of those.
+
+The more samples there are, the more cells each must visit. So nearby cells form a region, as large
+as a task can hold, and a sample travels to a region once, for all the cells that it wants there.
 """
 
 import logging
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,9 +25,14 @@ from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import double_array
 from genemelt.functions.rowwise import by_rank, unit_rows
-from genemelt.operators.blocks import Block
+from genemelt.operators.blocks import Block, map_blocks
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.learning.kmeans import CentreIndex, lowest_hashed, rough_centres
+from genemelt.operators.learning.kmeans import (
+    CentreIndex,
+    lowest_hashed,
+    rough_centres,
+    squared_distances,
+)
 from genemelt.operators.learning.pca import Axes, principal_axes
 from genemelt.operators.profiles import Profiles
 
@@ -42,27 +50,97 @@ _TRIAL_SAMPLES = 256
 _SHORTLIST_FACTOR = 10
 _WORTHWHILE_SHARE = 0.6
 
-# A task holds one part of a cell's members, at most this many levels, while one lane of the
-# cell's visitors streams past. A crowded cell has many parts and lanes, and so many tasks.
+# A region holds at most this share of the samples, and is planned to fill this share of a part.
+_REGION_SHARE = 1 / 8
+_REGION_FILL = 0.9
+_HALVING_PASSES = 20
+
+# A task holds one part of a region's members, at most this many levels, while one lane of the
+# region's visitors streams past. A crowded region has many parts and lanes, and so many tasks.
+# Each lane takes a copy of the members, so it has several visitors for each of them.
 _PART_LEVELS = 32_000_000
 _LANE_SAMPLES = 50_000
+_VISITORS_PER_MEMBER = 8
 _DISTANCES = 4_000_000
 
+# Distances are reported to this many decimals. A bound on them is widened by the slack.
+_DECIMALS = 12
+_SLACK = 1e-9
+
+# The types in which levels travel. A width counts doubles, so a narrower level is a fraction.
+_LEVEL_TYPES = {"double": np.dtype("f8"), "int": np.dtype("i4"), "tinyint": np.dtype("i1")}
+_PACKED = "square double, unit double, blur double, levels array<{}>"
+
 _PAIRS = "sample_id string, neighbour_id string, cell int, distance double"
 
+# The pairs that some visitors form with the members of a meeting, which are given by cell.
+type Matcher = Callable[[pa.RecordBatch, dict[int, pa.Table]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Cells:
-    """The cells of a search, along the ``axes`` of the sketches."""
+    """The cells of a search, along the ``axes`` of the sketches, and their rough ``sizes``."""
 
     axes: Axes
     index: CentreIndex
-    count: int
+    centres: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def count(self) -> int:
+        """The number of cells."""
+        return len(self.centres)
 
     def nearest(self, levels: np.ndarray, count: int) -> np.ndarray:
         """The cells that profiles visit, their own first."""
         return self.index.nearest(self.axes.scores(levels), count)
 
+    def within(self, levels: np.ndarray, distance: float) -> np.ndarray:
+        """Each profile's own cell, then all cells whose border with it is near; -1 fills a row.
+
+        Of two profiles within the squared ``distance``, one has at most half that way to go to the
+        plane midway between their centres. So one of them always visits the other's cell.
+        """
+        scores, homes, visits = self.axes.scores(levels), [], []
+        step = max(1, _DISTANCES // self.count)
+        for at in range(0, len(scores), step):
+            distances = squared_distances(scores[at : at + step], self.centres)
+            homes.append(distances.argmin(axis=1))
+            further = distances - distances.min(axis=1, keepdims=True)
+            apart = squared_distances(self.centres[homes[-1]], self.centres)
+            visits.append(np.argwhere(further <= np.sqrt(distance * apart) + _SLACK) + [at, 0])
+        row, cell = np.vstack(visits).T
+        place = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        near = np.full((len(scores), place.max() + 1), -1, np.int32)
+        near[:, 0], near[row, place] = np.concatenate(homes), cell
+        return near
+
+    def regions(self, width: float, share: float) -> np.ndarray:
+        """The region of each cell, for profiles of ``width`` levels."""
+        room = min(share * self.sizes.sum(), _REGION_FILL * _PART_LEVELS / width)
+        regions, waiting = np.zeros(self.count, int), [np.arange(self.count)]
+        while waiting:
+            group = waiting.pop()
+            if len(group) == 1 or self.sizes[group].sum() <= room:
+                regions[group] = group.min()
+            else:
+                waiting += [group[half] for half in _halves(self.centres[group], self.sizes[group])]
+        return np.unique(regions, return_inverse=True)[1]
+
+    def packed(self, levels: np.ndarray, level_type: str) -> list[np.ndarray]:
+        """Offsets from the mean profile as they travel, after their square, unit and blur.
+
+        They count in multiples of the unit. The blur is how far rounding has moved a profile.
+        """
+        offsets, dtype = levels - self.axes.origin, _LEVEL_TYPES[level_type]
+        if level_type == "double":
+            return [self.squares(levels), np.ones(len(levels)), np.zeros(len(levels)), offsets]
+        units = abs(offsets).max(axis=1, keepdims=True) / np.iinfo(dtype).max
+        steps = np.rint(offsets / np.where(units > 0, units, 1)).astype(dtype)
+        rounded = steps * units
+        blurs = np.linalg.norm(rounded - offsets, axis=1)
+        return [(rounded**2).sum(axis=1), units[:, 0], blurs, steps]
+
     def squares(self, levels: np.ndarray) -> np.ndarray:
         """Squared distances from the mean profile. They add what the axes miss to a sketch."""
         return ((levels - self.axes.origin) ** 2).sum(axis=1)
@@ -115,9 +193,11 @@ def nearest_by_distance(points: Profiles, count: int, recall: float, seed: int)
     """Each stored sample's ``count`` nearest ``findable`` others, by squared ``distance``."""
     if points.samples < 2:
         return _closest(points.spark.createDataFrame([], _PAIRS), count).drop("cell")
-    cells = _fit_cells(points, seed)
+    cells, genes = _fit_cells(points, seed), len(points.genes)
+    level_type, width, regions = "double", genes, np.arange(cells.count)
     probes, shortlist = _effort_needed(points, cells, count, recall, seed)
-    members, visitors = _count_traffic(points, cells, probes)
+    probed = partial(cells.nearest, count=probes)
+    members, visitors = _count_traffic(points, probed, regions)
     log.info("each of %d samples visits %d of %d cells", points.samples, probes, cells.count)
 
     def visit(block: Block) -> list[np.ndarray]:
@@ -125,24 +205,53 @@ def nearest_by_distance(points: Profiles, count: int, recall: float, seed: int)
         near = cells.nearest(block.levels, probes + count + 1 + np.sum(members == 0))
         met_before = np.cumsum(members[near], axis=1) - members[near]
         wanted = (np.arange(near.shape[1]) < probes) | (met_before <= count)
-        offsets, squares = block.levels - cells.axes.origin, cells.squares(block.levels)
-        sketches = offsets @ cells.axes.vectors
-        return [near[:, 0], np.where(wanted, near, -1), squares, offsets, sketches]
-
-    def meet(routed: DataFrame, width: int, keep: int) -> DataFrame:
-        parts, lanes = members * width / _PART_LEVELS, visitors / _LANE_SAMPLES
-        tasks = max(math.ceil(visitors.sum() * width / _PART_LEVELS), points.partitions)
-        seated = _seat(routed, parts, lanes).repartition(tasks, "meeting")
-        in_order = seated.sortWithinPartitions("meeting", "is_visitor")
-        return _closest(in_order.mapInArrow(lambda batches: _compare(batches, keep), _PAIRS), keep)
-
-    vectors = "square double, levels array<double>, sketch array<double>"
+        sketches, packed = cells.axes.scores(block.levels), cells.packed(block.levels, level_type)
+        return [near[:, 0], np.where(wanted, near, -1), sketches, *packed]
+
+    vectors = f"sketch array<double>, {_PACKED.format(level_type)}"
     routed = points.map(visit, f"home int, cells array<int>, {vectors}")
     if shortlist:
-        listed = meet(routed.withColumn("levels", F.col("sketch")), _ROUTING_AXES, shortlist)
+        light = regions
+        sketched = routed.withColumns({"levels": F.col("sketch"), "unit": F.lit(1.0)})
+        traffic = _count_traffic(points, probed, light)
+        met = _meet(sketched, _ROUTING_AXES, light, *traffic, partial(_nearest_members, shortlist))
+        listed = _closest(met, shortlist)
         worthwhile = listed.groupBy("sample_id").agg(F.collect_set("cell").alias("cells"))
         routed = join_lookup(routed.drop("cells"), worthwhile, "sample_id")
-    return meet(routed, len(points.genes), count).drop("cell")
+    met = _meet(routed, width, regions, members, visitors, partial(_nearest_members, count))
+    return _closest(met, count).drop("cell")
+
+
+def pairs_within(points: Profiles, distance: float, seed: int) -> DataFrame:
+    """Every pair of stored samples within a squared ``distance``, in one order or in both.
+
+    The search is exact. Profiles rounded to a byte per level visit all cells within reach, and
+    allow for their rounding. Only those that come close to another then travel whole.
+    """
+    points, cells = points.with_column("findable", F.lit(True)), _fit_cells(points, seed)
+    genes, reached = len(points.genes), partial(cells.within, distance=distance + _SLACK)
+    regions = cells.regions(genes / 8, _REGION_SHARE)
+    traffic, match = _count_traffic(points, reached, regions), partial(_members_within, distance)
+
+    def visit(block: Block) -> list[np.ndarray]:
+        near = reached(block.levels)
+        return [near[:, 0], near[:, 1:], *cells.packed(block.levels, "tinyint")]
+
+    rounded = points.map(visit, f"home int, cells array<int>, {_PACKED.format('tinyint')}")
+    ends = _meet(rounded, genes / 8, regions, *traffic, match).selectExpr(
+        "STACK(2, sample_id, cell, FALSE, neighbour_id, cell, TRUE) AS (sample_id, cell, hosts)"
+    )
+    involved = ends.groupBy("sample_id").agg(
+        F.max("hosts").alias("findable"),
+        F.max_by("cell", "hosts").alias("home"),
+        F.collect_set(F.when(~F.col("hosts"), F.col("cell"))).alias("cells"),
+    )
+    whole = map_blocks(
+        join_lookup(points.frame.drop("findable"), involved, "sample_id"),
+        lambda block: cells.packed(block.levels, "double"),
+        _PACKED.format("double"),
+    )
+    return _meet(whole, genes, regions, *traffic, match).drop("cell")
 
 
 def unit_profiles(profiles: Profiles) -> Profiles:
@@ -164,8 +273,21 @@ def _closest(pairs: DataFrame, count: int) -> DataFrame:
 def _fit_cells(points: Profiles, seed: int) -> Cells:
     axes = principal_axes(points, _ROUTING_AXES, tolerance=1e-2)
     wanted = min(max(points.samples // _CELL_SAMPLES, _MIN_CELLS), _MAX_CELLS)
-    centres, _ = rough_centres(axes.project(points).stored_anew(), wanted, seed, passes=3)
-    return Cells(axes, CentreIndex(centres), len(centres))
+    centres, sizes = rough_centres(axes.project(points).stored_anew(), wanted, seed, passes=3)
+    return Cells(axes, CentreIndex(centres), centres, sizes)
+
+
+def _halves(centres: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of two groups of nearby centres: two-means, from a cut across their longest axis."""
+    offsets = centres - np.average(centres, axis=0, weights=sizes)
+    along = offsets @ np.linalg.eigh((offsets.T * sizes) @ offsets)[1][:, -1]
+    second = along.argsort().argsort() >= len(centres) // 2
+    for _ in range(_HALVING_PASSES):
+        middles = [np.average(centres[half], 0, sizes[half]) for half in (~second, second)]
+        nearer = squared_distances(centres, np.stack(middles)).argmin(axis=1) == 1
+        if nearer.any() and not nearer.all():
+            second = nearer
+    return ~second, second
 
 
 def _effort_needed(
@@ -192,7 +314,8 @@ def _effort_needed(
     )
     # Each trial sample's best match is itself. The visits get most of the allowed misses.
     true_homes = true_homes[:, 1 : count + 1]
-    visit_no = np.argsort(cells.nearest(trials, cells.count))
+    route = cells.nearest(trials, cells.count)
+    visit_no = np.argsort(route)
     needed = np.take_along_axis(visit_no, true_homes, axis=1) + 1
     probes = max(2, int(np.quantile(needed, 1 - 0.75 * (1 - recall), method="higher")))
 
@@ -202,87 +325,179 @@ def _effort_needed(
     if not len(long_enough):
         return probes, None
     shortlist = max(int(long_enough[0]) + 1, count)
-    full_visits = np.mean([len(set(homes[:shortlist])) for homes in listed_homes])
-    cost = full_visits / probes + len(cells.axes.squares) / len(points.genes)
+    listed = listed_homes[:, :shortlist]
+    share = _mean_distinct(listed) / probes
+    cost = share + len(cells.axes.squares) / len(points.genes)
     return probes, shortlist if cost <= _WORTHWHILE_SHARE else None
 
 
-def _count_traffic(points: Profiles, cells: Cells, probes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of members and of visitors of each cell."""
+def _mean_distinct(rows: np.ndarray) -> float:
+    return np.mean([len(set(row)) for row in rows])
 
-    def count(block: Block) -> tuple[np.ndarray, ...]:
-        near = cells.nearest(block.levels, probes)
-        homes = near[block["findable"], 0]
-        return tuple(np.bincount(each, minlength=cells.count) for each in (homes, near.ravel()))
+
+def _count_traffic(
+    points: Profiles, route: Callable[[np.ndarray], np.ndarray], regions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of members of each cell and of visitors of each region."""
+    region_count = regions.max() + 1
+
+    def count(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        near = route(block.levels)
+        row, place = np.nonzero(near >= 0)
+        trips = np.unique(row * region_count + regions[near[row, place]])
+        members = np.bincount(near[block["findable"], 0], minlength=len(regions))
+        return members, np.bincount(trips % region_count, minlength=region_count)
 
     return points.fold(count)
 
 
-def _seat(routed: DataFrame, parts: np.ndarray, lanes: np.ndarray) -> DataFrame:
-    """A row per sample and ``meeting``, which is one part and one lane of one cell.
+def _meet(
+    routed: DataFrame,
+    width: float,
+    regions: np.ndarray,
+    members: np.ndarray,
+    visitors: np.ndarray,
+    match: Matcher,
+) -> DataFrame:
+    """The pairs that ``match`` finds between each sample and the members of its ``cells``."""
+    members = np.bincount(regions, members)
+    parts = np.maximum(np.ceil(members * width / _PART_LEVELS), 1)
+    lane_samples = np.maximum(_VISITORS_PER_MEMBER * members / parts, _LANE_SAMPLES)
+    lanes = np.maximum(np.ceil(visitors / lane_samples), 1)
+    seated = _seat(routed, regions, parts, lanes).repartitionById(int(parts @ lanes), "meeting")
+    in_order = seated.sortWithinPartitions("meeting", F.desc("seat"))
+    return in_order.mapInArrow(lambda batches: _compare(batches, match), _PAIRS)
+
+
+def _seat(
+    routed: DataFrame, regions: np.ndarray, parts: np.ndarray, lanes: np.ndarray
+) -> DataFrame:
+    """A row per sample and ``meeting``, which is one part and one lane of one region.
 
-    A member sits in one part and all lanes of its own cell, a visitor in one lane and all parts of
-    each cell it visits, so the two meet exactly once.
+    A member sits in one part and all lanes of its own region, a visitor in one lane and all parts
+    of each region it visits, so the two meet exactly once. One row serves a sample that is both.
+    The ``seat`` is a member's cell, and -1 for the others.
     """
-    cell, is_visitor = F.col("cell"), F.col("is_visitor")
+    region, part, lane, home = map(F.col, ("region", "part", "lane", "home"))
+    region_of, parts_of, lanes_of, first_of = (
+        double_array(numbers).cast("array<int>")
+        for numbers in (regions, parts, lanes, np.cumsum(parts * lanes) - parts * lanes)
+    )
+
+    def own(counts: Column) -> Column:
+        return F.pmod(F.hash("sample_id"), counts[region])
 
-    def choices(per_cell: np.ndarray, takes_all: Column) -> Column:
-        count = double_array(np.maximum(np.ceil(per_cell), 1))[cell].cast("int")
-        own = F.pmod(F.hash("sample_id"), count)
-        return F.explode(F.when(takes_all, F.sequence(F.lit(0), count - 1)).otherwise(F.array(own)))
+    def choices(counts: Column, takes_all: Column) -> Column:
+        every = F.sequence(F.lit(0), counts[region] - 1)
+        return F.explode(F.when(takes_all, every).otherwise(F.array(own(counts))))
 
-    home = F.when(F.col("findable"), F.col("home")).otherwise(-1)
-    roles = F.posexplode(F.array_prepend("cells", home)).alias("role", "cell")
+    wanted = F.array_remove("cells", -1)
+    reached = F.transform(F.array_append(wanted, home), lambda cell: region_of[cell])
+    visits = F.size("cells") > 0
+    is_member = F.col("findable") & (region_of[home] == region) & (part == own(parts_of))
     seats = (
-        routed.select("sample_id", "square", "levels", roles)
-        .where(cell >= 0)
-        .withColumn("is_visitor", F.col("role") > 0)
-        .withColumn("part", choices(parts, is_visitor))
-        .withColumn("lane", choices(lanes, ~is_visitor))
+        routed.withColumn("region", F.explode(F.array_distinct(reached)))
+        .withColumn("cells", F.filter(wanted, lambda cell: region_of[cell] == region))
+        .withColumn("part", choices(parts_of, visits))
+        .withColumn("lane", choices(lanes_of, is_member))
+        .withColumn("seat", F.when(is_member, home).otherwise(-1))
+        .withColumn("is_visitor", visits & (lane == own(lanes_of)))
+        .where("is_visitor OR seat >= 0")
     )
-    meeting = F.concat_ws("/", "cell", "part", "lane").alias("meeting")
-    return seats.select(meeting, "is_visitor", "cell", "sample_id", "square", "levels")
+    meeting = (first_of[region] + part * lanes_of[region] + lane).alias("meeting")
+    packed = "square", "unit", "blur", "levels"
+    return seats.select(meeting, "seat", "is_visitor", "cells", "sample_id", *packed)
 
 
-def _compare(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], match: Matcher) -> Iterator[pa.RecordBatch]:
     """Hold each meeting's members, which arrive first, and let its visitors stream past them."""
     hosting = None
-    for (meeting, is_visitor), runs in groupby(_runs(batches), key=itemgetter(0)):
+    for (meeting, is_member), runs in groupby(_runs(batches), key=itemgetter(0)):
         pieces = (piece for _, piece in runs)
-        if not is_visitor:
-            hosting, members = meeting, pa.Table.from_batches(pieces).combine_chunks()
-        elif meeting == hosting:
-            step = max(1, _DISTANCES // members.num_rows)
+        if is_member:
+            hosting, pieces = meeting, list(pieces)
+            held = pa.Table.from_batches(pieces)
+            places = np.unique(Block(held)["seat"], return_index=True, return_counts=True)
+            members = {cell: held.slice(start, size) for cell, start, size in zip(*places)}
+        if meeting == hosting:
             for piece in pieces:
-                for at in range(0, piece.num_rows, step):
-                    yield _nearest_members(piece.slice(at, step), members, keep)
+                yield from match(piece, members)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut sorted batches wherever the meeting or the role changes."""
+    """Cut sorted batches wherever the meeting changes or its members end."""
     for batch in batches:
-        meeting, role = Block(batch)["meeting"], Block(batch)["is_visitor"]
+        meeting, role = Block(batch)["meeting"], Block(batch)["seat"] >= 0
         cuts = np.flatnonzero((meeting[1:] != meeting[:-1]) | (role[1:] != role[:-1])) + 1
         for start, stop in pairwise([0, *cuts, batch.num_rows]):
             yield (meeting[start], role[start]), batch.slice(start, stop - start)
 
 
-def _nearest_members(visitors: pa.RecordBatch, members: pa.Table, keep: int) -> pa.RecordBatch:
+def _visits(
+    visitors: pa.RecordBatch, members: dict[int, pa.Table]
+) -> Iterator[tuple[np.ndarray, pa.Table, np.ndarray]]:
+    """Some rows that visit a cell, its members, and their distances; infinite to oneself."""
+    ours, wanted = Block(visitors), visitors["cells"].flatten().to_numpy()
+    wanting = np.repeat(np.arange(len(ours)), pc.list_value_length(visitors["cells"]).to_numpy())
+    wanted = np.where(ours["is_visitor"][wanting], wanted, -1)
+    for cell, hosts in members.items():
+        guests, theirs = wanting[wanted == cell], Block(hosts)
+        step = max(1, _DISTANCES // len(theirs))
+        for rows in (guests[at : at + step] for at in range(0, len(guests), step)):
+            offsets = ours.levels[rows] * ours["unit"][rows, None]
+            distances = offsets @ (theirs.levels.T * (-2 * theirs["unit"]))
+            distances += ours["square"][rows, None] + theirs["square"]
+            ids = visitors["sample_id"].take(rows), hosts["sample_id"].combine_chunks()
+            itself = pc.index_in(*ids).fill_null(-1).to_numpy()
+            distances[itself >= 0, itself[itself >= 0]] = np.inf
+            yield rows, hosts, distances
+
+
+def _nearest_members(
+    keep: int, visitors: pa.RecordBatch, members: dict[int, pa.Table]
+) -> Iterator[pa.RecordBatch]:
     """Each visitor with its ``keep`` nearest members, and any that tie with the last of those."""
-    visitor_ids, member_ids = visitors["sample_id"], members["sample_id"].combine_chunks()
-    ours, theirs = Block(visitors), Block(members)
-    distances = np.add.outer(ours["square"], theirs["square"]) - 2 * ours.levels @ theirs.levels.T
-    distances = np.maximum(distances, 0).round(12)
-    itself = pc.index_in(visitor_ids, member_ids).fill_null(-1).to_numpy()
-    distances[itself >= 0, itself[itself >= 0]] = np.inf
-    last = min(keep, len(theirs)) - 1
-    furthest = np.partition(distances, last, axis=1)[:, [last]]
-    visitor, member = np.nonzero((distances <= furthest) & np.isfinite(distances))
+    best, found = np.full((visitors.num_rows, keep), np.inf), []
+    for rows, hosts, distances in _visits(visitors, members):
+        gains = distances.min(axis=1) <= best[rows, -1] * (1 + _SLACK) + _SLACK
+        rows, distances = rows[gains], _rounded(distances[gains])
+        best[rows] = np.partition(np.hstack([best[rows], distances]), keep - 1, axis=1)[:, :keep]
+        row, host = np.nonzero((distances <= best[rows, -1:]) & np.isfinite(distances))
+        found.append((rows[row], hosts, host, distances[row, host]))
+    for rows, hosts, host, distances in found:
+        if (kept := distances <= best[rows, -1]).any():
+            yield _pairs(visitors, rows[kept], hosts, host[kept], distances[kept])
+
+
+def _members_within(
+    distance: float, visitors: pa.RecordBatch, members: dict[int, pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    """Each visitor with the members that, but for their blurs, may be within ``distance``."""
+    reach = np.sqrt(distance + _SLACK) + Block(visitors)["blur"]
+    for rows, hosts, distances in _visits(visitors, members):
+        limits = np.add.outer(reach[rows], Block(hosts)["blur"])
+        close = np.flatnonzero(distances <= np.square(limits, out=limits))
+        row, host = np.divmod(close, hosts.num_rows)
+        if len(row):
+            yield _pairs(visitors, rows[row], hosts, host, _rounded(distances[row, host]))
+
+
+def _rounded(distances: np.ndarray) -> np.ndarray:
+    return np.maximum(distances, 0).round(_DECIMALS)
+
+
+def _pairs(
+    visitors: pa.RecordBatch,
+    rows: np.ndarray,
+    hosts: pa.Table,
+    host_rows: np.ndarray,
+    distances: np.ndarray,
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "sample_id": visitor_ids.take(visitor),
-            "neighbour_id": member_ids.take(member),
-            "cell": ours["cell"][visitor],
-            "distance": distances[visitor, member],
+            "sample_id": visitors["sample_id"].take(rows),
+            "neighbour_id": hosts["sample_id"].combine_chunks().take(host_rows),
+            "cell": Block(hosts)["seat"][host_rows],
+            "distance": distances,
         }
     )

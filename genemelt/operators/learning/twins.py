@@ -4,6 +4,11 @@ A profile's signature has a bit for its side of each of some random hyperplanes.
 in a bit with a chance that follows from their correlation alone. Samples that agree in a whole band
 of bits meet in a bucket, where their signatures are compared; only close ones have their profiles
 fetched. Bands are as wide as keeps buckets small, and as many as the threshold and recall call for.
+
+Where strangers are nearly as alike as twins, as within a cancer, that would take ever more bands
+and fetch ever more profiles per sample. Such samples are searched exactly instead, by comparing
+nearby cells of profiles. That moves a profile only a few times, but its comparisons grow with the
+square of the number of samples that resemble each other.
 """
 
 import logging
@@ -22,7 +27,7 @@ from genemelt.operators.blocks import Block, as_matrix
 from genemelt.operators.buckets import in_tiles, tile_mates, whole_groups
 from genemelt.operators.joins import join_lookup
 from genemelt.operators.learning.kmeans import lowest_hashed
-from genemelt.operators.learning.neighbours import unit_profiles
+from genemelt.operators.learning.neighbours import pairs_within, unit_profiles
 from genemelt.operators.profiles import Profiles
 from genemelt.sources.scratch import checkpoint
 
@@ -36,6 +41,13 @@ _BLOCK_SAMPLES = 1024
 _STRANGERS_PER_BUCKET = 64
 _STRANGER_SHARE = 0.03
 
+# Beyond this many bands or fetched pairs per sample, the exact search takes over. That leaves
+# room for unclustered profiles, of which the exact search would have to compare all pairs.
+_MAX_BANDS = 320
+_MAX_FETCHES = 2
+
+_ENDS = "sample_a string, sample_b string"
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -45,10 +57,11 @@ class Bands:
     max_differing: int
 
     @classmethod
-    def plan(cls, units: Profiles, threshold: float, recall: float, seed: int) -> "Bands":
+    def plan(cls, units: Profiles, threshold: float, recall: float, seed: int) -> "Bands | None":
         """Bands in which a pair right at the threshold meets with the chance ``recall``.
 
         They are widened until strangers seldom meet, going by the correlations of random samples.
+        There are none if hashing cannot tell strangers from twins at a fixed cost per sample.
         """
         differing, flip = np.arange(_SIGNATURE_BITS + 1), _flip_chance(threshold)
         ways = np.array([float(math.comb(_SIGNATURE_BITS, bits)) for bits in differing])
@@ -57,11 +70,17 @@ class Bands:
 
         trials = lowest_hashed(units, _TRIAL_SAMPLES, seed)
         usual = (trials @ trials.T)[np.triu_indices(len(trials), 1)]
+        flips, close = _flip_chance(usual)[:, None], differing[: limit + 1]
+        passing = (flips**close * (1 - flips) ** (_SIGNATURE_BITS - close)) @ ways[: limit + 1]
+        if units.samples / 2 * passing.sum() > _MAX_FETCHES * len(usual):
+            return None
         agreeing, bands = 1 - _flip_chance(usual[usual < threshold]), 1
         for width in count(1):
             missed_in_band = 1 - (1 - differing[: limit + 1] / _SIGNATURE_BITS) ** width
             while chances[: limit + 1] @ missed_in_band**bands > (1 - recall) / 2:
                 bands += 1
+            if bands > _MAX_BANDS:
+                return None
             strangers = units.samples * (agreeing**width).sum() / max(len(usual), 1)
             fair_share = _STRANGER_SHARE * units.samples / bands
             if strangers <= np.clip(fair_share, 1, _STRANGERS_PER_BUCKET):
@@ -87,28 +106,39 @@ def twins(profiles: Profiles, threshold: float, recall: float = 0.995, seed: int
 
     A pair right at the threshold is found with the chance ``recall``, a closer one more surely.
     """
+    if not (0 <= threshold <= 1 and 0 < recall < 1):
+        raise ValueError("the threshold must be from 0 to 1, and the recall between those")
     units = unit_profiles(profiles).select("sample_id")
-    pairs = checkpoint(candidate_pairs(units, threshold, recall, seed))
+    if units.samples < 2:
+        return units.spark.createDataFrame([], f"{_ENDS}, correlation double")
+    if bands := Bands.plan(units, threshold, recall, seed):
+        correlated = _hashed_pairs(units, bands, seed)
+    else:
+        correlated = _searched_pairs(units, threshold, seed)
+    return correlated.where(F.col("correlation") >= threshold)
+
+
+def _searched_pairs(units: Profiles, threshold: float, seed: int) -> DataFrame:
+    found, ends = pairs_within(units, 2 * (1 - threshold), seed), ("sample_id", "neighbour_id")
+    by_pair = found.groupBy(F.least(*ends).alias("sample_a"), F.greatest(*ends).alias("sample_b"))
+    return by_pair.agg((1 - F.min("distance") / 2).alias("correlation"))
+
+
+def _hashed_pairs(units: Profiles, bands: Bands, seed: int) -> DataFrame:
+    pairs = checkpoint(candidate_pairs(units, bands, seed))
     involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("sample_id")).distinct()
     fetched = checkpoint(join_lookup(units.frame, involved, "sample_id", "semi"))
     for end in pairs.columns:
         pairs = join_lookup(pairs, fetched.toDF(end, f"{end}_levels"), end)
     products = F.zip_with("sample_a_levels", "sample_b_levels", lambda a, b: a * b)
     dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    correlated = pairs.select("sample_a", "sample_b", F.least(dot, F.lit(1.0)).alias("correlation"))
-    return correlated.where(F.col("correlation") >= threshold)
+    return pairs.select("sample_a", "sample_b", F.least(dot, F.lit(1.0)).alias("correlation"))
 
 
-def candidate_pairs(units: Profiles, threshold: float, recall: float, seed: int) -> DataFrame:
+def candidate_pairs(units: Profiles, bands: Bands, seed: int) -> DataFrame:
     """``sample_a, sample_b`` for the pairs that share a bucket and have close signatures."""
-    if not (0 <= threshold <= 1 and 0 < recall < 1):
-        raise ValueError("the threshold must be from 0 to 1, and the recall between those")
-    schema = "sample_a string, sample_b string"
-    if units.samples < 2:
-        return units.spark.createDataFrame([], schema)
-    bands = Bands.plan(units, threshold, recall, seed)
     tiled = in_tiles(bucket_entries(units, bands, seed), _BLOCK_SAMPLES)
-    found = tiled.mapInArrow(lambda batches: _close_pairs(batches, bands), schema)
+    found = tiled.mapInArrow(lambda batches: _close_pairs(batches, bands), _ENDS)
     ends = F.least(*found.columns), F.greatest(*found.columns)
     return found.select(*ends).toDF(*found.columns).distinct()
 

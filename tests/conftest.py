@@ -58,6 +58,15 @@ def full_batches(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stored_frames(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """The frames that are checkpointed during the test."""
+    frames, kind = [], type(spark.range(0))
+    store = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or store(frame))
+    return frames
+
+
 @pytest.fixture
 def crash_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
     """A block whose job dies once it has written files for a table, before it records them.

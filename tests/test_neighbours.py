@@ -50,6 +50,24 @@ def test_twins_among_many_unclustered_profiles_take_few_comparisons(spark, full_
     assert compared < 0.05 * samples * (samples - 1)
 
 
+@pytest.mark.parametrize("part_levels", [2000, 32_000_000])
+def test_twins_among_close_strangers_are_all_found_without_storing_every_close_pair(
+    spark, full_batches, stored_frames, monkeypatch, part_levels
+):
+    random, samples = np.random.default_rng(0), 1500
+    # Strangers of one group correlate at about 0.95, so their signatures are those of twins.
+    groups = random.normal(0, 4, 100) + random.normal(0, 1, (3, 100))
+    levels = groups.repeat(samples // 3, axis=0) + random.normal(0, 0.9, (samples, 100))
+    levels[1:4] = levels[0]
+    monkeypatch.setattr(neighbours, "_PART_LEVELS", part_levels)
+    found = twins.twins(profiles_of(spark, levels), 0.97).collect()
+    assert max(frame.count() for frame in stored_frames) <= samples
+    true = np.triu(np.corrcoef(levels), 1)
+    expected = {(a, b): true[a, b] for a, b in np.argwhere(true >= 0.97)}
+    assert len(found) == len(expected) > 6
+    assert {(int(a), int(b)): value for a, b, value in found} == pytest.approx(expected, abs=1e-11)
+
+
 def test_whole_profiles_travel_only_to_the_cells_that_sketches_shortlist(
     spark, full_batches, monkeypatch
 ):
