@@ -1,5 +1,7 @@
 """Axes, clusters, programs, subtypes and the sample map."""
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,13 +9,14 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from genemelt.model import long_schema
+from genemelt.operators.blocks import Block
 from genemelt.operators.learning import kmeans, programs, subtypes
 from genemelt.operators.learning.kmeans import cluster
 from genemelt.operators.learning.pca import principal_axes, sample_scores
 from genemelt.operators.learning.programs import factorize
 from genemelt.operators.learning.sample_map import map_samples
 from genemelt.operators.learning.subtypes import find_subtypes
-from genemelt.operators.profiles import build_profiles, cancer_profiles
+from genemelt.operators.profiles import Profiles, build_profiles, cancer_profiles
 from genemelt.plans import learning
 from genemelt.session import temporary_settings
 from tests.brute_force import dense_levels, finite_rows, profiles_of, squared_distances
@@ -139,6 +142,22 @@ def test_every_sample_gets_a_subtype_of_its_cancer(spark, data_dir):
     assert found.consensus[found.subtypes > 1].between(0, 1 + 1e-9).all()
 
 
+def test_a_task_returns_the_centres_of_its_own_cancers_only(spark, monkeypatch):
+    returned, fold = [], Profiles.fold
+
+    def measure_one_sample(points, summarize, *combine):
+        sample = Block(points.frame.limit(1).toArrow())
+        returned.append(len(pickle.dumps(summarize(sample))))
+        return fold(points, summarize, *combine)
+
+    monkeypatch.setattr(Profiles, "fold", measure_one_sample)
+    cloud = profiles_of(spark, np.random.default_rng(0).normal(size=(400, 50)))
+    labelled = cloud.with_column("cancer", F.right("sample_id", F.lit(1)))
+    assert find_subtypes(labelled, max_subtypes=2, resamples=2).dropna().count() == 400
+    # A cancer has at most 16 centres of 50 doubles.
+    assert max(returned) < 2 * 16 * 50 * 8
+
+
 def test_equal_profiles_are_one_subtype(three_profiles):
     found = find_subtypes(three_profiles.with_column("levels", F.array_repeat(F.lit(1.0), 4)))
     assert bag(found.drop("sample_id")) == bag([("VORN", 1, 1, False, 1, 1, 0.0, 1.0)] * 30)
