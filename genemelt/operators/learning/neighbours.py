@@ -46,12 +46,15 @@ _MIN_CELLS, _MAX_CELLS = 12, 65_000
 _TRIAL_SAMPLES = 256
 
 # Shortlists are tried up to this many times the neighbours wanted. If that is too few, or hardly
-# spares a visit, whole profiles make all the visits.
+# spares a visit, whole profiles make all the visits. Lists with more than a few entries in all
+# must also spare trips to regions.
 _SHORTLIST_FACTOR = 10
 _WORTHWHILE_SHARE = 0.6
+_FEW_LISTED = 3_000_000
 
 # A region holds at most this share of the samples, and is planned to fill this share of a part.
-_REGION_SHARE = 1 / 8
+# Sketches are cheap to send, so more tasks share their comparisons.
+_REGION_SHARE, _SKETCH_REGION_SHARE = 1 / 8, 1 / 16
 _REGION_FILL = 0.9
 _HALVING_PASSES = 20
 
@@ -190,12 +193,18 @@ def nearest_neighbours(
 
 
 def nearest_by_distance(points: Profiles, count: int, recall: float, seed: int) -> DataFrame:
-    """Each stored sample's ``count`` nearest ``findable`` others, by squared ``distance``."""
+    """Each stored sample's ``count`` nearest ``findable`` others, by squared ``distance``.
+
+    Once a task's memory limits the regions, levels travel as 32-bit integers, which keep more than
+    nine digits of a profile's largest offset. That halves both a trip and the number of regions.
+    """
     if points.samples < 2:
         return _closest(points.spark.createDataFrame([], _PAIRS), count).drop("cell")
     cells, genes = _fit_cells(points, seed), len(points.genes)
-    level_type, width, regions = "double", genes, np.arange(cells.count)
-    probes, shortlist = _effort_needed(points, cells, count, recall, seed)
+    roomy = _REGION_SHARE * points.samples * genes <= _REGION_FILL * _PART_LEVELS
+    level_type, width = ("double", genes) if roomy else ("int", genes / 2)
+    regions = cells.regions(width, _REGION_SHARE)
+    probes, shortlist = _effort_needed(points, cells, regions, count, recall, seed)
     probed = partial(cells.nearest, count=probes)
     members, visitors = _count_traffic(points, probed, regions)
     log.info("each of %d samples visits %d of %d cells", points.samples, probes, cells.count)
@@ -211,7 +220,7 @@ def nearest_by_distance(points: Profiles, count: int, recall: float, seed: int)
     vectors = f"sketch array<double>, {_PACKED.format(level_type)}"
     routed = points.map(visit, f"home int, cells array<int>, {vectors}")
     if shortlist:
-        light = regions
+        light = cells.regions(_ROUTING_AXES, _SKETCH_REGION_SHARE)
         sketched = routed.withColumns({"levels": F.col("sketch"), "unit": F.lit(1.0)})
         traffic = _count_traffic(points, probed, light)
         met = _meet(sketched, _ROUTING_AXES, light, *traffic, partial(_nearest_members, shortlist))
@@ -291,7 +300,7 @@ def _halves(centres: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _effort_needed(
-    points: Profiles, cells: Cells, count: int, recall: float, seed: int
+    points: Profiles, cells: Cells, regions: np.ndarray, count: int, recall: float, seed: int
 ) -> tuple[int, int | None]:
     """The cells to visit, and the shortlist if any, that give random samples ``recall``."""
     trials = lowest_hashed(points, _TRIAL_SAMPLES, seed + 1)
@@ -327,6 +336,10 @@ def _effort_needed(
     shortlist = max(int(long_enough[0]) + 1, count)
     listed = listed_homes[:, :shortlist]
     share = _mean_distinct(listed) / probes
+    if points.samples * shortlist > _FEW_LISTED:
+        # Joining the profiles with that many shortlists takes one more trip.
+        trips = _mean_distinct(regions[listed]) + 1
+        share = max(share, trips / _mean_distinct(regions[route[:, :probes]]))
     cost = share + len(cells.axes.squares) / len(points.genes)
     return probes, shortlist if cost <= _WORTHWHILE_SHARE else None
 

@@ -83,6 +83,23 @@ def test_whole_profiles_travel_only_to_the_cells_that_sketches_shortlist(
     assert whole_visits < sketch_visits / 3
 
 
+@pytest.mark.parametrize("part_levels", [12_000, 32_000_000])
+def test_a_profile_travels_once_for_all_its_cells_of_a_region(
+    spark, full_batches, monkeypatch, part_levels
+):
+    random, seats, seat = np.random.default_rng(0), [], neighbours._seat
+    levels = random.normal(0, 2, (10, 60)).repeat(300, axis=0) + random.normal(size=(3000, 60))
+    monkeypatch.setattr(neighbours, "_CELL_SAMPLES", 15)
+    monkeypatch.setattr(neighbours, "_PART_LEVELS", part_levels)
+    monkeypatch.setattr(neighbours, "_seat", lambda *plan: seats.append(seat(*plan)) or seats[-1])
+    found = neighbours.nearest_neighbours(profiles_of(spark, levels), 5).toPandas()
+    assert sum(rows.count() for rows in seats) < 2 * len(levels)
+    true, sample = np.corrcoef(levels), found.sample_id.astype(int)
+    assert len(found) == 15_000
+    assert_allclose(found.correlation, true[sample, found.neighbour_id.astype(int)], 0, 1e-9)
+    assert (found.correlation >= np.sort(true, axis=1)[sample, -6] - 1e-9).mean() >= 0.93
+
+
 def test_many_centres_are_searched_by_region():
     points, centres = np.random.default_rng(0).normal(size=(2, 2000, 6))
     index = CentreIndex(centres)
