@@ -4,12 +4,14 @@ A few hundred landmarks, k-means centres of all samples, give the map its outlin
 a starting place. ``map_refinement`` then moves each sample towards its own nearest neighbours.
 """
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genemelt.operators.blocks import Block
-from genemelt.operators.joins import join_lookup
+from genemelt.operators.joins import Lookup, join_lookup
 from genemelt.operators.learning.kmeans import rough_centres, squared_distances
 from genemelt.operators.learning.map_refinement import refine
 from genemelt.operators.learning.neighbours import nearest_by_distance
@@ -36,15 +38,27 @@ def map_samples(profiles: Profiles, neighbours: int = 10, seed: int = 0) -> Data
 
     Samples with equal profiles are laid out once and share their place.
     """
-    samples = profiles.zero_filled().stored().frame.withColumn("copy", F.hex(F.xxhash64("levels")))
-    once = samples.selectExpr("copy AS sample_id", "levels", "TRUE AS findable").distinct()
-    points = Profiles(once, profiles.genes).stored()
+    samples = profiles.zero_filled().stored().with_column("copy", F.hex(F.xxhash64("levels")))
+    points = _first_copies(samples)
     places = _starting_places(points, seed)
     if points.samples > 2:
         graph = nearest_by_distance(points, neighbours, _NEIGHBOUR_RECALL, seed)
         places = refine(places, graph, points.samples, neighbours)
     placed = places.select(F.col("sample_id").alias("copy"), "x", "y")
-    return join_lookup(samples.drop("levels"), placed, "copy").drop("copy")
+    return join_lookup(samples.frame.drop("levels"), placed, "copy").drop("copy")
+
+
+def _first_copies(samples: Profiles) -> Profiles:
+    """One stored profile per ``copy``, named by it. The others are skipped where they are read."""
+    numbered = samples.frame.select("copy", "levels", F.monotonically_increasing_id().alias("row"))
+    groups = numbered.groupBy("copy").agg(F.min("row").alias("first"), F.count("*").alias("size"))
+    repeated = Lookup.of(groups.where("size > 1"))
+    firsts = numbered.join(repeated.side, "copy", "left").where("row = COALESCE(first, row)")
+    once = firsts.selectExpr("copy AS sample_id", "levels", "TRUE AS findable")
+    if not repeated.is_small:
+        return Profiles(once, samples.genes).stored()
+    (skipped,) = repeated.stored.selectExpr("SUM(size - 1)").first()
+    return replace(samples, frame=once, samples=samples.samples - (skipped or 0))
 
 
 def _starting_places(profiles: Profiles, seed: int) -> DataFrame:

@@ -211,3 +211,11 @@ def test_neighbours_on_the_map_have_similar_profiles(spark, data_dir):
 def test_equal_profiles_share_a_place_on_the_map(three_profiles, last_id, places):
     found = map_samples(three_profiles.where(F.col("sample_id") <= last_id)).toPandas()
     assert len(found[["x", "y"]].dropna().round(6).drop_duplicates()) == places
+
+
+def test_a_map_skips_equal_profiles_without_storing_the_others_again(spark, stored_frames):
+    levels = np.random.default_rng(0).normal(size=(60, 70))
+    places = map_samples(profiles_of(spark, np.vstack([levels, levels[:20]]))).toPandas()
+    assert len(places) == 80 and len(places[["x", "y"]].drop_duplicates()) == 60
+    widths = [len(frame.first().levels) for frame in stored_frames if "levels" in frame.columns]
+    assert widths.count(70) == 1
