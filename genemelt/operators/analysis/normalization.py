@@ -4,6 +4,8 @@ Statistics over samples are one number per gene. They come back as array constan
 them to every level needs neither a join nor another shuffle.
 """
 
+from contextlib import suppress
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +14,17 @@ from genemelt.functions.arrays import double_array, string_array
 from genemelt.functions.rowwise import by_rank
 from genemelt.operators.blocks import Block
 from genemelt.operators.joins import join_lookup
-from genemelt.operators.order_statistics import median_finder
-from genemelt.operators.profiles import Profiles, build_profiles
-from genemelt.sources.client import collect_bounded
+from genemelt.operators.order_statistics import gene_medians, median_finder, nan_medians
+from genemelt.operators.profiles import Profiles, build_profiles, stored_levels
+from genemelt.sources.client import TooManyRows, collect_bounded
 from genemelt.sources.scratch import checkpoint
 
 # Several times the genes of any genome. It bounds the catalog, not the names in the table.
 MAX_LOCI = 250_000
 
+# A level takes about as much room in a row of its own as this many places in a profile.
+_PLACES_PER_ROW = 8
+
 
 def zscores(profiles: Profiles) -> DataFrame:
     """Every sample's level and z-score for every gene; null for a gene that never varies."""
@@ -86,12 +91,56 @@ def smooth_along_chromosomes(rows: DataFrame, catalog: DataFrame, reach: int = 5
 
 
 def median_polish(levels: DataFrame, sweeps: int = 3) -> DataFrame:
-    """Tukey's median polish of the ``stored_levels``: one ``effect`` per gene and per sample.
+    """Tukey's median polish of ``sample_id, gene, level``: an ``effect`` per gene and per sample.
 
-    After a sweep, a sample's effect is the median of its levels less the gene effects. So only
-    the gene effects are carried along, and no table of residuals is ever written.
+    Of several levels for a sample and gene, the largest counts. After a sweep, a sample's effect is
+    the median of its levels less the gene effects. So only the gene effects are carried along, and
+    no table of residuals is ever written. The levels are packed into profiles, unless those would
+    be mostly gaps or have too many genes.
     """
-    levels = checkpoint(levels)
+    rows = levels.select("sample_id", "gene", F.col("level").alias("expression"))
+    if profiles := _well_filled_profiles(rows):
+        genes, samples = _polish_profiles(profiles.stored(), sweeps)
+    else:
+        genes, samples = _polish_cells(checkpoint(stored_levels(rows)), sweeps)
+    effect = (F.round("effect", 10) + 0.0).alias("effect")
+    return genes.select(F.lit("gene").alias("kind"), F.col("gene").alias("name"), effect).union(
+        samples.select(F.lit("sample"), "sample_id", effect)
+    )
+
+
+def _well_filled_profiles(rows: DataFrame) -> Profiles | None:
+    keys = "sample_id", "gene", F.xxhash64("sample_id", "gene")
+    samples, genes, cells = rows.agg(*(F.approx_count_distinct(key, 0.1) for key in keys)).first()
+    if samples * genes < _PLACES_PER_ROW * cells:
+        with suppress(TooManyRows):
+            return build_profiles(rows.dropna(subset="gene"), absent=None)
+    return None
+
+
+def _polish_profiles(profiles: Profiles, sweeps: int) -> tuple[DataFrame, DataFrame]:
+    """The effects of genes and of samples. A sample's median is found where it is stored."""
+
+    def medians_of(residuals: Profiles) -> np.ndarray:
+        return Block(gene_medians(residuals).toArrow().sort_by("position"))["median"]
+
+    def swept(effects: np.ndarray) -> Profiles:
+        def residuals(levels: np.ndarray) -> np.ndarray:
+            centred = levels - effects
+            return centred - nan_medians(centred.T)[:, None]
+
+        return profiles.select().map_levels(residuals)
+
+    effects = medians_of(profiles)
+    for _ in range(sweeps - 1):
+        effects = effects + medians_of(swept(effects))
+    genes = profiles.gene_order().withColumn("effect", double_array(effects)[F.col("position")])
+    samples = profiles.map(lambda block: [nan_medians((block.levels - effects).T)], "effect double")
+    return genes, samples
+
+
+def _polish_cells(levels: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
+    """The same effects from a stored row per level, for any number of gene names."""
     medians_of, centred = median_finder(levels, "gene"), F.col("level") - F.col("effect")
     genes = checkpoint(medians_of(levels, F.col("level")).selectExpr("gene", "median AS effect"))
     for _ in range(sweeps - 1):
@@ -100,12 +149,7 @@ def median_polish(levels: DataFrame, sweeps: int = 3) -> DataFrame:
         left_over = medians_of(swept, F.col("residual")).join(genes, "gene")
         genes = checkpoint(left_over.selectExpr("gene", "effect + median AS effect"))
     by_sample = join_lookup(levels, genes, "gene").groupBy("sample_id")
-    samples = by_sample.agg(F.median(centred).alias("effect"))
-
-    effect = (F.round("effect", 10) + 0.0).alias("effect")
-    return genes.select(F.lit("gene").alias("kind"), F.col("gene").alias("name"), effect).union(
-        samples.select(F.lit("sample"), "sample_id", effect)
-    )
+    return genes, by_sample.agg(F.median(centred).alias("effect"))
 
 
 def _running_means(

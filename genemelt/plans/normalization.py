@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genemelt.operators.analysis import normalization, site_effects
+from genemelt.operators.profiles import measurements
 from genemelt.plans.dataset import Dataset
 from genemelt.plans.shared_sql import CURRENT_RECORDS, LEVELS
 
@@ -93,7 +94,8 @@ WINDOW nearby AS (PARTITION BY sample_id, chromosome ORDER BY start_pos, gene
 
 def median_polish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split expression into gene and sample effects, exposing samples shifted as a whole."""
-    return normalization.median_polish(Dataset(spark, data_dir).levels())
+    measured = measurements(Dataset(spark, data_dir).long_rows)
+    return normalization.median_polish(measured.withColumnRenamed("expression", "level"))
 
 
 _SWEEPS = ",".join(

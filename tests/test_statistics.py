@@ -116,6 +116,27 @@ def test_a_huge_level_does_not_disturb_the_polished_effects(spark):
     assert gene_effects(1e40) == gene_effects(100.0)
 
 
+@pytest.mark.parametrize("gene_names, most_stored_rows", [(12, 100), (600, 1000)])
+def test_a_polish_stores_a_row_per_sample_unless_most_levels_are_absent(
+    spark, stored_frames, gene_names, most_stored_rows
+):
+    random = np.random.default_rng(0)
+    cells = [
+        (f"S{no // 10}", f"g{random.integers(gene_names)}", random.normal()) for no in range(1000)
+    ]
+    levels = spark.createDataFrame(cells, "sample_id string, gene string, level double")
+    found = {name: effect for _, name, effect in median_polish(levels).collect()}
+    stored_rows = max(frame.count() for frame in stored_frames)
+    assert 0.9 * most_stored_rows < stored_rows <= most_stored_rows
+
+    residuals = levels.toPandas().pivot_table("level", "sample_id", "gene", aggfunc="max")
+    of_genes = of_samples = 0
+    for _ in range(3):
+        of_genes, residuals = of_genes + residuals.median(), (residuals - residuals.median()).T
+        of_samples, residuals = of_samples + residuals.median(), (residuals - residuals.median()).T
+    assert found == pytest.approx(of_genes.to_dict() | of_samples.to_dict(), abs=1e-9)
+
+
 def test_approximate_quantiles_lie_within_a_hundredth_in_rank(spark, data_dir):
     values = finite_rows(data_dir).groupby("gene").expression
     found = summaries.approx_gene_quantiles(spark, data_dir).toPandas().set_index("gene")
