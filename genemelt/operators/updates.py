@@ -96,7 +96,8 @@ def purge_withdrawn(table: Table, sheet: DataFrame, purge_log: Table) -> None:
     """
     withdrawn = current_records(sheet, "withdrawn").where("withdrawn").select("sample_id")
     sizes = table.read().groupBy("sample_id").agg(F.count("*").alias("deleted_rows"))
-    found = sizes.join(withdrawn, "sample_id", "semi")
+    # Spark would move a semi join ahead of the count, and sort all rows of a sample in one task.
+    found = sizes.join(withdrawn, "sample_id")
     purged = checkpoint(found.withColumn("erased", F.lit(False)))
     purge_log.create(purged.schema).replace(purged.select("sample_id"), purged)
     table.replace(purged.select("sample_id"))
@@ -105,7 +106,7 @@ def purge_withdrawn(table: Table, sheet: DataFrame, purge_log: Table) -> None:
     leftovers = table.leftover_rows()
     if leftovers.inputFiles():
         held = leftovers.select("sample_id", "_metadata.file_path").distinct()
-        files = held.join(withdrawn, "sample_id", "semi").select("file_path").distinct().collect()
+        files = held.join(withdrawn, "sample_id").select("file_path").distinct().collect()
         if files:
             raise IncompletePurge(table.path, sorted(file for (file,) in files))
     purge_log.overwrite(purge_log.read().withColumn("erased", F.lit(True)))

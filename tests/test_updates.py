@@ -130,6 +130,17 @@ def test_a_purge_of_an_older_table_fails_until_its_old_files_are_erased(
     assert "A" not in set(everything.sample_id)
 
 
+def test_a_purge_counts_a_samples_rows_before_it_shuffles_them(
+    spark, table, sheet, tmp_path, stored_frames, capsys
+):
+    sheet.write.parquet(str(tmp_path / "sheet"))
+    sheet = spark.read.parquet(str(tmp_path / "sheet"))
+    updates.purge_withdrawn(table, sheet, open_table(spark, str(tmp_path / "purged")))
+    next(frame for frame in stored_frames if "deleted_rows" in frame.columns).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("partial_count")
+
+
 def test_a_merge_of_many_keys_opens_the_table_twice(spark, table, as_if_large, monkeypatch):
     scans, read_files = [], table._read_files
     monkeypatch.setattr(table, "_read_files", lambda *files: scans.append(1) or read_files(*files))
