@@ -29,8 +29,8 @@ def impute(profiles: Profiles, max_factors: int = 32) -> DataFrame:
     def predict_missing(levels: np.ndarray) -> np.ndarray:
         missing = np.isnan(levels)
         evidence = np.where(missing, 0, levels - axes.origin) @ loadings
-        precisions = np.stack([full_precision - loadings[row].T @ loadings[row] for row in missing])
-        inferred = np.linalg.solve(precisions, evidence[:, :, None])[:, :, 0]
+        precisions = (full_precision - loadings[row].T @ loadings[row] for row in missing)
+        inferred = np.stack(list(map(np.linalg.solve, precisions, evidence)))
         return np.where(missing, axes.origin + inferred @ loadings.T, np.nan)
 
     cells = profiles.map_levels(predict_missing).cells()

@@ -1,6 +1,7 @@
 """Principal axes of the profiles."""
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genemelt.functions.arrays import double_array
-from genemelt.operators.blocks import Block, as_arrow
+from genemelt.operators.blocks import Block, add_up, as_arrow
 from genemelt.operators.profiles import Profiles
 from genemelt.sources.files import write_folder
 
@@ -97,7 +98,10 @@ def _scatter_times(
         along = offsets if directions is None else offsets @ directions
         return offsets.T @ along, np.vdot(offsets, offsets)
 
-    return profiles.fold(multiply)
+    if not profiles.gaps:
+        return profiles.fold(multiply)
+    # Levels with nulls cannot be read in place, so they are converted a piece at a time.
+    return profiles.fold(lambda block: reduce(add_up, map(multiply, block.pieces())))
 
 
 def _search_axes(

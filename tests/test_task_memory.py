@@ -7,6 +7,8 @@ import pyarrow as pa
 import pytest
 
 from genemelt.operators.analysis.normalization import smooth_along_chromosomes
+from genemelt.operators.learning.imputation import impute
+from genemelt.operators.profiles import build_profiles
 
 SAMPLES, GENES, BATCH_ROWS = 250, 400, 10_000
 
@@ -45,3 +47,8 @@ def test_smoothing_does_not_copy_a_whole_batch_many_times(spark, rows_with_gaps,
     loci = "STRING(id) AS gene", "STRING(id % 3) AS chromosome", "id AS start_pos"
     smooth_along_chromosomes(rows_with_gaps, spark.range(GENES).selectExpr(*loci))
     assert batches_allocated() < 2
+
+
+def test_imputing_never_copies_a_whole_batch(rows_with_gaps, batches_allocated):
+    impute(build_profiles(rows_with_gaps, absent=None))
+    assert batches_allocated() < 0.8
